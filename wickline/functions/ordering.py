@@ -1,0 +1,61 @@
+"""Sort keys, and binary search for a row's key among a bounded list of boundaries.
+
+Boundaries travel as the JSON of their keys, which keeps every digit and microsecond.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DateType, TimestampType
+
+# Up to this many boundaries are compared one by one, which keeps the expression in generated code.
+FEW_BOUNDARIES = 8
+
+
+@dataclass(frozen=True)
+class SortKey:
+    """One struct that compares like its columns in ascending order, nulls last."""
+
+    column: Column
+    data_type: DataType
+
+    @classmethod
+    def of(cls, rows: DataFrame, names: Sequence[str]) -> "SortKey":
+        fields = []
+        for place, name in enumerate(names):
+            value = F.col(name)
+            if isinstance(rows.schema[name].dataType, TimestampType):
+                value = F.unix_micros(value)
+            elif isinstance(rows.schema[name].dataType, DateType):
+                value = F.unix_date(value)
+            fields += [F.isnull(name).alias(f"n{place}"), value.alias(f"v{place}")]
+        key = F.struct(*fields)
+        return cls(key, rows.select(key).schema[0].dataType)
+
+    def count_reached(self, boundaries: Sequence[str]) -> Column:
+        """How many of the boundaries (JSON keys, in any order) lie at or before the row."""
+        if not boundaries:
+            return F.lit(0)
+        document = F.lit(f"[{','.join(boundaries)}]")
+        ordered = F.sort_array(F.from_json(document, ArrayType(self.data_type)))
+        if len(boundaries) <= FEW_BOUNDARIES:
+            return sum((ordered[i] <= self.column).cast("int") for i in range(len(boundaries)))
+
+        strides = F.lit([1 << bit for bit in reversed(range(len(boundaries).bit_length()))])
+
+        def search(key: Column) -> Column:
+            def advance(reached: Column, stride: Column) -> Column:
+                further = reached + stride
+                return F.when(F.get(ordered, further - 1) <= key, further).otherwise(reached)
+
+            return F.aggregate(strides, F.lit(0), advance)
+
+        # The one-element array binds the key, so that it is built once and not once per probe.
+        return F.transform(F.array(self.column), search)[0]
+
+
+def one_in(stride: int, names: Sequence[str]) -> Column:
+    """True for about one row in ``stride``, and for the same rows when a task is retried."""
+    return F.pmod(F.xxhash64(*names), F.lit(max(stride, 1))) == 0
