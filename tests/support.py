@@ -35,7 +35,9 @@ def land(folder: Path, name: str, rows: Iterable[Mapping]) -> str:
     """Add one Parquet file of an input table to a folder, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
     file = folder / f"arrival-{len(list(folder.iterdir())):03}.parquet"
-    pyarrow.parquet.write_table(arrow_table(name, rows), file)
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pyarrow.parquet.write_table(arrow_table(name, rows), folder / ".landing")
+    (folder / ".landing").rename(file)
     return str(folder)
 
 

@@ -30,16 +30,16 @@ def holdout_predictions(training: TrainingSet, spec: ModelSpec, *kept: str) -> D
     return model.predict(training.with_split(), *kept, "split", LABEL_OF[spec.model_type])
 
 
+def labelled_predictions(model: FittedModel, rows: DataFrame, *kept: str) -> DataFrame:
+    """A model's predictions beside its name, the rows' fold and the ``label`` it aims at."""
+    label = F.col(LABEL_OF[model.model_type]).cast("double").alias("label")
+    return model.predict(rows, F.lit(model.name).alias("model"), *kept, TEST_FOLD, label)
+
+
 def out_of_sample(training: TrainingSet, fitted: Mapping[int, Sequence[FittedModel]]) -> DataFrame:
     """One row per model and test row, with its ``label``, ``prediction`` and ``probability``."""
     parts = [
-        model.predict(
-            training.test(fold),
-            F.lit(model.name).alias("model"),
-            *training.order,
-            TEST_FOLD,
-            F.col(LABEL_OF[model.model_type]).cast("double").alias("label"),
-        )
+        labelled_predictions(model, training.test(fold), *training.order)
         for fold in training.folds
         for model in fitted[fold]
     ]

@@ -1,11 +1,11 @@
-"""The five next-bar models. Each is one Spark ML model pooled over all symbols."""
+"""The five next-bar models. Each is one Spark ML model, pooled over all symbols."""
 
 import math
-import os
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -16,61 +16,98 @@ from wickline.learning.folds import TrainingSet
 from wickline.learning.preparation import VECTOR, Preparation, fit_preparations
 from wickline.session import side_by_side
 from wickline.settings import PARALLEL_FITS
+from wickline.sources.scratch import checkpoint
 
 REGRESSOR, CLASSIFIER = "regressor", "classifier"
 LABEL_OF = {REGRESSOR: "next_close", CLASSIFIER: "next_direction"}
+CLASS_WEIGHT = "class_weight"
 
 SEED = 42
 MAX_ITERATIONS = 1000
 FOREST_TREES = 400
-E = lambda k, d: int(os.environ.get(k, d))
+# Trees are not pruned, but every further level doubles the split statistics that each task has to
+# shuffle. For 400 regression trees those already come to gigabytes at this depth.
+FOREST_DEPTH = 8
+MAX_ROWS_PER_TASK = 1_000_000
+
+
+def model_type(name: str) -> str:
+    """A model is named ``<type>_<algorithm>``."""
+    return name.partition("_")[0]
 
 
 @dataclass(frozen=True)
 class ModelSpec:
+    """How to build a model, and whether it takes standardised inputs.
+
+    A fit runs hundreds of short stages, so a task is worth starting only for ``min_rows_per_task``.
+    """
+
     name: str
-    estimator: Callable[[Preparation], Estimator]
+    build: Callable[[Preparation], Estimator]
     scaled: bool
+    min_rows_per_task: int = 20_000
+    overrides: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def model_type(self) -> str:
-        return self.name.partition("_")[0]
+        return model_type(self.name)
+
+    def tuned(self, **params: Any) -> "ModelSpec":
+        """The same model with other Spark ML parameters, such as ``maxDepth=12``."""
+        return replace(self, overrides={**self.overrides, **params})
+
+    def estimator(self, preparation: Preparation) -> Estimator:
+        columns = {"featuresCol": VECTOR, "labelCol": LABEL_OF[self.model_type]}
+        return self.build(preparation).setParams(**columns, **self.overrides)
 
 
 def _least_squares(_: Preparation) -> Estimator:
-    return LinearRegression(regParam=1e-8, maxIter=MAX_ITERATIONS, tol=1e-9)
+    # The symbol indicators add up to the intercept, so many weight vectors fit equally well. A
+    # vanishing ridge leaves the error as it is and picks the smallest, as a pseudo-inverse would.
+    return LinearRegression(regParam=1e-8, maxIter=MAX_ITERATIONS)
 
 
 def _boosted_trees(_: Preparation) -> Estimator:
-    return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=E("GB",64), seed=SEED, checkpointInterval=E("CI",10))
+    return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=64, seed=SEED)
 
 
 def _logistic(preparation: Preparation) -> Estimator:
+    # Spark minimises the mean loss, so 1 / n gives the summed loss plus half the squared weights.
     return LogisticRegression(
         family="binomial",
         regParam=1 / preparation.rows,
         standardization=False,
         maxIter=MAX_ITERATIONS,
+        tol=1e-4,
     )
 
 
-def _forest_regressor(preparation: Preparation) -> Estimator:
-    return RandomForestRegressor(numTrees=FOREST_TREES, featureSubsetStrategy="all", seed=SEED, maxDepth=E("D",8), maxBins=E("FB",32), maxMemoryInMB=E("MM",256))
+def _forest(_: Preparation) -> Estimator:
+    return RandomForestRegressor(
+        numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="all", seed=SEED
+    )
 
 
-def _forest_classifier(preparation: Preparation) -> Estimator:
-    return RandomForestClassifier(numTrees=FOREST_TREES, featureSubsetStrategy="sqrt", seed=SEED, maxDepth=E("D",8), maxBins=E("FB",32), weightCol="weight", maxMemoryInMB=E("MM",256))
+def _balanced_forest(_: Preparation) -> Estimator:
+    return RandomForestClassifier(
+        numTrees=FOREST_TREES,
+        maxDepth=FOREST_DEPTH,
+        featureSubsetStrategy="sqrt",
+        weightCol=CLASS_WEIGHT,
+        seed=SEED,
+    )
 
 
 LINEAR = ModelSpec("regressor_lin", _least_squares, scaled=True)
 BOOSTED = ModelSpec("regressor_gbr", _boosted_trees, scaled=False)
 LOGISTIC = ModelSpec("classifier_log", _logistic, scaled=True)
-FOREST = ModelSpec("regressor_rf", _forest_regressor, scaled=False)
-FOREST_DIRECTION = ModelSpec("classifier_rf", _forest_classifier, scaled=False)
+FOREST = ModelSpec("regressor_rf", _forest, scaled=False, min_rows_per_task=4_000)
+FOREST_DIRECTION = replace(FOREST, name="classifier_rf", build=_balanced_forest)
 
 # Slowest first, which is the order in which fits are started.
 SERVED_MODELS = (BOOSTED, LOGISTIC, LINEAR)
-ALL_MODELS = (FOREST, FOREST_DIRECTION, *SERVED_MODELS)
+ALL_MODELS = (BOOSTED, FOREST, FOREST_DIRECTION, LOGISTIC, LINEAR)
 
 
 @dataclass(frozen=True)
@@ -80,33 +117,68 @@ class FittedModel:
     name: str
     pipeline: PipelineModel
     version: str | None = None
+    iterations: int | None = None
 
     @property
     def model_type(self) -> str:
-        return self.name.partition("_")[0]
+        return model_type(self.name)
 
     def predict(self, rows: DataFrame, *kept: str | Column) -> DataFrame:
         """The ``kept`` columns, the ``prediction`` and a classifier's ``probability`` of a rise."""
         prediction, probability = F.col("prediction"), F.lit(None).cast("double")
         if self.model_type == CLASSIFIER:
-            probability = vector_to_array(F.col("probability"))[1]
+            # A forest that never saw a rise has no entry for one.
+            probability = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
             prediction = (probability > 0.5).cast("double")
         return self.pipeline.transform(rows).select(
             *kept, prediction.alias("prediction"), probability.alias("probability")
         )
 
 
-def fit_model(spec: ModelSpec, train: DataFrame, preparation: Preparation) -> FittedModel:
-    stages = preparation.stages(train, spec.scaled)
-    label = F.col(LABEL_OF[spec.model_type]).cast("double")
-    columns = [label.alias("label")]
-    if spec.model_type == CLASSIFIER:
-        class_rows = F.when(label == 1, preparation.rises).otherwise(preparation.rows - preparation.rises)
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        columns = [label.alias("label", metadata=two_classes), (preparation.rows / (2.0 * class_rows)).alias("weight")]
-    tasks = math.ceil(preparation.rows / E("RPT", 25000))
-    examples = PipelineModel(stages).transform(train.coalesce(tasks)).select(VECTOR, *columns)
-    return FittedModel(spec.name, PipelineModel([*stages, spec.estimator(preparation).fit(examples)]))
+@dataclass(frozen=True)
+class Examples:
+    """One fold's training rows as vectors, and the stages that make such vectors."""
+
+    preparation: Preparation
+    stages: list[Transformer]
+    rows: DataFrame
+
+    @classmethod
+    def of(
+        cls, training: TrainingSet, fold: int, preparation: Preparation, spec: ModelSpec
+    ) -> "Examples":
+        """Encode the rows once, spread them evenly and checkpoint them.
+
+        Fixing their order makes a seeded fit repeatable, also when an executor is lost in mid-fit.
+        """
+        train, count = training.train(fold), preparation.rows
+        stages = preparation.stages(train, spec.scaled)
+        rose = F.col("next_direction") == 1
+        in_class = F.when(rose, preparation.rises).otherwise(count - preparation.rises)
+        rows = (
+            PipelineModel(stages)
+            .transform(train)
+            .select(
+                VECTOR,
+                *LABEL_OF.values(),
+                (count / (2.0 * in_class)).alias(CLASS_WEIGHT),
+                F.xxhash64(*training.order).alias("place"),
+            )
+        )
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(count / spec.min_rows_per_task, cores), count / MAX_ROWS_PER_TASK)
+        rows = rows.repartition(math.ceil(tasks), "place").sortWithinPartitions("place")
+        return cls(preparation, stages, checkpoint(rows.drop("place")))
+
+    def fit(self, spec: ModelSpec) -> FittedModel:
+        model = spec.estimator(self.preparation).fit(self.rows)
+        iterations = None
+        if getattr(model, "hasSummary", False):
+            iterations = model.summary.totalIterations
+            # The summary would travel with every scoring task. It holds the session, which Spark
+            # 4.1 cannot serialise once the session has served an Observation.
+            model._java_obj.setSummary(self.rows.sparkSession._jvm.scala.Option.empty())
+        return FittedModel(spec.name, PipelineModel([*self.stages, model]), iterations=iterations)
 
 
 def fit_models(
@@ -114,15 +186,25 @@ def fit_models(
 ) -> dict[int, list[FittedModel]]:
     """Fit every model on the training rows of every fold, several at a time."""
     spark = training.rows.sparkSession
+    threads = PARALLEL_FITS.get(spark)
     preparations = fit_preparations(training, folds)
-    fits = [(spec, fold) for spec in specs for fold in sorted(folds, reverse=True)]
+    fits = [(fold, spec) for spec in specs for fold in sorted(folds, reverse=True)]
+
+    def form(fold: int, spec: ModelSpec) -> tuple:
+        return fold, spec.scaled, spec.min_rows_per_task
+
+    def encode(fit: tuple[int, ModelSpec]) -> Examples:
+        fold, spec = fit
+        return Examples.of(training, fold, preparations[fold], spec)
 
-    def fit(task: tuple[ModelSpec, int]) -> FittedModel:
-        spec, fold = task
-        return fit_model(spec, training.train(fold), preparations[fold])
+    forms = {form(*fit): fit for fit in fits}
+    examples = dict(zip(forms, side_by_side(spark, encode, forms.values(), threads), strict=True))
+    models = side_by_side(spark, lambda fit: examples[form(*fit)].fit(fit[1]), fits, threads)
 
-    models = dict(zip(fits, side_by_side(spark, fit, fits, PARALLEL_FITS.get(spark)), strict=True))
-    return {fold: [models[spec, fold] for spec in specs] for fold in folds}
+    fitted = {fold: [] for fold in folds}
+    for (fold, _), model in zip(fits, models, strict=True):
+        fitted[fold].append(model)
+    return fitted
 
 
 def fit_final(

@@ -32,7 +32,7 @@ def build_feature_table(spark: SparkSession, bars: str, output: str) -> Table:
 def build_feature_files(spark: SparkSession, bar_files: str, output: str) -> Table:
     """Replace the pipe-separated feature files, each in symbol and time order, from bar files."""
     rows = feature_table(read_bar_files(spark, bar_files), FILE_SERIES)
-    ordered = rows.sortWithinPartitions("symbol", *map(F.asc_nulls_last, FILE_SERIES.order))
+    ordered = rows.sortWithinPartitions(*map(F.asc_nulls_last, FILE_SERIES.columns))
     table = Table(spark, output, PIPE_SEPARATED)
     commit = table.replace(ordered.select(*FEATURE_COLUMNS))
     logger.info("wrote %d feature rows", commit.rows_written)

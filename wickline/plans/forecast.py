@@ -1,13 +1,14 @@
 """The whole chain from landed provider answers to one forecast per coin."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.learning import scoring
 from wickline.learning.folds import TrainingSet
 from wickline.learning.labels import examples_from_features
-from wickline.learning.models import fit_final
+from wickline.learning.models import SERVED_MODELS, ModelSpec, fit_final
 from wickline.learning.store import ModelStore
 from wickline.operators import history
 from wickline.operators.bars import BAR_KEY
@@ -21,7 +22,13 @@ logger = logging.getLogger(__name__)
 SHOWN_FEATURES = ("close", "simple_return", "close_ma_20", "drawdown")
 
 
-def forecast_coins(spark: SparkSession, listings: str, payloads: str, output: str) -> Table:
+def forecast_coins(
+    spark: SparkSession,
+    listings: str,
+    payloads: str,
+    output: str,
+    specs: Sequence[ModelSpec] = SERVED_MODELS,
+) -> Table:
     """Publish bars, features, models and forecasts under ``output``, each from the stage before.
 
     Every stage records which generation of the bars it was made from. A run that finds the last
@@ -43,7 +50,7 @@ def forecast_coins(spark: SparkSession, listings: str, payloads: str, output: st
         features.replace(feature_table(bars.read(), TIME_SERIES), bars=run)
     if store.manifest().get("bars") != run:
         examples = examples_from_features(features.read(), TIME_SERIES)
-        store.publish(fit_final(TrainingSet.whole(examples, TIME_SERIES)), bars=run)
+        store.publish(fit_final(TrainingSet.whole(examples, TIME_SERIES), specs), bars=run)
 
     newest = scoring.newest_features(features.read(), TIME_SERIES)
     scores = scoring.score_all(store.load().models, newest, SHOWN_FEATURES)

@@ -31,6 +31,8 @@ PIPE_SEPARATED = FileFormat(
         "header": "true",
         "encoding": "UTF-8",
         "lineSep": "\n",
+        "timestampFormat": "yyyy-MM-dd HH:mm:ss",
+        "timeZone": "UTC",
         "escape": '"',
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",

@@ -63,3 +63,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut lineage and keep the rows' partitions and order. Spark itself owns these files."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
