@@ -26,8 +26,9 @@ SEED = 42
 MAX_ITERATIONS = 1000
 FOREST_TREES = 400
 # Trees are not pruned, but every further level doubles the split statistics that each task has to
-# shuffle. For 400 regression trees those already come to gigabytes at this depth.
-FOREST_DEPTH = 8
+# shuffle. They come to about a gigabyte at these depths; a regression split weighs every input.
+REGRESSION_FOREST_DEPTH = 6
+DIRECTION_FOREST_DEPTH = 8
 MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -85,14 +86,17 @@ def _logistic(preparation: Preparation) -> Estimator:
 
 def _forest(_: Preparation) -> Estimator:
     return RandomForestRegressor(
-        numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, featureSubsetStrategy="all", seed=SEED
+        numTrees=FOREST_TREES,
+        maxDepth=REGRESSION_FOREST_DEPTH,
+        featureSubsetStrategy="all",
+        seed=SEED,
     )
 
 
 def _balanced_forest(_: Preparation) -> Estimator:
     return RandomForestClassifier(
         numTrees=FOREST_TREES,
-        maxDepth=FOREST_DEPTH,
+        maxDepth=DIRECTION_FOREST_DEPTH,
         featureSubsetStrategy="sqrt",
         weightCol=CLASS_WEIGHT,
         seed=SEED,
@@ -155,20 +159,13 @@ class Examples:
         stages = preparation.stages(train, spec.scaled)
         rose = F.col("next_direction") == 1
         in_class = F.when(rose, preparation.rises).otherwise(count - preparation.rises)
-        rows = (
-            PipelineModel(stages)
-            .transform(train)
-            .select(
-                VECTOR,
-                *LABEL_OF.values(),
-                (count / (2.0 * in_class)).alias(CLASS_WEIGHT),
-                F.xxhash64(*training.order).alias("place"),
-            )
-        )
+        weight = (count / (2.0 * in_class)).alias(CLASS_WEIGHT)
+
         cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(count / spec.min_rows_per_task, cores), count / MAX_ROWS_PER_TASK)
-        rows = rows.repartition(math.ceil(tasks), "place").sortWithinPartitions("place")
-        return cls(preparation, stages, checkpoint(rows.drop("place")))
+        tasks = math.ceil(max(min(count / spec.min_rows_per_task, cores), count / MAX_ROWS_PER_TASK))
+        spread = train.repartition(tasks, *training.order)
+        encoded = PipelineModel(stages).transform(spread.sortWithinPartitions("symbol", *training.order))
+        return cls(preparation, stages, checkpoint(encoded.select(VECTOR, *LABEL_OF.values(), weight)))
 
     def fit(self, spec: ModelSpec) -> FittedModel:
         model = spec.estimator(self.preparation).fit(self.rows)
