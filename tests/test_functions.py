@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import column, records
 from wickline.functions import documents, numbers, text, times
-from wickline.functions.ordering import SortKey
+from wickline.operators.ordering import SortKey
 from wickline.sources.tables import small_table
 
 
@@ -101,5 +101,7 @@ def test_search_counts_the_boundaries_at_or_before_a_row(spark, step):
     rows = small_table(spark, ordered, "name string, n double")
     key = SortKey.of(rows, ["name", "n"])
     boundaries = column(records(rows.select(F.to_json(key.column).alias("key"))), "key")[1::step]
-    reached = records(rows.select(key.count_reached(boundaries[::-1]).alias("reached")))
-    assert column(reached, "reached") == [len(range(1, i + 1, step)) for i in range(len(ordered))]
+    searched = key.with_reached(rows, "searched", boundaries[::-1])
+    found = records(searched.withColumn("counted", key.count_reached(boundaries)))
+    expected = [len(range(1, place + 1, step)) for place in range(len(ordered))]
+    assert column(found, "searched") == column(found, "counted") == expected

@@ -1,6 +1,7 @@
 """Numbers. Throughout the library a missing number is NULL, never NaN or an infinity."""
 
 import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ def is_number(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Decimal or exponent text as a finite double; anything else is NULL."""
-    return F.when(is_number(text), finite(text.try_cast("double")))
+    number = F.when(is_number(text), text).try_cast("double")
+    # Used twice in the condition, the number becomes a shared subexpression and is parsed once.
+    return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
 
 
 def parse_whole_number(text: Column) -> Column:
@@ -40,15 +43,21 @@ def compare(value: Column, other: Column, above: str, below: str, equal: str) ->
     return F.when(value > other, above).when(value < other, below).when(value == other, equal)
 
 
-def sorted_quantile(values: Column, quantile: float) -> Column:
-    """The linearly interpolated quantile of a sorted array; NULL if it is empty."""
-    position = (F.array_size(values) - 1) * quantile
-    index = F.floor(position)
-    low, high = F.get(values, index.cast("int")), F.get(values, F.ceil(position).cast("int"))
+def sorted_quantile(values: Column, quantile: float, min_count: int = 1) -> Column:
+    """The linearly interpolated quantile of a sorted array; NULL below ``min_count`` values."""
+    position = _last_index(values, min_count) * float(quantile)
+    index = position.cast("int")
+    low, high = F.get(values, index), F.get(values, F.ceil(position).cast("int"))
     return low + (high - low) * (position - index)
 
 
-def sorted_median(values: Column) -> Column:
+def sorted_median(values: Column, min_count: int = 1) -> Column:
     """The middle value of a sorted array, or the mean of the middle two."""
+    last = _last_index(values, min_count)
+    lower = F.shiftright(last, 1)
+    return (F.get(values, lower) + F.get(values, last - lower)) * 0.5
+
+
+def _last_index(values: Column, min_count: int) -> Column:
     size = F.array_size(values)
-    return (F.get(values, F.shiftright(size - 1, 1)) + F.get(values, F.shiftright(size, 1))) / 2
+    return F.when(size >= min_count, size - 1)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.ordering import SortKey
+from wickline.operators.ordering import SortKey
 from wickline.operators.features import LOG_SERIES
 from wickline.operators.ranking import Ranking
 from wickline.operators.segments import SeriesOrder

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.ordering import SortKey
+from wickline.operators.ordering import SortKey
 from wickline.operators.segments import SeriesOrder
 from wickline.operators.series import Recipe, Running, derive
 from wickline.sources.scratch import materialize
@@ -68,8 +68,8 @@ def roc_auc_estimate(scores: DataFrame) -> DataFrame:
     key = SortKey.of(sides, (*MODEL_FOLD, "score", "beyond"))
     boundaries = [row[0] for row in sides.select(F.to_json(key.column)).collect()]
 
-    in_bin = F.when(F.isnotnull("score"), key.count_reached(boundaries))
-    binned = scores.withColumn("beyond", F.lit(False)).withColumn("score", in_bin)
+    binned = key.with_reached(scores.withColumn("beyond", F.lit(False)), "bin", boundaries)
+    binned = binned.withColumn("score", F.when(F.isnotnull("score"), F.col("bin")))
     return _area(_class_counts(binned), bounded=True)
 
 

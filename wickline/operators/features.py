@@ -72,7 +72,7 @@ def previous(*columns: str) -> Recipe:
 def move(column: str) -> Recipe:
     """``<column>_move``: up, down or flat against the previous bar."""
     moved = compare(F.col(column), F.col(f"prev_{column}"), "up", "down", "flat")
-    return previous(column) + Recipe(afterwards={f"{column}_move": moved})
+    return previous(column) + Recipe(between={f"{column}_move": moved})
 
 
 def simple_return() -> Recipe:
@@ -86,7 +86,7 @@ def log_return() -> Recipe:
     close, before = F.col("close"), F.col("prev_close")
     change = F.log(close + LOG_OFFSET) - F.log(before + LOG_OFFSET)
     return previous("close") + Recipe(
-        afterwards={"log_return": F.when((close > 0) & (before > 0), change)}
+        between={"log_return": F.when((close > 0) & (before > 0), change)}
     )
 
 
@@ -133,16 +133,13 @@ def _sorted_frame(column: str, width: int) -> tuple[Recipe, Column]:
 
 def rolling_median(column: str, width: int = 20, min_count: int = 3) -> Recipe:
     frame, values = _sorted_frame(column, width)
-    median = F.when(F.array_size(values) >= min_count, sorted_median(values))
-    return frame + Recipe(between={f"{column}_median_{width}": median})
+    return frame + Recipe(between={f"{column}_median_{width}": sorted_median(values, min_count)})
 
 
 def rolling_iqr(column: str, width: int = 20, min_count: int = 5) -> Recipe:
     frame, values = _sorted_frame(column, width)
-    spread = sorted_quantile(values, 0.75) - sorted_quantile(values, 0.25)
-    return frame + Recipe(
-        between={f"{column}_iqr_{width}": F.when(F.array_size(values) >= min_count, spread)}
-    )
+    spread = sorted_quantile(values, 0.75, min_count) - sorted_quantile(values, 0.25, min_count)
+    return frame + Recipe(between={f"{column}_iqr_{width}": spread})
 
 
 def robust_zscore(column: str, width: int = 20, min_count: int = 3) -> Recipe:
@@ -153,8 +150,7 @@ def robust_zscore(column: str, width: int = 20, min_count: int = 3) -> Recipe:
     """
     distance = F.col(column) - F.col(f"{column}_median_{width}")
     name = f"_{column}_deviations_{width}"
-    deviations = F.col(name)
-    mad = F.when(F.array_size(deviations) >= min_count, sorted_median(deviations))
+    mad = sorted_median(F.col(name), min_count)
     return rolling_median(column, width, min_count) + Recipe(
         second_pass={name: Trailing(F.abs(distance), F.collect_list, width, finish=F.sort_array)},
         afterwards={

@@ -48,9 +48,11 @@ def flatten_history(payloads: DataFrame) -> DataFrame:
     )
 
 
-def newest_fetched_bars(bars: DataFrame) -> DataFrame:
+def newest_fetched_bars(payloads: DataFrame) -> DataFrame:
     """Per symbol and time, the bar of the newest fetch; within one answer the last one."""
-    return newest_rows(bars.dropna(subset="ts"), ["symbol", "ts"], [*FETCH_ORDER, "bar_no"])
+    bars = flatten_history(payloads).dropna(subset="ts")
+    newest = newest_rows(bars, ["symbol", "ts"], [*FETCH_ORDER, "bar_no"])
+    return newest.select("symbol", "ts", *PROVIDER_FIELDS, *FETCH_ORDER)
 
 
 def final_answers(payloads: DataFrame) -> DataFrame:

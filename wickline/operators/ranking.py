@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.ordering import SortKey, one_in
+from wickline.operators.ordering import SortKey, one_in
 from wickline.operators.segments import SEGMENT, segment_count
 
 SAMPLES_PER_SEGMENT = 32
@@ -36,7 +36,7 @@ class Ranking:
             lambda _, place: (place + 1) % SAMPLES_PER_SEGMENT == 0,
         )
         cuts = sample.agg(F.transform(evenly_spaced, lambda cut: F.to_json(cut))).first()[0]
-        ranged = rows.withColumn(SEGMENT, key.count_reached(cuts))
+        ranged = key.with_reached(rows, SEGMENT, cuts)
         sizes = dict(ranged.groupBy(SEGMENT).count().collect())
         starts = accumulate((sizes.get(i, 0) for i in range(len(cuts) + 1)), initial=0)
         return cls(ranged, order, key, list(starts))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.functions.ordering import SortKey, one_in
+from wickline.operators.ordering import SortKey, one_in
 from wickline.settings import MIN_SEGMENT_ROWS, SHUFFLE_PARTITIONS
 
 SEGMENT = "_segment"
@@ -81,15 +81,14 @@ def cut_series(rows: DataFrame, series: SeriesOrder, before: int, after: int) ->
 
     # Each cut has three marks: the start of its overlap, the cut itself and the overlap's end.
     # A row between the first and the last of them belongs to the segments on both sides.
-    is_cut = _has_cuts(series, cuts)
     marks = [mark for cut in cuts for mark in cut["_marks"]]
     passed = F.col("_passed")
     marked = (
-        rows.withColumn("_passed", F.when(is_cut, key.count_reached(marks)).otherwise(0))
+        key.with_reached(rows, "_passed", marks)
         .withColumn(SEGMENT, F.explode(F.sequence(_third(passed), _third(passed + 2))))
         .withColumn(IS_COPY, F.col(SEGMENT) != _third(passed + 1))
     )
-    return Segments(marked.drop("_passed"), series, is_cut)
+    return Segments(marked.drop("_passed"), series, _has_cuts(series, cuts))
 
 
 def _choose_cuts(

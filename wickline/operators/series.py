@@ -4,6 +4,7 @@ A ``Recipe`` names new columns in terms of shifted values, trailing frames and r
 ``derive`` runs any number of recipes together in one shuffle, one sort and two window passes.
 """
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, fields
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from wickline.functions.numbers import sorted_quantile
-from wickline.functions.ordering import SortKey
+from wickline.operators.ordering import SortKey
 from wickline.operators.segments import (
     IS_COPY,
     SEGMENT,
@@ -142,8 +143,30 @@ class Recipe:
 
 
 def rolling(name: str, column: str, aggregate: Aggregate, width: int, min_count: int = 1) -> Recipe:
-    """Any Spark aggregate over the last ``width`` rows, needing ``min_count`` non-null values."""
-    return Recipe(first_pass={name: Trailing(F.col(column), aggregate, width, min_count)})
+    """Any Spark aggregate over the last ``width`` rows, needing ``min_count`` non-null values.
+
+    Spark aggregates every frame afresh. Where it can be, a wide ``max`` or ``min`` is therefore put
+    together from shorter frames, so that its cost grows with the root of the width.
+    """
+    whole = Trailing(F.col(column), aggregate, width, min_count)
+    combine = {F.max: F.greatest, F.min: F.least}.get(aggregate)
+    pieces = max((n for n in range(1, math.isqrt(width // 2) + 1) if width % n == 0), default=1)
+    if combine is None or pieces == 1:
+        return Recipe(first_pass={name: whole})
+
+    length, extreme, count = width // pieces, f"_{name}_extreme", f"_{name}_count"
+    offsets = range(0, width, length)
+    extremes = {f"{extreme}_{back}": Shifted(F.col(extreme), -back) for back in offsets}
+    counts = {f"{count}_{back}": Shifted(F.col(count), -back) for back in offsets}
+    enough = sum(map(F.zeroifnull, counts)) >= min_count
+    return Recipe(
+        first_pass={
+            extreme: Trailing(whole.value, aggregate, length),
+            count: Trailing(whole.value, F.count, length),
+        },
+        second_pass=extremes | counts,
+        afterwards={name: F.when(enough, combine(*extremes))},
+    )
 
 
 def rolling_quantile(
@@ -152,10 +175,10 @@ def rolling_quantile(
     """An exact, interpolated quantile. Sorting the frame is much faster than ``percentile``."""
     if not 0 <= quantile <= 1:
         raise ValueError(f"quantile {quantile} is not between 0 and 1")
-    frame = Trailing(F.col(column), F.collect_list, width, min_count, finish=F.sort_array)
+    frame = Trailing(F.col(column), F.collect_list, width, finish=F.sort_array)
     return Recipe(
         first_pass={f"_{name}_frame": frame},
-        between={name: sorted_quantile(F.col(f"_{name}_frame"), quantile)},
+        between={name: sorted_quantile(F.col(f"_{name}_frame"), quantile, min_count)},
     )
 
 
@@ -216,7 +239,7 @@ def _finish(rows: DataFrame, given: list[str], series: SeriesOrder) -> DataFrame
         name, keep = f"`{column.name}`", in_series
         if isinstance(column.dataType, DoubleType):
             keep += f" AND abs({name}) < double('inf')"
-        columns.append(f"CASE WHEN {keep} THEN {name} END AS {name}")
+        columns.append(f"if({keep}, {name}, NULL) AS {name}")
     return rows.selectExpr(*columns)
 
 

@@ -9,7 +9,8 @@ from wickline.operators.features import FILE_SERIES, feature_table
 from wickline.sources.bar_files import PIPE_SEPARATED, parse_bar_lines, read_lines
 from wickline.sources.published import Table
 from wickline.sources.schemas import FEATURE_COLUMNS
-from wickline.sources.tables import read_table
+from wickline.sources.scratch import materialize
+from wickline.sources.tables import read_table, spread
 
 logger = logging.getLogger(__name__)
 
@@ -17,10 +18,15 @@ logger = logging.getLogger(__name__)
 def read_bar_files(spark: SparkSession, path: str) -> DataFrame:
     """Bars from pipe-separated files, or from a ``.parquet`` table of such files' lines."""
     if path.rstrip("/").endswith(".parquet"):
-        return parse_bar_lines(read_table(spark, path, "bar_lines"))
+        return parse_bar_lines(spread(read_table(spark, path, "bar_lines"), "file_name", "line_no"))
     return parse_bar_lines(read_lines(spark, path))
 
 
+def features_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """The features of bar files. The text is parsed once, however often the series are scanned."""
+    return feature_table(materialize(read_bar_files(spark, path), "bars"), FILE_SERIES)
+
+
 def build_feature_table(spark: SparkSession, bars: str, output: str) -> Table:
     """Replace the typed feature table, which training and scoring read, from the bar log."""
     table = Table(spark, output)
@@ -31,7 +37,7 @@ def build_feature_table(spark: SparkSession, bars: str, output: str) -> Table:
 
 def build_feature_files(spark: SparkSession, bar_files: str, output: str) -> Table:
     """Replace the pipe-separated feature files, each in symbol and time order, from bar files."""
-    rows = feature_table(read_bar_files(spark, bar_files), FILE_SERIES)
+    rows = features_of_files(spark, bar_files)
     ordered = rows.sortWithinPartitions(*map(F.asc_nulls_last, FILE_SERIES.columns))
     table = Table(spark, output, PIPE_SEPARATED)
     commit = table.replace(ordered.select(*FEATURE_COLUMNS))

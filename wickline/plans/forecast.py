@@ -11,11 +11,9 @@ from wickline.learning.labels import examples_from_features
 from wickline.learning.models import SERVED_MODELS, ModelSpec, fit_final
 from wickline.learning.store import ModelStore
 from wickline.operators import history
-from wickline.operators.bars import BAR_KEY
 from wickline.operators.features import TIME_SERIES, feature_table
 from wickline.sources.published import Table
-from wickline.sources.schemas import BAR_NUMBERS
-from wickline.sources.tables import read_table
+from wickline.sources.tables import read_table, spread
 
 logger = logging.getLogger(__name__)
 
@@ -61,7 +59,6 @@ def forecast_coins(
 def _listed_bars(spark: SparkSession, listings: str, payloads: str) -> DataFrame:
     answers = history.listed_answers(
         read_table(spark, listings, "coin_listings"),
-        read_table(spark, payloads, "history_payloads"),
+        spread(read_table(spark, payloads, "history_payloads"), "run_id", "symbol"),
     )
-    bars = history.newest_fetched_bars(history.flatten_history(answers))
-    return bars.select(*BAR_KEY, *BAR_NUMBERS, *history.FETCH_ORDER)
+    return history.newest_fetched_bars(answers)

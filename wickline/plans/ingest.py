@@ -14,7 +14,7 @@ from wickline.sources.bar_files import PIPE_SEPARATED, to_exchange
 from wickline.sources.published import KeyedTable, RunTable, Table
 from wickline.sources.schemas import BAR_NUMBERS
 from wickline.sources.scratch import materialize
-from wickline.sources.tables import read_table
+from wickline.sources.tables import read_table, spread
 
 logger = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def ingest_history(spark: SparkSession, listings: str, payloads: str, output: st
     crawl again replaces its output and leaves the other crawls alone.
     """
     lists = read_table(spark, listings, "coin_listings")
-    answers = read_table(spark, payloads, "history_payloads")
+    answers = spread(read_table(spark, payloads, "history_payloads"), "run_id", "symbol")
     crawls = crawl_outputs(spark, output)
     crawls.coins.replace(history.ingest_status(lists, answers))
 
@@ -89,8 +89,8 @@ def merge_fetched_bars(spark: SparkSession, payloads: str, table: str) -> DataFr
     come from the log, so their ``bar_id`` and ``versions`` are NULL.
     """
     stored = current_bars(spark, table)
-    answers = read_table(spark, payloads, "history_payloads")
-    fetched = history.newest_fetched_bars(history.flatten_history(answers)).select(*STORED_BAR)
+    answers = spread(read_table(spark, payloads, "history_payloads"), "payload_id")
+    fetched = history.newest_fetched_bars(answers).select(*STORED_BAR)
     changes = materialize(merge_actions(stored.read(), fetched), "changes")
     commit = stored.upsert(stored.read().limit(0).unionByName(changes.drop("action"), True))
     logger.info("inserted or updated %d bars", commit.rows_written)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.operators import bars, history, listings
 from wickline.operators.bars import BAR_KEY
 from wickline.plans import ingest as jobs
-from wickline.sources.bar_files import EXCHANGE_FIELDS, from_exchange, parse_bar_lines
+from wickline.plans.features import read_bar_files
+from wickline.sources.bar_files import EXCHANGE_FIELDS, from_exchange
 from wickline.sources.schemas import BAR_NUMBERS
 from wickline.sources.scratch import scratch_folder
-from wickline.sources.tables import load, table_path
+from wickline.sources.tables import load, spread, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +29,8 @@ def ingest_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per bar of every distinct history answer."""
-    flat = history.flatten_history(load(spark, data_dir, "history_payloads").distinct())
+    payloads = spread(load(spark, data_dir, "history_payloads"), "payload_id")
+    flat = history.flatten_history(payloads.distinct())
     return flat.select("payload_id", "bar_no", "run_id", "symbol", "epoch_s", "ts", *BAR_NUMBERS)
 
 
@@ -65,7 +67,7 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_bars_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed bars from the lines of pipe-separated files; a bad value never drops its row."""
-    return parse_bar_lines(load(spark, data_dir, "bar_lines")).select(*BAR_KEY, *BAR_NUMBERS)
+    return read_bar_files(spark, table_path(data_dir, "bar_lines")).select(*BAR_KEY, *BAR_NUMBERS)
 
 
 def write_bars_csv(spark: SparkSession, data_dir: str) -> DataFrame:

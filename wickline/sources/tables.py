@@ -39,6 +39,18 @@ def stream_table(
     return reader.parquet(path)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share a scan among all cores before costly parsing, if it is too small to do so by itself.
+
+    A well-compressed file can be a single row group, and so a single task, however much text it
+    holds. Inputs with more files or partitions than there are cores are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, *keys)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of fitted values or names. Arrow hands it over without starting any task."""
     struct = StructType.fromDDL(schema)

@@ -10,7 +10,7 @@ from wickline.operators.features import LOG_SERIES, feature_table
 from wickline.operators.joins import join_lookup
 from wickline.operators.segments import SeriesOrder
 from wickline.sources.published import KeyedTable
-from wickline.sources.schemas import BAR_NUMBERS
+from wickline.sources.tables import spread
 from wickline.streaming.runner import CATCH_UP, Pace, start
 
 
@@ -31,8 +31,8 @@ def traded_bars(spark: SparkSession, output: str) -> KeyedTable:
 
 def upsert_payloads(bars: KeyedTable, payloads: DataFrame) -> DataFrame:
     """Upsert the bars of some history answers, and return those that were written."""
-    newest = history.newest_fetched_bars(history.flatten_history(payloads))
-    return bars.written_by(bars.upsert(newest.select(*BAR_KEY, *BAR_NUMBERS, *history.FETCH_ORDER)))
+    newest = history.newest_fetched_bars(spread(payloads, "payload_id"))
+    return bars.written_by(bars.upsert(newest))
 
 
 def refresh_features(
