@@ -20,7 +20,7 @@ from wickline.sources.schemas import BAR_NUMBERS
 
 # Tests of how jobs are wired use small ensembles. Model quality is tested at full size.
 QUICK_MODELS = (BOOSTED.tuned(maxIter=2), LOGISTIC.tuned(maxIter=5), LINEAR)
-QUICK_FORESTS = (FOREST.tuned(numTrees=3, maxDepth=3), FOREST_DIRECTION.tuned(numTrees=3, maxDepth=3))
+QUICK_FORESTS = tuple(spec.tuned(numTrees=3, maxDepth=3) for spec in (FOREST, FOREST_DIRECTION))
 
 ODD_NUMBERS = (None, math.nan, math.inf, -math.inf, -1.0)
 
@@ -49,10 +49,11 @@ def walk(lengths: dict[str | None, int], seed: int = 1, dirt: float = 0.0) -> li
         for i in range(length):
             opening, close = close, close * math.exp(chance.gauss(0, 0.05))
             volume = float(chance.randrange(1000))
+            odd_times = [None, day(0), day(i - 1)]
             row = {
                 "bar_id": 10**10 + len(rows),
                 "symbol": symbol,
-                "ts": chance.choice([None, day(0), day(i - 1)]) if chance.random() < dirt else day(i),
+                "ts": chance.choice(odd_times) if chance.random() < dirt else day(i),
                 "high": max(opening, close) * chance.uniform(1, 1.1),
                 "low": min(opening, close) * chance.uniform(0.9, 1),
                 "open": opening,
@@ -72,7 +73,9 @@ def coin_listing(run_id: int, *symbols: str) -> dict:
     return {"run_id": run_id, "fetched_at": day(100 + run_id), "body": json.dumps({"Data": coins})}
 
 
-def payload(payload_id: int, symbol: str, closes: dict[int, float], fetched: float, run_id: int = 1):
+def payload(
+    payload_id: int, symbol: str, closes: dict[int, float], fetched: float, run_id: int = 1
+) -> dict:
     """A history answer with one bar per day number in ``closes``."""
     history = [
         {"time": int(day(number).timestamp()), "high": close + 1, "low": close / 2, "open": close}

@@ -55,6 +55,10 @@ def column(rows: list[dict], name: str) -> list:
     return [row[name] for row in rows]
 
 
+def columns(rows: list[dict], *names: str) -> list[tuple]:
+    return [tuple(row[name] for name in names) for row in rows]
+
+
 def run_sql(data_dir: str, sql: str) -> pyarrow.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
@@ -65,7 +69,9 @@ def run_sql(data_dir: str, sql: str) -> pyarrow.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame | pyarrow.Table, expected: DataFrame | pyarrow.Table) -> None:
+def assert_same_rows(
+    actual: DataFrame | pyarrow.Table, expected: DataFrame | pyarrow.Table
+) -> None:
     """The same columns, types and rows in any order. Doubles may differ in their last digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _signature(actual) == _signature(expected)

@@ -70,7 +70,9 @@ EXPECTED = [
 
 @pytest.fixture(scope="module")
 def log(spark):
-    rows = [bar for i, (s, values) in enumerate(SERIES.items()) for bar in bars(s, 100 * i, **values)]
+    rows = []
+    for symbol, values in SERIES.items():
+        rows += bars(symbol, len(rows), **values)
     return table(spark, "price_bars", rows[::-1])
 
 

@@ -70,7 +70,7 @@ def test_absurd_epochs_are_null(check):
 
 
 def test_symbols_lose_case_and_outer_white_space_only(check):
-    cases = {"\t aa b\r\n": "AA B", "\xa0straße　": "STRASSE", "​é": "​É"}
+    cases = {"\t aa b\r\n": "AA B", "\xa0straße\u3000": "STRASSE", "\u200bé": "\u200bÉ"}
     check(text.normalize_symbol, "string", cases | dict.fromkeys(["", " \t\x85", None]))
 
 
@@ -92,7 +92,8 @@ def test_object_keys(check):
 def test_only_one_whole_json_object_is_parsed(check):
     good = {'{"a": 1, "b": 2}': {"a": "1"}, '\n{"A": 1}\n': {"a": None}}
     bad = [None, "", "null", "[]", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', "{'a': 1}", "<html>"]
-    check(lambda body: documents.parse_object(body, "a string"), "string", good | dict.fromkeys(bad))
+    cases = good | dict.fromkeys(bad)
+    check(lambda body: documents.parse_object(body, "a string"), "string", cases)
 
 
 @pytest.mark.parametrize("step", [1, 3, 9])

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.samples import bars
-from tests.support import column, records, table
+from tests.support import column, columns, records, table
 from wickline.learning import backtest, metrics
 from wickline.learning.folds import TrainingSet, describe_folds
 from wickline.learning.labels import examples_from_features, label
@@ -24,13 +24,15 @@ def examples(spark, rows):
 
 
 def forecasts(spark, rows, name):
-    return small_table(spark, [("m", *row) for row in rows], f"model string, fold int, label double, {name} double")
+    schema = f"model string, fold int, label double, {name} double"
+    return small_table(spark, [("m", *row) for row in rows], schema)
 
 
 def test_a_row_is_labelled_by_the_very_next_close(spark):
-    log = table(spark, "price_bars", bars("A", close=[10, None, 12, 15, 15]) + bars(None, 9, close=[1, 2]))
+    unnamed = bars(None, 9, close=[1, 2])
+    log = table(spark, "price_bars", bars("A", close=[10, None, 12, 15, 15]) + unnamed)
     rows = records(label(log), "bar_id")
-    found = [(row["bar_id"], row["next_close"], row["next_direction"]) for row in rows]
+    found = columns(rows, "bar_id", "next_close", "next_direction")
     assert found == [(2, 12, 0), (3, 15, 1), (4, 15, 0)]
 
 
@@ -38,7 +40,8 @@ def test_a_row_is_labelled_by_the_very_next_close(spark):
 def test_folds_expand_and_never_train_on_later_rows(spark, gap):
     training = TrainingSet.folded(examples(spark, bars("A", 0, close=list(range(21)))), gap=gap)
     folds = records(describe_folds(training), "fold")
-    edges = [[fold[edge]["bar_id"] for edge in ("train_end", "first_test", "last_test")] for fold in folds]
+    edge_rows = columns(folds, "train_end", "first_test", "last_test")
+    edges = [[row["bar_id"] for row in rows] for rows in edge_rows]
     assert edges == [[start - 1 - gap, start, start + 2] for start in (5, 8, 11, 14, 17)]
     assert column(folds, "train_rows") == [start - gap for start in (5, 8, 11, 14, 17)]
 
@@ -69,7 +72,7 @@ def test_preparation_fills_scales_and_encodes_from_training_rows(spark):
 
     def vectors(scaled):
         encoded = PipelineModel(preparation.stages(fresh, scaled)).transform(fresh)
-        return column(records(encoded.withColumn("v", vector_to_array(F.col(VECTOR))).select("v")), "v")
+        return column(records(encoded.select(vector_to_array(F.col(VECTOR)).alias("v"))), "v")
 
     assert vectors(scaled=False) == [[1, 0, 3, 5], [0, 1, 14, 7], [0, 0, 4, 5]]
     assert vectors(scaled=True)[1] == pytest.approx([0, 1, math.sqrt(10), 2])
@@ -77,7 +80,8 @@ def test_preparation_fills_scales_and_encodes_from_training_rows(spark):
 
 def test_regression_metrics_skip_missing_forecasts_and_zero_labels(spark):
     rows = [(0, 0, 1), (0, 10, 11), (0, 20, 18), (0, 5, None), (1, 5, None)]
-    first, second = records(metrics.regression_metrics(forecasts(spark, rows, "prediction")), "fold")
+    measured = metrics.regression_metrics(forecasts(spark, rows, "prediction"))
+    first, second = records(measured, "fold")
     assert list(first.values())[2:] == pytest.approx([3, 4 / 3, math.sqrt(2), 10])
     assert list(second.values())[2:] == [0, None, None, None]
 
@@ -85,10 +89,12 @@ def test_regression_metrics_skip_missing_forecasts_and_zero_labels(spark):
 def test_f1_is_for_rises_and_zero_where_undefined(spark):
     rows = [(0, 0, 0), (0, 0, 1), (0, 1, 1), (0, 1, 1), (1, 0, 0)]
     found = records(metrics.classification_metrics(forecasts(spark, rows, "prediction")), "fold")
-    assert [(row["accuracy"], row["f1"]) for row in found] == [(0.75, 0.8), (1, 0)]
+    assert columns(found, "accuracy", "f1") == [(0.75, 0.8), (1, 0)]
 
 
-@pytest.mark.parametrize(("area", "error"), [(metrics.roc_auc, 1e-12), (metrics.roc_auc_estimate, 0.003)])
+@pytest.mark.parametrize(
+    ("area", "error"), [(metrics.roc_auc, 1e-12), (metrics.roc_auc_estimate, 0.003)]
+)
 def test_auc_equals_the_share_of_pairs_in_the_right_order(spark, area, error):
     chance = random.Random(3)
 
@@ -97,7 +103,8 @@ def test_auc_equals_the_share_of_pairs_in_the_right_order(spark, area, error):
 
     positives, negatives = [score(1) for _ in range(60)], [score(0) for _ in range(4000)]
     wins = sum((p > n) + (p == n) / 2 for p, n in itertools.product(positives, negatives))
-    rows = [(0, 0, 0.1), (0, 0, 0.6), (0, 1, 0.6), (0, 1, 0.9), (0, 1, None), (1, 1, 0.5), (2, 0, None)]
+    rows = [(0, 0, 0.1), (0, 0, 0.6), (0, 1, 0.6), (0, 1, 0.9), (0, 1, None)]
+    rows += [(1, 1, 0.5), (2, 0, None)]
     rows += [(3, 1, value) for value in positives] + [(3, 0, value) for value in negatives]
     found = records(area(forecasts(spark, rows, "score")), "fold")
     assert column(found, "positives") == [2, 1, 0, 60]

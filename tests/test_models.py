@@ -21,7 +21,8 @@ def training(spark, medium_data) -> TrainingSet:
 @pytest.fixture(scope="module")
 def predictions(training) -> dict[str, pandas.DataFrame]:
     models = fit_models(training, ALL_MODELS, [training.holdout])[training.holdout]
-    frames = (model.predict(training.with_split(), "bar_id", "symbol", "split", *LABELS) for model in models)
+    kept = ("bar_id", "symbol", "split", *LABELS)
+    frames = (model.predict(training.with_split(), *kept) for model in models)
     return {model.name: frame.toArrow().to_pandas() for model, frame in zip(models, frames)}
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import snapshot
-from tests.support import assert_same_rows, column, day, land, records, table
+from tests.support import assert_same_rows, column, columns, day, land, records, table
 from wickline.learning.store import SPARK_ERRORS
 from wickline.operators import input_files
 from wickline.plans import market
@@ -65,11 +65,12 @@ def test_lines_of_large_files_keep_their_numbers(spark, tmp_path):
     # Made-up bar lines, some of them deliberately malformed.
     lines = [f"A|2024-01-01 00:00:00|0|{n}|1|1|1|1|1" for n in range(2, 300)]
     (tmp_path / "a.csv").write_text("\n".join(["any header", *lines]) + "\n")
-    (tmp_path / "b.csv").write_text('h\r\n  \r\n"B |never\r\n|2024-01-02 00:00:00|0|1,5| 2 |||||x\r\n')
+    odd_lines = ["h", "  ", '"B |never', "|2024-01-02 00:00:00|0|1,5| 2 |||||x"]
+    (tmp_path / "b.csv").write_text("\r\n".join(odd_lines) + "\r\n")
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 3000}):
         rows = records(parse_bar_lines(read_lines(spark, str(tmp_path))), "file_name", "line_no")
     assert column(rows[:-2], "line_no") == column(rows[:-2], "high") == list(range(2, 300))
-    odd = [(row["line_no"], row["symbol"], row["ts"], row["high"], row["low"]) for row in rows[-2:]]
+    odd = columns(rows[-2:], "line_no", "symbol", "ts", "high", "low")
     assert odd == [(3, '"B ', None, None, None), (4, None, day(1), None, 2)]
 
 
@@ -89,8 +90,8 @@ def test_scoring_inputs_from_a_folder_of_files(spark, tmp_path):
         (tmp_path / key).write_text(body)
     files = read_objects(spark, str(tmp_path))
     inputs = input_files.last_row_inputs(input_files.file_cells(input_files.newest_files(files)))
-    found = records(inputs.select("symbol", "column_name", "value", "rows_used"), "symbol", "column_name")
-    assert [tuple(row.values()) for row in found] == [
+    found = records(inputs, "symbol", "column_name")
+    assert columns(found, "symbol", "column_name", "value", "rows_used") == [
         ("O K", "a", 7, 1),
         ("X", "a", 3, 2),
         ("X", "c", 0, 2),
@@ -101,7 +102,8 @@ def test_scoring_inputs_from_a_folder_of_files(spark, tmp_path):
 
 
 def test_snapshots_survive_the_store_and_one_folder_can_be_read_alone(spark, tmp_path):
-    symbols = ["AA", "aa", "AA ", "007", "a/b=c%2F*", "..", "Ωé", "__HIVE_DEFAULT_PARTITION__", "é" * 300]
+    symbols = ["AA", "aa", "AA ", "007", "a/b=c%2F*", "..", "Ωé", "é" * 300]
+    symbols.append("__HIVE_DEFAULT_PARTITION__")
     rows = [snapshot(i, symbol, i % 2 + 1e-6, "1.5") for i, symbol in enumerate(symbols * 2)]
     source = land(tmp_path / "in", "ticker_snapshots", [*rows, rows[0], snapshot(99, "", 0, "1")])
     stored = market.store_snapshots(spark, source, str(tmp_path / "out")).read()
@@ -128,6 +130,6 @@ def test_one_document_per_file_on_many_lines(spark, tmp_path):
     # A made-up file that was cut off.
     (folder / "broken.json").write_text('{"symbol": "AAX')
     watched = land(tmp_path / "watched", "watched_pairs", [])
-    report = records(market.report_market(spark, str(tmp_path), watched, date(2024, 1, 1)), "section")
-    figures = [(row["section"], row["records"], row["change"], row["quote_volume"]) for row in report]
+    report = market.report_market(spark, str(tmp_path), watched, date(2024, 1, 1))
+    figures = columns(records(report, "section"), "section", "records", "change", "quote_volume")
     assert figures == [("movers", None, 10, 50), ("totals", 2, None, None)]

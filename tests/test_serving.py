@@ -1,20 +1,32 @@
 """Publishing, loading and applying models, and the jobs that do so."""
 
+import math
 import re
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from tests.samples import QUICK_FORESTS, QUICK_MODELS, bars, formula_model, request, walk
-from tests.support import assert_same_rows, column, land, records, run_sql, table
+from tests.samples import (
+    QUICK_FORESTS,
+    QUICK_MODELS,
+    bars,
+    coin_listing,
+    formula_model,
+    payload,
+    request,
+    walk,
+    zigzag,
+)
+from tests.support import assert_same_rows, column, day, land, records, run_sql, table
 from wickline.learning import scoring
 from wickline.learning.folds import TrainingSet
 from wickline.learning.labels import examples_from_features
 from wickline.learning.models import LINEAR, LOGISTIC, FittedModel, fit_final
 from wickline.learning.store import ModelStore, NoModelError
 from wickline.plans import forecast, serving, training
-from wickline.plans.features import build_feature_table
+from wickline.plans.features import build_feature_files, build_feature_table
+from wickline.plans.ingest import ingest_history
 from wickline.queries import serving_sql
 from wickline.sources.published import Table, open_table
 from wickline.sources.tables import table_path
@@ -26,7 +38,8 @@ def folder(spark, tmp_path_factory) -> Path:
     log = walk({"A": 60, "B": 50, "b": 30, None: 3}, dirt=0.05)
     log += bars("NEW", close=[5]) + bars("UNTIMED", 5, ts=[None], close=[5])
     land(path / "price_bars.parquet", "price_bars", log)
-    asked = [request(i, s) for i, s in enumerate(["A", " a\t", "b", "new", "untimed", "x", " ", None])]
+    typed = ["A", " a\t", "b", "new", "untimed", "x", " ", None]
+    asked = [request(i, symbol) for i, symbol in enumerate(typed)]
     land(path / "predict_requests.parquet", "predict_requests", asked + asked[:2])
     return path
 
@@ -100,7 +113,8 @@ def test_loading_passes_over_broken_and_unfinished_versions(spark, tmp_path):
 
     assert store.versions() == [first, second]
     (status,) = records(store.status())
-    assert (status["models"], status["versions"]) == (["regressor_a", "regressor_b"], [first, second])
+    assert status["models"] == ["regressor_a", "regressor_b"]
+    assert status["versions"] == [first, second]
     assert list(store.load().failures) == [f"models/regressor_a_{second}"]
 
 
@@ -123,6 +137,20 @@ def test_training_evaluates_five_folds_and_publishes_one_version(spark, features
     assert all(0 <= means["classifier_log", name] <= 1 for name in ("accuracy", "f1", "auc"))
 
 
+def test_each_file_job_reads_the_output_of_the_one_before(spark, tmp_path):
+    crawled = [coin_listing(1, "OLD"), coin_listing(2, "A")]
+    listings = land(tmp_path / "lists", "coin_listings", crawled)
+    fetched = [payload(1, "OLD", {0: 1}, 5), payload(2, "A", zigzag(range(5), 10), 6, run_id=2)]
+    stages = ("crawls", "files", "store", "scores")
+    crawls, files, store, scores = (str(tmp_path / stage) for stage in stages)
+    ingest_history(spark, listings, land(tmp_path / "in", "history_payloads", fetched), crawls)
+    build_feature_files(spark, crawls, files)
+    training.train_models(spark, files, store, [LINEAR])
+    (score,) = records(serving.score_symbols(spark, files, store, scores).read())
+    assert (score["symbol"], score["ts"], score["rows_used"]) == ("A", day(4), 5)
+    assert math.isfinite(score["prediction"])
+
+
 def test_study_profiles_compares_and_exports(spark, small_data, tmp_path):
     lines = table_path(small_data, "bar_lines")
     rows = records(training.study_models(spark, lines, str(tmp_path), QUICK_FORESTS), "model")
@@ -133,7 +161,7 @@ def test_study_profiles_compares_and_exports(spark, small_data, tmp_path):
     assert len(ModelStore(spark, str(tmp_path)).manifest()["models"]) == 2
 
 
-def test_a_stopped_chain_goes_on_at_its_first_unfinished_stage(spark, small_data, tmp_path, monkeypatch):
+def test_a_stopped_chain_resumes_at_the_unfinished_stage(spark, small_data, tmp_path, monkeypatch):
     def run():
         inputs = (table_path(small_data, name) for name in ("coin_listings", "history_payloads"))
         return forecast.forecast_coins(spark, *inputs, str(tmp_path), [LINEAR])
@@ -142,7 +170,8 @@ def test_a_stopped_chain_goes_on_at_its_first_unfinished_stage(spark, small_data
         raise InterruptedError
 
     def generations():
-        return [Table(spark, str(tmp_path / stage)).head().generation for stage in ("bars", "features")]
+        stages = (Table(spark, str(tmp_path / name)) for name in ("bars", "features"))
+        return [stage.head().generation for stage in stages]
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(forecast, "fit_final", stop)

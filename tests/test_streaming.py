@@ -1,6 +1,7 @@
 """Streams end in the batch result, whatever the batches, the arrival order and the stops."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -18,10 +19,21 @@ from tests.samples import (
     walk,
     zigzag,
 )
-from tests.support import assert_same_rows, column, day, land, records, run_sql, stored_rows, table
+from tests.support import (
+    assert_same_rows,
+    column,
+    columns,
+    day,
+    land,
+    records,
+    run_sql,
+    stored_rows,
+    table,
+)
 from wickline.learning.models import LINEAR
 from wickline.learning.store import ModelStore
 from wickline.operators.responses import snapshot_digest
+from wickline.operators.series import TOTALS
 from wickline.queries import features_sql, ingest_sql, market_sql
 from wickline.sources.published import Table
 from wickline.sources.tables import table_path
@@ -29,6 +41,8 @@ from wickline.streaming import bars as bar_streams
 from wickline.streaming import market, models
 from wickline.streaming.runner import Pace
 
+FILE_BY_FILE = Pace(files_per_batch=1)
+
 
 def forget_last_batch(output: Path) -> None:
     """Put a stream into the state of one that stopped just before noting its batch as done."""
@@ -55,41 +69,59 @@ def feed(small_data, tmp_path):
 
 
 def test_ingest(spark, small_data, feed):
-    output = feed("history_payloads", lambda *paths: bar_streams.ingest_stream(spark, *paths))
+    output = feed("history_payloads", partial(bar_streams.ingest_stream, spark))
     expected = run_sql(small_data, ingest_sql.NEWEST_FETCHED_BARS)
     assert_same_rows(bar_streams.fetched_bars(spark, output).read(), expected)
 
 
 def test_features(spark, small_data, feed):
-    output = feed("price_bars", lambda *paths: bar_streams.feature_stream(spark, *paths))
+    output = feed("price_bars", partial(bar_streams.feature_stream, spark))
     expected = run_sql(small_data, features_sql.CURRENT_FEATURES)
-    assert_same_rows(bar_streams.current_features(spark, output).read(), expected)
+    assert_same_rows(bar_streams.current_features(spark, output).read().drop(TOTALS), expected)
 
 
 def test_trades(spark, small_data, feed):
-    output = feed("trade_ticks", lambda *paths: bar_streams.trade_stream(spark, *paths))
+    output = feed("trade_ticks", partial(bar_streams.trade_stream, spark))
     expected = run_sql(small_data, ingest_sql.OHLCV_BARS)
     assert_same_rows(bar_streams.traded_bars(spark, output).read(), expected)
 
 
 def test_snapshots(spark, small_data, feed):
     listings = table_path(small_data, "exchange_listings")
-    output = feed("market_responses", lambda *paths: market.snapshot_stream(spark, listings, *paths))
+    output = feed("market_responses", partial(market.snapshot_stream, spark, listings))
     expected = run_sql(small_data, market_sql.ASSEMBLED_SNAPSHOTS)
     assert_same_rows(snapshot_digest(market.assembled_snapshots(spark, output)), expected)
 
 
 def test_movers(spark, small_data, feed):
-    output = feed("ticker_snapshots", lambda *paths: market.mover_stream(spark, *paths))
+    output = feed("ticker_snapshots", partial(market.mover_stream, spark))
     expected = run_sql(small_data, market_sql.TOP_MOVERS)
     assert_same_rows(market.mover_board(spark, output).read(), expected)
 
 
+def test_features_continue_from_the_stored_rows_of_a_long_history(spark, tmp_path, as_if_large):
+    log = sorted(walk({"HOT": 1500, "B": 900}, dirt=0.05), key=lambda row: row["fetched_at"])
+    for row in log:
+        if row["ts"] == day(0):
+            row["ts"] = None
+        if row["symbol"] == "B" and day(200) < row["fetched_at"] < day(330):
+            row["close"], row["volume"] = 0.0, None
+    revised = bars("HOT", 1, ts=[day(1400)], close=[1e6], fetched_at=[day(2000)])
+    landing, output = tmp_path / "price_bars.parquet", str(tmp_path / "out")
+    for arrival in (log[:600], log[600:-20], log[-20:] + revised):
+        landed = land(landing, "price_bars", arrival)
+        bar_streams.feature_stream(spark, landed, output).awaitTermination()
+    features = bar_streams.current_features(spark, output)
+    assert features.head().rows_written <= 100
+    expected = run_sql(str(tmp_path), features_sql.CURRENT_FEATURES)
+    assert_same_rows(features.read().drop(TOTALS), expected)
+
+
 def test_a_revised_bar_rewrites_only_the_later_rows_of_its_symbol(spark, tmp_path):
     landing, output = tmp_path / "in", str(tmp_path / "out")
     land(landing, "price_bars", bars("A", close=[1, 9, 3]) + bars("B", 10, close=[4, 5]))
     land(landing, "price_bars", bars("A", 20, ts=[day(1)], close=[2], fetched_at=[day(9)]))
-    bar_streams.feature_stream(spark, str(landing), output, Pace(files_per_batch=1)).awaitTermination()
+    bar_streams.feature_stream(spark, str(landing), output, FILE_BY_FILE).awaitTermination()
     features = bar_streams.current_features(spark, output)
     assert column(records(features.read(), "symbol", "ts"), "running_max") == [1, 2, 3, 4, 5]
     assert column(records(features.written_by(features.head()), "ts"), "bar_id") == [20, 3]
@@ -100,10 +132,10 @@ def test_a_newer_failed_try_withdraws_a_snapshot_and_an_older_one_does_not(spark
     listings = land(tmp_path / "lists", "exchange_listings", [listing])
     landing, output = tmp_path / "in", str(tmp_path / "out")
     land(landing, "market_responses", answers(10, "A", "1", 1) + answers(20, "B", "2", 1))
-    failed = [answers(30, "A", "", 2)[0] | {"body": None}, answers(40, "B", "", 0)[0] | {"body": ""}]
+    newer, older = answers(30, "A", "", 2)[0], answers(40, "B", "", 0)[0]
+    failed = [newer | {"body": None}, older | {"body": ""}]
     land(landing, "market_responses", failed)
-    one_by_one = Pace(files_per_batch=1)
-    market.snapshot_stream(spark, listings, str(landing), output, one_by_one).awaitTermination()
+    market.snapshot_stream(spark, listings, str(landing), output, FILE_BY_FILE).awaitTermination()
     assert column(records(market.assembled_snapshots(spark, output)), "symbol") == ["B"]
 
 
@@ -113,7 +145,7 @@ def test_a_pair_whose_move_shrinks_leaves_the_board(spark, tmp_path):
     moved = [snapshot(20 + i, f"P{i}", 0.2, f"{100 + i}") for i in range(1, 12)]
     land(landing, "ticker_snapshots", opening + moved)
     land(landing, "ticker_snapshots", [snapshot(50, "P11", 0.3, "111"), moved[9]])
-    market.mover_stream(spark, str(landing), output, Pace(files_per_batch=1)).awaitTermination()
+    market.mover_stream(spark, str(landing), output, FILE_BY_FILE).awaitTermination()
     board = records(market.mover_board(spark, output).read(), "mover_rank")
     assert column(board, "symbol") == [f"P{i}" for i in range(10, 0, -1)]
 
@@ -124,7 +156,8 @@ def test_each_arrival_with_enough_rows_publishes_one_version(spark, tmp_path):
 
     def arrive(arrival):
         landing = land(tmp_path / "in", "features", arrival)
-        models.training_stream(spark, landing, store.path, specs=QUICK_MODELS[1:]).awaitTermination()
+        stream = models.training_stream(spark, landing, store.path, specs=QUICK_MODELS[1:])
+        stream.awaitTermination()
         return store.versions()
 
     assert arrive(rows[:2]) == []
@@ -162,7 +195,7 @@ def test_requests_are_answered_once_and_by_the_newest_version(spark, tmp_path):
     start([request(3, "A"), request(4, "x")], Pace()).awaitTermination()
 
     found = records(models.answers_table(spark, output).read(), "request_id")
-    assert [(row["request_id"], row["status"], row["lin_close"]) for row in found] == [
+    assert columns(found, "request_id", "status", "lin_close") == [
         (1, "ok", 3),
         (2, "blank", None),
         (3, "ok", 4),
@@ -188,4 +221,4 @@ def test_chain_answers_from_the_history_that_has_landed(spark, tmp_path):
         payload(4, "UNLISTED", zigzag(range(20), 5), 51),
     )
     found = records(models.answers_table(spark, f"{output}/served").read(), "request_id")
-    assert [(row["status"], row["rows_used"]) for row in found] == [("ok", 30), ("ok", 20), ("no_data", 0)]
+    assert columns(found, "status", "rows_used") == [("ok", 30), ("ok", 20), ("no_data", 0)]

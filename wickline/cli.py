@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from wickline.learning.preparation import TooFewRowsError
@@ -56,7 +57,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             if parameter.default is inspect.Parameter.empty:
@@ -81,7 +83,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     try:
         result = job(build_session(master), **options)
-    except (FileNotFoundError, NoModelError, TooFewRowsError) as error:
+    except (AnalysisException, FileNotFoundError, NoModelError, TooFewRowsError) as error:
         logger.error("%s", error)
         return 1
     if is_stream:

@@ -23,7 +23,7 @@ AUC_EDGE_ACCURACY = 2000
 
 
 def regression_metrics(forecasts: DataFrame) -> DataFrame:
-    """MAE, RMSE and MAPE of ``prediction``. Null predictions are skipped, and in MAPE zero labels."""
+    """MAE, RMSE and MAPE of ``prediction``, skipping NULLs. MAPE also skips labels of 0."""
     error = F.col("label") - F.col("prediction")
     return forecasts.groupBy(*MODEL_FOLD).agg(
         F.count("prediction").alias("scored"),
@@ -98,7 +98,7 @@ def fold_values(*measured: DataFrame) -> DataFrame:
     """Results of the functions above as rows of ``model``, ``fold``, ``metric`` and ``value``."""
     known = (*REGRESSION_METRICS, *CLASS_METRICS, *RANKING_METRICS)
     parts = (
-        wide.unpivot(MODEL_FOLD, [name for name in known if name in wide.columns], "metric", "value")
+        wide.unpivot(MODEL_FOLD, [m for m in known if m in wide.columns], "metric", "value")
         for wide in measured
     )
     return reduce(DataFrame.union, parts)

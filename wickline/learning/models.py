@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.learning.folds import TrainingSet
+from wickline.learning.labels import LABELS
 from wickline.learning.preparation import VECTOR, Preparation, fit_preparations
 from wickline.session import side_by_side
 from wickline.settings import PARALLEL_FITS
@@ -162,10 +163,11 @@ class Examples:
         weight = (count / (2.0 * in_class)).alias(CLASS_WEIGHT)
 
         cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = math.ceil(max(min(count / spec.min_rows_per_task, cores), count / MAX_ROWS_PER_TASK))
-        spread = train.repartition(tasks, *training.order)
-        encoded = PipelineModel(stages).transform(spread.sortWithinPartitions("symbol", *training.order))
-        return cls(preparation, stages, checkpoint(encoded.select(VECTOR, *LABEL_OF.values(), weight)))
+        tasks = max(min(count / spec.min_rows_per_task, cores), count / MAX_ROWS_PER_TASK)
+        spread = train.repartition(math.ceil(tasks), *training.order)
+        ordered = spread.sortWithinPartitions("symbol", *training.order)
+        encoded = PipelineModel(stages).transform(ordered).select(VECTOR, *LABELS, weight)
+        return cls(preparation, stages, checkpoint(encoded))
 
     def fit(self, spec: ModelSpec) -> FittedModel:
         model = spec.estimator(self.preparation).fit(self.rows)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wickline.learning.folds import FIRST_FOLD, TrainingSet
 from wickline.learning.labels import MODEL_INPUTS
-from wickline.operators.joins import join_lookup
+from wickline.operators.joins import Lookup
 from wickline.operators.ranking import Ranking
 from wickline.operators.statistics import column_statistics
 from wickline.sources.scratch import materialize
@@ -99,7 +99,8 @@ class Preparation:
         # Unseen symbols get the last index, and dropping that position encodes them as zeros.
         encoder = OneHotEncoder(inputCol="_index", outputCol="_one_hot", dropLast=True)
         encode = encoder.fit(index.transform(fill.transform(rows)))
-        return [fill, index, encode, VectorAssembler(inputCols=["_one_hot", *numbers], outputCol=VECTOR)]
+        assemble = VectorAssembler(inputCols=["_one_hot", *numbers], outputCol=VECTOR)
+        return [fill, index, encode, assemble]
 
 
 def fit_preparations(training: TrainingSet, folds: Sequence[int]) -> dict[int, Preparation]:
@@ -153,6 +154,7 @@ def encode_symbols(rows: DataFrame, train: DataFrame, row_id: str) -> DataFrame:
     commonest = counts.orderBy(F.desc("count"), "filled_symbol").first()
     ranking = Ranking.of(counts, ["filled_symbol"])
     places = ranking.numbered("hot_index").select("filled_symbol", F.col("hot_index").cast("int"))
-    filled = F.coalesce("symbol", F.lit(commonest.filled_symbol if commonest else None))
-    encoded = join_lookup(rows.withColumn("filled_symbol", filled), places, "filled_symbol", "left", row_id)
+    fill = F.lit(commonest.filled_symbol if commonest else None)
+    filled = rows.withColumn("filled_symbol", F.coalesce("symbol", fill))
+    encoded = Lookup.of(places, "filled_symbol").join(filled, "left", row_id)
     return encoded.withColumn("width", F.lit(ranking.total).cast("int"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import finite
 from wickline.functions.times import SECONDS_PER_DAY, period_start, utc_date
-from wickline.operators.joins import join_lookup
+from wickline.operators.joins import Lookup
 from wickline.operators.listings import listed_symbols
 from wickline.operators.newest import newest_rows
 from wickline.sources.schemas import BAR_NUMBERS
@@ -31,7 +31,7 @@ def union_bars(*tables: DataFrame) -> DataFrame:
 
 def bars_for_universe(bars: DataFrame, listings: DataFrame) -> DataFrame:
     """The bars of coins that some market-cap listing names."""
-    kept = join_lookup(bars, listed_symbols(listings), "symbol", "left_semi", "bar_id")
+    kept = Lookup.of(listed_symbols(listings), "symbol").join(bars, "left_semi", "bar_id")
     return kept.select(bars.columns)
 
 

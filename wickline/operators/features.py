@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from wickline.functions.numbers import compare, finite, sorted_median, sorted_quantile
 from wickline.functions.times import utc_date
 from wickline.operators.segments import SeriesOrder
-from wickline.operators.series import Recipe, Running, Shifted, Trailing, derive
+from wickline.operators.series import (
+    TOTALS,
+    Recipe,
+    Running,
+    Shifted,
+    Trailing,
+    continue_series,
+    derive,
+)
 from wickline.sources.schemas import BAR_NUMBERS, FEATURE_COLUMNS
 
 # Series of the bar log, of bars read from files, and of bars that are unique by time.
@@ -207,9 +215,9 @@ def drawdown() -> Recipe:
     )
 
 
-def series_features() -> list[Recipe]:
+def series_features() -> Recipe:
     """Every feature that depends on earlier bars."""
-    return [
+    recipes = [
         previous("open"),
         move("close"),
         move("volume"),
@@ -224,6 +232,7 @@ def series_features() -> list[Recipe]:
         volume_change(),
         drawdown(),
     ]
+    return sum(recipes, Recipe())
 
 
 def bar_features() -> dict[str, Column]:
@@ -251,6 +260,18 @@ def feature_table(
 
     ``carried`` names further columns to keep, of the bars or of ``extra`` recipes.
     """
+    derived = with_features(bars, series_features(), *extra, series=series)
+    return _as_feature_rows(derived, series, carried)
+
+
+def continue_feature_table(
+    earlier: DataFrame | None, bars: DataFrame, series: SeriesOrder = LOG_SERIES
+) -> DataFrame:
+    """The feature rows of bars that follow ``earlier`` ones, with the totals to continue from."""
+    derived = continue_series(earlier, clean_bars(bars), series, series_features())
+    return _as_feature_rows(derived, series, [TOTALS])
+
+
+def _as_feature_rows(derived: DataFrame, series: SeriesOrder, carried: Sequence[str]) -> DataFrame:
     tie_breakers = [name for name in series.order if name not in FEATURE_COLUMNS]
-    derived = with_features(bars, *series_features(), *extra, series=series)
     return derived.withColumns(bar_features()).select(*tie_breakers, *FEATURE_COLUMNS, *carried)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wickline.functions.documents import parse_object
 from wickline.functions.numbers import parse_number, parse_whole_number
 from wickline.functions.times import from_epoch_seconds, utc_date
+from wickline.operators.joins import Lookup
 from wickline.operators.listings import flatten_coin_listing
 from wickline.operators.newest import newest_rows
 
@@ -66,6 +67,15 @@ def listed_answers(listings: DataFrame, payloads: DataFrame) -> DataFrame:
     return coins.join(final_answers(payloads), ["run_id", "symbol"])
 
 
+def listed_payloads(listings: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Every try for a coin that its crawl listed. Only the listings of these crawls are parsed."""
+    crawl_coin = F.struct("run_id", "symbol").alias("crawl_coin")
+    coins = flatten_coin_listing(listings.join(payloads.select("run_id").distinct(), "run_id"))
+    listed = Lookup.of(coins.select(crawl_coin).distinct(), "crawl_coin")
+    kept = listed.join(payloads.select("*", crawl_coin), "left_semi", "payload_id")
+    return kept.drop("crawl_coin")
+
+
 def ingest_status(listings: DataFrame, payloads: DataFrame) -> DataFrame:
     """Per listed coin, how many bars its final answer holds and whether there are any."""
     coins = flatten_coin_listing(listings)

@@ -57,7 +57,8 @@ def outliers(log: DataFrame, threshold: float = OUTLIER_THRESHOLD) -> DataFrame:
     scores = ("close_robust_z_20", "volume_robust_z_20")
     price, volume = (F.abs(score) > threshold for score in scores)
     kind = F.when(price & volume, "both").when(price, "price").otherwise("volume")
-    return scored.where(price | volume).select("bar_id", "symbol", "ts", *scores, kind.alias("kind"))
+    extreme = scored.where(price | volume)
+    return extreme.select("bar_id", "symbol", "ts", *scores, kind.alias("kind"))
 
 
 def risk_summary(log: DataFrame) -> DataFrame:

@@ -1,40 +1,53 @@
 """Joining a large, skewed table to a table with one row per key."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.operators.segments import segment_count
-from wickline.settings import MAX_BROADCAST_BYTES, MIN_SEGMENT_ROWS
+from wickline.operators.segments import segment_rows
+from wickline.settings import MAX_BROADCAST_BYTES
 from wickline.sources.scratch import materialize
 
 # What a row costs in a broadcast hash table on top of its values.
 ROW_OVERHEAD_BYTES = 64
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str, row_id: str) -> DataFrame:
-    """Join on ``key``: by broadcast if ``lookup`` measures small enough, else with hot keys salted.
-
-    ``how`` is an inner or left join of any kind. ``row_id`` is a column of ``rows`` with many
-    values per key, by which a hot key is spread.
-    """
-    lookup = materialize(lookup, "lookup")
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
-    size = lookup.agg(F.sum(row_bytes)).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES.get(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), key, how)
-    return _salted_join(rows, lookup, key, how, row_id)
-
-
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, row_id: str) -> DataFrame:
-    spark = rows.sparkSession
-    share = max(rows.count() // segment_count(spark), MIN_SEGMENT_ROWS.get(spark))
-    hot = rows.groupBy(key).count().where(F.col("count") > share)
-    # No more than segment_count keys can each hold more than their share of the rows.
-    hot = F.broadcast(materialize(hot.select(key, (F.col("count") / share).alias("_shares")), "hot"))
-
-    salts, row_hash = F.coalesce(F.ceil("_shares"), F.lit(1)), F.xxhash64(row_id)
-    salt = F.when(F.isnull(key), row_hash).otherwise(F.pmod(row_hash, salts))
-    spread = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_shares")
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copied = lookup.join(hot, key, "left").withColumn("_salt", every_salt).drop("_shares")
-    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+@dataclass(frozen=True)
+class Lookup:
+    """A table that is unique by ``key``, computed once and measured."""
+
+    table: DataFrame
+    key: str
+    fits_broadcast: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, key: str) -> "Lookup":
+        table = materialize(table, "lookup")
+        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES
+        size = table.agg(F.sum(row_bytes)).first()[0] or 0
+        return cls(table, key, size <= MAX_BROADCAST_BYTES.get(table.sparkSession))
+
+    def join(self, rows: DataFrame, how: str, row_id: str) -> DataFrame:
+        """Join ``rows`` to the table: by broadcast if it fits, else with the hot keys salted.
+
+        ``how`` is an inner or left join of any kind. ``row_id`` is a column of ``rows`` with many
+        values per key, by which a hot key is spread.
+        """
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.table), self.key, how)
+
+        hot = F.broadcast(_hot_keys(rows, self.key))
+        salts, row_hash = F.coalesce("_salts", F.lit(1)), F.xxhash64(row_id)
+        # Null keys match nothing, so they can go anywhere.
+        salt = F.when(F.isnull(self.key), row_hash).otherwise(F.pmod(row_hash, salts))
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        spread = rows.join(hot, self.key, "left").withColumn("_salt", salt)
+        copied = self.table.join(hot, self.key, "left").withColumn("_salt", every_salt)
+        return spread.join(copied, [self.key, "_salt"], how).drop("_salts", "_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that fill more than a segment, of which there are ``MAX_SEGMENTS`` at most."""
+    salts = F.ceil(F.count("*") / segment_rows(rows.sparkSession, rows.count()))
+    return materialize(rows.groupBy(key).agg(salts.alias("_salts")).where("_salts > 1"), "hot-keys")

@@ -85,7 +85,10 @@ def active_symbols(pairs: DataFrame) -> DataFrame:
     return (
         pairs.where(is_active() & (F.col("symbol") != ""))
         .groupBy("poll_id", "symbol")
-        .agg(F.min("list_position").alias("list_position"), F.max("server_time").alias("server_time"))
+        .agg(
+            F.min("list_position").alias("list_position"),
+            F.max("server_time").alias("server_time"),
+        )
     )
 
 

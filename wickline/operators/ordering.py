@@ -48,7 +48,8 @@ class SortKey:
         for level in reversed(range(len(ordered).bit_length())):
             pivots = ",".join(ordered[2**level - 1 :: 2 ** (level + 1)])
             pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), ArrayType(self.data_type)), node)
-            rows = rows.withColumn("_node", 2 * node + F.when(pivot <= F.col("_key"), 1).otherwise(0))
+            goes_right = F.when(pivot <= F.col("_key"), 1).otherwise(0)
+            rows = rows.withColumn("_node", 2 * node + goes_right)
         # A generator's output is never inlined. A later filter on a plain column would have the
         # optimiser expand the whole search into one expression, doubling in size with each level.
         return rows.withColumn(name, F.explode(F.array(node))).drop("_key", "_node")

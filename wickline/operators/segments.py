@@ -61,6 +61,11 @@ def segment_count(spark: SparkSession) -> int:
     return min(SHUFFLE_PARTITIONS.get(spark) * SEGMENTS_PER_PARTITION, MAX_SEGMENTS)
 
 
+def segment_rows(spark: SparkSession, total: int) -> int:
+    """The size of a segment in a table of ``total`` rows."""
+    return max(total // segment_count(spark), MIN_SEGMENT_ROWS.get(spark))
+
+
 def whole_series(rows: DataFrame, series: SeriesOrder) -> Segments:
     """One segment per series, for series whose length is known to be bounded."""
     return Segments(rows.withColumns({SEGMENT: F.lit(0), IS_COPY: F.lit(False)}), series)
@@ -68,14 +73,13 @@ def whole_series(rows: DataFrame, series: SeriesOrder) -> Segments:
 
 def cut_series(rows: DataFrame, series: SeriesOrder, before: int, after: int) -> Segments:
     """Segments in which each row has its ``before`` predecessors and ``after`` successors."""
-    spark = rows.sparkSession
     total, longest = rows.groupBy(*series.keys).count().agg(F.sum("count"), F.max("count")).first()
-    segment_rows = max((total or 0) // segment_count(spark), MIN_SEGMENT_ROWS.get(spark))
-    if (longest or 0) <= 2 * segment_rows:
+    size = segment_rows(rows.sparkSession, total or 0)
+    if (longest or 0) <= 2 * size:
         return whole_series(rows, series)
 
     key = SortKey.of(rows, series.columns)
-    cuts = _choose_cuts(rows, series, key, segment_rows, before, after)
+    cuts = _choose_cuts(rows, series, key, size, before, after)
     if not cuts:
         return whole_series(rows, series)
 
@@ -92,12 +96,12 @@ def cut_series(rows: DataFrame, series: SeriesOrder, before: int, after: int) ->
 
 
 def _choose_cuts(
-    rows: DataFrame, series: SeriesOrder, key: SortKey, segment_rows: int, before: int, after: int
+    rows: DataFrame, series: SeriesOrder, key: SortKey, size: int, before: int, after: int
 ) -> list[Row]:
-    """About one cut per ``segment_rows`` rows of each long series, so ``MAX_SEGMENTS`` at most."""
+    """About one cut per ``size`` rows of each long series, so ``MAX_SEGMENTS`` at most."""
     wanted = max(MIN_SAMPLES_PER_SEGMENT, ROWS_PER_COPY * (before + after))
-    stride = max(segment_rows // wanted, 1)
-    spacing = max(segment_rows // stride, wanted)
+    stride = max(size // wanted, 1)
+    spacing = max(size // stride, wanted)
     sample = rows.where(one_in(stride, series.columns))
     sample = sample.select(*series.keys, key.column.alias("_key")).distinct()
 

@@ -6,13 +6,14 @@ A ``Recipe`` names new columns in terms of shifted values, trailing frames and r
 
 import math
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, fields, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from wickline.functions.numbers import sorted_quantile
+from wickline.operators.newest import top_rows
 from wickline.operators.ordering import SortKey
 from wickline.operators.segments import (
     IS_COPY,
@@ -22,6 +23,10 @@ from wickline.operators.segments import (
     cut_series,
     whole_series,
 )
+from wickline.sources.scratch import materialize
+
+# The column in which ``continue_series`` keeps each row's running totals.
+TOTALS = "totals"
 
 Aggregate = Callable[[Column], Column]
 
@@ -132,6 +137,10 @@ class Recipe:
         stages = (stage.name for stage in fields(self))
         return Recipe(*({**getattr(self, name), **getattr(other, name)} for name in stages))
 
+    @property
+    def running(self) -> dict[str, Running]:
+        return {name: step for name, step in self.second_pass.items() if isinstance(step, Running)}
+
     @property
     def reach(self) -> tuple[int, int]:
         """How many rows before and after it can affect a row, running totals aside."""
@@ -200,12 +209,36 @@ def derive(
         .withColumns({n: step.over(window) for n, step in recipe.second_pass.items()})
         .where(~F.col(IS_COPY))
     )
-    running = {n: step for n, step in recipe.second_pass.items() if isinstance(step, Running)}
-    if running and segments.is_cut is not None:
-        derived = _carry_across_cuts(derived, segments, running)
+    if recipe.running and segments.is_cut is not None:
+        derived = _carry_across_cuts(derived, segments, recipe.running)
     return _finish(derived.withColumns(dict(recipe.afterwards)), rows.columns, series)
 
 
+def continue_series(
+    earlier: DataFrame | None, rows: DataFrame, series: SeriesOrder, recipe: Recipe
+) -> DataFrame:
+    """Like ``derive``, for rows that come after the ``earlier`` results of this same function.
+
+    Of each earlier series only the last rows within the recipe's reach are used, and the running
+    totals stored with the very last. The work therefore follows the new rows, not the history.
+    """
+    running = recipe.running
+    recipe += Recipe(afterwards={TOTALS: F.struct(*running)})
+    if earlier is None:
+        return derive(rows, series, [recipe])
+
+    newest_first = [F.desc_nulls_first(name) for name in series.order]
+    tails = top_rows(earlier, series.keys, newest_first, max(recipe.reach[0], 1), "_age")
+    both = rows.unionByName(tails.select(*rows.columns, TOTALS, "_age"), allowMissingColumns=True)
+    is_new, is_last = F.isnull("_age"), F.col("_age") == 1
+    resumed = {
+        name: replace(step, value=F.when(is_new, step.value).when(is_last, F.col(TOTALS)[name]))
+        for name, step in running.items()
+    }
+    derived = derive(materialize(both, "tails"), series, [recipe, Recipe(second_pass=resumed)])
+    return derived.where(is_new).drop("_age")
+
+
 def _carry_across_cuts(
     rows: DataFrame, segments: Segments, running: Mapping[str, Running]
 ) -> DataFrame:

@@ -79,7 +79,8 @@ def column_statistics(
 
 
 def _summarize(values: DataFrame, columns: Sequence[str], scopes: Sequence[int]) -> DataFrame:
-    in_scopes = F.filter(F.lit(list(scopes)).cast("array<int>"), lambda s: s >= F.col("first_scope"))
+    all_scopes = F.lit(list(scopes)).cast("array<int>")
+    in_scopes = F.filter(all_scopes, lambda scope: scope >= F.col("first_scope"))
     parts = (
         values.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("first_scope", "place", "merge_group")
@@ -146,7 +147,8 @@ def _rank_candidates(
             for which, (quantile, bracket) in enumerate(zip(quantiles.values(), row.brackets))
             for first_scope in range(row.scope + 1)
         ],
-        "first_scope int, scope int, place int, which int, position double, low double, high double",
+        "first_scope int, scope int, place int, which int, position double, "
+        "low double, high double",
     )
     value, position = F.col("value"), F.col("position")
     target = SeriesOrder(("scope", "place", "which"), ("value",))

@@ -5,21 +5,45 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.operators.features import FILE_SERIES, feature_table
-from wickline.sources.bar_files import PIPE_SEPARATED, parse_bar_lines, read_lines
-from wickline.sources.published import Table
+from wickline.operators.features import FILE_SERIES, LOG_SERIES, TIME_SERIES, feature_table
+from wickline.operators.segments import SeriesOrder
+from wickline.plans.ingest import crawl_outputs
+from wickline.sources.bar_files import (
+    PIPE_SEPARATED,
+    parse_bar_lines,
+    read_feature_files,
+    read_lines,
+)
+from wickline.sources.published import PARQUET, Table, open_table
 from wickline.sources.schemas import FEATURE_COLUMNS
 from wickline.sources.scratch import materialize
-from wickline.sources.tables import read_table, spread
+from wickline.sources.tables import is_parquet, read_table, spread
 
 logger = logging.getLogger(__name__)
 
 
 def read_bar_files(spark: SparkSession, path: str) -> DataFrame:
-    """Bars from pipe-separated files, or from a ``.parquet`` table of such files' lines."""
-    if path.rstrip("/").endswith(".parquet"):
+    """Bars from pipe-separated files.
+
+    ``path`` holds the files, or is a ``.parquet`` table of their lines, the output of the export
+    job, or that of the ingest job, of which the newest crawl with any bars is read.
+    """
+    if is_parquet(path):
         return parse_bar_lines(spread(read_table(spark, path, "bar_lines"), "file_name", "line_no"))
-    return parse_bar_lines(read_lines(spark, path))
+    folder = crawl_outputs(spark, path).newest_folder() or Table(spark, path).newest_folder()
+    return parse_bar_lines(read_lines(spark, folder or path))
+
+
+def read_features(spark: SparkSession, path: str) -> tuple[DataFrame, SeriesOrder]:
+    """Stored features, and the order of their series.
+
+    ``path`` is the output of any feature job or stream, or holds pipe-separated feature files.
+    """
+    folder = Table(spark, path).newest_folder()
+    if folder is None or open_table(spark, path).file_format != PARQUET:
+        return read_feature_files(spark, folder or path), LOG_SERIES
+    rows = open_table(spark, path).read()
+    return rows, LOG_SERIES if "bar_id" in rows.columns else TIME_SERIES
 
 
 def features_of_files(spark: SparkSession, path: str) -> DataFrame:

@@ -30,6 +30,16 @@ class Crawls:
     bars: RunTable
     coins: Table
 
+    def newest_folder(self) -> str | None:
+        """Where the bar file of the newest crawl that has one lies."""
+        if self.bars.reports.head() is None:
+            return None
+        with_bars = self.bars.reports.read().where(F.col("total_records") > 0)
+        crawl = with_bars.orderBy(F.desc("collected_at"), F.desc("run_id")).first()
+        if crawl is None:
+            raise FileNotFoundError(f"no crawl in {self.bars.data.path} has any bars")
+        return f"{self.bars.data.folder(crawl.data_generation)}/run_id={crawl.run_id}"
+
 
 def crawl_outputs(spark: SparkSession, output: str) -> Crawls:
     files = Table(spark, f"{output}/bars", PIPE_SEPARATED, ["run_id"])

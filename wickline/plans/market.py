@@ -13,7 +13,7 @@ from wickline.operators.snapshots import market_report
 from wickline.sources import snapshot_store
 from wickline.sources.published import RunTable, Table
 from wickline.sources.scratch import materialize
-from wickline.sources.tables import read_table
+from wickline.sources.tables import is_parquet, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def read_snapshots(spark: SparkSession, path: str, day: date | None = None) -> D
     ``path`` is a ``.parquet`` table, the output of either job above, or a folder of one-document
     files.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         rows = read_table(spark, path, "ticker_snapshots")
         if day is None:
             return rows
@@ -59,7 +59,8 @@ def read_snapshots(spark: SparkSession, path: str, day: date | None = None) -> D
         first, beyond = (F.timestamp_seconds(F.lit(s)) for s in (start, start + SECONDS_PER_DAY))
         return rows.where((F.col("ts") >= first) & (F.col("ts") < beyond))
 
-    polls, table = snapshot_store.poll_store(spark, path), snapshot_store.snapshot_table(spark, path)
+    polls = snapshot_store.poll_store(spark, path)
+    table = snapshot_store.snapshot_table(spark, path)
     if polls.reports.head():
         return snapshot_store.from_documents(polls.read(), day)
     if table.head():

@@ -40,7 +40,8 @@ def features_of(bars: str, tie_breakers: str = "") -> str:
         for name in ("close", "open", "volume")
         for width in (5, 20)
     )
-    shown = ", ".join(_shown(n, kind) for n, kind in {**FEATURE_TYPES, "true_range": "double"}.items())
+    types = FEATURE_TYPES | {"true_range": "double"}
+    shown = ", ".join(_shown(name, kind) for name, kind in types.items())
     return f"""
     WITH cleaned AS (
         SELECT * REPLACE (if(high > 0, high, NULL) AS high, if(low > 0, low, NULL) AS low)
@@ -51,14 +52,16 @@ def features_of(bars: str, tie_breakers: str = "") -> str:
                {_rolling("list", "close", 5, 2)} AS closes,
                {_quantile("close", 0.5, 20, 3)} AS close_median_20,
                {_quantile("volume", 0.5, 20, 3)} AS volume_median,
-               {_quantile("close", 0.75, 20, 5)} - {_quantile("close", 0.25, 20, 5)} AS close_iqr_20,
+               {_quantile("close", 0.75, 20, 5)} - {_quantile("close", 0.25, 20, 5)}
+                   AS close_iqr_20,
                last_value(volume IGNORE NULLS) {so_far} AS known_volume,
                CASE WHEN close IS NOT NULL THEN max(close) {so_far} END AS running_max,
                pow(ln((high + 1e-9) / (low + 1e-9)), 2) AS log_range_sq
         FROM cleaned {series}
     ), changed AS (
         SELECT *, (close - prev_close) / nullif(prev_close, 0) AS simple_return,
-               greatest(abs(high - low), abs(high - prev_close), abs(low - prev_close)) AS true_range
+               greatest(abs(high - low), abs(high - prev_close), abs(low - prev_close))
+                   AS true_range
         FROM lagged
     ), derived AS (
         SELECT *,
@@ -172,7 +175,8 @@ WITH closes AS (
     FROM price_bars WHERE symbol IS NOT NULL AND ts IS NOT NULL AND isfinite(close) GROUP BY 1, 2
 ), changes AS (
     SELECT *, (close - prev_close) / prev_close * 100 AS change_pct
-    FROM (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY bar_date) AS prev_close FROM closes)
+    FROM (
+        SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY bar_date) AS prev_close FROM closes)
     WHERE prev_close <> 0
 )
 SELECT bar_date,

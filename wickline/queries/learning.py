@@ -157,4 +157,5 @@ def train_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare and export all five models, starting from raw bar files."""
-    return jobs.study_models(spark, table_path(data_dir, "bar_lines"), scratch_folder(spark, "study"))
+    lines = table_path(data_dir, "bar_lines")
+    return jobs.study_models(spark, lines, scratch_folder(spark, "study"))

@@ -10,7 +10,8 @@ WITH labelled AS MATERIALIZED (
     SELECT *, if(next_close > close, 1, 0) AS next_direction,
            row_number() OVER (ORDER BY ts NULLS LAST, symbol, bar_id) - 1 AS row_idx
     FROM (
-        SELECT *, lead(close) OVER (PARTITION BY symbol ORDER BY ts NULLS LAST, bar_id) AS next_close
+        SELECT *,
+               lead(close) OVER (PARTITION BY symbol ORDER BY ts NULLS LAST, bar_id) AS next_close
         FROM ({FEATURE_TABLE}))
     WHERE symbol IS NOT NULL AND next_close IS NOT NULL
 ), folds AS (
@@ -42,7 +43,7 @@ ONE_HOT_SYMBOLS = f"""{_WITH_FOLDS}, categories AS (
     FROM trained WHERE fold = 4 GROUP BY symbol
 ), filled AS (
     SELECT bar_id, coalesce(symbol, (
-        SELECT filled_symbol FROM categories ORDER BY n DESC, filled_symbol LIMIT 1)) AS filled_symbol
+        SELECT first(filled_symbol ORDER BY n DESC, hot_index) FROM categories)) AS filled_symbol
     FROM price_bars
 )
 SELECT bar_id, filled_symbol, hot_index, (SELECT count(*) FROM categories)::INTEGER AS width

@@ -56,7 +56,8 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     table = table_path(data_dir, "ticker_snapshots")
     stored = jobs.store_snapshots(spark, table, scratch_folder(spark, "snapshots")).read()
     figures = snapshots.ticker_figures()
-    return from_documents(stored).withColumns(figures).select("snapshot_id", *PAIR_DAY, "ts", *figures)
+    typed = from_documents(stored).withColumns(figures)
+    return typed.select("snapshot_id", *PAIR_DAY, "ts", *figures)
 
 
 def snapshot_keys(spark: SparkSession, data_dir: str) -> DataFrame:

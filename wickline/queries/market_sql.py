@@ -51,7 +51,8 @@ POLL_SUMMARY = f"""
 SELECT poll_id, coalesce(l.n, 0) AS listed, coalesce(a.n, 0) AS active,
        coalesce(s.n, 0) AS successful, coalesce(a.n, 0) - coalesce(s.n, 0) AS failed
 FROM exchange_listings
-LEFT JOIN (SELECT poll_id, count(*) n FROM ({FLATTEN_EXCHANGE_SYMBOLS}) GROUP BY 1) l USING (poll_id)
+LEFT JOIN (SELECT poll_id, count(*) n FROM ({FLATTEN_EXCHANGE_SYMBOLS}) GROUP BY 1) l
+    USING (poll_id)
 LEFT JOIN (SELECT poll_id, count(*) n FROM ({ACTIVE_SYMBOLS}) GROUP BY 1) a USING (poll_id)
 LEFT JOIN (SELECT poll_id, count(*) n FROM ({ASSEMBLED_SNAPSHOTS}) GROUP BY 1) s USING (poll_id)"""
 
@@ -64,7 +65,7 @@ SELECT snapshot_id, snapshot_date, symbol, ts, {number("ticker_price.price")} AS
        {number("ticker_24hr.quote_volume")} AS quote_volume, ticker_24hr.trade_count AS trade_count,
        {_instant("ticker_24hr.close_time")} AS close_time, ticker_price.price AS price_text,
        (row_number() OVER (
-           PARTITION BY snapshot_date, symbol ORDER BY ts DESC, snapshot_id DESC))::INTEGER AS recency
+           PARTITION BY snapshot_date, symbol ORDER BY ts DESC, snapshot_id DESC))::INT AS recency
 FROM ({_SNAPSHOTS}) WHERE symbol <> ''"""
 
 READ_SNAPSHOTS = f"SELECT * EXCLUDE (price_text, recency) FROM ({_QUOTES})"

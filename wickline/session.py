@@ -34,9 +34,12 @@ def build_session(
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply runtime settings inside a ``with`` block and put the earlier ones back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+    earlier = {}
     for key, value in settings.items():
-        spark.conf.set(key, str(value))
+        # What another block has set already is left for that block to put back.
+        if (current := spark.conf.get(key, None)) != str(value):
+            earlier[key] = current
+            spark.conf.set(key, str(value))
     try:
         yield
     finally:

@@ -7,7 +7,7 @@ from wickline.functions.numbers import finite, parse_number
 from wickline.functions.text import non_empty
 from wickline.functions.times import format_datetime, parse_datetime
 from wickline.sources.published import FileFormat
-from wickline.sources.schemas import BAR_NUMBERS
+from wickline.sources.schemas import BAR_NUMBERS, FEATURE_TYPES
 from wickline.sources.scratch import materialize
 
 # The header of a bar file, in order, and the column that each field holds.
@@ -33,6 +33,7 @@ PIPE_SEPARATED = FileFormat(
         "lineSep": "\n",
         "timestampFormat": "yyyy-MM-dd HH:mm:ss",
         "timeZone": "UTC",
+        "comment": "\0",
         "escape": '"',
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
@@ -81,6 +82,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(offsets, ["file_name", "block"]).select("file_name", line_no, "line_text")
 
 
+def read_feature_files(spark: SparkSession, path: str) -> DataFrame:
+    """The 42 feature columns, by position, from pipe-separated files with any header.
+
+    Such files carry no ids, so ``bar_id`` numbers the rows in file order.
+    """
+    options = {k: v for k, v in PIPE_SEPARATED.options.items() if k != "timestampFormat"}
+    schema = ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())
+    rows = spark.read.options(**options).csv(path, schema)
+    numbered = rows.select(F.monotonically_increasing_id().alias("bar_id"), "*")
+    return materialize(numbered, "features")
+
+
 def parse_bar_lines(lines: DataFrame) -> DataFrame:
     """Typed bars from numbered lines. Fields go by position and the header's names are unused.
 

@@ -1,10 +1,16 @@
-"""Folder listings and small JSON records on any file system that Spark can reach."""
+"""Folder listings, row files and small JSON records on any file system that Spark can reach."""
 
 import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from wickline.session import configured
+
+# The JVM interprets methods longer than 8000 bytes, and a wide feature row generates one. With this
+# limit Spark splits such a stage into methods that are compiled.
+COMPILED_METHODS = {"spark.sql.codegen.hugeMethodLimit": 8000}
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -29,6 +35,16 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in system.globStatus(glob) or [])
 
 
+def write_rows(rows: DataFrame, folder: str, file_format: str = "parquet", **options: Any) -> None:
+    """Write rows to a folder that does not exist yet."""
+    if file_format == "parquet":
+        # Prices and features hardly repeat, so a dictionary for them is built only to be dropped.
+        measured = (name for name, kind in rows.dtypes if kind == "double")
+        options |= {f"parquet.enable.dictionary#{name}": "false" for name in measured}
+    with configured(rows.sparkSession, COMPILED_METHODS):
+        rows.write.save(folder, file_format, **options)
+
+
 def read_record(spark: SparkSession, path: str) -> dict:
     system, target = locate(spark, path)
     stream = system.open(target)

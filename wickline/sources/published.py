@@ -80,6 +80,11 @@ class Table:
                 return Commit(**files.read_record(self.spark, record))
         return None
 
+    def newest_folder(self) -> str | None:
+        """Where the files of the newest commit lie, for readers of plain files."""
+        head = self.head()
+        return self.folder(head.generation) if head else None
+
     def fact(self, name: str, default: Any = None) -> Any:
         """A value that the writer recorded with the newest commit."""
         head = self.head()
@@ -126,9 +131,10 @@ class Table:
     def _write(self, rows: DataFrame, kept: list[list[int]], facts: dict[str, Any]) -> Commit:
         generation = max(self._generations(), default=0) + 1
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.save(
+        files.write_rows(
+            rows.observe(written, F.count("*").alias("rows")),
             self.folder(generation),
-            format=self.file_format.name,
+            self.file_format.name,
             partitionBy=self.partition_by,
             **self.file_format.options,
         )
@@ -222,4 +228,5 @@ class RunTable:
         if len(self.data.head().parts) == 1:
             return self.data.read()
         rows = self.data.scan()
-        return rows.join(current, current.columns, "left_semi").select(rows.columns).drop(GENERATION)
+        kept = rows.join(current, current.columns, "left_semi")
+        return kept.select(rows.columns).drop(GENERATION)

@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.sources.files import locate
+from wickline.sources.files import locate, write_rows
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -61,7 +61,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and cut their lineage. Later passes read only the columns they need."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    write_rows(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

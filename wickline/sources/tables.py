@@ -15,6 +15,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def is_parquet(path: str) -> bool:
+    """Where a job takes either a table or a folder of other files, the suffix tells them apart."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet file or folder with the schema of the named table."""
     return spark.read.schema(TABLES[name]).parquet(path)
@@ -55,4 +60,5 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A DataFrame of fitted values or names. Arrow hands it over without starting any task."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    arrow = pyarrow.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(arrow, struct)

@@ -1,15 +1,17 @@
 """Streams that keep bars and their features current. No arrival is too late for them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.operators import history
 from wickline.operators.bars import BAR_KEY, REVISION_ORDER, compact_revisions, ohlcv_bars
-from wickline.operators.features import LOG_SERIES, feature_table
-from wickline.operators.joins import join_lookup
+from wickline.operators.features import LOG_SERIES, continue_feature_table, series_features
+from wickline.operators.joins import Lookup
 from wickline.operators.segments import SeriesOrder
-from wickline.sources.published import KeyedTable
+from wickline.operators.series import TOTALS
+from wickline.sources.published import GENERATION, KeyedTable
+from wickline.sources.schemas import BAR_NUMBERS
 from wickline.sources.tables import spread
 from wickline.streaming.runner import CATCH_UP, Pace, start
 
@@ -38,14 +40,26 @@ def upsert_payloads(bars: KeyedTable, payloads: DataFrame) -> DataFrame:
 def refresh_features(
     bars: KeyedTable, features: KeyedTable, arrived: DataFrame, series: SeriesOrder
 ) -> None:
-    """Derive features for the symbols that just ``arrived``, and no others.
+    """Derive features for the symbols that just ``arrived``, each from its earliest arrival on.
 
-    A feature never looks ahead, so only rows from a symbol's earliest arrival on are written.
+    A feature never looks ahead, so earlier rows stand. They are scanned for the few that the new
+    rows rest on, but not shuffled or derived again.
     """
-    touched = arrived.groupBy("symbol").agg(F.min("ts").alias("changed_from"))
-    histories = bars.current(join_lookup(bars.scan(), touched, "symbol", "inner", "ts"))
-    derived = feature_table(histories, series, carried=["changed_from"])
-    features.upsert(derived.where(F.col("ts") >= F.col("changed_from")).drop("changed_from"))
+    columns = [*series.columns, *BAR_NUMBERS]
+    if features.head() is None:
+        features.upsert(continue_feature_table(None, bars.read().select(columns), series))
+        return
+
+    touched = Lookup.of(arrived.groupBy("symbol").agg(F.min("ts").alias("changed_from")), "symbol")
+    is_changed = F.col("ts") >= F.col("changed_from")
+    changed = bars.current(touched.join(bars.scan(), "inner", "ts").where(is_changed))
+
+    stored = features.scan().select(*columns, TOTALS, GENERATION)
+    # All stored versions of a row share a rank, so they can be resolved after the rest is dropped.
+    age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("ts")))
+    standing = touched.join(stored, "inner", "ts").where(~is_changed).withColumn("age", age)
+    earlier = features.current(standing.where(F.col("age") <= series_features().reach[0]))
+    features.upsert(continue_feature_table(earlier, changed.select(columns), series))
 
 
 def ingest_stream(

@@ -1,11 +1,11 @@
 """Streams that assemble ticker snapshots and rank the day's movers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.operators import responses as assembly
 from wickline.operators import snapshots as figures
-from wickline.operators.joins import join_lookup
 from wickline.operators.listings import active_symbols, flatten_exchange_symbols
 from wickline.operators.snapshots import PAIR_DAY
 from wickline.sources.published import GENERATION, KeyedTable
@@ -63,10 +63,12 @@ def mover_stream(
     def handle(batch: DataFrame, _: int) -> None:
         quotes = figures.price_quotes(batch)
         if newest.head():
-            days = quotes.select("snapshot_date").distinct()
-            stored = join_lookup(newest.scan(), days, "snapshot_date", "left_semi", "symbol")
+            # As a list of dates, the days let the scan skip the files of all other days.
+            days = [day for (day,) in quotes.select("snapshot_date").distinct().collect()]
+            stored = newest.scan().where(F.col("snapshot_date").isin(days))
             quotes = quotes.unionByName(stored.drop("recency", GENERATION))
         kept = newest.written_by(newest.upsert(figures.newest_quotes(quotes, 2)))
         board.upsert(figures.top_movers(figures.price_change(kept)))
 
-    return start(pace.read(spark, snapshots, "ticker_snapshots"), handle, f"{output}/progress", pace)
+    landed = pace.read(spark, snapshots, "ticker_snapshots")
+    return start(landed, handle, f"{output}/progress", pace)
