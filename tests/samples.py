@@ -41,13 +41,17 @@ def bars(symbol: str | None, first_id: int = 1, /, **columns: list) -> list[dict
     ]
 
 
-def walk(lengths: dict[str | None, int], seed: int = 1, dirt: float = 0.0) -> list[dict]:
-    """A shuffled bar log of random walks. A share ``dirt`` of values and times is spoilt."""
-    chance, rows = random.Random(seed), []
+def walk(lengths: dict[str | None, int], dirt: float = 0.0, momentum: float = 0.0) -> list[dict]:
+    """A shuffled bar log of random walks.
+
+    A share ``dirt`` of values and times is spoilt. Each move repeats ``momentum`` of the last one.
+    """
+    chance, rows = random.Random(1), []
     for symbol, length in lengths.items():
-        close = chance.uniform(1, 100)
+        close, move = chance.uniform(1, 100), 0.0
         for i in range(length):
-            opening, close = close, close * math.exp(chance.gauss(0, 0.05))
+            move = momentum * move + (1 - momentum) * chance.gauss(0, 0.05)
+            opening, close = close, close * math.exp(move)
             volume = float(chance.randrange(1000))
             odd_times = [None, day(0), day(i - 1)]
             row = {

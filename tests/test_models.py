@@ -4,85 +4,127 @@ import numpy
 import pandas
 import pytest
 
-from tests.support import records, run_sql
+from tests.samples import QUICK_MODELS, walk
+from tests.support import land, records, run_sql
+from wickline.learning import models, preparation
 from wickline.learning.folds import TrainingSet
-from wickline.learning.labels import LABELS, MODEL_INPUTS, examples_from_bars
-from wickline.learning.models import ALL_MODELS, fit_models
-from wickline.learning.weights import logistic_weights
-from wickline.queries import learning_sql
+from wickline.learning.labels import MODEL_INPUTS, examples_from_bars
+from wickline.learning.store import ModelStore
+from wickline.queries import features_sql, learning, learning_sql
+from wickline.session import configured, side_by_side
+from wickline.settings import MAX_TREE_INDICATORS
 from wickline.sources.tables import load
 
+REGRESSIONS = (learning.linear_regression, learning.gbt_regression, learning.forest_regression)
+DIRECTIONS = (learning.logistic_direction, learning.forest_direction)
+
+
+@pytest.fixture(scope="module")
+def data(spark, tmp_path_factory) -> str:
+    """A dirty log with planted momentum, and one symbol that first appears in the last fold."""
+    log = walk({f"C{i}": 200 for i in range(9)} | {"LATE": 200, None: 5}, dirt=0.005, momentum=0.6)
+    times = sorted({bar["ts"] for bar in log} - {None})
+    log = [bar for bar in log if bar["symbol"] != "LATE" or bar["ts"] in times[-15:]]
+    folder = tmp_path_factory.mktemp("planted")
+    land(folder / "price_bars.parquet", "price_bars", log)
+    return str(folder)
+
 
 @pytest.fixture(scope="module")
-def training(spark, medium_data) -> TrainingSet:
-    return TrainingSet.folded(examples_from_bars(load(spark, medium_data, "price_bars")))
+def labelled(data) -> pandas.DataFrame:
+    """The labelled feature rows in chronological order, worked out by DuckDB."""
+    sql = f"""
+        SELECT f.*, next_close, next_direction FROM ({features_sql.FEATURE_TABLE}) f
+        JOIN ({learning_sql.TRAINING_LABELS}) USING (bar_id)
+        ORDER BY f.ts NULLS LAST, f.symbol, bar_id"""
+    return run_sql(data, sql).to_pandas()
 
 
 @pytest.fixture(scope="module")
-def predictions(training) -> dict[str, pandas.DataFrame]:
-    models = fit_models(training, ALL_MODELS, [training.holdout])[training.holdout]
-    kept = ("bar_id", "symbol", "split", *LABELS)
-    frames = (model.predict(training.with_split(), *kept) for model in models)
-    return {model.name: frame.toArrow().to_pandas() for model, frame in zip(models, frames)}
+def predictions(spark, data) -> dict:
+    queries = (*REGRESSIONS, *DIRECTIONS)
+    results = side_by_side(spark, lambda query: query(spark, data).toArrow().to_pandas(), queries)
+    return dict(zip(queries, results, strict=True))
 
 
 def rmse(errors) -> float:
     return float(numpy.sqrt(numpy.mean(numpy.square(errors))))
 
 
-def test_least_squares_reaches_the_least_error(predictions, medium_data):
-    inputs = run_sql(medium_data, learning_sql.PREPROCESS_INPUTS).to_pandas()
-    assert numpy.isfinite(predictions["regressor_lin"].prediction).all()
-    train = predictions["regressor_lin"].merge(inputs).query("split == 'train'")
-    design = numpy.c_[pandas.get_dummies(train.symbol, dtype=float), train[list(MODEL_INPUTS)]]
-    best = design @ numpy.linalg.lstsq(design, train.next_close)[0]
-    least = rmse(train.next_close - best)
-    assert rmse(train.next_close - train.prediction) == pytest.approx(least, rel=1e-6)
+def splits(rows: pandas.DataFrame) -> tuple[pandas.DataFrame, pandas.DataFrame]:
+    return rows[rows.split == "train"], rows[rows.split == "test"]
+
+
+def least_squares(train: pandas.DataFrame, rows: pandas.DataFrame) -> numpy.ndarray:
+    """What the best linear model of ``train`` predicts for ``rows``."""
+    medians = train[list(MODEL_INPUTS)].median()
+
+    def design(part):
+        indicators = part.symbol.to_numpy()[:, None] == train.symbol.unique()
+        return numpy.c_[indicators, part[list(MODEL_INPUTS)].fillna(medians)].astype(float)
 
+    return design(rows) @ numpy.linalg.lstsq(design(train), train.next_close)[0]
 
-@pytest.mark.parametrize("name", ["regressor_gbr", "regressor_rf"])
-def test_tree_regressors_beat_the_training_mean(predictions, name):
-    train, test = (predictions[name].query(f"split == '{split}'") for split in ("train", "test"))
+
+def test_every_labelled_bar_gets_a_finite_prediction(predictions, labelled):
+    held_out = set(labelled.bar_id[-(len(labelled) // 6) :])
+    for rows in predictions.values():
+        assert sorted(rows.bar_id) == sorted(labelled.bar_id)
+        assert set(splits(rows)[1].bar_id) == held_out
+        assert numpy.isfinite(rows.prediction).all()
+
+
+def test_least_squares_reaches_the_least_error(predictions, labelled):
+    fitted, _ = splits(predictions[learning.linear_regression])
+    train = labelled[labelled.bar_id.isin(fitted.bar_id)]
+    least = rmse(train.next_close - least_squares(train, train))
+    assert rmse(fitted.next_close - fitted.prediction) == pytest.approx(least, rel=1e-6)
+
+
+@pytest.mark.parametrize("query", REGRESSIONS[1:])
+def test_tree_regressors_beat_the_training_mean(predictions, query):
+    train, test = splits(predictions[query])
     mean = train.next_close.mean()
     assert rmse(train.next_close - train.prediction) < 0.5 * rmse(train.next_close - mean)
-    assert rmse(test.next_close - test.prediction) < rmse(test.next_close - mean)
+    assert rmse(test.next_close - test.prediction) < 0.5 * rmse(test.next_close - mean)
 
 
 def test_forest_stays_within_its_training_labels(predictions):
-    rows = predictions["regressor_rf"]
-    labels = rows.query("split == 'train'").next_close
+    rows = predictions[learning.forest_regression]
+    labels = splits(rows)[0].next_close
     assert rows.prediction.between(labels.min(), labels.max()).all()
 
 
-@pytest.mark.parametrize("name", ["classifier_log", "classifier_rf"])
-def test_classifiers_rank_later_rises_above_chance(predictions, name):
-    rows = predictions[name]
+@pytest.mark.parametrize("query", DIRECTIONS)
+def test_classifiers_find_the_planted_momentum(predictions, query):
+    rows = predictions[query]
     assert rows.probability.between(0, 1).all()
     assert (rows.prediction == (rows.probability > 0.5)).all()
-    test = rows.query("split == 'test'")
+    _, test = splits(rows)
     rose = test.next_direction == 1
     wins = test.probability.rank()[rose].sum() - rose.sum() * (rose.sum() + 1) / 2
-    assert wins / (rose.sum() * (~rose).sum()) > 0.55
+    assert wins / (rose.sum() * (~rose).sum()) > 0.65
 
 
 def test_logistic_probabilities_are_calibrated_on_average(predictions):
-    train = predictions["classifier_log"].query("split == 'train'")
+    train, _ = splits(predictions[learning.logistic_direction])
     assert train.probability.mean() == pytest.approx(train.next_direction.mean(), abs=0.01)
 
 
-def test_logistic_weights_are_as_good_as_newtons(training):
-    fit = logistic_weights(training)
-    assert fit.converged
-    terms, rows = records(fit.terms), training.rows.toArrow().to_pandas()
+def test_logistic_weights_are_as_good_as_newtons(spark, data, labelled, caplog):
+    caplog.set_level("INFO", "wickline")
+    terms = records(learning.logistic_weights(spark, data))
+    assert "converged: True" in caplog.text
 
     def values(term):
         if term["kind"] == "input":
-            return (rows[term["term"]].fillna(term["fill_value"]) - term["center"]) / term["scale"]
-        return (rows.symbol == term["term"]) | (term["kind"] == "intercept")
+            filled = labelled[term["term"]].fillna(term["fill_value"])
+            return (filled - term["center"]) / term["scale"]
+        return (labelled.symbol == term["term"]) | (term["kind"] == "intercept")
 
     design = numpy.column_stack([values(term) for term in terms]).astype(float)
     penalised = numpy.array([term["kind"] != "intercept" for term in terms], float)
-    rose = rows.next_direction.to_numpy()
+    rose = labelled.next_direction.to_numpy()
 
     def objective(weights):
         margins = design @ weights
@@ -95,3 +137,32 @@ def test_logistic_weights_are_as_good_as_newtons(training):
         step = numpy.linalg.solve(curvature, design.T @ (chances - rose) + penalised * best)
         best = min((best - step / 2**halvings for halvings in range(10)), key=objective)
     assert objective(found) <= 1.001 * objective(best)
+
+
+def test_each_fold_is_predicted_from_the_rows_before_it(spark, data, labelled, monkeypatch):
+    monkeypatch.setattr(models, "SERVED_MODELS", QUICK_MODELS)
+    backtest = learning.walk_forward_predictions(spark, data).toArrow().to_pandas()
+    block = len(labelled) // 6
+    assert backtest.groupby(["model", "fold"]).size().tolist() == [block] * 15
+
+    linear = backtest[backtest.model == "regressor_lin"].set_index("bar_id")
+    for fold in range(5):
+        start = len(labelled) - (5 - fold) * block
+        test = labelled[start : start + block].query("symbol != 'LATE'")
+        found = linear.loc[test.bar_id]
+        assert set(found.fold) == {fold}
+        expected = least_squares(labelled[:start], test)
+        assert numpy.median(abs(found.prediction.to_numpy() - expected)) < 0.01
+
+
+def test_trees_pack_many_symbols_into_few_columns(spark, data, tmp_path, monkeypatch):
+    monkeypatch.setattr(preparation, "SYMBOLS_PER_GROUP", 5)
+    training = TrainingSet.folded(examples_from_bars(load(spark, data, "price_bars")))
+    with configured(spark, {MAX_TREE_INDICATORS.key: 4}):
+        fitted = models.fit_models(training, [models.FOREST.tuned(numTrees=10)], [training.holdout])
+    store = ModelStore(spark, str(tmp_path))
+    store.publish(fitted[training.holdout])
+    (model,) = store.load().models
+    assert model.pipeline.stages[-1].numFeatures == 2 + len(MODEL_INPUTS)
+    test = model.predict(training.test(training.holdout), "next_close").toArrow().to_pandas()
+    assert rmse(test.next_close - test.prediction) < 0.5 * test.next_close.std()

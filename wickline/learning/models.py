@@ -70,8 +70,9 @@ def _least_squares(_: Preparation) -> Estimator:
     return LinearRegression(regParam=1e-8, maxIter=MAX_ITERATIONS)
 
 
-def _boosted_trees(_: Preparation) -> Estimator:
-    return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=64, seed=SEED)
+def _boosted_trees(preparation: Preparation) -> Estimator:
+    bins = preparation.tree_bins(64)
+    return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=bins, seed=SEED)
 
 
 def _logistic(preparation: Preparation) -> Estimator:
@@ -85,19 +86,21 @@ def _logistic(preparation: Preparation) -> Estimator:
     )
 
 
-def _forest(_: Preparation) -> Estimator:
+def _forest(preparation: Preparation) -> Estimator:
     return RandomForestRegressor(
         numTrees=FOREST_TREES,
         maxDepth=REGRESSION_FOREST_DEPTH,
+        maxBins=preparation.tree_bins(32),
         featureSubsetStrategy="all",
         seed=SEED,
     )
 
 
-def _balanced_forest(_: Preparation) -> Estimator:
+def _balanced_forest(preparation: Preparation) -> Estimator:
     return RandomForestClassifier(
         numTrees=FOREST_TREES,
         maxDepth=DIRECTION_FOREST_DEPTH,
+        maxBins=preparation.tree_bins(32),
         featureSubsetStrategy="sqrt",
         weightCol=CLASS_WEIGHT,
         seed=SEED,

@@ -21,11 +21,15 @@ from wickline.learning.labels import MODEL_INPUTS
 from wickline.operators.joins import Lookup
 from wickline.operators.ranking import Ranking
 from wickline.operators.statistics import column_statistics
+from wickline.settings import MAX_TREE_INDICATORS
 from wickline.sources.scratch import materialize
 
 VECTOR = "features"
 # A model holds a weight and a name per symbol, and is sent whole to every executor.
 MAX_SYMBOLS = 1_000_000
+# Packed symbols fill columns of 32 categories, and larger ones once there are this many columns.
+SYMBOLS_PER_GROUP = 31
+MAX_SYMBOL_GROUPS = 32
 
 
 class TooFewRowsError(ValueError):
@@ -83,6 +87,25 @@ class Preparation:
     inputs: list[NumericInput]
     rows: int
     rises: int
+    packs_symbols: bool
+
+    @property
+    def symbol_groups(self) -> list[list[str]]:
+        """The symbols of each packed column. A further category there stands for all others.
+
+        A tree can split any one symbol off, as with indicators, and also several of one group.
+        """
+        if not self.packs_symbols:
+            return []
+        count = len(self.symbols)
+        size = min(max(SYMBOLS_PER_GROUP, math.ceil(count / MAX_SYMBOL_GROUPS)), count)
+        # The indexer wants groups of one size, so the last is filled up with the first symbols.
+        padded = self.symbols + self.symbols[:size]
+        return [padded[first : first + size] for first in range(0, count, size)]
+
+    def tree_bins(self, wanted: int) -> int:
+        """Spark needs at least as many bins as a column has categories."""
+        return max([wanted, *(len(group) + 1 for group in self.symbol_groups)])
 
     def numbers(self, rows: DataFrame, scaled: bool = True) -> DataFrame:
         """The rows with their numeric inputs prepared in place; an absent input is NULL."""
@@ -95,6 +118,14 @@ class Preparation:
         numbers = {f"_{numeric.name}": numeric.sql(scaled) for numeric in self.inputs}
         columns = ", ".join([symbol, *(f"{sql} AS {name}" for name, sql in numbers.items())])
         fill = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+        if self.packs_symbols and not scaled:
+            groups = self.symbol_groups
+            packed = [f"_group_{place}" for place in range(len(groups))]
+            pack = StringIndexerModel.from_arrays_of_labels(
+                groups, ["_symbol"] * len(groups), packed, "keep"
+            )
+            return [fill, pack, VectorAssembler(inputCols=[*packed, *numbers], outputCol=VECTOR)]
+
         index = StringIndexerModel.from_labels(self.symbols, "_symbol", "_index", "keep")
         # Unseen symbols get the last index, and dropping that position encodes them as zeros.
         encoder = OneHotEncoder(inputCol="_index", outputCol="_one_hot", dropLast=True)
@@ -105,7 +136,7 @@ class Preparation:
 
 def fit_preparations(training: TrainingSet, folds: Sequence[int]) -> dict[int, Preparation]:
     """Fit the preparation of several folds in the same passes over the rows."""
-    tallies = _symbol_tallies(training)
+    spark, tallies = training.rows.sparkSession, _symbol_tallies(training)
     if not tallies:
         raise TooFewRowsError("no bar has a next close, so there is nothing to learn from")
     fitted = {(row.fold, row.feature): row for row in input_statistics(training, folds).collect()}
@@ -127,6 +158,7 @@ def fit_preparations(training: TrainingSet, folds: Sequence[int]) -> dict[int, P
             ],
             rows=counts.total(),
             rises=sum(tally.rises for tally in seen),
+            packs_symbols=len(symbols) > max(MAX_TREE_INDICATORS.get(spark), 1),
         )
 
     return {fold: prepare(fold) for fold in folds}

@@ -29,6 +29,7 @@ class Ranking:
     def of(cls, rows: DataFrame, order: Sequence[str]) -> "Ranking":
         """Find and count the ranges. Reads the order columns three times and shuffles no row."""
         key = SortKey.of(rows, order)
+        # A fixed number of keys per range, however large the table is.
         sample_size = segment_count(rows.sparkSession) * SAMPLES_PER_SEGMENT
         sample = rows.where(one_in(math.ceil(rows.count() / sample_size), order))
         evenly_spaced = F.filter(

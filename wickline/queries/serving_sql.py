@@ -27,10 +27,6 @@ FROM ({_CATALOG}) JOIN (
            count(*) FILTER (NOT loads) AS failed
     FROM ({_CATALOG}) WHERE status <> 'rejected' GROUP BY name) USING (object_key)"""
 
-CATALOG_PROBLEMS = f"""
-SELECT object_key, name, if(status = 'rejected', 'rejected_name', 'failed_to_load') AS problem
-FROM ({_CATALOG}) WHERE status = 'rejected' OR NOT loads"""
-
 CATALOG_STATUS = f"""
 SELECT count(*) AS total_models, coalesce(list(name ORDER BY name), []) AS models,
        coalesce(list(version ORDER BY name), []) AS versions, count(*) > 0 AS healthy

@@ -8,7 +8,7 @@ are never disturbed. A table has one writer at a time.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
 
@@ -18,10 +18,13 @@ from pyspark.sql.types import StructType
 
 from wickline.operators.newest import newest_rows
 from wickline.session import configured
+from wickline.settings import MAX_BROADCAST_BYTES
 from wickline.sources import files
 
 GENERATION = "generation"
 COMMIT_RECORD = "_commit.json"
+# What one 64-bit hash takes in a broadcast table.
+KEY_HASH_BYTES = 64
 # Spark lists partition folders with one task each by default, which dwarfs the listing itself.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -92,14 +95,11 @@ class Table:
 
     def scan(self) -> DataFrame:
         """All committed rows, each with the generation that wrote it."""
-        head = self.head()
-        if head is None:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return self._load(head, [generation for generation, _ in head.parts])
+        return self._load(self._published())
 
     def written_by(self, commit: Commit) -> DataFrame:
         """The rows that one write added."""
-        return self._load(commit, [commit.generation]).drop(GENERATION)
+        return self._load(replace(commit, parts=commit.parts[-1:])).drop(GENERATION)
 
     def read(self) -> DataFrame:
         return self.scan().drop(GENERATION)
@@ -114,11 +114,17 @@ class Table:
     def _layout(self) -> dict[str, Any]:
         return {"file_format": asdict(self.file_format), "partition_by": self.partition_by}
 
-    def _load(self, commit: Commit, generations: list[int]) -> DataFrame:
+    def _published(self) -> Commit:
+        head = self.head()
+        if head is None:
+            raise FileNotFoundError(f"nothing has been published at {self.path}")
+        return head
+
+    def _load(self, commit: Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add(GENERATION, "integer")
         reader = self.spark.read.format(self.file_format.name).schema(schema)
         reader = reader.options(basePath=self.path, **self.file_format.options)
-        folders = [self.folder(generation) for generation in generations]
+        folders = [self.folder(generation) for generation, _ in commit.parts]
         if not self.partition_by:
             return reader.load(folders)
         with configured(self.spark, {LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
@@ -165,15 +171,25 @@ class KeyedTable(Table):
         self.key = list(key)
         self.newest_by = list(newest_by)
 
-    def current(self, among: DataFrame | None = None) -> DataFrame:
-        """The winning rows with their generation, of the table or of a subset of its ``scan``."""
-        rows = self.scan() if among is None else among
-        if len(self.head().parts) == 1:
-            return rows
-        return newest_rows(rows, self.key, [*self.newest_by, GENERATION])
+    def current(self, among: DataFrame) -> DataFrame:
+        """The winning rows among some of the table's ``scan``."""
+        return newest_rows(among, self.key, [*self.newest_by, GENERATION]).drop(GENERATION)
 
     def read(self) -> DataFrame:
-        return self.current().drop(GENERATION)
+        """The whole table. While upserts are few, only the rows of their keys are shuffled."""
+        head = self._published()
+        rows, ((first, _), *later) = self._load(head), head.parts
+        if not later:
+            return rows.drop(GENERATION)
+        if sum(count for _, count in later) * KEY_HASH_BYTES > MAX_BROADCAST_BYTES.get(self.spark):
+            return self.current(rows)
+
+        key_hash = F.xxhash64(*self.key)
+        upserts = rows.where(F.col(GENERATION) > first)
+        upserted = F.broadcast(upserts.select(key_hash.alias("_hash")))
+        untouched = rows.join(upserted, key_hash == F.col("_hash"), "left_anti").drop(GENERATION)
+        contested = rows.join(upserted, key_hash == F.col("_hash"), "left_semi")
+        return untouched.unionByName(self.current(contested))
 
     def upsert(self, rows: DataFrame, **facts: Any) -> Commit:
         """Insert or replace rows, which must be unique by key."""
@@ -191,14 +207,12 @@ class KeyedTable(Table):
         rows, kept = self.scan(), []
         if sum(count for _, count in later) < first_rows:
             rows, kept = rows.where(F.col(GENERATION) > first), head.parts[:1]
-        self._write(self.current(rows).drop(GENERATION), kept, head.facts)
+        self._write(self.current(rows), kept, head.facts)
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
     """Open a published table with the format or key that its writer recorded."""
-    head = Table(spark, path).head()
-    if head is None:
-        raise FileNotFoundError(f"nothing has been published at {path}")
+    head = Table(spark, path)._published()
     if "key" in head.layout:
         return KeyedTable(spark, path, **head.layout)
     return Table(spark, path, FileFormat(**head.layout["file_format"]), head.layout["partition_by"])

@@ -33,8 +33,7 @@ def traded_bars(spark: SparkSession, output: str) -> KeyedTable:
 
 def upsert_payloads(bars: KeyedTable, payloads: DataFrame) -> DataFrame:
     """Upsert the bars of some history answers, and return those that were written."""
-    newest = history.newest_fetched_bars(spread(payloads, "payload_id"))
-    return bars.written_by(bars.upsert(newest))
+    return bars.written_by(bars.upsert(history.newest_fetched_bars(payloads)))
 
 
 def refresh_features(
@@ -69,7 +68,7 @@ def ingest_stream(
     bars = fetched_bars(spark, output)
 
     def handle(batch: DataFrame, _: int) -> None:
-        upsert_payloads(bars, batch)
+        upsert_payloads(bars, spread(batch, "payload_id"))
 
     return start(pace.read(spark, payloads, "history_payloads"), handle, f"{output}/progress", pace)
 
