@@ -14,7 +14,7 @@ from tests.support import column, columns, records, table
 from wickline.learning import backtest, metrics
 from wickline.learning.folds import TrainingSet, describe_folds
 from wickline.learning.labels import examples_from_features, label
-from wickline.learning.models import SERVED_MODELS
+from wickline.learning.models import SERVED_MODELS, fit_final
 from wickline.learning.preparation import VECTOR, TooFewRowsError, fit_preparations
 from wickline.sources.tables import small_table
 
@@ -54,7 +54,7 @@ def test_too_few_rows_give_no_folds_and_undefined_metrics(spark):
     summary = records(backtest.summarize(values, SERVED_MODELS))
     assert [(row["folds"], row["mean_value"]) for row in summary] == [(0, None)] * 9
     with pytest.raises(TooFewRowsError):
-        fit_preparations(TrainingSet.whole(examples(spark, bars("A", close=[1]))), [0])
+        fit_final(TrainingSet.whole(examples(spark, bars("A", close=[1]))))
 
 
 def test_preparation_fills_scales_and_encodes_from_training_rows(spark):

@@ -39,6 +39,7 @@ from wickline.sources.published import Table
 from wickline.sources.tables import table_path
 from wickline.streaming import bars as bar_streams
 from wickline.streaming import market, models
+from wickline.streaming.chain import forecast_stream
 from wickline.streaming.runner import Pace
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -210,7 +211,7 @@ def test_chain_answers_from_the_history_that_has_landed(spark, tmp_path):
 
     def arrive(*payloads):
         landing = land(tmp_path / "in", "history_payloads", payloads)
-        chain = models.forecast_stream(spark, listings, landing, requests, output, specs=[LINEAR])
+        chain = forecast_stream(spark, listings, landing, requests, output, specs=[LINEAR])
         chain.awaitTermination()
         return chain
 

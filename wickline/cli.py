@@ -16,6 +16,7 @@ from wickline.session import build_session
 from wickline.streaming import bars as bar_streams
 from wickline.streaming import market as market_streams
 from wickline.streaming import models as model_streams
+from wickline.streaming.chain import forecast_stream
 from wickline.streaming.runner import Pace
 
 logger = logging.getLogger("wickline")
@@ -46,7 +47,7 @@ JOBS: dict[str, Callable] = {
     "stream-movers": market_streams.mover_stream,
     "stream-train": model_streams.training_stream,
     "stream-requests": model_streams.request_stream,
-    "stream-forecast": model_streams.forecast_stream,
+    "stream-forecast": forecast_stream,
 }
 
 

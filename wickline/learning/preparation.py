@@ -83,7 +83,7 @@ class Preparation:
     """What one fold learned about its inputs. An input without any training value is absent."""
 
     symbols: list[str]
-    commonest: str
+    commonest: str | None
     inputs: list[NumericInput]
     rows: int
     rises: int
@@ -114,6 +114,8 @@ class Preparation:
 
     def stages(self, rows: DataFrame, scaled: bool) -> list[Transformer]:
         """Stages that add ``VECTOR`` to rows like these: the symbol encoding, then the numbers."""
+        if self.rows == 0:
+            raise TooFewRowsError("no bar has a next close, so there is nothing to learn from")
         symbol = f"coalesce(symbol, string(X'{self.commonest.encode().hex()}')) AS _symbol"
         numbers = {f"_{numeric.name}": numeric.sql(scaled) for numeric in self.inputs}
         columns = ", ".join([symbol, *(f"{sql} AS {name}" for name, sql in numbers.items())])
@@ -137,8 +139,6 @@ class Preparation:
 def fit_preparations(training: TrainingSet, folds: Sequence[int]) -> dict[int, Preparation]:
     """Fit the preparation of several folds in the same passes over the rows."""
     spark, tallies = training.rows.sparkSession, _symbol_tallies(training)
-    if not tallies:
-        raise TooFewRowsError("no bar has a next close, so there is nothing to learn from")
     fitted = {(row.fold, row.feature): row for row in input_statistics(training, folds).collect()}
 
     def prepare(fold: int) -> Preparation:
@@ -150,7 +150,7 @@ def fit_preparations(training: TrainingSet, folds: Sequence[int]) -> dict[int, P
         found = (fitted[fold, name] for name in MODEL_INPUTS)
         return Preparation(
             symbols=symbols,
-            commonest=max(symbols, key=counts.get),
+            commonest=max(symbols, key=counts.get, default=None),
             inputs=[
                 NumericInput(row.feature, row.fill_value, row.center, row.scale)
                 for row in found

@@ -83,6 +83,12 @@ class Table:
                 return Commit(**files.read_record(self.spark, record))
         return None
 
+    def required_head(self) -> Commit:
+        head = self.head()
+        if head is None:
+            raise FileNotFoundError(f"nothing has been published at {self.path}")
+        return head
+
     def newest_folder(self) -> str | None:
         """Where the files of the newest commit lie, for readers of plain files."""
         head = self.head()
@@ -95,7 +101,7 @@ class Table:
 
     def scan(self) -> DataFrame:
         """All committed rows, each with the generation that wrote it."""
-        return self._load(self._published())
+        return self._load(self.required_head())
 
     def written_by(self, commit: Commit) -> DataFrame:
         """The rows that one write added."""
@@ -107,19 +113,15 @@ class Table:
     def replace(self, rows: DataFrame, **facts: Any) -> Commit:
         return self._write(rows, [], facts)
 
-    def append(self, rows: DataFrame, **facts: Any) -> Commit:
+    def append(self, rows: DataFrame, keep: Sequence[int] | None = None, **facts: Any) -> Commit:
+        """Add rows to all of the table's generations, or to those named in ``keep``."""
         head = self.head()
-        return self._write(rows, head.parts if head else [], facts)
+        parts = head.parts if head else []
+        return self._write(rows, [part for part in parts if keep is None or part[0] in keep], facts)
 
     def _layout(self) -> dict[str, Any]:
         return {"file_format": asdict(self.file_format), "partition_by": self.partition_by}
 
-    def _published(self) -> Commit:
-        head = self.head()
-        if head is None:
-            raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return head
-
     def _load(self, commit: Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add(GENERATION, "integer")
         reader = self.spark.read.format(self.file_format.name).schema(schema)
@@ -177,7 +179,7 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The whole table. While upserts are few, only the rows of their keys are shuffled."""
-        head = self._published()
+        head = self.required_head()
         rows, ((first, _), *later) = self._load(head), head.parts
         if not later:
             return rows.drop(GENERATION)
@@ -212,7 +214,7 @@ class KeyedTable(Table):
 
 def open_table(spark: SparkSession, path: str) -> Table:
     """Open a published table with the format or key that its writer recorded."""
-    head = Table(spark, path)._published()
+    head = Table(spark, path).required_head()
     if "key" in head.layout:
         return KeyedTable(spark, path, **head.layout)
     return Table(spark, path, FileFormat(**head.layout["file_format"]), head.layout["partition_by"])
@@ -231,7 +233,7 @@ class RunTable:
         self.run_column = run_column
 
     def replace_runs(self, rows: DataFrame, reports: DataFrame) -> Commit:
-        commit = self.data.append(rows)
+        commit = self.data.append(rows, keep=self._live_generations())
         self.reports.upsert(reports.withColumn("data_generation", F.lit(commit.generation)))
         return commit
 
@@ -241,6 +243,13 @@ class RunTable:
         )
         if len(self.data.head().parts) == 1:
             return self.data.read()
-        rows = self.data.scan()
+        rows = self.data.scan().where(F.col(GENERATION).isin(self._live_generations()))
         kept = rows.join(current, current.columns, "left_semi")
         return kept.select(rows.columns).drop(GENERATION)
+
+    def _live_generations(self) -> list[int]:
+        """The generations that still hold the current files of some run."""
+        if self.reports.head() is None:
+            return []
+        named = self.reports.read().select("data_generation").distinct()
+        return [generation for (generation,) in named.collect()]
