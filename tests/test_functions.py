@@ -103,6 +103,7 @@ def test_search_counts_the_boundaries_at_or_before_a_row(spark, step):
     key = SortKey.of(rows, ["name", "n"])
     boundaries = column(records(rows.select(F.to_json(key.column).alias("key"))), "key")[1::step]
     searched = key.with_reached(rows, "searched", boundaries[::-1])
-    found = records(searched.withColumn("counted", key.count_reached(boundaries)))
+    found = records(searched.withColumn("reached_first", key.reaches(boundaries[0])))
     expected = [len(range(1, place + 1, step)) for place in range(len(ordered))]
-    assert column(found, "searched") == column(found, "counted") == expected
+    assert column(found, "searched") == expected
+    assert column(found, "reached_first") == [count > 0 for count in expected]

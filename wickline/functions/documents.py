@@ -1,7 +1,7 @@
 """JSON bodies, read with fixed schemas so that a bad body gives NULL instead of an error.
 
-Schemas declare leaves as strings and arrays as ``array<string>``. Leaves are converted and
-elements parsed afterwards, so one odd value costs that value and not its whole document.
+Schemas declare arrays as ``array<string>``. Their elements are parsed one by one afterwards,
+so one odd value costs that value and not its whole document.
 """
 
 from pyspark.sql import Column

@@ -1,8 +1,10 @@
 """Expanding train and test folds, cut by position in one time order across all symbols."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.features import LOG_SERIES
@@ -30,16 +32,20 @@ def chronological_index(labelled: DataFrame, series: SeriesOrder = LOG_SERIES) -
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows with their fold memberships. The fold numbered ``final`` trains on them all."""
+    """Labelled rows, and per fold where its training ends and its test begins.
 
-    rows: DataFrame
+    One more fold, numbered ``final``, trains on all rows and tests none.
+    """
+
+    labelled: DataFrame
     order: tuple[str, ...]
-    folds: range
+    past_training: Sequence[Column] = ()
+    in_or_past_test: Sequence[Column] = ()
 
     @classmethod
     def whole(cls, labelled: DataFrame, series: SeriesOrder = LOG_SERIES) -> "TrainingSet":
         """No folds, for a final fit alone."""
-        return cls._without_folds(materialize(labelled, "labelled"), chronological_order(series))
+        return cls(materialize(labelled, "labelled"), chronological_order(series))
 
     @classmethod
     def folded(
@@ -54,26 +60,24 @@ class TrainingSet:
         ``gap`` rows before each block are left out of its training. With too few rows there are no
         folds. Only the keys at the cuts are looked up, so the rows themselves are not sorted.
         """
-        rows, order = materialize(labelled, "labelled"), chronological_order(series)
-        ranking = Ranking.of(rows, order)
+        whole = cls.whole(labelled, series)
+        ranking = Ranking.of(whole.labelled, whole.order)
         block = ranking.total // (fold_count + 1)
         test_starts = [ranking.total - (fold_count - fold) * block for fold in range(fold_count)]
         train_ends = [start - gap for start in test_starts]
         if block == 0 or train_ends[0] <= 0:
-            return cls._without_folds(rows, order)
+            return whole
 
         keys = ranking.keys_at(test_starts + train_ends)
-        tests_begun = ranking.key.count_reached([keys[start] for start in test_starts])
-        memberships = {
-            FIRST_FOLD: ranking.key.count_reached([keys[end] for end in train_ends]),
-            TEST_FOLD: F.nullif(tests_begun - 1, F.lit(-1)),
-        }
-        return cls(rows.withColumns(memberships), order, range(fold_count))
+        return replace(
+            whole,
+            past_training=[ranking.key.reaches(keys[end]) for end in train_ends],
+            in_or_past_test=[ranking.key.reaches(keys[start]) for start in test_starts],
+        )
 
-    @classmethod
-    def _without_folds(cls, rows: DataFrame, order: tuple[str, ...]) -> "TrainingSet":
-        memberships = {FIRST_FOLD: F.lit(0), TEST_FOLD: F.lit(None).cast("int")}
-        return cls(rows.withColumns(memberships), order, range(0))
+    @property
+    def folds(self) -> range:
+        return range(len(self.past_training))
 
     @property
     def final(self) -> int:
@@ -81,23 +85,46 @@ class TrainingSet:
 
     @property
     def holdout(self) -> int:
-        """The last fold, whose training and test rows together are all rows."""
+        """The last fold, which tests the latest rows."""
         return max(self.folds, default=self.final)
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """All rows with their ``FIRST_FOLD`` and ``TEST_FOLD``."""
+        tests_begun = _count_true(self.in_or_past_test)
+        return self.labelled.withColumns(
+            {
+                FIRST_FOLD: _count_true(self.past_training),
+                TEST_FOLD: F.nullif(tests_begun - 1, F.lit(-1)),
+            }
+        )
+
     def train(self, fold: int) -> DataFrame:
-        return self.rows.where(F.col(FIRST_FOLD) <= fold)
+        if fold == self.final:
+            return self.labelled
+        return self.labelled.where(~self.past_training[fold])
 
     def test(self, fold: int | None = None) -> DataFrame:
-        """The test rows of one fold, or of all folds."""
-        return self.rows.where(F.isnotnull(TEST_FOLD) if fold is None else F.col(TEST_FOLD) == fold)
+        """The test rows of one fold, or of all folds, with their ``TEST_FOLD``."""
+        if fold is None:
+            return self.rows.where(self._test_begun(0))
+        in_block = self._test_begun(fold) & ~self._test_begun(fold + 1)
+        return self.labelled.where(in_block).withColumn(TEST_FOLD, F.lit(fold))
 
     def with_split(self) -> DataFrame:
         """All rows, marked ``train`` or ``test`` for the holdout fold."""
-        is_test = F.col(TEST_FOLD) == self.holdout
-        return self.rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
+        is_test = self._test_begun(self.holdout)
+        return self.labelled.withColumn("split", F.when(is_test, "test").otherwise("train"))
 
     def last_row(self) -> DataFrame:
-        return self.rows.orderBy(*map(F.desc_nulls_first, self.order)).limit(1)
+        return self.labelled.orderBy(*map(F.desc_nulls_first, self.order)).limit(1)
+
+    def _test_begun(self, fold: int) -> Column:
+        return self.in_or_past_test[fold] if fold in self.folds else F.lit(False)
+
+
+def _count_true(conditions: Sequence[Column]) -> Column:
+    return sum((condition.cast("int") for condition in conditions), F.lit(0))
 
 
 def describe_folds(training: TrainingSet) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.documents import parse_object
-from wickline.functions.numbers import parse_number, parse_whole_number
+from wickline.functions.numbers import finite, parse_number, parse_whole_number
 from wickline.functions.times import from_epoch_seconds, utc_date
 from wickline.operators.joins import Lookup
 from wickline.operators.listings import flatten_coin_listing
@@ -20,7 +20,7 @@ PROVIDER_FIELDS = {
     "volume": "volumefrom",
     "quote_volume": "volumeto",
 }
-PROVIDER_BAR = ", ".join(f"{name} string" for name in ("time", *PROVIDER_FIELDS.values()))
+PROVIDER_BAR = ", ".join(["time bigint", *(f"{name} double" for name in PROVIDER_FIELDS.values())])
 
 FETCH_ORDER = ("fetched_at", "payload_id")
 
@@ -35,17 +35,25 @@ def flatten_history(payloads: DataFrame) -> DataFrame:
     A bad body gives no rows. A bad field is NULL and its bar stays.
     """
     carried = [name for name in payloads.columns if name != "body"]
-    parsed = payloads.select(*carried, F.posexplode(_bar_elements())).select(
-        *carried,
-        (F.col("pos") + 1).alias("bar_no"),
-        F.inline_outer(F.array(F.from_json("col", PROVIDER_BAR))),
+    elements = payloads.select(*carried, F.posexplode(_bar_elements()))
+    typed = elements.select("*", F.inline_outer(F.array(F.from_json("col", PROVIDER_BAR))))
+
+    # Nearly every field is a plain JSON number. Only the others are looked at again, as text.
+    def text(path: Column) -> Column:
+        return F.call_function("get_json_object", F.col("col"), path)
+
+    epoch = F.coalesce("time", parse_whole_number(text(F.lit("$.time"))))
+    numbers = F.zip_with(
+        F.array(*PROVIDER_FIELDS.values()),
+        F.lit([f"$.{field}" for field in PROVIDER_FIELDS.values()]),
+        lambda number, path: F.coalesce(finite(number), parse_number(text(path))),
     )
-    return parsed.withColumn("epoch_s", parse_whole_number(F.col("time"))).select(
+    return typed.withColumns({"epoch_s": epoch, "numbers": numbers}).select(
         *carried,
-        "bar_no",
+        (F.col("pos") + 1).alias("bar_no"),
         "epoch_s",
         from_epoch_seconds(F.col("epoch_s")).alias("ts"),
-        *(parse_number(F.col(field)).alias(name) for name, field in PROVIDER_FIELDS.items()),
+        *(F.col("numbers")[place].alias(name) for place, name in enumerate(PROVIDER_FIELDS)),
     )
 
 

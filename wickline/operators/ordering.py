@@ -28,31 +28,34 @@ class SortKey:
                 value = f"unix_micros({value})"
             elif isinstance(rows.schema[name].dataType, DateType):
                 value = f"unix_date({value})"
-            fields.append(f"`{name}` IS NULL AS n{place}, {value} AS v{place}")
+            fields.append(f"`{name}` IS NULL AS _n{place}, {value} AS _v{place}")
         key = F.expr(f"struct({', '.join(fields)})")
         return cls(key, rows.select(key).schema[0].dataType)
 
-    def count_reached(self, boundaries: Sequence[str]) -> Column:
-        """How many of a handful of boundaries lie at or before the row."""
-        keys = (F.from_json(F.lit(boundary), self.data_type) for boundary in boundaries)
-        return sum(((key <= self.column).cast("int") for key in keys), F.lit(0))
+    def reaches(self, boundary: str) -> Column:
+        """Whether the row lies at or after a boundary."""
+        return self.column >= F.from_json(F.lit(boundary), self.data_type)
 
     def with_reached(self, rows: DataFrame, name: str, boundaries: Sequence[str]) -> DataFrame:
-        """The same for thousands of boundaries, by binary search, as the column ``name``.
+        """Add the column ``name``: how many of the boundaries each row reaches.
 
-        Each level of the search is one projection, which keeps all of it in generated code.
+        This is a binary search with one projection per level, so it stays in generated code.
         """
-        ordered = sorted(boundaries, key=self._parse)
-        node = F.col("_node")
-        rows = rows.withColumns({"_key": self.column, "_node": F.lit(0)})
+        ordered, fields = sorted(boundaries, key=self._parse), self.data_type.names
+        goes_right = "true"
+        for field in reversed(fields):
+            pivot = f"get(_pivots.{field}, _node)"
+            goes_right = f"if({pivot} <=> {field}, {goes_right}, {pivot} < {field})"
+        descend = F.expr(f"2 * _node + if({goes_right}, 1, 0)")
+
+        searched = rows.withColumns({"_key": self.column, "_node": F.lit(0)}).select("*", "_key.*")
         for level in reversed(range(len(ordered).bit_length())):
-            pivots = ",".join(ordered[2**level - 1 :: 2 ** (level + 1)])
-            pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), ArrayType(self.data_type)), node)
-            goes_right = F.when(pivot <= F.col("_key"), 1).otherwise(0)
-            rows = rows.withColumn("_node", 2 * node + goes_right)
+            document = F.lit(f"[{','.join(ordered[2**level - 1 :: 2 ** (level + 1)])}]")
+            pivots = F.from_json(document, ArrayType(self.data_type))
+            searched = searched.withColumn("_pivots", pivots).withColumn("_node", descend)
         # A generator's output is never inlined. A later filter on a plain column would have the
-        # optimiser expand the whole search into one expression, doubling in size with each level.
-        return rows.withColumn(name, F.explode(F.array(node))).drop("_key", "_node")
+        # optimiser expand the whole search into one expression that multiplies with each level.
+        return searched.select(*rows.columns, F.explode(F.array("_node")).alias(name))
 
     def _parse(self, boundary: str) -> list:
         """The key's values, which Python orders as Spark does. JSON holds infinities as text."""
