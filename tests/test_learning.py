@@ -15,7 +15,7 @@ from wickline.learning import backtest, metrics
 from wickline.learning.folds import TrainingSet, describe_folds
 from wickline.learning.labels import examples_from_features, label
 from wickline.learning.models import SERVED_MODELS, fit_final
-from wickline.learning.preparation import VECTOR, TooFewRowsError, fit_preparations
+from wickline.learning.preparation import VECTOR, InputForm, TooFewRowsError, fit_preparations
 from wickline.sources.tables import small_table
 
 
@@ -70,12 +70,12 @@ def test_preparation_fills_scales_and_encodes_from_training_rows(spark):
     unseen = bars("", symbol=["A", None, "new"], high=[None, 14, 4], close=[5, 7, None])
     fresh = table(spark, "features", unseen)
 
-    def vectors(scaled):
-        encoded = PipelineModel(preparation.stages(fresh, scaled)).transform(fresh)
+    def vectors(form):
+        encoded = PipelineModel(preparation.stages(fresh, form)).transform(fresh)
         return column(records(encoded.select(vector_to_array(F.col(VECTOR)).alias("v"))), "v")
 
-    assert vectors(scaled=False) == [[1, 0, 3, 5], [0, 1, 14, 7], [0, 0, 4, 5]]
-    assert vectors(scaled=True)[1] == pytest.approx([0, 1, math.sqrt(10), 2])
+    assert vectors(InputForm.FILLED) == [[1, 0, 3, 5], [0, 1, 14, 7], [0, 0, 4, 5]]
+    assert vectors(InputForm.SCALED)[1] == pytest.approx([0, 1, math.sqrt(10), 2])
 
 
 def test_regression_metrics_skip_missing_forecasts_and_zero_labels(spark):

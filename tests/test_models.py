@@ -4,11 +4,11 @@ import numpy
 import pandas
 import pytest
 
-from tests.samples import QUICK_MODELS, walk
-from tests.support import land, records, run_sql
+from tests.samples import QUICK_MODELS, bars, walk
+from tests.support import column, land, records, run_sql, table
 from wickline.learning import models, preparation
 from wickline.learning.folds import TrainingSet
-from wickline.learning.labels import MODEL_INPUTS, examples_from_bars
+from wickline.learning.labels import MODEL_INPUTS, examples_from_bars, examples_from_features
 from wickline.learning.store import ModelStore
 from wickline.queries import features_sql, learning, learning_sql
 from wickline.session import configured, side_by_side
@@ -111,7 +111,9 @@ def test_logistic_probabilities_are_calibrated_on_average(predictions):
     assert train.probability.mean() == pytest.approx(train.next_direction.mean(), abs=0.01)
 
 
-def test_logistic_weights_are_as_good_as_newtons(spark, data, labelled, caplog):
+@pytest.mark.parametrize("rotated", [False, True])
+def test_logistic_weights_match_newtons(spark, data, labelled, rotated, caplog, monkeypatch):
+    monkeypatch.setattr(preparation, "MIN_ROWS_TO_ROTATE", 0 if rotated else len(labelled) + 1)
     caplog.set_level("INFO", "wickline")
     terms = records(learning.logistic_weights(spark, data))
     assert "converged: True" in caplog.text
@@ -139,6 +141,21 @@ def test_logistic_weights_are_as_good_as_newtons(spark, data, labelled, caplog):
     assert objective(found) <= 1.001 * objective(best)
 
 
+def test_rotation_leaves_out_axes_without_variation(spark, monkeypatch):
+    closes = [10.0 + n * 7 % 5 for n in range(60)]
+    rows = table(spark, "features", bars("A", close=closes, open=closes, volume=[1.0] * 60))
+    training = TrainingSet.whole(examples_from_features(rows))
+
+    def probabilities():
+        (model,) = models.fit_final(training, [models.LOGISTIC])
+        found = column(records(model.predict(rows, "bar_id"), "bar_id"), "probability")
+        return model.pipeline.stages[-1].numFeatures, found
+
+    width, plain = probabilities()
+    monkeypatch.setattr(preparation, "MIN_ROWS_TO_ROTATE", 0)
+    assert probabilities() == (width - 2, pytest.approx(plain, abs=1e-3))
+
+
 def test_each_fold_is_predicted_from_the_rows_before_it(spark, data, labelled, monkeypatch):
     monkeypatch.setattr(models, "SERVED_MODELS", QUICK_MODELS)
     backtest = learning.walk_forward_predictions(spark, data).toArrow().to_pandas()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wickline.learning.folds import TrainingSet
 from wickline.learning.labels import LABELS
-from wickline.learning.preparation import VECTOR, Preparation, fit_preparations
+from wickline.learning.preparation import VECTOR, InputForm, Preparation, fit_preparations
 from wickline.session import side_by_side
 from wickline.settings import PARALLEL_FITS
 from wickline.sources.scratch import checkpoint
@@ -40,15 +40,16 @@ def model_type(name: str) -> str:
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """How to build a model, and whether it takes standardised inputs.
+    """How to build a model, and in which form it takes its inputs.
 
-    A fit runs hundreds of short stages, so a task is worth starting only for ``min_rows_per_task``.
+    An iterative fit runs hundreds of short stages, so a task is worth starting only for
+    ``min_rows_per_task`` rows. That is None for a model which is solved in one pass.
     """
 
     name: str
     build: Callable[[Preparation], Estimator]
-    scaled: bool
-    min_rows_per_task: int = 20_000
+    form: InputForm
+    min_rows_per_task: int | None = 20_000
     overrides: Mapping[str, Any] = field(default_factory=dict)
 
     @property
@@ -59,6 +60,13 @@ class ModelSpec:
         """The same model with other Spark ML parameters, such as ``maxDepth=12``."""
         return replace(self, overrides={**self.overrides, **params})
 
+    def tasks(self, rows: int, cores: float) -> int:
+        """Over how many tasks to spread the training rows; 0 leaves them where they are."""
+        if self.min_rows_per_task is None:
+            return 0
+        busy = min(rows // self.min_rows_per_task + 1, max(round(cores), 1))
+        return max(busy, math.ceil(rows / MAX_ROWS_PER_TASK))
+
     def estimator(self, preparation: Preparation) -> Estimator:
         columns = {"featuresCol": VECTOR, "labelCol": LABEL_OF[self.model_type]}
         return self.build(preparation).setParams(**columns, **self.overrides)
@@ -82,7 +90,7 @@ def _logistic(preparation: Preparation) -> Estimator:
         regParam=1 / preparation.rows,
         standardization=False,
         maxIter=MAX_ITERATIONS,
-        tol=1e-4,
+        tol=1e-5,
     )
 
 
@@ -107,10 +115,10 @@ def _balanced_forest(preparation: Preparation) -> Estimator:
     )
 
 
-LINEAR = ModelSpec("regressor_lin", _least_squares, scaled=True)
-BOOSTED = ModelSpec("regressor_gbr", _boosted_trees, scaled=False)
-LOGISTIC = ModelSpec("classifier_log", _logistic, scaled=True)
-FOREST = ModelSpec("regressor_rf", _forest, scaled=False, min_rows_per_task=4_000)
+LINEAR = ModelSpec("regressor_lin", _least_squares, InputForm.SCALED, min_rows_per_task=None)
+BOOSTED = ModelSpec("regressor_gbr", _boosted_trees, InputForm.FILLED)
+LOGISTIC = ModelSpec("classifier_log", _logistic, InputForm.ROTATED)
+FOREST = ModelSpec("regressor_rf", _forest, InputForm.FILLED, min_rows_per_task=4_000)
 FOREST_DIRECTION = replace(FOREST, name="classifier_rf", build=_balanced_forest)
 
 # Slowest first, which is the order in which fits are started.
@@ -120,11 +128,15 @@ ALL_MODELS = (BOOSTED, FOREST, FOREST_DIRECTION, LOGISTIC, LINEAR)
 
 @dataclass(frozen=True)
 class FittedModel:
-    """A model together with its preparation, so that it applies directly to feature rows."""
+    """A model together with its preparation, so that it applies directly to feature rows.
+
+    A loaded model has a ``version``; a freshly fitted one tells how it was fitted.
+    """
 
     name: str
     pipeline: PipelineModel
     version: str | None = None
+    preparation: Preparation | None = None
     iterations: int | None = None
 
     @property
@@ -153,24 +165,23 @@ class Examples:
 
     @classmethod
     def of(
-        cls, training: TrainingSet, fold: int, preparation: Preparation, spec: ModelSpec
+        cls, training: TrainingSet, fold: int, preparation: Preparation, form: InputForm, tasks: int
     ) -> "Examples":
-        """Encode the rows once, spread them evenly and checkpoint them.
+        """Encode the rows. Given a number of ``tasks``, spread them evenly and checkpoint them.
 
         Fixing their order makes a seeded fit repeatable, also when an executor is lost in mid-fit.
         """
         train, count = training.train(fold), preparation.rows
-        stages = preparation.stages(train, spec.scaled)
+        stages = preparation.stages(train, form)
+        if tasks:
+            spread = train.repartition(tasks, *training.order)
+            train = spread.sortWithinPartitions("symbol", *training.order)
+
         rose = F.col("next_direction") == 1
         in_class = F.when(rose, preparation.rises).otherwise(count - preparation.rises)
         weight = (count / (2.0 * in_class)).alias(CLASS_WEIGHT)
-
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(count / spec.min_rows_per_task, cores), count / MAX_ROWS_PER_TASK)
-        spread = train.repartition(math.ceil(tasks), *training.order)
-        ordered = spread.sortWithinPartitions("symbol", *training.order)
-        encoded = PipelineModel(stages).transform(ordered).select(VECTOR, *LABELS, weight)
-        return cls(preparation, stages, checkpoint(encoded))
+        encoded = PipelineModel(stages).transform(train).select(VECTOR, *LABELS, weight)
+        return cls(preparation, stages, checkpoint(encoded) if tasks else encoded)
 
     def fit(self, spec: ModelSpec) -> FittedModel:
         model = spec.estimator(self.preparation).fit(self.rows)
@@ -180,7 +191,8 @@ class Examples:
             # The summary would travel with every scoring task. It holds the session, which Spark
             # 4.1 cannot serialise once the session has served an Observation.
             model._java_obj.setSummary(self.rows.sparkSession._jvm.scala.Option.empty())
-        return FittedModel(spec.name, PipelineModel([*self.stages, model]), iterations=iterations)
+        pipeline = PipelineModel([*self.stages, model])
+        return FittedModel(spec.name, pipeline, preparation=self.preparation, iterations=iterations)
 
 
 def fit_models(
@@ -192,16 +204,21 @@ def fit_models(
     preparations = fit_preparations(training, folds)
     fits = [(fold, spec) for spec in specs for fold in sorted(folds, reverse=True)]
 
-    def form(fold: int, spec: ModelSpec) -> tuple:
-        return fold, spec.scaled, spec.min_rows_per_task
+    # Folds are fitted side by side, so each gets the share of the cores that its rows have.
+    all_rows = sum(preparation.rows for preparation in preparations.values())
+    cores_per_row = spark.sparkContext.defaultParallelism / max(all_rows, 1)
+
+    def needs(fold: int, spec: ModelSpec) -> tuple[int, InputForm, int]:
+        rows = preparations[fold].rows
+        return fold, spec.form, spec.tasks(rows, rows * cores_per_row)
 
-    def encode(fit: tuple[int, ModelSpec]) -> Examples:
-        fold, spec = fit
-        return Examples.of(training, fold, preparations[fold], spec)
+    def encode(need: tuple[int, InputForm, int]) -> Examples:
+        fold, form, tasks = need
+        return Examples.of(training, fold, preparations[fold], form, tasks)
 
-    forms = {form(*fit): fit for fit in fits}
-    examples = dict(zip(forms, side_by_side(spark, encode, forms.values(), threads), strict=True))
-    models = side_by_side(spark, lambda fit: examples[form(*fit)].fit(fit[1]), fits, threads)
+    needed = list(dict.fromkeys(needs(*fit) for fit in fits))
+    examples = dict(zip(needed, side_by_side(spark, encode, needed, threads), strict=True))
+    models = side_by_side(spark, lambda fit: examples[needs(*fit)].fit(fit[1]), fits, threads)
 
     fitted = {fold: [] for fold in folds}
     for (fold, _), model in zip(fits, models, strict=True):

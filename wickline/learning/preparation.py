@@ -10,9 +10,16 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import (
+    PCA,
+    OneHotEncoder,
+    SQLTransformer,
+    StringIndexerModel,
+    VectorAssembler,
+)
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -30,6 +37,27 @@ MAX_SYMBOLS = 1_000_000
 # Packed symbols fill columns of 32 categories, and larger ones once there are this many columns.
 SYMBOLS_PER_GROUP = 31
 MAX_SYMBOL_GROUPS = 32
+# With fewer rows the penalty outweighs the inputs' correlation, and rotating them does not help.
+MIN_ROWS_TO_ROTATE = 5_000
+# An axis whose squares sum to less cannot earn a penalised weight, and would only stall the solver.
+MIN_AXIS_SQUARES = 1e-3
+ROUNDING_NOISE = 1e-13
+
+# Some stages, and the columns in which they leave their result.
+Encoding = tuple[list[Transformer], list[str]]
+
+
+class InputForm(Enum):
+    """How a model takes the numbers: just filled, also standardised, or also rotated.
+
+    Turning standardised inputs onto their principal axes changes neither an L2 penalty nor the
+    best fit. But the price columns are nearly collinear, and a gradient method needs several times
+    fewer passes over the rows once they are not.
+    """
+
+    FILLED = auto()
+    SCALED = auto()
+    ROTATED = auto()
 
 
 class TooFewRowsError(ValueError):
@@ -112,28 +140,45 @@ class Preparation:
         prepared = {numeric.name: numeric.sql(scaled) for numeric in self.inputs}
         return rows.withColumns({n: F.expr(prepared.get(n, "double(NULL)")) for n in MODEL_INPUTS})
 
-    def stages(self, rows: DataFrame, scaled: bool) -> list[Transformer]:
-        """Stages that add ``VECTOR`` to rows like these: the symbol encoding, then the numbers."""
+    def stages(self, train: DataFrame, form: InputForm) -> list[Transformer]:
+        """Stages that add ``VECTOR`` to feature rows: the symbol encoding, then the numbers."""
         if self.rows == 0:
             raise TooFewRowsError("no bar has a next close, so there is nothing to learn from")
         symbol = f"coalesce(symbol, string(X'{self.commonest.encode().hex()}')) AS _symbol"
-        numbers = {f"_{numeric.name}": numeric.sql(scaled) for numeric in self.inputs}
-        columns = ", ".join([symbol, *(f"{sql} AS {name}" for name, sql in numbers.items())])
+        prepared = {f"_{each.name}": each.sql(form != InputForm.FILLED) for each in self.inputs}
+        columns = ", ".join([symbol, *(f"{sql} AS {name}" for name, sql in prepared.items())])
         fill = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
-        if self.packs_symbols and not scaled:
-            groups = self.symbol_groups
-            packed = [f"_group_{place}" for place in range(len(groups))]
-            pack = StringIndexerModel.from_arrays_of_labels(
-                groups, ["_symbol"] * len(groups), packed, "keep"
-            )
-            return [fill, pack, VectorAssembler(inputCols=[*packed, *numbers], outputCol=VECTOR)]
+        filled = fill.transform(train)
+
+        packs = self.packs_symbols and form == InputForm.FILLED
+        encoding, symbols = self._packed_symbols() if packs else self._one_hot_symbols(filled)
+        rotation, numbers = [], list(prepared)
+        if form == InputForm.ROTATED and numbers and self.rows >= MIN_ROWS_TO_ROTATE:
+            rotation, numbers = self._principal_axes(filled, numbers)
+        assemble = VectorAssembler(inputCols=symbols + numbers, outputCol=VECTOR)
+        return [fill, *encoding, *rotation, assemble]
 
+    def _one_hot_symbols(self, filled: DataFrame) -> Encoding:
         index = StringIndexerModel.from_labels(self.symbols, "_symbol", "_index", "keep")
         # Unseen symbols get the last index, and dropping that position encodes them as zeros.
         encoder = OneHotEncoder(inputCol="_index", outputCol="_one_hot", dropLast=True)
-        encode = encoder.fit(index.transform(fill.transform(rows)))
-        assemble = VectorAssembler(inputCols=["_one_hot", *numbers], outputCol=VECTOR)
-        return [fill, index, encode, assemble]
+        return [index, encoder.fit(index.transform(filled))], ["_one_hot"]
+
+    def _packed_symbols(self) -> Encoding:
+        groups = self.symbol_groups
+        sources, packed = ["_symbol"] * len(groups), [f"_group_{i}" for i in range(len(groups))]
+        return [StringIndexerModel.from_arrays_of_labels(groups, sources, packed, "keep")], packed
+
+    def _principal_axes(self, filled: DataFrame, numbers: list[str]) -> Encoding:
+        gather = VectorAssembler(inputCols=numbers, outputCol="_numbers")
+        vectors = gather.transform(filled)
+        analysis = PCA(k=len(numbers), inputCol="_numbers", outputCol="_rotated")
+        axes = analysis.fit(vectors)
+        least_share = max(MIN_AXIS_SQUARES / (self.rows * len(numbers)), ROUNDING_NOISE)
+        varying = int((axes.explainedVariance.toArray() > least_share).sum())
+        if varying < len(numbers):
+            axes = analysis.setK(max(varying, 1)).fit(vectors)
+        return [gather, axes], ["_rotated"]
 
 
 def fit_preparations(training: TrainingSet, folds: Sequence[int]) -> dict[int, Preparation]:

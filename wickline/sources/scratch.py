@@ -12,7 +12,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.sources.files import locate, write_rows
+from wickline.session import configured
+from wickline.sources.files import COMPILED_METHODS, locate, write_rows
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -68,4 +69,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut lineage and keep the rows' partitions and order. Spark itself owns these files."""
     shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    with configured(rows.sparkSession, COMPILED_METHODS):
+        return rows.checkpoint()
