@@ -19,7 +19,7 @@ from tests.samples import (
     zigzag,
 )
 from tests.support import assert_same_rows, column, day, land, records, run_sql, table
-from wickline.learning import scoring
+from wickline.learning import preparation, scoring
 from wickline.learning.folds import TrainingSet
 from wickline.learning.labels import examples_from_features
 from wickline.learning.models import LINEAR, LOGISTIC, FittedModel, fit_final
@@ -125,13 +125,15 @@ def test_classifiers_cope_with_one_class(spark):
         assert set(column(records(model.predict(falling)), "probability")) == {0}
 
 
-def test_training_evaluates_five_folds_and_publishes_one_version(spark, features, tmp_path):
+def test_training_evaluates_five_folds_and_publishes(spark, features, tmp_path, monkeypatch):
+    monkeypatch.setattr(preparation, "MIN_ROWS_TO_ROTATE", 0)
     rows = records(training.train_models(spark, features.path, str(tmp_path), QUICK_MODELS))
     assert column(rows, "folds") == [5] * 9
     (version,) = set(column(rows, "version"))
     assert re.fullmatch(r"\d{8}-\d{6}", version)
     manifest = ModelStore(spark, str(tmp_path)).manifest()
     assert manifest["models"] == {s.name: f"models/{s.name}_{version}" for s in QUICK_MODELS}
+    assert not ModelStore(spark, str(tmp_path)).load().failures
     means = {(row["model"], row["metric"]): row["mean_value"] for row in rows}
     assert 0 < means["regressor_gbr", "mae"] <= means["regressor_gbr", "rmse"]
     assert all(0 <= means["classifier_log", name] <= 1 for name in ("accuracy", "f1", "auc"))

@@ -7,6 +7,7 @@ therefore consists of stock stages only and loads without this library.
 """
 
 import math
+import threading
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -42,6 +43,8 @@ MIN_ROWS_TO_ROTATE = 5_000
 # An axis whose squares sum to less cannot earn a penalised weight, and would only stall the solver.
 MIN_AXIS_SQUARES = 1e-3
 ROUNDING_NOISE = 1e-13
+# Spark's pure-Java LAPACK is not thread-safe: decompositions that run at once can fail to converge.
+_one_decomposition = threading.Lock()
 
 # Some stages, and the columns in which they leave their result.
 Encoding = tuple[list[Transformer], list[str]]
@@ -173,11 +176,12 @@ class Preparation:
         gather = VectorAssembler(inputCols=numbers, outputCol="_numbers")
         vectors = gather.transform(filled)
         analysis = PCA(k=len(numbers), inputCol="_numbers", outputCol="_rotated")
-        axes = analysis.fit(vectors)
         least_share = max(MIN_AXIS_SQUARES / (self.rows * len(numbers)), ROUNDING_NOISE)
-        varying = int((axes.explainedVariance.toArray() > least_share).sum())
-        if varying < len(numbers):
-            axes = analysis.setK(max(varying, 1)).fit(vectors)
+        with _one_decomposition:
+            axes = analysis.fit(vectors)
+            varying = int((axes.explainedVariance.toArray() > least_share).sum())
+            if varying < len(numbers):
+                axes = analysis.setK(max(varying, 1)).fit(vectors)
         return [gather, axes], ["_rotated"]
 
 
