@@ -119,7 +119,9 @@ LINEAR = ModelSpec("regressor_lin", _least_squares, InputForm.SCALED, min_rows_p
 BOOSTED = ModelSpec("regressor_gbr", _boosted_trees, InputForm.FILLED)
 LOGISTIC = ModelSpec("classifier_log", _logistic, InputForm.ROTATED)
 FOREST = ModelSpec("regressor_rf", _forest, InputForm.FILLED, min_rows_per_task=4_000)
-FOREST_DIRECTION = replace(FOREST, name="classifier_rf", build=_balanced_forest)
+FOREST_DIRECTION = ModelSpec(
+    "classifier_rf", _balanced_forest, InputForm.FILLED, min_rows_per_task=4_000
+)
 
 # Slowest first, which is the order in which fits are started.
 SERVED_MODELS = (BOOSTED, LOGISTIC, LINEAR)
