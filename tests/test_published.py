@@ -18,7 +18,7 @@ from wickline.sources import snapshot_store
 from wickline.sources.bar_files import parse_bar_lines, read_lines
 from wickline.sources.objects import read_objects
 from wickline.sources.published import KeyedTable, Table, open_table
-from wickline.sources.scratch import materialize, scratch_scope, shared_root
+from wickline.sources.scratch import checkpoint, materialize, scratch_scope, shared_root
 from wickline.sources.tables import small_table
 
 
@@ -54,11 +54,17 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeyp
 
 
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
+    shared_root(spark)
+    checkpoints = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    earlier = set(checkpoints.iterdir())
     with scratch_scope(spark):
         file = Path(urlparse(materialize(spark.range(1), "test").inputFiles()[0]).path)
         assert file.exists()
+        assert checkpoint(spark.range(3)).count() == 3
+        (saved,) = set(checkpoints.iterdir()) - earlier
         assert file.is_relative_to(urlparse(shared_root(spark)).path)
     assert not file.exists()
+    assert not saved.exists()
 
 
 def test_lines_of_large_files_keep_their_numbers(spark, tmp_path):

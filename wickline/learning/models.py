@@ -17,7 +17,7 @@ from wickline.learning.labels import LABELS
 from wickline.learning.preparation import VECTOR, InputForm, Preparation, fit_preparations
 from wickline.session import side_by_side
 from wickline.settings import PARALLEL_FITS
-from wickline.sources.scratch import checkpoint
+from wickline.sources.scratch import checkpoint, scratch_scope
 
 REGRESSOR, CLASSIFIER = "regressor", "classifier"
 LABEL_OF = {REGRESSOR: "next_close", CLASSIFIER: "next_direction"}
@@ -219,8 +219,9 @@ def fit_models(
         return Examples.of(training, fold, preparations[fold], form, tasks)
 
     needed = list(dict.fromkeys(needs(*fit) for fit in fits))
-    examples = dict(zip(needed, side_by_side(spark, encode, needed, threads), strict=True))
-    models = side_by_side(spark, lambda fit: examples[needs(*fit)].fit(fit[1]), fits, threads)
+    with scratch_scope(spark):
+        examples = dict(zip(needed, side_by_side(spark, encode, needed, threads), strict=True))
+        models = side_by_side(spark, lambda fit: examples[needs(*fit)].fit(fit[1]), fits, threads)
 
     fitted = {fold: [] for fold in folds}
     for (fold, _), model in zip(fits, models, strict=True):

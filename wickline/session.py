@@ -16,7 +16,7 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Lets Spark drop the checkpoints of finished fits, which a retraining stream would pile up.
+    # Lets Spark drop its own checkpoints from boosting, which retraining would pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -138,16 +138,9 @@ class Table:
 
     def _write(self, rows: DataFrame, kept: list[list[int]], facts: dict[str, Any]) -> Commit:
         generation = max(self._generations(), default=0) + 1
-        written = Observation()
-        files.write_rows(
-            rows.observe(written, F.count("*").alias("rows")),
-            self.folder(generation),
-            self.file_format.name,
-            partitionBy=self.partition_by,
-            **self.file_format.options,
-        )
+        count = self._write_files(rows, self.folder(generation))
         commit = Commit(
-            parts=[*kept, [generation, written.get["rows"]]],
+            parts=[*kept, [generation, count]],
             schema=rows.schema.jsonValue(),
             layout=self._layout(),
             written_at=datetime.now(UTC).isoformat(),
@@ -156,6 +149,17 @@ class Table:
         files.write_record(self.spark, f"{self.folder(generation)}/{COMMIT_RECORD}", asdict(commit))
         return commit
 
+    def _write_files(self, rows: DataFrame, folder: str) -> int:
+        """Write and count rows: Parquet by its footers, text while it is being written."""
+        options = {"partitionBy": self.partition_by, **self.file_format.options}
+        if self.file_format == PARQUET:
+            files.write_rows(rows, folder, **options)
+            return self.spark.read.schema(rows.schema).parquet(folder).count()
+        written = Observation()
+        observed = rows.observe(written, F.count("*").alias("rows"))
+        files.write_rows(observed, folder, self.file_format.name, **options)
+        return written.get["rows"]
+
 
 class KeyedTable(Table):
     """A Parquet table with one row per key, where an upsert writes only the rows it is given.

@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss.
 
-Every folder made here has a random name. It is removed when its ``scratch_scope`` ends, or else
-when the application does. These are the only paths that the library ever removes.
+A folder made here is removed when its ``scratch_scope`` ends, or else when the application does.
+These are the only paths that the library ever removes.
 """
 
 import tempfile
@@ -67,7 +67,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut lineage and keep the rows' partitions and order. Spark itself owns these files."""
+    """Cut lineage and keep the rows' partitions and order.
+
+    The files written here are removed with the current ``scratch_scope``, if there is one.
+    """
     shared_root(rows.sparkSession)
     with configured(rows.sparkSession, COMPILED_METHODS):
-        return rows.checkpoint()
+        saved = rows.checkpoint()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return saved
