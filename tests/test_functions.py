@@ -1,6 +1,8 @@
 """Column expressions on hand-picked odd values. The malformed texts are made up for the tests."""
 
+import json
 import math
+import re
 from datetime import UTC, date, datetime
 
 import pytest
@@ -107,3 +109,13 @@ def test_search_counts_the_boundaries_at_or_before_a_row(spark, step):
     expected = [len(range(1, place + 1, step)) for place in range(len(ordered))]
     assert column(found, "searched") == expected
     assert column(found, "reached_first") == [count > 0 for count in expected]
+
+
+def test_a_deep_search_stays_small_enough_for_the_jvm_to_compile(spark, capsys):
+    rows = spark.range(1).selectExpr("string(id) AS name", "id", "rand() AS carried")
+    key = SortKey.of(rows, ["name", "id"])
+    names = key.data_type.names
+    boundaries = [json.dumps(dict(zip(names, (False, "A", False, n)))) for n in range(60_000)]
+    key.with_reached(rows, "reached", boundaries).where("reached > 5").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 0 < max(map(int, sizes)) < 8000

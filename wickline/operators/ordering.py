@@ -41,18 +41,13 @@ class SortKey:
 
         This is a binary search with one projection per level, so it stays in generated code.
         """
-        ordered, fields = sorted(boundaries, key=self._parse), self.data_type.names
-        goes_right = "true"
-        for field in reversed(fields):
-            pivot = f"get(_pivots.{field}, _node)"
-            goes_right = f"if({pivot} <=> {field}, {goes_right}, {pivot} < {field})"
-        descend = F.expr(f"2 * _node + if({goes_right}, 1, 0)")
-
-        searched = rows.withColumns({"_key": self.column, "_node": F.lit(0)}).select("*", "_key.*")
+        ordered, node = sorted(boundaries, key=self._parse), F.col("_node")
+        searched = rows.withColumns({"_key": self.column, "_node": F.lit(0)})
         for level in reversed(range(len(ordered).bit_length())):
-            document = F.lit(f"[{','.join(ordered[2**level - 1 :: 2 ** (level + 1)])}]")
-            pivots = F.from_json(document, ArrayType(self.data_type))
-            searched = searched.withColumn("_pivots", pivots).withColumn("_node", descend)
+            pivots = ",".join(ordered[2**level - 1 :: 2 ** (level + 1)])
+            pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), ArrayType(self.data_type)), node)
+            goes_right = F.when(pivot <= F.col("_key"), 1).otherwise(0)
+            searched = searched.withColumn("_node", 2 * node + goes_right)
         # A generator's output is never inlined. A later filter on a plain column would have the
         # optimiser expand the whole search into one expression that multiplies with each level.
         return searched.select(*rows.columns, F.explode(F.array("_node")).alias(name))
