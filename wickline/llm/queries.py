@@ -5,17 +5,31 @@ from pyspark.sql import functions as F
 
 from wickline.llm import pii, quality, secret_scan
 from wickline.llm.near_duplicates import near_duplicate_classes
+from wickline.llm.neighbours import nearest_neighbours
+from wickline.llm.packing import pack_documents
+from wickline.llm.segmentations import sample_segmentations
 from wickline.llm.signatures import MinHash
 from wickline.llm.spans import span_report
 from wickline.llm.tables import load
+from wickline.llm.token_counts import count_tokens
 from wickline.sources.scratch import scratch_folder
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes, in sequences that mix sources and hold no copies."""
+    return pack_documents(load(spark, data_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of texts whose five-word shingles overlap by 85% or more."""
     return near_duplicate_classes(load(spark, data_dir, "documents"), MinHash(percent=85))
 
 
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest of all rows, for each vector whose id is divisible by 20."""
+    return nearest_neighbours(load(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of personal data in each document, with counts and a digest of the base kinds."""
     found = pii.find_personal_data(load(spark, data_dir, "documents"))
@@ -23,6 +37,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", *span_report(F.col("findings"), kinds))
 
 
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct segmentations of each document, each decoded again as a check."""
+    return sample_segmentations(load(spark, data_dir, "documents"), "piece_bpe_32k.model")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether it is typical of its language and source."""
     return quality.judge_documents(load(spark, data_dir, "documents")).select(
@@ -44,3 +63,8 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secret_scan.scan_history(load(spark, data_dir, "documents"), ledger, ["doc_id"])
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
     return found.select("doc_id", *span_report(F.col("findings"), kinds), "blob_sha256")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it exceeds a context of 2,048."""
+    return count_tokens(load(spark, data_dir, "documents"), "word_bpe_49k.json", limit=2048)
