@@ -4,17 +4,44 @@ Schemas declare arrays as ``array<string>``. Their elements are parsed one by on
 so one odd value costs that value and not its whole document.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STANDARD_JSON = {"allowSingleQuotes": "false"}
 
+# A field name that no body can know.
+_SEAL = f"seal{uuid.uuid4().hex[:12]}"
+# The opening quote of an array element whose text begins like an object or an array.
+_QUOTED_DOCUMENT = (
+    r'([\[,]\s*+")(?=(?: |\\[nrt]|\\u00(?:20|0[9aAdD]))*+(?:[{\[]|\\u00[57][bB]))'
+)
+
 
 def parse_object(body: Column, fields: str) -> Column:
     """The body as a struct of ``fields`` (DDL), or NULL unless it is one whole JSON object.
 
-    ``from_json`` ignores whatever follows the first value. Enclosing the body in an outer object
-    turns such a tail into a syntax error.
+    ``from_json`` ignores whatever follows the first value. So the body is put in an array before a
+    seal, and counts only if the parser finds that seal as the very next element.
     """
-    enclosed = F.concat(F.lit('{"body":'), body, F.lit("}"))
-    return F.from_json(enclosed, f"body struct<{fields}>", STANDARD_JSON)["body"]
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), _mark_strings(body), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>"
+    parsed = F.from_json(sealed, schema, STANDARD_JSON)[_SEAL]
+    # As the argument of a lambda the body is parsed once, however often it is referred to.
+    return F.transform(F.array(parsed), _before_seal)[0]
+
+
+def parse_element(element: Column | str, fields: str) -> Column:
+    """An array element from ``parse_object`` as a struct; only an object has any fields."""
+    return F.from_json(element, fields, STANDARD_JSON)
+
+
+def _before_seal(elements: Column) -> Column:
+    return F.when(F.get(elements, 1)[_SEAL], elements[0].dropFields(_SEAL))
+
+
+def _mark_strings(body: Column) -> Column:
+    """Keep a string that spells an object, which takes escaped quotes, from passing for one."""
+    marked = F.regexp_replace(body, _QUOTED_DOCUMENT, "$1?")
+    return F.when(body.contains("\\"), marked).otherwise(body)

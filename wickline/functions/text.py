@@ -13,6 +13,11 @@ KEY_SYMBOL = r"^data/([^/]+)/"
 KEY_DATE = r"_((?!0000)\d{4}-\d{1,2}-\d{1,2})\.csv\z"
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 

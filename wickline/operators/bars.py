@@ -11,7 +11,7 @@ from wickline.functions.numbers import finite
 from wickline.functions.times import SECONDS_PER_DAY, period_start, utc_date
 from wickline.operators.joins import Lookup
 from wickline.operators.listings import listed_symbols
-from wickline.operators.newest import newest_rows
+from wickline.operators.newest import delivered_once, newest_rows
 from wickline.sources.schemas import BAR_NUMBERS
 
 BAR_KEY = ("symbol", "ts")
@@ -61,17 +61,14 @@ def ohlcv_bars(trades: DataFrame, period_seconds: int = SECONDS_PER_DAY) -> Data
     Works on a stream of trades too, in update mode.
     """
     price, quantity = F.col("price"), F.col("quantity")
-    usable = (
-        trades.select(
-            "trade_id",
-            "symbol",
-            "traded_at",
-            finite(price).alias("price"),
-            F.coalesce(finite(quantity), F.lit(0.0)).alias("quantity"),
-        )
-        .dropna(subset=["symbol", "traded_at", "price"])
-        .distinct()
+    priced = trades.select(
+        "trade_id",
+        "symbol",
+        "traded_at",
+        finite(price).alias("price"),
+        F.coalesce(finite(quantity), F.lit(0.0)).alias("quantity"),
     )
+    usable = delivered_once(priced.dropna(subset=["symbol", "traded_at", "price"]), "trade_id")
     order = F.struct("traded_at", "trade_id")
     start = period_start(F.col("traded_at"), period_seconds)
     return usable.groupBy("symbol", start.alias("ts")).agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.documents import parse_object
+from wickline.functions.documents import parse_element, parse_object
 from wickline.functions.numbers import finite, parse_number, parse_whole_number
 from wickline.functions.times import from_epoch_seconds, utc_date
 from wickline.operators.joins import Lookup
@@ -36,11 +36,12 @@ def flatten_history(payloads: DataFrame) -> DataFrame:
     """
     carried = [name for name in payloads.columns if name != "body"]
     elements = payloads.select(*carried, F.posexplode(_bar_elements()))
-    typed = elements.select("*", F.inline_outer(F.array(F.from_json("col", PROVIDER_BAR))))
+    typed = elements.select("*", F.inline_outer(F.array(parse_element("col", PROVIDER_BAR))))
 
     # Nearly every field is a plain JSON number. Only the others are looked at again, as text.
     def text(path: Column) -> Column:
-        return F.call_function("get_json_object", F.col("col"), path)
+        # This function also takes single quotes, in which a mere string may spell an object.
+        return F.call_function("get_json_object", F.translate("col", "'", "?"), path)
 
     epoch = F.coalesce("time", parse_whole_number(text(F.lit("$.time"))))
     numbers = F.zip_with(

@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 
 from wickline.functions.numbers import finite, is_number, parse_number
 from wickline.functions.text import key_date, key_symbol, non_empty
+from wickline.operators.joins import Lookup
 from wickline.operators.newest import top_rows
 
 # Header names that identify a row and are no model input, and the spellings of a missing number.
@@ -23,10 +24,14 @@ def with_file_dates(files: DataFrame) -> DataFrame:
 
 
 def newest_files(files: DataFrame) -> DataFrame:
-    """Each symbol's file with the greatest date in its name; ties go to the smallest key."""
-    dated = with_file_dates(files).dropna(subset=["symbol", "file_date"])
+    """Each symbol's file with the greatest date in its name; ties go to the smallest key.
+
+    The choice is made from the keys alone, so no body is sorted or shuffled for it.
+    """
+    dated = with_file_dates(files.select("object_key")).dropna(subset=["symbol", "file_date"])
     order = [F.desc("file_date"), F.col("object_key")]
-    return top_rows(dated, ["symbol"], order, 1, "recency").drop("recency")
+    chosen = top_rows(dated, ["symbol"], order, 1, "recency").drop("recency")
+    return Lookup.of(chosen, "object_key").join(files, "inner", "object_key")
 
 
 def file_cells(files: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.documents import parse_object
+from wickline.functions.documents import parse_element, parse_object
 from wickline.functions.numbers import parse_whole_number
 from wickline.functions.text import first_non_empty
 from wickline.functions.times import from_epoch_millis
@@ -27,7 +27,7 @@ def flatten_coin_listing(listings: DataFrame) -> DataFrame:
     """
     elements = parse_object(F.col("body"), COIN_LISTING)["Data"]
     coins = listings.select("run_id", F.posexplode(elements)).select(
-        "run_id", (F.col("pos") + 1).alias("coin_rank"), F.from_json("col", COIN).alias("coin")
+        "run_id", (F.col("pos") + 1).alias("coin_rank"), parse_element("col", COIN).alias("coin")
     )
     name, full_name = F.col("coin.CoinInfo.Name"), F.col("coin.CoinInfo.FullName")
     return coins.select(
@@ -71,7 +71,7 @@ def flatten_exchange_symbols(listings: DataFrame) -> DataFrame:
     return pairs.select(
         "poll_id",
         (F.col("pos") + 1).alias("list_position"),
-        F.inline_outer(F.array(F.from_json("col", PAIR))),
+        F.inline_outer(F.array(parse_element("col", PAIR))),
         "server_time",
     )
 

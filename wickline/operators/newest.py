@@ -1,6 +1,6 @@
 """The newest or best few rows of each group.
 
-Both operators reduce inside every input partition before they shuffle, so the task that finishes
+These operators reduce inside every input partition before they shuffle, so the task that finishes
 a hot group receives a few rows per partition and not the group.
 """
 
@@ -9,19 +9,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.functions.text import quoted
+
 
 def newest_rows(
     rows: DataFrame, keys: Sequence[str], by: Sequence[str], **aggregates: Column
 ) -> DataFrame:
     """Per key, the whole row that is greatest in ``by`` (nulls least), plus group aggregates."""
-    others = [name for name in rows.columns if name not in keys]
+    others = [quoted(name) for name in rows.columns if name not in keys]
     grouped = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*others), F.struct(*by)).alias("_newest"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    return grouped.select(
-        *(name if name in keys else f"_newest.{name}" for name in rows.columns), *aggregates
-    )
+    restored = (name if name in keys else f"_newest.{quoted(name)}" for name in rows.columns)
+    return grouped.select(*restored, *aggregates)
+
+
+def delivered_once(rows: DataFrame, row_id: str) -> DataFrame:
+    """Rows without their repeated deliveries. A stream remembers only the ids."""
+    return rows.dropDuplicates([row_id]) if rows.isStreaming else rows.distinct()
 
 
 def top_rows(

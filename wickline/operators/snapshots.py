@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wickline.functions.numbers import finite, parse_number, percent_change
 from wickline.functions.text import move_direction, non_empty, two_decimals
 from wickline.functions.times import from_epoch_millis, utc_date
+from wickline.operators.joins import Lookup
 from wickline.operators.newest import top_rows
 from wickline.sources.scratch import materialize
 
@@ -58,7 +59,11 @@ def price_quotes(snapshots: DataFrame) -> DataFrame:
 def newest_quotes(rows: DataFrame, count: int) -> DataFrame:
     """The newest ``count`` distinct quotes of each pair and day; ``recency`` 1 is the newest."""
     order = [F.desc("ts"), F.desc("snapshot_id")]
-    return top_rows(rows if count == 1 else rows.distinct(), PAIR_DAY, order, count, "recency")
+    if count > 1:
+        # Repeated deliveries share a dense rank, so each task can cut before they are merged.
+        age = F.dense_rank().over(Window.partitionBy(*PAIR_DAY).orderBy(*order))
+        rows = rows.withColumn("age", age).where(F.col("age") <= count).drop("age").distinct()
+    return top_rows(rows, PAIR_DAY, order, count, "recency")
 
 
 def daily_record_counts(snapshots: DataFrame) -> DataFrame:
@@ -140,6 +145,12 @@ def top_movers(changes: DataFrame, count: int = 10) -> DataFrame:
     return with_labels(ranked.select("snapshot_date", "mover_rank", *changes.columns[1:]))
 
 
+def of_watched_pairs(rows: DataFrame, watched: DataFrame) -> DataFrame:
+    """The snapshots or quotes of the watched pairs."""
+    pairs = Lookup.of(watched.select("symbol").distinct(), "symbol")
+    return pairs.join(rows, "left_semi", "snapshot_id")
+
+
 def watchlist_changes(changes: DataFrame, watched: DataFrame) -> DataFrame:
     """The changes of the watched pairs. There is one row per pair and day, so no key is hot."""
     kept = changes.join(watched.select("symbol").distinct(), "symbol")
@@ -147,7 +158,12 @@ def watchlist_changes(changes: DataFrame, watched: DataFrame) -> DataFrame:
 
 
 def market_report(snapshots: DataFrame, watched: DataFrame, movers: int = 5) -> DataFrame:
-    """Three sections per day: the record total, the top movers and the watched pairs."""
+    """Three sections per day: the record total, the top movers and the watched pairs.
+
+    A snapshot that comes from a poll is identified by that poll and its pair.
+    """
+    if "poll_id" in snapshots.columns:
+        snapshots = snapshots.withColumn("snapshot_id", F.struct("poll_id", "symbol"))
     changes = materialize(price_change(quotes(snapshots), **_volumes()), "changes")
     by_symbol = F.row_number().over(Window.partitionBy("snapshot_date").orderBy("symbol"))
 

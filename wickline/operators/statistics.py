@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline.operators.segments import SeriesOrder
 from wickline.operators.series import Recipe, Running, derive
+from wickline.functions.text import quoted
 from wickline.session import configured
 from wickline.settings import MIN_SEGMENT_ROWS
 from wickline.sources.scratch import materialize
@@ -58,7 +59,7 @@ def column_statistics(
     quantiles interpolate linearly and read ``rows`` a second time.
     """
     spark = rows.sparkSession
-    cells = F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")
+    cells = F.expr(f"array({', '.join(f'double({quoted(name)})' for name in columns)})")
     values = (
         rows.withColumn("first_scope", F.lit(0) if first_scope is None else first_scope)
         .where(F.col("first_scope") <= max(scopes, default=-1))

@@ -108,7 +108,9 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 def watchlist_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest price change of the watched pairs on each day."""
     watched = load(spark, data_dir, "watched_pairs")
-    return snapshots.watchlist_changes(price_change(spark, data_dir), watched).drop("ts", "change")
+    quotes = snapshots.price_quotes(_snapshots(spark, data_dir))
+    changes = snapshots.price_change(snapshots.of_watched_pairs(quotes, watched))
+    return snapshots.with_labels(changes).drop("ts", "change")
 
 
 def latest_volume(spark: SparkSession, data_dir: str) -> DataFrame:
