@@ -4,16 +4,15 @@ import numpy
 import pandas
 import pytest
 
-from tests.samples import QUICK_MODELS, bars, walk
+from tests.samples import QUICK_FORESTS, QUICK_MODELS, bars, walk
 from tests.support import column, land, records, run_sql, table
-from wickline.learning import models, preparation
+from wickline.learning import models
 from wickline.learning.folds import TrainingSet
-from wickline.learning.labels import MODEL_INPUTS, examples_from_bars, examples_from_features
+from wickline.learning.labels import MODEL_INPUTS, examples_from_features
+from wickline.learning.preparation import InputForm, ModelInputs, Preparation, fit_preparations
 from wickline.learning.store import ModelStore
 from wickline.queries import features_sql, learning, learning_sql
-from wickline.session import configured, side_by_side
-from wickline.settings import MAX_TREE_INDICATORS
-from wickline.sources.tables import load
+from wickline.session import side_by_side
 
 REGRESSIONS = (learning.linear_regression, learning.gbt_regression, learning.forest_regression)
 DIRECTIONS = (learning.logistic_direction, learning.forest_direction)
@@ -51,6 +50,12 @@ def rmse(errors) -> float:
     return float(numpy.sqrt(numpy.mean(numpy.square(errors))))
 
 
+def area_under_curve(rows: pandas.DataFrame) -> float:
+    rose = rows.next_direction == 1
+    wins = rows.probability.rank()[rose].sum() - rose.sum() * (rose.sum() + 1) / 2
+    return wins / (rose.sum() * (~rose).sum())
+
+
 def splits(rows: pandas.DataFrame) -> tuple[pandas.DataFrame, pandas.DataFrame]:
     return rows[rows.split == "train"], rows[rows.split == "test"]
 
@@ -100,10 +105,7 @@ def test_classifiers_find_the_planted_momentum(predictions, query):
     rows = predictions[query]
     assert rows.probability.between(0, 1).all()
     assert (rows.prediction == (rows.probability > 0.5)).all()
-    _, test = splits(rows)
-    rose = test.next_direction == 1
-    wins = test.probability.rank()[rose].sum() - rose.sum() * (rose.sum() + 1) / 2
-    assert wins / (rose.sum() * (~rose).sum()) > 0.65
+    assert area_under_curve(splits(rows)[1]) > 0.65
 
 
 def test_logistic_probabilities_are_calibrated_on_average(predictions):
@@ -111,9 +113,7 @@ def test_logistic_probabilities_are_calibrated_on_average(predictions):
     assert train.probability.mean() == pytest.approx(train.next_direction.mean(), abs=0.01)
 
 
-@pytest.mark.parametrize("rotated", [False, True])
-def test_logistic_weights_match_newtons(spark, data, labelled, rotated, caplog, monkeypatch):
-    monkeypatch.setattr(preparation, "MIN_ROWS_TO_ROTATE", 0 if rotated else len(labelled) + 1)
+def test_logistic_weights_match_newtons(spark, data, labelled, caplog):
     caplog.set_level("INFO", "wickline")
     terms = records(learning.logistic_weights(spark, data))
     assert "converged: True" in caplog.text
@@ -141,19 +141,23 @@ def test_logistic_weights_match_newtons(spark, data, labelled, rotated, caplog,
     assert objective(found) <= 1.001 * objective(best)
 
 
-def test_rotation_leaves_out_axes_without_variation(spark, monkeypatch):
+def test_rotation_leaves_out_axes_without_variation(spark):
     closes = [10.0 + n * 7 % 5 for n in range(60)]
     rows = table(spark, "features", bars("A", close=closes, open=closes, volume=[1.0] * 60))
     training = TrainingSet.whole(examples_from_features(rows))
+    (model,) = models.fit_final(training, [models.LOGISTIC])
+    assert model.pipeline.stages[-1].numFeatures == 2
 
-    def probabilities():
-        (model,) = models.fit_final(training, [models.LOGISTIC])
-        found = column(records(model.predict(rows, "bar_id"), "bar_id"), "probability")
-        return model.pipeline.stages[-1].numFeatures, found
-
-    width, plain = probabilities()
-    monkeypatch.setattr(preparation, "MIN_ROWS_TO_ROTATE", 0)
-    assert probabilities() == (width - 2, pytest.approx(plain, abs=1e-3))
+    # The same objective over the unrotated intercept, symbol, close and open, by Newton's method.
+    scaled = (closes - numpy.mean(closes[:-1])) / numpy.std(closes[:-1])
+    design = numpy.column_stack([numpy.ones((60, 2)), scaled, scaled])
+    train, penalty, weights = design[:-1], numpy.diag([0.0, 1, 1, 1]), numpy.zeros(4)
+    for _ in range(20):
+        chances = 1 / (1 + numpy.exp(-train @ weights))
+        slope = train.T @ (chances - (numpy.diff(closes) > 0)) + penalty @ weights
+        weights -= numpy.linalg.solve(train.T * (chances * (1 - chances)) @ train + penalty, slope)
+    found = column(records(model.predict(rows, "bar_id"), "bar_id"), "probability")
+    assert found == pytest.approx(1 / (1 + numpy.exp(-design @ weights)), abs=1e-3)
 
 
 def test_each_fold_is_predicted_from_the_rows_before_it(spark, data, labelled, monkeypatch):
@@ -172,14 +176,60 @@ def test_each_fold_is_predicted_from_the_rows_before_it(spark, data, labelled, m
         assert numpy.median(abs(found.prediction.to_numpy() - expected)) < 0.01
 
 
-def test_trees_pack_many_symbols_into_few_columns(spark, data, tmp_path, monkeypatch):
-    monkeypatch.setattr(preparation, "SYMBOLS_PER_GROUP", 5)
-    training = TrainingSet.folded(examples_from_bars(load(spark, data, "price_bars")))
-    with configured(spark, {MAX_TREE_INDICATORS.key: 4}):
-        fitted = models.fit_models(training, [models.FOREST.tuned(numTrees=10)], [training.holdout])
+def test_trees_take_one_indicator_per_symbol_however_many_there_are(spark):
+    rows = table(spark, "features", walk({f"C{i}": 3 for i in range(300)})).fillna(1)
+    training = TrainingSet.whole(examples_from_features(rows))
+    for model in models.fit_final(training, [QUICK_MODELS[0], *QUICK_FORESTS]):
+        assert model.pipeline.stages[-1].numFeatures == 300 + len(MODEL_INPUTS)
+
+
+def test_least_squares_is_exact_for_thousands_of_symbols_and_survives_saving(spark, tmp_path):
+    rows = table(spark, "features", walk({f"C{i}": 4 for i in range(4200)}))
+    training = TrainingSet.whole(examples_from_features(rows))
     store = ModelStore(spark, str(tmp_path))
-    store.publish(fitted[training.holdout])
+    store.publish(models.fit_final(training, [models.LINEAR]))
     (model,) = store.load().models
-    assert model.pipeline.stages[-1].numFeatures == 2 + len(MODEL_INPUTS)
-    test = model.predict(training.test(training.holdout), "next_close").toArrow().to_pandas()
-    assert rmse(test.next_close - test.prediction) < 0.5 * test.next_close.std()
+    inputs = [used.name for used in model.inputs.used]
+    assert model.pipeline.stages[-1].numFeatures == 4200 + len(inputs)
+
+    # The error is least exactly if the residuals are orthogonal to every indicator and input.
+    found = model.predict(training.rows, "symbol", "next_close", *inputs).toArrow().to_pandas()
+    residuals = found.next_close - found.prediction
+    assert residuals.groupby(found.symbol).sum().abs().max() < 1e-8
+    assert found[inputs].corrwith(residuals).abs().max() < 1e-8
+
+
+def test_estimators_have_their_documented_settings(spark):
+    preparation = Preparation(["A"] * 40, "A", ModelInputs([None] * 36), rows=10_000, rises=1)
+    forest = {"numTrees": 400, "bootstrap": True, "minInstancesPerNode": 1, "seed": 42}
+    for spec, expected in (
+        (models.BOOSTED, {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "subsamplingRate": 1}),
+        (models.LOGISTIC, {"maxIter": 1000, "regParam": 1e-4, "standardization": False}),
+        (models.FOREST, forest | {"featureSubsetStrategy": "all", "maxDepth": 7}),
+        (models.FOREST_DIRECTION, forest | {"featureSubsetStrategy": "sqrt", "maxDepth": 10}),
+        (models.FOREST_DIRECTION.tuned(maxDepth=20), {"weightCol": "class_weight", "maxDepth": 20}),
+    ):
+        estimator = spec.estimator(spark, preparation)
+        assert {name: estimator.getOrDefault(name) for name in expected} == expected
+    assert models.forest_depth(preparation, preparation.width, max_bytes=1 << 40) == 30
+
+
+def test_class_weights_balance_the_classes(spark):
+    rows = table(spark, "features", bars("A", close=[1, 2, 3, 4, 0]))
+    training = TrainingSet.whole(examples_from_features(rows))
+    examples = models.Examples.of(training, 0, fit_preparations(training, [0])[0], InputForm.FILLED, 1)
+    assert dict(examples.rows.select("next_direction", "class_weight").collect()) == {0: 2, 1: 2 / 3}
+
+
+def test_models_keep_their_bounds_on_ten_thousand_rows(spark, medium_data):
+    def run(query):
+        return splits(query(spark, medium_data).toArrow().to_pandas())
+
+    for train, test in side_by_side(spark, run, (*REGRESSIONS, *DIRECTIONS)):
+        assert len(train) + len(test) >= 10_000
+        if "probability" in test:
+            assert area_under_curve(test) > 0.55
+        else:
+            mean = train.next_close.mean()
+            assert rmse(train.next_close - train.prediction) < 0.5 * rmse(train.next_close - mean)
+            assert rmse(test.next_close - test.prediction) < rmse(test.next_close - mean)

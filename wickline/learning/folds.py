@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.learning.labels import LABELS
 from wickline.operators.features import LOG_SERIES
 from wickline.operators.ordering import SortKey
 from wickline.operators.ranking import Ranking
@@ -75,6 +76,11 @@ class TrainingSet:
             in_or_past_test=[ranking.key.reaches(keys[start]) for start in test_starts],
         )
 
+    @property
+    def inputs(self) -> list[str]:
+        """Every column that neither places a row nor labels it."""
+        return [name for name in self.labelled.columns if name not in (*self.order, *LABELS)]
+
     @property
     def folds(self) -> range:
         return range(len(self.past_training))

@@ -1,15 +1,27 @@
 """What the models learn to predict, and from which columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
+from wickline.functions.numbers import finite, parse_number
+from wickline.functions.text import quoted
 from wickline.operators.features import LOG_SERIES, feature_table
 from wickline.operators.segments import SeriesOrder
 from wickline.operators.series import Recipe, Shifted, derive
 from wickline.sources.schemas import NUMERIC_FEATURES
 
 LABELS = ("next_close", "next_direction")
-MODEL_INPUTS = tuple(name for name in NUMERIC_FEATURES if name != "running_max")
+NEVER_INPUTS = ("running_max", *LABELS)
+# The inputs that the standard features give.
+MODEL_INPUTS = tuple(name for name in NUMERIC_FEATURES if name not in NEVER_INPUTS)
+
+
+def numeric_inputs(features: DataFrame, series: SeriesOrder = LOG_SERIES) -> DataFrame:
+    """What identifies each row, and every column that a model may take, as a finite number or NULL."""
+    passed_over = (*series.columns, *NEVER_INPUTS)
+    inputs = (field for field in features.schema if field.name not in passed_over)
+    return features.select(*series.columns, *(_number(field).alias(field.name) for field in inputs))
 
 
 def label(rows: DataFrame, *recipes: Recipe, series: SeriesOrder = LOG_SERIES) -> DataFrame:
@@ -21,8 +33,8 @@ def label(rows: DataFrame, *recipes: Recipe, series: SeriesOrder = LOG_SERIES) -
 
 
 def examples_from_features(features: DataFrame, series: SeriesOrder = LOG_SERIES) -> DataFrame:
-    """Labelled model inputs from a stored feature table."""
-    return label(features.select(*series.columns, *MODEL_INPUTS), series=series)
+    """Labelled model inputs from a stored feature table, whatever columns it has."""
+    return label(numeric_inputs(features, series), series=series)
 
 
 def examples_from_bars(bars: DataFrame, series: SeriesOrder = LOG_SERIES) -> DataFrame:
@@ -31,6 +43,15 @@ def examples_from_bars(bars: DataFrame, series: SeriesOrder = LOG_SERIES) -> Dat
     return labelled.select(*series.columns, *MODEL_INPUTS, *LABELS)
 
 
+def _number(field: StructField) -> Column:
+    value = F.col(quoted(field.name))
+    if isinstance(field.dataType, NumericType | BooleanType):
+        return finite(value.cast("double"))
+    if isinstance(field.dataType, StringType):
+        return parse_number(value)
+    return F.lit(None).cast("double")
+
+
 def _next_close() -> Recipe:
     return Recipe(first_pass={"next_close": Shifted(F.col("close"), 1)})
 

@@ -9,14 +9,21 @@ from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.learning.folds import TrainingSet
 from wickline.learning.labels import LABELS
-from wickline.learning.preparation import VECTOR, InputForm, Preparation, fit_preparations
+from wickline.learning.least_squares import fit_within_symbols
+from wickline.learning.preparation import (
+    VECTOR,
+    InputForm,
+    ModelInputs,
+    Preparation,
+    fit_preparations,
+)
 from wickline.session import side_by_side
-from wickline.settings import PARALLEL_FITS
+from wickline.settings import MAX_FOREST_BYTES, PARALLEL_FITS
 from wickline.sources.scratch import checkpoint, scratch_scope
 
 REGRESSOR, CLASSIFIER = "regressor", "classifier"
@@ -26,11 +33,11 @@ CLASS_WEIGHT = "class_weight"
 SEED = 42
 MAX_ITERATIONS = 1000
 FOREST_TREES = 400
-# Trees are not pruned, but every further level doubles the split statistics that each task has to
-# shuffle. They come to about a gigabyte at these depths; a regression split weighs every input.
-REGRESSION_FOREST_DEPTH = 6
-DIRECTION_FOREST_DEPTH = 8
-MAX_ROWS_PER_TASK = 1_000_000
+FOREST_BINS = 32
+# From the least depth that fits prices well to the most that Spark can number nodes for.
+FOREST_DEPTHS = range(6, 31)
+# Spark's trees hold a bin number for every row and input, indicators included.
+MAX_CELLS_PER_TASK = 64_000_000
 
 
 def model_type(name: str) -> str:
@@ -47,7 +54,7 @@ class ModelSpec:
     """
 
     name: str
-    build: Callable[[Preparation], Estimator]
+    build: Callable[[SparkSession, Preparation], Estimator]
     form: InputForm
     min_rows_per_task: int | None = 20_000
     overrides: Mapping[str, Any] = field(default_factory=dict)
@@ -60,30 +67,42 @@ class ModelSpec:
         """The same model with other Spark ML parameters, such as ``maxDepth=12``."""
         return replace(self, overrides={**self.overrides, **params})
 
-    def tasks(self, rows: int, cores: float) -> int:
+    def tasks(self, preparation: Preparation, cores: float) -> int:
         """Over how many tasks to spread the training rows; 0 leaves them where they are."""
         if self.min_rows_per_task is None:
             return 0
-        busy = min(rows // self.min_rows_per_task + 1, max(round(cores), 1))
-        return max(busy, math.ceil(rows / MAX_ROWS_PER_TASK))
+        busy = min(preparation.rows // self.min_rows_per_task + 1, max(round(cores), 1))
+        is_dense = self.form == InputForm.FILLED
+        width = preparation.width if is_dense else len(preparation.inputs.used) + 1
+        return max(busy, math.ceil(preparation.rows * width / MAX_CELLS_PER_TASK))
 
-    def estimator(self, preparation: Preparation) -> Estimator:
+    def estimator(self, spark: SparkSession, preparation: Preparation) -> Estimator:
         columns = {"featuresCol": VECTOR, "labelCol": LABEL_OF[self.model_type]}
-        return self.build(preparation).setParams(**columns, **self.overrides)
+        return self.build(spark, preparation).setParams(**columns, **self.overrides)
+
+
+def forest_depth(preparation: Preparation, inputs_per_split: float, max_bytes: int) -> int:
+    """How deep trees can grow before a task shuffles more than ``max_bytes`` of split statistics.
+
+    Every node that may split costs four doubles for each bin of each input that it weighs. A tree
+    has fewer such nodes than rows, so on few rows it grows without a limit.
+    """
+    bins = 2 * len(preparation.symbols) + FOREST_BINS * len(preparation.inputs.used)
+    node_bytes = 4 * 8 * bins * inputs_per_split / preparation.width
+    nodes = max_bytes / (FOREST_TREES * node_bytes)
+    fitting = (depth for depth in FOREST_DEPTHS if min(2**depth - 1, preparation.rows) <= nodes)
+    return max(fitting, default=FOREST_DEPTHS[0])
 
 
-def _least_squares(_: Preparation) -> Estimator:
-    # The symbol indicators add up to the intercept, so many weight vectors fit equally well. A
-    # vanishing ridge leaves the error as it is and picks the smallest, as a pseudo-inverse would.
-    return LinearRegression(regParam=1e-8, maxIter=MAX_ITERATIONS)
+def _least_squares(*_: object) -> Estimator:
+    return LinearRegression(solver="normal", standardization=False, maxIter=MAX_ITERATIONS)
 
 
-def _boosted_trees(preparation: Preparation) -> Estimator:
-    bins = preparation.tree_bins(64)
-    return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=bins, seed=SEED)
+def _boosted_trees(*_: object) -> Estimator:
+    return GBTRegressor(maxIter=100, maxDepth=3, stepSize=0.1, maxBins=64, seed=SEED)
 
 
-def _logistic(preparation: Preparation) -> Estimator:
+def _logistic(_: SparkSession, preparation: Preparation) -> Estimator:
     # Spark minimises the mean loss, so 1 / n gives the summed loss plus half the squared weights.
     return LogisticRegression(
         family="binomial",
@@ -94,21 +113,21 @@ def _logistic(preparation: Preparation) -> Estimator:
     )
 
 
-def _forest(preparation: Preparation) -> Estimator:
+def _forest(spark: SparkSession, preparation: Preparation) -> Estimator:
     return RandomForestRegressor(
         numTrees=FOREST_TREES,
-        maxDepth=REGRESSION_FOREST_DEPTH,
-        maxBins=preparation.tree_bins(32),
+        maxDepth=forest_depth(preparation, preparation.width, MAX_FOREST_BYTES.get(spark)),
+        maxBins=FOREST_BINS,
         featureSubsetStrategy="all",
         seed=SEED,
     )
 
 
-def _balanced_forest(preparation: Preparation) -> Estimator:
+def _balanced_forest(spark: SparkSession, preparation: Preparation) -> Estimator:
     return RandomForestClassifier(
         numTrees=FOREST_TREES,
-        maxDepth=DIRECTION_FOREST_DEPTH,
-        maxBins=preparation.tree_bins(32),
+        maxDepth=forest_depth(preparation, preparation.width**0.5, MAX_FOREST_BYTES.get(spark)),
+        maxBins=FOREST_BINS,
         featureSubsetStrategy="sqrt",
         weightCol=CLASS_WEIGHT,
         seed=SEED,
@@ -125,20 +144,21 @@ FOREST_DIRECTION = ModelSpec(
 
 # Slowest first, which is the order in which fits are started.
 SERVED_MODELS = (BOOSTED, LOGISTIC, LINEAR)
-ALL_MODELS = (BOOSTED, FOREST, FOREST_DIRECTION, LOGISTIC, LINEAR)
+FORESTS = (FOREST, FOREST_DIRECTION)
+ALL_MODELS = (BOOSTED, *FORESTS, LOGISTIC, LINEAR)
 
 
 @dataclass(frozen=True)
 class FittedModel:
     """A model together with its preparation, so that it applies directly to feature rows.
 
-    A loaded model has a ``version``; a freshly fitted one tells how it was fitted.
+    A loaded model has a ``version``; a freshly fitted one may tell its ``iterations``.
     """
 
     name: str
     pipeline: PipelineModel
     version: str | None = None
-    preparation: Preparation | None = None
+    inputs: ModelInputs = field(default_factory=ModelInputs)
     iterations: int | None = None
 
     @property
@@ -175,18 +195,24 @@ class Examples:
         """
         train, count = training.train(fold), preparation.rows
         stages = preparation.stages(train, form)
-        if tasks:
-            spread = train.repartition(tasks, *training.order)
-            train = spread.sortWithinPartitions("symbol", *training.order)
+        if not tasks:
+            return cls(preparation, stages, PipelineModel(stages).transform(train))
 
+        spread = train.repartition(tasks, *training.order)
+        train = spread.sortWithinPartitions("symbol", *training.order)
         rose = F.col("next_direction") == 1
         in_class = F.when(rose, preparation.rises).otherwise(count - preparation.rises)
         weight = (count / (2.0 * in_class)).alias(CLASS_WEIGHT)
         encoded = PipelineModel(stages).transform(train).select(VECTOR, *LABELS, weight)
-        return cls(preparation, stages, checkpoint(encoded) if tasks else encoded)
+        return cls(preparation, stages, checkpoint(encoded))
 
     def fit(self, spec: ModelSpec) -> FittedModel:
-        model = spec.estimator(self.preparation).fit(self.rows)
+        symbols, inputs = self.preparation.symbols, self.preparation.inputs
+        estimator = spec.estimator(self.rows.sparkSession, self.preparation)
+        if isinstance(estimator, LinearRegression):
+            model = fit_within_symbols(estimator, self.rows, symbols, inputs.prepared_columns)
+        else:
+            model = estimator.fit(self.rows)
         iterations = None
         if getattr(model, "hasSummary", False):
             iterations = model.summary.totalIterations
@@ -194,7 +220,7 @@ class Examples:
             # 4.1 cannot serialise once the session has served an Observation.
             model._java_obj.setSummary(self.rows.sparkSession._jvm.scala.Option.empty())
         pipeline = PipelineModel([*self.stages, model])
-        return FittedModel(spec.name, pipeline, preparation=self.preparation, iterations=iterations)
+        return FittedModel(spec.name, pipeline, inputs=inputs, iterations=iterations)
 
 
 def fit_models(
@@ -211,8 +237,8 @@ def fit_models(
     cores_per_row = spark.sparkContext.defaultParallelism / max(all_rows, 1)
 
     def needs(fold: int, spec: ModelSpec) -> tuple[int, InputForm, int]:
-        rows = preparations[fold].rows
-        return fold, spec.form, spec.tasks(rows, rows * cores_per_row)
+        own = preparations[fold]
+        return fold, spec.form, spec.tasks(own, own.rows * cores_per_row)
 
     def encode(need: tuple[int, InputForm, int]) -> Examples:
         fold, form, tasks = need

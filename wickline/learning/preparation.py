@@ -8,7 +8,6 @@ therefore consists of stock stages only and loads without this library.
 
 import math
 import threading
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -24,22 +23,17 @@ from pyspark.ml.feature import (
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from wickline.functions.text import quoted
 from wickline.learning.folds import FIRST_FOLD, TrainingSet
-from wickline.learning.labels import MODEL_INPUTS
 from wickline.operators.joins import Lookup
 from wickline.operators.ranking import Ranking
 from wickline.operators.statistics import column_statistics
-from wickline.settings import MAX_TREE_INDICATORS
+from wickline.session import side_by_side
 from wickline.sources.scratch import materialize
 
 VECTOR = "features"
 # A model holds a weight and a name per symbol, and is sent whole to every executor.
 MAX_SYMBOLS = 1_000_000
-# Packed symbols fill columns of 32 categories, and larger ones once there are this many columns.
-SYMBOLS_PER_GROUP = 31
-MAX_SYMBOL_GROUPS = 32
-# With fewer rows the penalty outweighs the inputs' correlation, and rotating them does not help.
-MIN_ROWS_TO_ROTATE = 5_000
 # An axis whose squares sum to less cannot earn a penalised weight, and would only stall the solver.
 MIN_AXIS_SQUARES = 1e-3
 ROUNDING_NOISE = 1e-13
@@ -70,7 +64,7 @@ class TooFewRowsError(ValueError):
 def input_medians(training: TrainingSet, folds: Sequence[int], exact: bool = True) -> DataFrame:
     """Per fold and input, the median (``fill_value``) and moments of its training values."""
     return column_statistics(
-        training.rows, MODEL_INPUTS, {"fill_value": 0.5}, exact, F.col(FIRST_FOLD), folds
+        training.rows, training.inputs, {"fill_value": 0.5}, exact, F.col(FIRST_FOLD), folds
     ).withColumnRenamed("scope", "fold")
 
 
@@ -101,7 +95,7 @@ class NumericInput:
     scale: float
 
     def sql(self, scaled: bool) -> str:
-        filled = f"coalesce(double(`{self.name}`), double('{self.fill_value}'))"
+        filled = f"coalesce(double({quoted(self.name)}), double('{self.fill_value}'))"
         if not scaled:
             return filled
         if not (math.isfinite(self.center) and math.isfinite(self.scale)):
@@ -109,54 +103,57 @@ class NumericInput:
         return f"({filled} - double('{self.center}')) / double('{self.scale}')"
 
 
+@dataclass(frozen=True)
+class ModelInputs:
+    """The numbers that a model takes, and the columns that had no training value."""
+
+    used: Sequence[NumericInput] = ()
+    dropped: Sequence[str] = ()
+
+    @classmethod
+    def from_record(cls, record: dict) -> "ModelInputs":
+        used = [NumericInput(**each) for each in record.get("used", [])]
+        return cls(used, record.get("dropped", []))
+
+    @property
+    def prepared_columns(self) -> list[str]:
+        return [f"_input_{place}" for place in range(len(self.used))]
+
+
 @dataclass(frozen=True)
 class Preparation:
-    """What one fold learned about its inputs. An input without any training value is absent."""
+    """What one fold learned about its symbols, inputs and classes."""
 
     symbols: list[str]
     commonest: str | None
-    inputs: list[NumericInput]
+    inputs: ModelInputs
     rows: int
     rises: int
-    packs_symbols: bool
 
     @property
-    def symbol_groups(self) -> list[list[str]]:
-        """The symbols of each packed column. A further category there stands for all others.
-
-        A tree can split any one symbol off, as with indicators, and also several of one group.
-        """
-        if not self.packs_symbols:
-            return []
-        count = len(self.symbols)
-        size = min(max(SYMBOLS_PER_GROUP, math.ceil(count / MAX_SYMBOL_GROUPS)), count)
-        # The indexer wants groups of one size, so the last is filled up with the first symbols.
-        padded = self.symbols + self.symbols[:size]
-        return [padded[first : first + size] for first in range(0, count, size)]
-
-    def tree_bins(self, wanted: int) -> int:
-        """Spark needs at least as many bins as a column has categories."""
-        return max([wanted, *(len(group) + 1 for group in self.symbol_groups)])
+    def width(self) -> int:
+        return len(self.symbols) + len(self.inputs.used)
 
     def numbers(self, rows: DataFrame, scaled: bool = True) -> DataFrame:
-        """The rows with their numeric inputs prepared in place; an absent input is NULL."""
-        prepared = {numeric.name: numeric.sql(scaled) for numeric in self.inputs}
-        return rows.withColumns({n: F.expr(prepared.get(n, "double(NULL)")) for n in MODEL_INPUTS})
+        """The rows with their numeric inputs prepared in place; a dropped input is NULL."""
+        prepared = dict.fromkeys(self.inputs.dropped, "double(NULL)")
+        prepared |= {numeric.name: numeric.sql(scaled) for numeric in self.inputs.used}
+        return rows.withColumns({name: F.expr(sql) for name, sql in prepared.items()})
 
     def stages(self, train: DataFrame, form: InputForm) -> list[Transformer]:
         """Stages that add ``VECTOR`` to feature rows: the symbol encoding, then the numbers."""
         if self.rows == 0:
             raise TooFewRowsError("no bar has a next close, so there is nothing to learn from")
         symbol = f"coalesce(symbol, string(X'{self.commonest.encode().hex()}')) AS _symbol"
-        prepared = {f"_{each.name}": each.sql(form != InputForm.FILLED) for each in self.inputs}
-        columns = ", ".join([symbol, *(f"{sql} AS {name}" for name, sql in prepared.items())])
+        numbers = self.inputs.prepared_columns
+        values = (each.sql(form != InputForm.FILLED) for each in self.inputs.used)
+        columns = ", ".join([symbol, *map("{} AS {}".format, values, numbers)])
         fill = SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
         filled = fill.transform(train)
 
-        packs = self.packs_symbols and form == InputForm.FILLED
-        encoding, symbols = self._packed_symbols() if packs else self._one_hot_symbols(filled)
-        rotation, numbers = [], list(prepared)
-        if form == InputForm.ROTATED and numbers and self.rows >= MIN_ROWS_TO_ROTATE:
+        encoding, symbols = self._one_hot_symbols(filled)
+        rotation = []
+        if form == InputForm.ROTATED and numbers:
             rotation, numbers = self._principal_axes(filled, numbers)
         assemble = VectorAssembler(inputCols=symbols + numbers, outputCol=VECTOR)
         return [fill, *encoding, *rotation, assemble]
@@ -167,14 +164,11 @@ class Preparation:
         encoder = OneHotEncoder(inputCol="_index", outputCol="_one_hot", dropLast=True)
         return [index, encoder.fit(index.transform(filled))], ["_one_hot"]
 
-    def _packed_symbols(self) -> Encoding:
-        groups = self.symbol_groups
-        sources, packed = ["_symbol"] * len(groups), [f"_group_{i}" for i in range(len(groups))]
-        return [StringIndexerModel.from_arrays_of_labels(groups, sources, packed, "keep")], packed
-
     def _principal_axes(self, filled: DataFrame, numbers: list[str]) -> Encoding:
         gather = VectorAssembler(inputCols=numbers, outputCol="_numbers")
-        vectors = gather.transform(filled)
+        # The inputs' own mean moves no axis, and gives even a single row a covariance.
+        origin = filled.sparkSession.range(1, numPartitions=1).selectExpr(*["0D"] * len(numbers))
+        vectors = gather.transform(filled.select(numbers).union(origin))
         analysis = PCA(k=len(numbers), inputCol="_numbers", outputCol="_rotated")
         least_share = max(MIN_AXIS_SQUARES / (self.rows * len(numbers)), ROUNDING_NOISE)
         with _one_decomposition:
@@ -187,42 +181,45 @@ class Preparation:
 
 def fit_preparations(training: TrainingSet, folds: Sequence[int]) -> dict[int, Preparation]:
     """Fit the preparation of several folds in the same passes over the rows."""
-    spark, tallies = training.rows.sparkSession, _symbol_tallies(training)
-    fitted = {(row.fold, row.feature): row for row in input_statistics(training, folds).collect()}
+    summaries = input_statistics(training, folds), *_symbol_summaries(training, folds)
+    spark = training.rows.sparkSession
+    statistics, vocabulary, totals = side_by_side(spark, lambda rows: rows.collect(), summaries)
+    if len(vocabulary) > MAX_SYMBOLS:
+        raise ValueError(f"one model cannot encode more than {MAX_SYMBOLS} symbols")
+    valued = {
+        (row.fold, row.feature): NumericInput(row.feature, row.fill_value, row.center, row.scale)
+        for row in statistics
+        if row.fill_value is not None
+    }
 
     def prepare(fold: int) -> Preparation:
-        seen = [tally for tally in tallies if tally[FIRST_FOLD] <= fold]
-        counts = Counter()
-        for tally in seen:
-            counts[tally.symbol] += tally.rows
-        symbols = sorted(counts)
-        found = (fitted[fold, name] for name in MODEL_INPUTS)
-        return Preparation(
-            symbols=symbols,
-            commonest=max(symbols, key=counts.get, default=None),
-            inputs=[
-                NumericInput(row.feature, row.fill_value, row.center, row.scale)
-                for row in found
-                if row.fill_value is not None
-            ],
-            rows=counts.total(),
-            rises=sum(tally.rises for tally in seen),
-            packs_symbols=len(symbols) > max(MAX_TREE_INDICATORS.get(spark), 1),
+        nothing = Row(commonest=None, rows=0, rises=0)
+        total = next((row for row in totals if row.fold == fold), nothing)
+        inputs = ModelInputs(
+            [valued[fold, name] for name in training.inputs if (fold, name) in valued],
+            [name for name in training.inputs if (fold, name) not in valued],
         )
+        symbols = sorted(symbol for symbol, first_fold in vocabulary if first_fold <= fold)
+        return Preparation(symbols, total.commonest, inputs, total.rows, total.rises)
 
     return {fold: prepare(fold) for fold in folds}
 
 
-def _symbol_tallies(training: TrainingSet) -> list[Row]:
-    most = MAX_SYMBOLS * (training.final + 1)
-    tallies = (
+def _symbol_summaries(training: TrainingSet, folds: Sequence[int]) -> tuple[DataFrame, DataFrame]:
+    """Each symbol with the first fold that trains on it; each fold's counts and commonest symbol."""
+    vocabulary = training.rows.groupBy("symbol").agg(F.min(FIRST_FOLD)).limit(MAX_SYMBOLS + 1)
+    sums = F.sum("rows").alias("rows"), F.sum("rises").alias("rises")
+    totals = (
         training.rows.groupBy("symbol", FIRST_FOLD)
         .agg(F.count("*").alias("rows"), F.sum("next_direction").alias("rises"))
-        .take(most + 1)
+        .withColumn("fold", F.explode(F.lit(list(folds)).cast("array<int>")))
+        .where(F.col(FIRST_FOLD) <= F.col("fold"))
+        .groupBy("fold", "symbol")
+        .agg(*sums)
+        .groupBy("fold")
+        .agg(*sums, F.min(F.struct(-F.col("rows"), "symbol"))["symbol"].alias("commonest"))
     )
-    if len({tally.symbol for tally in tallies}) > MAX_SYMBOLS:
-        raise ValueError(f"one model cannot encode more than {MAX_SYMBOLS} symbols")
-    return tallies
+    return vocabulary, totals
 
 
 def encode_symbols(rows: DataFrame, train: DataFrame, row_id: str) -> DataFrame:

@@ -22,9 +22,8 @@ MIN_SEGMENT_ROWS = Setting("spark.wickline.minSegmentRows", 10_000)
 # A lookup table is broadcast only if its measured size is at most this.
 MAX_BROADCAST_BYTES = Setting("spark.wickline.maxBroadcastBytes", 32 * 1024 * 1024)
 
-# Spark's trees store and scan every indicator of every row. Beyond this many symbols they get the
-# symbols packed into a fixed number of categorical columns. This one setting can change a fit.
-MAX_TREE_INDICATORS = Setting("spark.wickline.maxTreeIndicators", 256)
+# The split statistics that a task may shuffle while a forest grows. It sets the default depth.
+MAX_FOREST_BYTES = Setting("spark.wickline.maxForestBytes", 2 * 1024**3)
 
 # Model fits that run side by side. Each caches its own copy of its training rows.
 PARALLEL_FITS = Setting("spark.wickline.parallelFits", 8)
