@@ -19,7 +19,7 @@ from tests.samples import (
     zigzag,
 )
 from tests.support import assert_same_rows, column, day, land, records, run_sql, table
-from wickline.learning import preparation, scoring
+from wickline.learning import scoring
 from wickline.learning.folds import TrainingSet
 from wickline.learning.labels import examples_from_features
 from wickline.learning.models import LINEAR, LOGISTIC, FittedModel, fit_final
@@ -67,7 +67,7 @@ def test_loaded_models_predict_as_before_saving(spark, features, models, store,
     assert_same_rows(after.drop("version"), before.drop("version"))
     documents = records(scoring.forecast_documents(after), "symbol")
     assert column(documents, "symbol") == ["A", "B", "NEW", "b"]
-    assert [name for name, _ in documents[0]["models"]] == sorted(model.name for model in models)
+    assert [name for name, _ in documents[0]["answers"]] == sorted(model.name for model in models)
 
 
 def test_every_request_gets_one_answer(spark, folder, features, store, tmp_path):
@@ -82,6 +82,20 @@ def test_every_request_gets_one_answer(spark, folder, features, store, tmp_path)
     assert column(rows, "version") == store.versions() * 4 + [None] * 4
 
 
+def test_requests_get_the_answers_of_all_models_in_their_own_versions(
+    spark, folder, features, tmp_path
+):
+    store = ModelStore(spark, str(tmp_path / "store"))
+    five = [formula_model(f"regressor_m{n}", f"{n}") for n in range(5)]
+    first, second = store.publish(five[:2]), store.publish(five[2:])
+    asked, output = str(folder / "predict_requests.parquet"), str(tmp_path / "out")
+    answers = serving.score_requests(spark, asked, features.path, store.path, output).read()
+    found = records(answers, "request_id")[0]
+    assert found["total_models"] == 5
+    given = [(answer["prediction"], answer["version"]) for _, answer in found["answers"]]
+    assert given == list(enumerate([first] * 2 + [second] * 3))
+
+
 def test_scoring_refuses_to_run_without_models(spark, features, tmp_path):
     with pytest.raises(NoModelError):
         serving.score_symbols(spark, features.path, str(tmp_path), str(tmp_path / "out"))
@@ -125,8 +139,7 @@ def test_classifiers_cope_with_one_class(spark):
         assert set(column(records(model.predict(falling)), "probability")) == {0}
 
 
-def test_training_evaluates_five_folds_and_publishes(spark, features, tmp_path, monkeypatch):
-    monkeypatch.setattr(preparation, "MIN_ROWS_TO_ROTATE", 0)
+def test_training_evaluates_five_folds_and_publishes(spark, features, tmp_path):
     rows = records(training.train_models(spark, features.path, str(tmp_path), QUICK_MODELS))
     assert column(rows, "folds") == [5] * 9
     (version,) = set(column(rows, "version"))
@@ -148,7 +161,8 @@ def test_each_file_job_reads_the_output_of_the_one_before(spark, tmp_path):
     ingest_history(spark, listings, land(tmp_path / "in", "history_payloads", fetched), crawls)
     build_feature_files(spark, crawls, files)
     training.train_models(spark, files, store, [LINEAR])
-    (score,) = records(serving.score_symbols(spark, files, store, scores).read())
+    score, earlier = records(serving.score_symbols(spark, files, store, scores).read(), "symbol")
+    assert (earlier["symbol"], earlier["rows_used"]) == ("OLD", 1)
     assert (score["symbol"], score["ts"], score["rows_used"]) == ("A", day(4), 5)
     assert math.isfinite(score["prediction"])
 

@@ -2,7 +2,6 @@
 
 import random
 from functools import partial
-from pathlib import Path
 
 import pytest
 
@@ -24,6 +23,7 @@ from tests.support import (
     column,
     columns,
     day,
+    forget_last_batch,
     land,
     records,
     run_sql,
@@ -45,14 +45,6 @@ from wickline.streaming.runner import Pace
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
-def forget_last_batch(output: Path) -> None:
-    """Put a stream into the state of one that stopped just before noting its batch as done."""
-    commits = output / "progress" / "commits"
-    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-    for name in (f"{last}", f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
-
-
 @pytest.fixture
 def feed(small_data, tmp_path):
     """Run a stream over a shuffled table with repeats, restarting it on a replayed batch."""

@@ -13,11 +13,13 @@ from wickline.learning.preparation import TooFewRowsError
 from wickline.learning.store import NoModelError
 from wickline.plans import features, forecast, ingest, market, serving, training
 from wickline.session import build_session
+from wickline.sources.published import current_folders
 from wickline.streaming import bars as bar_streams
 from wickline.streaming import market as market_streams
 from wickline.streaming import models as model_streams
 from wickline.streaming.chain import forecast_stream
 from wickline.streaming.runner import Pace
+from wickline.streaming.triggers import triggered_training
 
 logger = logging.getLogger("wickline")
 
@@ -30,25 +32,34 @@ JOBS: dict[str, Callable] = {
     "feature-table": features.build_feature_table,
     "feature-files": features.build_feature_files,
     "train": training.train_models,
+    "fit": training.fit_models_on_table,
     "study": training.study_models,
     "load-catalog": serving.load_catalog,
     "model-status": serving.model_status,
     "scoring-inputs": serving.prepare_scoring_inputs,
     "score-symbols": serving.score_symbols,
     "score-requests": serving.score_requests,
+    "forecast-documents": serving.write_forecast_documents,
     "crawl-snapshots": market.crawl_snapshots,
     "store-snapshots": market.store_snapshots,
     "market-report": market.report_market,
     "forecast": forecast.forecast_coins,
+    "current-folders": current_folders,
     "stream-ingest": bar_streams.ingest_stream,
     "stream-features": bar_streams.feature_stream,
     "stream-trades": bar_streams.trade_stream,
     "stream-snapshots": market_streams.snapshot_stream,
     "stream-movers": market_streams.mover_stream,
+    "stream-market": market_streams.market_stream,
+    "stream-bar-files": triggered_training,
     "stream-train": model_streams.training_stream,
     "stream-requests": model_streams.request_stream,
     "stream-forecast": forecast_stream,
 }
+NUMBER_OPTIONS = {
+    "crawl": "read only this crawl of an ingest output",
+    "forest_depth": "the deepest level of the forests, up to 30",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -62,9 +73,11 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
-            if parameter.default is inspect.Parameter.empty:
-                option = f"--{parameter.name.replace('_', '-')}"
+            option = f"--{parameter.name.replace('_', '-')}"
+            if parameter.default is parameter.empty and parameter.kind != parameter.VAR_KEYWORD:
                 command.add_argument(option, required=True, metavar="PATH")
+            elif parameter.name in NUMBER_OPTIONS:
+                command.add_argument(option, type=int, help=NUMBER_OPTIONS[parameter.name])
             elif parameter.name == "day":
                 command.add_argument("--day", type=date.fromisoformat, help="one UTC date")
             elif parameter.name == "pace":

@@ -1,6 +1,7 @@
 """Jobs that derive and store the feature table."""
 
 import logging
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,33 +23,42 @@ from wickline.sources.tables import is_parquet, read_table, spread
 logger = logging.getLogger(__name__)
 
 
-def read_bar_files(spark: SparkSession, path: str) -> DataFrame:
+def read_bar_files(spark: SparkSession, path: str, crawl: int | None = None) -> DataFrame:
     """Bars from pipe-separated files.
 
     ``path`` holds the files, or is a ``.parquet`` table of their lines, the output of the export
-    job, or that of the ingest job, of which the newest crawl with any bars is read.
+    job, or that of the ingest job. Of that, all crawls are read unless one ``crawl`` is named.
     """
     if is_parquet(path):
         return parse_bar_lines(spread(read_table(spark, path, "bar_lines"), "file_name", "line_no"))
-    folder = crawl_outputs(spark, path).newest_folder() or Table(spark, path).newest_folder()
-    return parse_bar_lines(read_lines(spark, folder or path))
+    crawls = crawl_outputs(spark, path)
+    if crawls.bars.reports.head():
+        return crawls.parsed_bars(crawl)
+    return parse_bar_lines(read_lines(spark, Table(spark, path).newest_folder() or path))
 
 
-def read_features(spark: SparkSession, path: str) -> tuple[DataFrame, SeriesOrder]:
+def read_features(
+    spark: SparkSession, path: str, generation: int | None = None
+) -> tuple[DataFrame, SeriesOrder]:
     """Stored features, and the order of their series.
 
-    ``path`` is the output of any feature job or stream, or holds pipe-separated feature files.
+    ``path`` is the output of any feature job or stream, by default in its newest ``generation``. It
+    may also be a ``.parquet`` table or hold pipe-separated feature files.
     """
-    folder = Table(spark, path).newest_folder()
-    if folder is None or open_table(spark, path).file_format != PARQUET:
-        return read_feature_files(spark, folder or path), LOG_SERIES
-    rows = open_table(spark, path).read()
+    if Table(spark, path).head():
+        table = open_table(spark, path, generation)
+        if table.file_format == PARQUET:
+            rows = table.read()
+        else:
+            rows = read_feature_files(spark, table.newest_folder(), quoted_line_breaks=True)
+    else:
+        rows = spark.read.parquet(path) if is_parquet(path) else read_feature_files(spark, path)
     return rows, LOG_SERIES if "bar_id" in rows.columns else TIME_SERIES
 
 
-def features_of_files(spark: SparkSession, path: str) -> DataFrame:
+def features_of_files(spark: SparkSession, path: str, crawl: int | None = None) -> DataFrame:
     """The features of bar files. The text is parsed once, however often the series are scanned."""
-    return feature_table(materialize(read_bar_files(spark, path), "bars"), FILE_SERIES)
+    return feature_table(materialize(read_bar_files(spark, path, crawl), "bars"), FILE_SERIES)
 
 
 def build_feature_table(spark: SparkSession, bars: str, output: str) -> Table:
@@ -59,11 +69,13 @@ def build_feature_table(spark: SparkSession, bars: str, output: str) -> Table:
     return table
 
 
-def build_feature_files(spark: SparkSession, bar_files: str, output: str) -> Table:
+def build_feature_files(
+    spark: SparkSession, bar_files: str, output: str, crawl: int | None = None, **facts: Any
+) -> Table:
     """Replace the pipe-separated feature files, each in symbol and time order, from bar files."""
-    rows = features_of_files(spark, bar_files)
+    rows = features_of_files(spark, bar_files, crawl)
     ordered = rows.sortWithinPartitions(*map(F.asc_nulls_last, FILE_SERIES.columns))
     table = Table(spark, output, PIPE_SEPARATED)
-    commit = table.replace(ordered.select(*FEATURE_COLUMNS))
+    commit = table.replace(ordered.select(*FEATURE_COLUMNS), **facts)
     logger.info("wrote %d feature rows", commit.rows_written)
     return table

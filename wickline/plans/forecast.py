@@ -9,9 +9,11 @@ from wickline.learning import scoring
 from wickline.learning.folds import TrainingSet
 from wickline.learning.labels import examples_from_features
 from wickline.learning.models import SERVED_MODELS, ModelSpec, fit_final
-from wickline.learning.store import ModelStore
+from wickline.learning.preparation import TooFewRowsError
+from wickline.learning.store import ModelStore, NoModelError
 from wickline.operators import history
 from wickline.operators.features import TIME_SERIES, feature_table
+from wickline.sources import files
 from wickline.sources.published import Table
 from wickline.sources.tables import read_table, spread
 
@@ -30,20 +32,31 @@ def forecast_coins(
     """Publish bars, features, models and forecasts under ``output``, each from the stage before.
 
     Every stage records which generation of the bars it was made from. A run that finds the last
-    one unfinished goes on at the first stage that lacks it; otherwise it starts from fresh bars.
+    one stopped goes on at the first stage that lacks it. If that one finished, or failed because
+    its bars gave no model, the run starts from fresh bars.
     """
-    bars, features, forecasts = (
-        Table(spark, f"{output}/{stage}") for stage in ("bars", "features", "forecasts")
-    )
-    store = ModelStore(spark, f"{output}/store")
+    bars, forecasts = Table(spark, f"{output}/bars"), Table(spark, f"{output}/forecasts")
+
+    def failure(run: int) -> str:
+        return f"{output}/failures/{run}.json"
 
-    head = bars.head()
-    if head is None or forecasts.fact("bars") == head.generation:
-        head = bars.replace(_listed_bars(spark, listings, payloads))
+    run = head.generation if (head := bars.head()) else None
+    if run == forecasts.fact("bars") or files.exists(spark, failure(run)):
+        run = bars.replace(_listed_bars(spark, listings, payloads)).generation
     else:
-        logger.info("resuming the run on generation %d of the bars", head.generation)
-    run = head.generation
+        logger.info("resuming the run on generation %d of the bars", run)
+    try:
+        scores = _score_run(bars, run, output, specs)
+    except (TooFewRowsError, NoModelError) as error:
+        files.write_record(spark, failure(run), {"error": str(error)})
+        raise
+    forecasts.replace(scoring.forecasts(scores.rows), bars=run, failed_models=scores.failures)
+    return forecasts
 
+
+def _score_run(bars: Table, run: int, output: str, specs: Sequence[ModelSpec]) -> scoring.Scores:
+    features = Table(bars.spark, f"{output}/features")
+    store = ModelStore(bars.spark, f"{output}/store")
     if features.fact("bars") != run:
         features.replace(feature_table(bars.read(), TIME_SERIES), bars=run)
     if store.manifest().get("bars") != run:
@@ -51,9 +64,7 @@ def forecast_coins(
         store.publish(fit_final(TrainingSet.whole(examples, TIME_SERIES), specs), bars=run)
 
     newest = scoring.newest_features(features.read(), TIME_SERIES)
-    scores = scoring.score_all(store.load().models, newest, SHOWN_FEATURES)
-    forecasts.replace(scoring.forecasts(scores.rows), bars=run, failed_models=scores.failures)
-    return forecasts
+    return scoring.score_all(store.load().models, newest, SHOWN_FEATURES)
 
 
 def _listed_bars(spark: SparkSession, listings: str, payloads: str) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wickline.operators import history
 from wickline.operators.bars import BAR_KEY, compact_revisions, merge_actions
+from wickline.operators.newest import newest_rows
 from wickline.settings import SHUFFLE_PARTITIONS
-from wickline.sources.bar_files import PIPE_SEPARATED, to_exchange
+from wickline.sources.bar_files import PIPE_SEPARATED, parse_bar_lines, read_lines, to_exchange
 from wickline.sources.published import KeyedTable, RunTable, Table
 from wickline.sources.schemas import BAR_NUMBERS
 from wickline.sources.scratch import materialize
@@ -25,25 +26,42 @@ STORED_BAR = (*BAR_KEY, *BAR_NUMBERS, "fetched_at")
 
 @dataclass(frozen=True)
 class Crawls:
-    """Bar files by crawl, whose reports are the crawl totals, and this run's status per coin."""
+    """Bar files by crawl, whose reports are the crawl totals, and each crawl's status per coin."""
 
     bars: RunTable
-    coins: Table
-
-    def newest_folder(self) -> str | None:
-        """Where the bar file of the newest crawl that has one lies."""
-        if self.bars.reports.head() is None:
-            return None
-        with_bars = self.bars.reports.read().where(F.col("total_records") > 0)
-        crawl = with_bars.orderBy(F.desc("collected_at"), F.desc("run_id")).first()
-        if crawl is None:
-            raise FileNotFoundError(f"no crawl in {self.bars.data.path} has any bars")
-        return f"{self.bars.data.folder(crawl.data_generation)}/run_id={crawl.run_id}"
+    coins: RunTable
+
+    def parsed_bars(self, crawl: int | None = None) -> DataFrame:
+        """The bars in the file of one crawl, or in those of all, where the newest crawl wins.
+
+        Bars without a symbol or time cannot be told to overlap, and all stay.
+        """
+        spark, reports = self.bars.data.spark, self.bars.reports.read()
+        if crawl is not None:
+            report = reports.where((F.col("run_id") == crawl) & (F.col("total_records") > 0)).first()
+            if report is None:
+                raise FileNotFoundError(f"crawl {crawl} has no bars in {self.bars.data.path}")
+            folder = f"{self.bars.data.folder(report.data_generation)}/run_id={crawl}"
+            return parse_bar_lines(read_lines(spark, folder))
+
+        bars = parse_bar_lines(read_lines(spark, self.bars.folders()))
+        written_in = F.regexp_extract("file_name", r"-(\d+/run_id=[^/]+)/[^/]+$", 1)
+        current_in = F.concat_ws("/run_id=", "data_generation", "run_id")
+        dated = bars.withColumn("folder", written_in).join(
+            reports.select(current_in.alias("folder"), "collected_at", "run_id"), "folder"
+        )
+        keyed = F.isnotnull("symbol") & F.isnotnull("ts")
+        order = ["collected_at", "run_id", "file_name", "line_no"]
+        newest = newest_rows(dated.where(keyed), BAR_KEY, order)
+        return newest.union(dated.where(~keyed)).select(bars.columns)
 
 
 def crawl_outputs(spark: SparkSession, output: str) -> Crawls:
     files = Table(spark, f"{output}/bars", PIPE_SEPARATED, ["run_id"])
-    return Crawls(RunTable(files, f"{output}/crawls", "run_id"), Table(spark, f"{output}/coins"))
+    return Crawls(
+        RunTable(files, f"{output}/crawls", "run_id"),
+        RunTable(Table(spark, f"{output}/coins"), f"{output}/coin-crawls", "run_id"),
+    )
 
 
 def ingest_history(spark: SparkSession, listings: str, payloads: str, output: str) -> Crawls:
@@ -55,15 +73,15 @@ def ingest_history(spark: SparkSession, listings: str, payloads: str, output: st
     lists = read_table(spark, listings, "coin_listings")
     answers = spread(read_table(spark, payloads, "history_payloads"), "run_id", "symbol")
     crawls = crawl_outputs(spark, output)
-    crawls.coins.replace(history.ingest_status(lists, answers))
-
     file_of_coin = F.floor((F.col("coin_rank") - 1) / COINS_PER_FILE)
     # Bodies are placed before they are flattened, so the many bars need no shuffle.
     listed = history.listed_answers(lists, answers)
     listed = listed.repartition(SHUFFLE_PARTITIONS.get(spark), "run_id", file_of_coin)
+
+    status = crawls.coins.replace_runs(history.ingest_status(lists, answers), lists.select("run_id"))
     commit = crawls.bars.replace_runs(
         to_exchange(history.flatten_history(listed), "run_id"),
-        history.ingest_summary(lists, crawls.coins.read()),
+        history.ingest_summary(lists, crawls.coins.data.written_by(status)),
     )
     rejected = crawls.bars.reports.read().where(~F.col("completed")).count()
     logger.info("wrote %d bars; %d crawls have no coins", commit.rows_written, rejected)
@@ -100,10 +118,11 @@ def merge_fetched_bars(spark: SparkSession, payloads: str, table: str) -> DataFr
     """
     stored = current_bars(spark, table)
     answers = spread(read_table(spark, payloads, "history_payloads"), "payload_id")
-    fetched = history.newest_fetched_bars(answers).select(*STORED_BAR)
-    changes = materialize(merge_actions(stored.read(), fetched), "changes")
-    commit = stored.upsert(stored.read().limit(0).unionByName(changes.drop("action"), True))
+    fetched = materialize(history.newest_fetched_bars(answers).select(*STORED_BAR), "fetched")
+    near, far = stored.split_near(stored.read(), fetched)
+    changes = materialize(merge_actions(near, fetched), "changes")
+    commit = stored.upsert(far.limit(0).unionByName(changes.drop("action"), True))
     logger.info("inserted or updated %d bars", commit.rows_written)
 
-    merged = stored.read().join(changes.select(*BAR_KEY, "action"), list(BAR_KEY), "left")
-    return merged.select(*STORED_BAR, "action").fillna("keep", "action")
+    kept = far.unionByName(near.join(changes, list(BAR_KEY), "left_anti"))
+    return kept.select(*STORED_BAR, F.lit("keep").alias("action")).unionByName(changes)

@@ -1,6 +1,5 @@
 """Jobs that store ticker snapshots and report on them."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,26 +14,34 @@ from wickline.sources.published import RunTable, Table
 from wickline.sources.scratch import materialize
 from wickline.sources.tables import is_parquet, read_table
 
-logger = logging.getLogger(__name__)
-
 
 def crawl_snapshots(spark: SparkSession, listings: str, responses: str, output: str) -> RunTable:
     """Combine the three answers for every active pair into snapshots, stored by date and pair.
 
-    A pair is dropped if any of its answers fails. Running a poll again replaces its snapshots, so
-    none is stored twice. The reports count each poll's listed, active, successful and failed pairs.
+    A pair is dropped if any of its answers fails. Running a poll again replaces its snapshots if
+    they differ, and writes nothing otherwise. The reports count each poll's listed, active,
+    successful and failed pairs.
     """
+    store = snapshot_store.poll_store(spark, output)
     lists = read_table(spark, listings, "exchange_listings")
-    pairs = flatten_exchange_symbols(lists)
-    answers = assembly.final_responses(read_table(spark, responses, "market_responses"))
+    store_polls(store, lists, read_table(spark, responses, "market_responses"))
+    return store
+
+
+def store_polls(store: RunTable, listings: DataFrame, responses: DataFrame) -> None:
+    """Assemble the listed polls from all their answers, and store those that have changed."""
+    pairs = flatten_exchange_symbols(listings)
+    answers = assembly.final_responses(responses)
     attempts = materialize(assembly.attempted_snapshots(answers, active_symbols(pairs)), "attempts")
     snapshots = assembly.complete_snapshots(attempts)
 
-    store = snapshot_store.poll_store(spark, output)
-    reports = assembly.poll_summary(lists, pairs, snapshots)
-    commit = store.replace_runs(snapshot_store.to_documents(snapshots), reports)
-    logger.info("stored %d snapshots", commit.rows_written)
-    return store
+    digest = F.bit_xor(F.xxhash64(F.to_json(F.struct("*")), "ts")).alias("digest")
+    reports = assembly.poll_summary(listings, pairs, snapshots)
+    reports = reports.join(snapshots.groupBy("poll_id").agg(digest), "poll_id", "left")
+    changed = materialize(store.changed(reports), "polls")
+    if not (changed.isEmpty() and store.reports.head()):
+        renewed = snapshots.join(changed, "poll_id", "left_semi")
+        store.replace_runs(snapshot_store.to_documents(renewed), changed)
 
 
 def store_snapshots(spark: SparkSession, snapshots: str, output: str) -> Table:
@@ -48,16 +55,11 @@ def store_snapshots(spark: SparkSession, snapshots: str, output: str) -> Table:
 def read_snapshots(spark: SparkSession, path: str, day: date | None = None) -> DataFrame:
     """Snapshots of one UTC day or of all, reading no more than that day's files or row groups.
 
-    ``path`` is a ``.parquet`` table, the output of either job above, or a folder of one-document
-    files.
+    ``path`` is a ``.parquet`` table, the output of either job above or of a snapshot stream, or a
+    folder of one-document files. Any other layout is an error.
     """
     if is_parquet(path):
-        rows = read_table(spark, path, "ticker_snapshots")
-        if day is None:
-            return rows
-        start = (day - date(1970, 1, 1)).days * SECONDS_PER_DAY
-        first, beyond = (F.timestamp_seconds(F.lit(s)) for s in (start, start + SECONDS_PER_DAY))
-        return rows.where((F.col("ts") >= first) & (F.col("ts") < beyond))
+        return _of_day(read_table(spark, path, "ticker_snapshots"), day)
 
     polls = snapshot_store.poll_store(spark, path)
     table = snapshot_store.snapshot_table(spark, path)
@@ -65,6 +67,9 @@ def read_snapshots(spark: SparkSession, path: str, day: date | None = None) -> D
         return snapshot_store.from_documents(polls.read(), day)
     if table.head():
         return snapshot_store.from_documents(table.read(), day)
+    attempts = snapshot_store.attempt_store(spark, path)
+    if attempts.head():
+        return _of_day(assembly.complete_snapshots(attempts.read()), day)
     return snapshot_store.read_snapshot_files(spark, path, day)
 
 
@@ -74,3 +79,11 @@ def report_market(
     """The daily report: record total, five top movers, and the watched pairs' change and volume."""
     watchlist = read_table(spark, watched, "watched_pairs")
     return market_report(read_snapshots(spark, snapshots, day), watchlist)
+
+
+def _of_day(rows: DataFrame, day: date | None) -> DataFrame:
+    if day is None:
+        return rows
+    start = (day - date(1970, 1, 1)).days * SECONDS_PER_DAY
+    first, beyond = (F.timestamp_seconds(F.lit(s)) for s in (start, start + SECONDS_PER_DAY))
+    return rows.where((F.col("ts") >= first) & (F.col("ts") < beyond))

@@ -13,12 +13,23 @@ from wickline.sources.scratch import scratch_folder
 from wickline.sources.tables import load, table_path
 
 BAR = ("bar_id", "symbol", "ts")
+CHANNEL_COLUMNS = ("close_max_200", "close_min_200", "volume_sum_30", "close_q90_50")
 
 
 def _derive(spark: SparkSession, data_dir: str, *recipes: Recipe) -> DataFrame:
     return features.with_features(load(spark, data_dir, "price_bars"), *recipes)
 
 
+def channel_recipes() -> list[Recipe]:
+    """Aggregates over longer frames than the standard features have."""
+    return [
+        rolling("close_max_200", "close", F.max, width=200, min_count=20),
+        rolling("close_min_200", "close", F.min, width=200, min_count=20),
+        rolling("volume_sum_30", "volume", F.sum, width=30),
+        rolling_quantile("close_q90_50", "close", 0.9, width=50, min_count=10),
+    ]
+
+
 def feature_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw bar files into feature files and return what those hold."""
     lines = table_path(data_dir, "bar_lines")
@@ -102,15 +113,7 @@ def drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 200-bar price channel, a 30-bar volume sum and a 50-bar upper price quantile."""
-    rows = _derive(
-        spark,
-        data_dir,
-        rolling("close_max_200", "close", F.max, width=200, min_count=20),
-        rolling("close_min_200", "close", F.min, width=200, min_count=20),
-        rolling("volume_sum_30", "volume", F.sum, width=30),
-        rolling_quantile("close_q90_50", "close", 0.9, width=50, min_count=10),
-    )
-    return rows.select(*BAR, "close_max_200", "close_min_200", "volume_sum_30", "close_q90_50")
+    return _derive(spark, data_dir, *channel_recipes()).select(*BAR, *CHANNEL_COLUMNS)
 
 
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from wickline.learning import backtest, baselines, folds, metrics, models, preparation, weights
 from wickline.learning.folds import TrainingSet
 from wickline.learning.labels import LABELS, MODEL_INPUTS, examples_from_bars, label
-from wickline.operators.features import clean_bars
+from wickline.operators.features import clean_bars, feature_table
 from wickline.plans import training as jobs
 from wickline.plans.features import build_feature_table
+from wickline.queries.features import CHANNEL_COLUMNS, channel_recipes
+from wickline.sources.published import Table
 from wickline.sources.scratch import scratch_folder
 from wickline.sources.tables import load, table_path
 
@@ -159,3 +161,11 @@ def model_study_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare and export all five models, starting from raw bar files."""
     lines = table_path(data_dir, "bar_lines")
     return jobs.study_models(spark, lines, scratch_folder(spark, "study"))
+
+
+def custom_inputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the features with four added columns, publish models on them and list their terms."""
+    folder, bars = scratch_folder(spark, "training"), load(spark, data_dir, "price_bars")
+    features = Table(spark, f"{folder}/features")
+    features.replace(feature_table(bars, extra=channel_recipes(), carried=CHANNEL_COLUMNS))
+    return jobs.fit_models_on_table(spark, features.path, f"{folder}/store")

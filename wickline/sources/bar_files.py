@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import finite, parse_number
-from wickline.functions.text import non_empty
+from wickline.functions.text import non_empty, quoted
 from wickline.functions.times import format_datetime, parse_datetime
 from wickline.sources.published import FileFormat
 from wickline.sources.schemas import BAR_NUMBERS, FEATURE_TYPES
@@ -59,7 +59,7 @@ def from_exchange(written: DataFrame) -> DataFrame:
     return written.withColumnsRenamed(EXCHANGE_FIELDS)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The ``file_name``, ``line_no`` and ``line_text`` of every line of UTF-8 text files.
 
     Large files are read in parallel blocks. Lines are numbered within their block, and the blocks
@@ -82,13 +82,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(offsets, ["file_name", "block"]).select("file_name", line_no, "line_text")
 
 
-def read_feature_files(spark: SparkSession, path: str) -> DataFrame:
-    """The 42 feature columns, by position, from pipe-separated files with any header.
+def read_feature_files(
+    spark: SparkSession, path: str, quoted_line_breaks: bool = False
+) -> DataFrame:
+    """The 42 feature columns by position, and any further ones as text under their header names.
 
-    Such files carry no ids, so ``bar_id`` numbers the rows in file order.
+    Large files are read in parallel blocks, unless fields may hold ``quoted_line_breaks``. Such
+    files carry no ids, so ``bar_id`` numbers the rows in file order.
     """
     options = {k: v for k, v in PIPE_SEPARATED.options.items() if k != "timestampFormat"}
-    schema = ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())
+    if not quoted_line_breaks:
+        del options["multiLine"], options["lineSep"]
+    added = spark.read.options(**options).csv(path).columns[len(FEATURE_TYPES) :]
+    kinds = FEATURE_TYPES | dict.fromkeys(added, "string")
+    schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in kinds.items())
     rows = spark.read.options(**options).csv(path, schema)
     numbered = rows.select(F.monotonically_increasing_id().alias("bar_id"), "*")
     return materialize(numbered, "features")

@@ -1,28 +1,38 @@
 """Job outputs that readers see whole or not at all.
 
 Spark's overwrite mode deletes the old files before the new ones exist, so a job that stops halfway
-loses the table. Here every write goes to a new folder, ``<table>/generation=<n>``, and ends with a
-small commit record that names the generations which now make up the table. A folder without a
-record is ignored. Old generations are left to the storage's retention rules, so running readers
-are never disturbed. A table has one writer at a time.
+loses the table. Here every write goes to a new folder, ``<table>/generation-<n>``, and ends with a
+record, ``_commits/<n>.json``, that names the generations which now make up the table. A folder
+without a record is ignored. The folders are not named like partitions, so a plain reader of
+``<table>`` cannot add old and new ones up. Old generations are left to the storage's retention
+rules, so running readers are never disturbed. A table has one writer at a time.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wickline.functions.text import quoted
+from wickline.functions.times import SECONDS_PER_DAY, period_start
 from wickline.operators.newest import newest_rows
 from wickline.session import configured
 from wickline.settings import MAX_BROADCAST_BYTES
 from wickline.sources import files
+from wickline.sources.tables import small_table
+
+logger = logging.getLogger(__name__)
 
 GENERATION = "generation"
-COMMIT_RECORD = "_commit.json"
+KEY_BUCKET = "key_bucket"
+# Times this close together count as one stretch of a key range.
+STRETCH_SECONDS = 32 * SECONDS_PER_DAY
 # What one 64-bit hash takes in a broadcast table.
 KEY_HASH_BYTES = 64
 # Spark lists partition folders with one task each by default, which dwarfs the listing itself.
@@ -71,17 +81,22 @@ class Table:
         self.path = path
         self.file_format = file_format
         self.partition_by = list(partition_by)
+        self.pinned: int | None = None
 
     def folder(self, generation: int) -> str:
-        return f"{self.path}/{GENERATION}={generation}"
+        return f"{self.path}/{GENERATION}-{generation}"
+
+    @property
+    def commits_folder(self) -> str:
+        return f"{self.path}/_commits"
 
     def head(self) -> Commit | None:
         """The newest commit, or None if nothing has been published."""
-        for generation in reversed(self._generations()):
-            record = f"{self.folder(generation)}/{COMMIT_RECORD}"
-            if files.exists(self.spark, record):
-                return Commit(**files.read_record(self.spark, record))
-        return None
+        names = files.list_names(self.spark, self.commits_folder, f"{self.pinned or '*'}.json")
+        if not names:
+            return None
+        newest = max(names, key=lambda name: int(name.removesuffix(".json")))
+        return Commit(**files.read_record(self.spark, f"{self.commits_folder}/{newest}"))
 
     def required_head(self) -> Commit:
         head = self.head()
@@ -105,7 +120,7 @@ class Table:
 
     def written_by(self, commit: Commit) -> DataFrame:
         """The rows that one write added."""
-        return self._load(replace(commit, parts=commit.parts[-1:])).drop(GENERATION)
+        return self._load(replace(commit, parts=commit.parts[-1:])).drop(GENERATION, KEY_BUCKET)
 
     def read(self) -> DataFrame:
         return self.scan().drop(GENERATION)
@@ -123,18 +138,20 @@ class Table:
         return {"file_format": asdict(self.file_format), "partition_by": self.partition_by}
 
     def _load(self, commit: Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add(GENERATION, "integer")
+        schema = StructType.fromJson(commit.schema)
         reader = self.spark.read.format(self.file_format.name).schema(schema)
-        reader = reader.options(basePath=self.path, **self.file_format.options)
-        folders = [self.folder(generation) for generation, _ in commit.parts]
-        if not self.partition_by:
-            return reader.load(folders)
+        reader = reader.options(**self.file_format.options)
         with configured(self.spark, {LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
-            return reader.load(folders).select(*schema.names)
+            parts = [
+                reader.load(self.folder(generation)).withColumn(GENERATION, F.lit(generation))
+                for generation, count in commit.parts
+                if count or generation == commit.generation
+            ]
+        return reduce(DataFrame.unionByName, parts).select(*map(quoted, schema.names), GENERATION)
 
     def _generations(self) -> list[int]:
-        names = files.list_names(self.spark, self.path, f"{GENERATION}=*")
-        return sorted(int(name.partition("=")[2]) for name in names)
+        names = files.list_names(self.spark, self.path, f"{GENERATION}-*")
+        return sorted(int(name.partition("-")[2]) for name in names)
 
     def _write(self, rows: DataFrame, kept: list[list[int]], facts: dict[str, Any]) -> Commit:
         generation = max(self._generations(), default=0) + 1
@@ -146,7 +163,8 @@ class Table:
             written_at=datetime.now(UTC).isoformat(),
             facts=facts,
         )
-        files.write_record(self.spark, f"{self.folder(generation)}/{COMMIT_RECORD}", asdict(commit))
+        files.write_record(self.spark, f"{self.commits_folder}/{generation}.json", asdict(commit))
+        logger.info("published %d rows in %s", count, self.folder(generation))
         return commit
 
     def _write_files(self, rows: DataFrame, folder: str) -> int:
@@ -165,37 +183,59 @@ class KeyedTable(Table):
     """A Parquet table with one row per key, where an upsert writes only the rows it is given.
 
     Of the rows written for a key, readers get the one that is greatest in the ``newest_by``
-    columns, and among equals the one written last.
+    columns, and among equals the one written last. With ``buckets``, files lie in that many folders
+    by the hash of the first key column, so that ``scan_buckets`` can pass most of them over.
     """
 
     MAX_PARTS = 16
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], newest_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        newest_by: Sequence[str] = (),
+        buckets: int = 0,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, partition_by=[KEY_BUCKET] if buckets else [])
         self.key = list(key)
         self.newest_by = list(newest_by)
+        self.buckets = buckets
 
     def current(self, among: DataFrame) -> DataFrame:
         """The winning rows among some of the table's ``scan``."""
-        return newest_rows(among, self.key, [*self.newest_by, GENERATION]).drop(GENERATION)
+        winners = newest_rows(among.drop(KEY_BUCKET), self.key, [*self.newest_by, GENERATION])
+        return winners.drop(GENERATION)
 
     def read(self) -> DataFrame:
-        """The whole table. While upserts are few, only the rows of their keys are shuffled."""
+        """The whole table. Only the rows near upserted keys are shuffled."""
         head = self.required_head()
-        rows, ((first, _), *later) = self._load(head), head.parts
+        rows, ((first, _), *later) = self._load(head).drop(KEY_BUCKET), head.parts
         if not later:
             return rows.drop(GENERATION)
-        if sum(count for _, count in later) * KEY_HASH_BYTES > MAX_BROADCAST_BYTES.get(self.spark):
-            return self.current(rows)
+        contested, untouched = self.split_near(rows, rows.where(F.col(GENERATION) > first))
+        return untouched.drop(GENERATION).unionByName(self.current(contested))
+
+    def split_near(self, rows: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may share a key with ``others``, and those that cannot, without a shuffle.
+
+        Keys, with their times rounded, are hashed into as many cells as may be broadcast.
+        """
+        kinds = dict(rows.dtypes)
+        coarse = (
+            period_start(F.col(name), STRETCH_SECONDS) if kinds[name] == "timestamp" else name
+            for name in self.key
+        )
+        cells = max(MAX_BROADCAST_BYTES.get(self.spark) // KEY_HASH_BYTES, 1)
+        cell = F.pmod(F.xxhash64(*coarse), F.lit(cells))
+        touched = F.broadcast(others.select(cell.alias("_cell")).distinct())
+        is_near = cell == F.col("_cell")
+        return rows.join(touched, is_near, "left_semi"), rows.join(touched, is_near, "left_anti")
 
-        key_hash = F.xxhash64(*self.key)
-        upserts = rows.where(F.col(GENERATION) > first)
-        upserted = F.broadcast(upserts.select(key_hash.alias("_hash")))
-        untouched = rows.join(upserted, key_hash == F.col("_hash"), "left_anti").drop(GENERATION)
-        contested = rows.join(upserted, key_hash == F.col("_hash"), "left_semi")
-        return untouched.unionByName(self.current(contested))
+    def scan_buckets(self, wanted: DataFrame) -> DataFrame:
+        """The ``scan`` of only those buckets into which some ``wanted`` row falls."""
+        numbers = [number for (number,) in wanted.select(self._bucket()).distinct().collect()]
+        return self.scan().where(F.col(KEY_BUCKET).isin(numbers))
 
     def upsert(self, rows: DataFrame, **facts: Any) -> Commit:
         """Insert or replace rows, which must be unique by key."""
@@ -204,8 +244,15 @@ class KeyedTable(Table):
             self._compact(head)
         return self.append(rows, **facts)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.key[0]), F.lit(self.buckets))
+
     def _layout(self) -> dict[str, Any]:
-        return {"key": self.key, "newest_by": self.newest_by}
+        return {"key": self.key, "newest_by": self.newest_by, "buckets": self.buckets}
+
+    def _write(self, rows: DataFrame, kept: list[list[int]], facts: dict[str, Any]) -> Commit:
+        placed = rows.withColumn(KEY_BUCKET, self._bucket()) if self.buckets else rows
+        return super()._write(placed, kept, facts)
 
     def _compact(self, head: Commit) -> None:
         """Merge the small generations. The first is rewritten only once they have outgrown it."""
@@ -216,12 +263,25 @@ class KeyedTable(Table):
         self._write(self.current(rows), kept, head.facts)
 
 
-def open_table(spark: SparkSession, path: str) -> Table:
-    """Open a published table with the format or key that its writer recorded."""
-    head = Table(spark, path).required_head()
-    if "key" in head.layout:
-        return KeyedTable(spark, path, **head.layout)
-    return Table(spark, path, FileFormat(**head.layout["file_format"]), head.layout["partition_by"])
+def open_table(spark: SparkSession, path: str, generation: int | None = None) -> Table:
+    """Open a published table with the format or key that its writer recorded.
+
+    Given a ``generation``, it is opened for reading as it was when that had been written.
+    """
+    layout = Table(spark, path).required_head().layout
+    if "key" in layout:
+        table = KeyedTable(spark, path, **layout)
+    else:
+        table = Table(spark, path, FileFormat(**layout["file_format"]), layout["partition_by"])
+    table.pinned = generation
+    return table
+
+
+def current_folders(spark: SparkSession, table: str) -> DataFrame:
+    """List the folders that hold a published table's current files, for readers of plain files."""
+    published = Table(spark, table)
+    parts = [(published.folder(number), rows) for number, rows in published.required_head().parts]
+    return small_table(spark, parts, "folder string, rows bigint")
 
 
 class RunTable:
@@ -241,6 +301,15 @@ class RunTable:
         self.reports.upsert(reports.withColumn("data_generation", F.lit(commit.generation)))
         return commit
 
+    def changed(self, reports: DataFrame) -> DataFrame:
+        """The reports that differ from those stored for their runs."""
+        if self.reports.head() is None:
+            return reports
+        return reports.subtract(self.reports.read().select(reports.columns))
+
+    def folders(self) -> list[str]:
+        return [self.data.folder(generation) for generation in self._live_generations()]
+
     def read(self) -> DataFrame:
         current = self.reports.read().select(
             self.run_column, F.col("data_generation").alias(GENERATION)

@@ -26,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="wickline-")
+        system, folder = locate(spark, root)
+        system.deleteOnExit(folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wickline.functions.times import utc_date
 from wickline.settings import SHUFFLE_PARTITIONS
-from wickline.sources.published import FileFormat, RunTable, Table
+from wickline.sources import files
+from wickline.sources.published import FileFormat, KeyedTable, RunTable, Table
 from wickline.sources.schemas import SNAPSHOT_PARTS, column_types, exchange_field
 
 FOLDERS = ("snapshot_date", "pair")
@@ -27,6 +28,11 @@ def poll_store(spark: SparkSession, path: str) -> RunTable:
     return RunTable(snapshot_table(spark, f"{path}/snapshots"), f"{path}/polls", "poll_id")
 
 
+def attempt_store(spark: SparkSession, path: str) -> KeyedTable:
+    """A stream's snapshots by poll and pair, each marked as ``complete`` or not."""
+    return KeyedTable(spark, f"{path}/attempts", ["poll_id", "symbol"])
+
+
 def pair_folder(symbol: Column) -> Column:
     """A folder name for any symbol: percent-encoded, or its digest if that would be too long."""
     encoded = F.url_encode(symbol)
@@ -64,6 +70,8 @@ def read_snapshot_files(spark: SparkSession, path: str, day: date | None = None)
 
     Such documents carry no id, so the file's path stands in. Unreadable files are passed over.
     """
+    if not files.list_names(spark, path, "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"):
+        raise FileNotFoundError(f"{path} holds no snapshot store and no folders by date")
     parts = (f"{exchange_field(part)} {_document_type(part)}" for part in SNAPSHOT_PARTS)
     documents = spark.read.json(
         path if day is None else f"{path}/{day.isoformat()}",

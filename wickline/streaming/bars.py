@@ -15,15 +15,18 @@ from wickline.sources.schemas import BAR_NUMBERS
 from wickline.sources.tables import spread
 from wickline.streaming.runner import CATCH_UP, Pace, start
 
+# Bars and features that are read back by symbol lie in this many folders.
+SYMBOL_BUCKETS = 16
 
-def fetched_bars(spark: SparkSession, output: str) -> KeyedTable:
+
+def fetched_bars(spark: SparkSession, output: str, buckets: int = 0) -> KeyedTable:
     """The table that ``ingest_stream`` keeps."""
-    return KeyedTable(spark, f"{output}/bars", BAR_KEY, newest_by=history.FETCH_ORDER)
+    return KeyedTable(spark, f"{output}/bars", BAR_KEY, history.FETCH_ORDER, buckets)
 
 
 def current_features(spark: SparkSession, output: str) -> KeyedTable:
     """The table that ``feature_stream`` keeps."""
-    return KeyedTable(spark, f"{output}/features", BAR_KEY)
+    return KeyedTable(spark, f"{output}/features", BAR_KEY, buckets=SYMBOL_BUCKETS)
 
 
 def traded_bars(spark: SparkSession, output: str) -> KeyedTable:
@@ -41,8 +44,9 @@ def refresh_features(
 ) -> None:
     """Derive features for the symbols that just ``arrived``, each from its earliest arrival on.
 
-    A feature never looks ahead, so earlier rows stand. They are scanned for the few that the new
-    rows rest on, but not shuffled or derived again.
+    A feature never looks ahead, so earlier rows stand. Only the buckets of these symbols are
+    opened: the bars from the earliest arrival on, and the features for the few earlier rows that
+    the new ones rest on.
     """
     columns = [*series.columns, *BAR_NUMBERS]
     if features.head() is None:
@@ -51,9 +55,14 @@ def refresh_features(
 
     touched = Lookup.of(arrived.groupBy("symbol").agg(F.min("ts").alias("changed_from")), "symbol")
     is_changed = F.col("ts") >= F.col("changed_from")
-    changed = bars.current(touched.join(bars.scan(), "inner", "ts").where(is_changed))
+    earliest = touched.table.agg(F.unix_micros(F.min("changed_from"))).first()[0]
+    if earliest is None:
+        return
+    since = F.timestamp_micros(F.lit(earliest))
+    recent = bars.scan_buckets(touched.table).where(F.col("ts") >= since)
+    changed = bars.current(touched.join(recent, "inner", "ts").where(is_changed))
 
-    stored = features.scan().select(*columns, TOTALS, GENERATION)
+    stored = features.scan_buckets(touched.table).select(*columns, TOTALS, GENERATION)
     # All stored versions of a row share a rank, so they can be resolved after the rest is dropped.
     age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("ts")))
     standing = touched.join(stored, "inner", "ts").where(~is_changed).withColumn("age", age)
@@ -77,7 +86,7 @@ def feature_stream(
     spark: SparkSession, bars: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep the feature table current as new, late and revised bars land."""
-    current = KeyedTable(spark, f"{output}/bars", BAR_KEY, newest_by=REVISION_ORDER)
+    current = KeyedTable(spark, f"{output}/bars", BAR_KEY, REVISION_ORDER, SYMBOL_BUCKETS)
     features = current_features(spark, output)
 
     def handle(batch: DataFrame, _: int) -> None:

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,41 +10,26 @@ from wickline.learning.models import SERVED_MODELS, ModelSpec
 from wickline.learning.store import ModelStore
 from wickline.operators.features import TIME_SERIES
 from wickline.operators.history import listed_payloads
-from wickline.sources.tables import read_table, spread
+from wickline.sources.published import KeyedTable, Table
+from wickline.sources.tables import spread
 from wickline.streaming.bars import (
+    SYMBOL_BUCKETS,
     current_features,
     fetched_bars,
     refresh_features,
     upsert_payloads,
 )
 from wickline.streaming.models import request_stream, retrain
-from wickline.streaming.runner import CATCH_UP, Pace, start
+from wickline.streaming.runner import CATCH_UP, POLL_SECONDS, Pace, StreamGroup, arrivals, start
 
-POLL_SECONDS = 1
 
+class ForecastChain(StreamGroup):
+    """``answering`` is None if no model was ever published."""
 
-@dataclass(frozen=True)
-class ForecastChain:
-    """Both streams, handled like one. ``answering`` is None if no model was ever published."""
-
-    refreshing: StreamingQuery
-    answering: StreamingQuery | None
-
-    def awaitTermination(self) -> None:
-        """Wait for both streams, and stop both as soon as either fails."""
-        running = self._queries()
-        try:
-            while running:
-                running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
-        finally:
-            self.stop()
-
-    def stop(self) -> None:
-        for query in self._queries():
-            query.stop()
-
-    def _queries(self) -> list[StreamingQuery]:
-        return [query for query in (self.refreshing, self.answering) if query]
+    def __init__(self, refreshing: StreamingQuery, answering: StreamingQuery | None):
+        super().__init__(*filter(None, (refreshing, answering)))
+        self.refreshing = refreshing
+        self.answering = answering
 
 
 def forecast_stream(
@@ -59,21 +43,28 @@ def forecast_stream(
 ) -> ForecastChain:
     """Run the whole cascade: answers refresh bars, features and models while requests are served.
 
-    Only answers for coins in their crawl's listing are taken, so a listing must land first.
+    Only answers for coins in their crawl's listing are taken; an early one waits for that listing.
     Requests wait in their folder, and this call with them, until a first version is published.
     From then on they never wait for a refresh.
     """
-    bars, features = fetched_bars(spark, output), current_features(spark, output)
+    bars, features = fetched_bars(spark, output, SYMBOL_BUCKETS), current_features(spark, output)
+    crawls = KeyedTable(spark, f"{output}/listings", ["run_id"])
+    waiting = Table(spark, f"{output}/waiting")
     store = ModelStore(spark, f"{output}/store")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        lists = read_table(spark, listings, "coin_listings")
-        arrived = upsert_payloads(bars, listed_payloads(lists, spread(batch, "payload_id")))
+        crawls.upsert(arrivals(batch, "coin_listings").dropDuplicates(["run_id"]))
+        lists, answers = crawls.read(), spread(arrivals(batch, "history_payloads"), "payload_id")
+        if waiting.head():
+            answers = answers.unionByName(waiting.read())
+        arrived = upsert_payloads(bars, listed_payloads(lists, answers))
         if not arrived.isEmpty():
             refresh_features(bars, features, arrived, TIME_SERIES)
             retrain(store, specs, features.read(), TIME_SERIES, batch_id)
+        # Last, so that a batch which is handed over again still finds what it had released.
+        waiting.replace(answers.join(lists, "run_id", "left_anti").dropDuplicates(["payload_id"]))
 
-    landed = pace.read(spark, payloads, "history_payloads")
+    landed = pace.read_together(spark, coin_listings=listings, history_payloads=payloads)
     refreshing = start(landed, refresh, f"{output}/progress", pace)
     with ExitStack() as unless_started:
         unless_started.callback(refreshing.stop)

@@ -1,26 +1,26 @@
-"""Streams that assemble ticker snapshots and rank the day's movers."""
+"""Streams that assemble ticker snapshots, rank the day's movers and keep the market report."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline.functions.times import utc_date
 from wickline.operators import responses as assembly
 from wickline.operators import snapshots as figures
 from wickline.operators.listings import active_symbols, flatten_exchange_symbols
+from wickline.operators.newest import newest_rows
 from wickline.operators.snapshots import PAIR_DAY
-from wickline.sources.published import GENERATION, KeyedTable
+from wickline.plans.market import store_polls
+from wickline.sources.published import GENERATION, KeyedTable, RunTable, Table
 from wickline.sources.scratch import materialize
+from wickline.sources.snapshot_store import attempt_store, from_documents, poll_store
 from wickline.sources.tables import read_table
-from wickline.streaming.runner import CATCH_UP, Pace, start
-
-
-def _attempts(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/snapshots", assembly.POLL_PAIR)
+from wickline.streaming.runner import CATCH_UP, Pace, arrivals, start
 
 
 def assembled_snapshots(spark: SparkSession, output: str) -> DataFrame:
     """The finished snapshots that ``snapshot_stream`` has stored."""
-    return assembly.complete_snapshots(_attempts(spark, output).read())
+    return assembly.complete_snapshots(attempt_store(spark, output).read())
 
 
 def mover_board(spark: SparkSession, output: str) -> KeyedTable:
@@ -28,6 +28,56 @@ def mover_board(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/board", ["snapshot_date", "mover_rank"])
 
 
+def daily_reports(spark: SparkSession, output: str) -> RunTable:
+    """The market report that ``market_stream`` keeps, replaceable day by day."""
+    return RunTable(Table(spark, f"{output}/report"), f"{output}/report-days", "snapshot_date")
+
+
+def market_stream(
+    spark: SparkSession,
+    listings: str,
+    responses: str,
+    watched: str,
+    output: str,
+    pace: Pace = CATCH_UP,
+) -> StreamingQuery:
+    """Store snapshots as listings and answers land in any order, and keep the daily report current.
+
+    Each poll with an arrival is assembled again into the store that the batch job keeps. The report
+    is renewed for every day on which one of these polls has ever had an answer.
+    """
+    lists = KeyedTable(spark, f"{output}/listings", ["poll_id"])
+    answers = KeyedTable(
+        spark, f"{output}/answers", [*assembly.POLL_PAIR, "endpoint"], ["fetched_at", "response_id"]
+    )
+    poll_days = KeyedTable(spark, f"{output}/poll-days", ["poll_id", "snapshot_date"])
+    store, reports = poll_store(spark, output), daily_reports(spark, output)
+
+    def handle(batch: DataFrame, _: int) -> None:
+        tries = arrivals(batch, "market_responses")
+        lists.upsert(arrivals(batch, "exchange_listings").dropDuplicates(["poll_id"]))
+        answers.upsert(newest_rows(tries, answers.key, answers.newest_by))
+        day = utc_date(F.col("fetched_at")).alias("snapshot_date")
+        poll_days.upsert(tries.select("poll_id", day).distinct())
+
+        polls = materialize(batch.select("poll_id").distinct(), "polls")
+        # The range lets a scan skip the files of all earlier polls.
+        in_range = F.col("poll_id").between(*polls.agg(F.min("poll_id"), F.max("poll_id")).first())
+
+        def touched(table: KeyedTable) -> DataFrame:
+            return table.current(table.scan().where(in_range).join(polls, "poll_id", "left_semi"))
+
+        store_polls(store, touched(lists), touched(answers))
+        days = materialize(touched(poll_days).select("snapshot_date").distinct(), "days")
+        on_days = F.col("snapshot_date").isin([day for (day,) in days.collect()])
+        snapshots = from_documents(store.read().where(on_days))
+        watchlist = read_table(spark, watched, "watched_pairs")
+        reports.replace_runs(figures.market_report(snapshots, watchlist), days)
+
+    landed = pace.read_together(spark, exchange_listings=listings, market_responses=responses)
+    return start(landed, handle, f"{output}/progress", pace)
+
+
 def snapshot_stream(
     spark: SparkSession, listings: str, responses: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
@@ -35,9 +85,9 @@ def snapshot_stream(
 
     The stream's state holds each pair's newest answers. A pair is stored again whenever one of
     them arrives, so a newer try that fails withdraws its snapshot. A poll's listing must land
-    before its answers.
+    before its answers; ``market_stream`` takes them in any order.
     """
-    attempts = _attempts(spark, output)
+    attempts = attempt_store(spark, output)
 
     def handle(changed: DataFrame, _: int) -> None:
         answers = materialize(changed, "answers")

@@ -8,12 +8,18 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.session import configured
+from wickline.sources.files import locate
+from wickline.sources.published import Table
+from wickline.sources.schemas import TABLES, column_types
 from wickline.sources.scratch import scratch_scope
 from wickline.sources.tables import stream_table
 
+POLL_SECONDS = 1
+
 # No row is ever too late, so state is never evicted. RocksDB keeps it off the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,10 +43,45 @@ class Pace:
     def read(self, spark: SparkSession, path: str, table: str) -> DataFrame:
         return stream_table(spark, path, table, self.files_per_batch)
 
+    def read_together(self, spark: SparkSession, **paths: str) -> DataFrame:
+        """Follow several tables as one stream. ``arrivals`` takes its batches apart again."""
+        first, *others = (
+            self.read(spark, path, table).withColumn("table", F.lit(table))
+            for table, path in paths.items()
+        )
+        for other in others:
+            first = first.unionByName(other, allowMissingColumns=True)
+        return first
+
 
 CATCH_UP = Pace()
 
 
+class StreamGroup:
+    """Several streams, handled like one."""
+
+    def __init__(self, *queries: StreamingQuery):
+        self.queries = queries
+
+    def awaitTermination(self) -> None:
+        """Wait for all streams, and stop all as soon as one fails."""
+        running = self.queries
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(POLL_SECONDS)]
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+def arrivals(batch: DataFrame, table: str) -> DataFrame:
+    """One table's rows in a batch of ``Pace.read_together``."""
+    return batch.where(F.col("table") == table).select(*column_types(TABLES[table]))
+
+
 def start(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, pace: Pace
 ) -> StreamingQuery:
@@ -54,3 +95,19 @@ def start(
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     with configured(rows.sparkSession, STATE_SETTINGS):
         return writer.foreachBatch(handle_and_tidy).trigger(**trigger).start()
+
+
+def follow_commits(
+    table: Table, handle: Callable[[list[int]], None], checkpoint: str, pace: Pace
+) -> StreamingQuery:
+    """Call ``handle`` with the generations of a table that were finished since its last call."""
+    system, folder = locate(table.spark, table.commits_folder)
+    system.mkdirs(folder)
+    records = table.spark.readStream.json(
+        table.commits_folder, "parts array<array<bigint>>", multiLine=True, pathGlobFilter="*.json"
+    )
+
+    def announce(batch: DataFrame, _: int) -> None:
+        handle(sorted(parts[-1][0] for (parts,) in batch.collect()))
+
+    return start(records, announce, checkpoint, pace)
