@@ -57,7 +57,8 @@ def test_hostile_texts_and_roles_are_read_back_exactly(spark, template):
 def test_machine_judges_the_order_across_parts(spark):
     names = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}
     orders = dict.fromkeys(["u", "suaua", "uata", "ua" * 400], True)
-    orders |= dict.fromkeys(["a", "uu", "uas", "ut", "u?", "ua" * 128 + "au", "a" + "ua" * 300], False)
+    rejected = ["a", "uu", "uas", "ut", "u?", "ua" * 128 + "au", "a" + "ua" * 300]
+    orders |= dict.fromkeys(rejected, False)
     rows = [(n, at, names[r], "x") for n, order in enumerate(orders) for at, r in enumerate(order)]
     found = records(digest_conversations(format_conversations(turns(spark, rows))), "conv_id")
     assert column(found, "valid_order") == list(orders.values())

@@ -17,7 +17,8 @@ VECTORS = "vec_id long, embedding array<double>"
 
 def clustered(rows: int) -> np.ndarray:
     draw = np.random.default_rng(0)
-    return directions(draw.normal(size=(16, 24))[np.arange(rows) % 16] + draw.normal(0, 0.3, (rows, 24)))
+    centers = draw.normal(size=(16, 24))
+    return directions(centers[np.arange(rows) % 16] + draw.normal(0, 0.3, (rows, 24)))
 
 
 def recall(found: list[dict], vectors: np.ndarray, k: int) -> float:

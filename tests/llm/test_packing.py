@@ -27,7 +27,9 @@ def assert_sound_bins(pieces: list[dict], packing: Packing) -> None:
 def test_every_piece_goes_to_the_tightest_compatible_bin(per_source):
     draw = random.Random(per_source)
     labels = [None, *range(30)]
-    pieces = [(draw.randint(0, 40), draw.choice(labels[:5]), draw.choice(labels)) for _ in range(600)]
+    pieces = [
+        (draw.randint(0, 40), draw.choice(labels[:5]), draw.choice(labels)) for _ in range(600)
+    ]
     bins: list[list[tuple]] = []
     for piece, place in zip(pieces, best_fit(*zip(*pieces), Packing(100, per_source)), strict=True):
         size, source, cluster = piece

@@ -55,9 +55,10 @@ def all_segmentations(model, processor, text: str, alpha: float) -> dict[tuple,
 def test_counts_equal_the_library(name):
     pick = random.Random(0)
     fragments = [*map(chr, range(0x310)), *"  \n'Σς😀中한\u2028\u200b\ufeff\U00011f04"]
-    fragments += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "'S", "'ll", " the ", "123"] * 30
+    fragments += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>"] * 30
+    fragments += ["'S", "'ll", " the ", "123"] * 30
     texts = ["".join(pick.choices(fragments, k=pick.randint(0, 12))) for _ in range(4000)]
-    texts += [f"a{chr(point)}b .{chr(point)}" for point in [*range(0x400), *range(0x400, 0xD800, 37)]]
+    texts += [f"a{c}b .{c}" for c in map(chr, [*range(0x400), *range(0x400, 0xD800, 37)])]
     texts += ["a" * 100_001, "ab" * 30_000, "!" * 5000]
     counter = TokenCounter(tokenizer_path(name).read_bytes())
     assert [counter.count(text.encode()) for text in texts] == library_counts(name, texts)
@@ -87,7 +88,8 @@ def test_search_lists_every_segmentation_once_with_its_probability(model, proces
     expected = all_segmentations(model, processor, "the cat", 0.5)
     (found,) = draw(model, [b"the cat"], [7], len(expected) + 5, 0.5)
     assert len(found) == len(expected) > 20
-    assert {tuple(s.piece_ids): math.exp(s.log_probability) for s in found} == pytest.approx(expected)
+    chances = {tuple(sample.piece_ids): math.exp(sample.log_probability) for sample in found}
+    assert chances == pytest.approx(expected)
     assert {sample.log_inclusion for sample in found} == {0.0}
 
 
@@ -112,14 +114,16 @@ def test_samples_decode_exactly_and_depend_only_on_their_row(spark, processor):
     rows += [(key, prose(1), None, None) for key in (50, None, None)]
     given = with_clashing_columns(document_rows(spark, rows))
     drawn = sample_segmentations(given, PIECES, samples=3)
-    found = records(drawn.withColumn("text", decode_pieces(spark, "piece_ids", PIECES)), "doc_id", "sample")
+    decoded = drawn.withColumn("text", decode_pieces(spark, "piece_ids", PIECES))
+    found = records(decoded, "doc_id", "sample")
     text_of = {row[0]: row[1] or "" for row in rows}
     for row in found:
         assert row.pop("text") == processor.decode(row["piece_ids"]) == text_of[row["doc_id"]]
         assert row["lossless"]
         assert row["log_inclusion"] <= 0
     with_fewer_ways = {0: 1, 1: 1, 2: 2, 5: 2}
-    assert Counter(column(found, "doc_id")) == dict.fromkeys(text_of, 3) | with_fewer_ways | {None: 6}
+    expected = dict.fromkeys(text_of, 3) | with_fewer_ways | {None: 6}
+    assert Counter(column(found, "doc_id")) == expected
     assert len({tuple(row["piece_ids"]) for row in found[-9:]}) == 6
     assert records(sample_segmentations(given.coalesce(1), PIECES, 3), "doc_id", "sample") == found
     assert sample_segmentations(documents(spark, []), PIECES).collect() == []

@@ -18,7 +18,9 @@ PAGE = (
 TEXT = "Café\nOne bold word\n1 < 2 & é"
 
 
-def response(body: bytes, headers: str = "Content-Type: text/html", kind: str = "response") -> bytes:
+def response(
+    body: bytes, headers: str = "Content-Type: text/html", kind: str = "response"
+) -> bytes:
     block = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + body
     fields = {
         "WARC-Type": kind,

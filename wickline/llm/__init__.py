@@ -1 +1 @@
-"""Preparing text corpora for language-model training. The rest of wickline does not depend on it."""
+"""Preparing text corpora for language-model training. Nothing else in wickline depends on it."""

@@ -48,7 +48,8 @@ class ChatTemplate:
     transitions: Mapping[str, Mapping[str, str]]
 
     def __post_init__(self) -> None:
-        if len(self.controls) > 10 or any(c[0] in "e0123456789" or "\\" in c for c in self.controls):
+        like_escapes = any(each[0] in "e0123456789" or "\\" in each for each in self.controls)
+        if len(self.controls) > 10 or like_escapes:
             raise ValueError("control strings must not be mistakable for escapes")
         overlaps = any(self.closing.endswith(self.closing[:n]) for n in range(1, len(self.closing)))
         if overlaps or not any(control in self.closing for control in self.controls):
@@ -72,7 +73,7 @@ class ChatTemplate:
             (self.escape(text), role.isin(*self.loss_roles)),
             (F.lit(self.closing), F.lit(False)),
         )
-        return F.array(*(F.struct(piece.alias("text"), loss.alias("loss")) for piece, loss in pieces))
+        return F.array(*(F.struct(own.alias("text"), loss.alias("loss")) for own, loss in pieces))
 
     def parse(self, formatted: Column) -> Column:
         """The ``role, text`` of every turn in a formatted text."""
@@ -162,7 +163,7 @@ def digest_conversations(parts: DataFrame, template: ChatTemplate = HEADED_TURNS
     """
     ship_package(parts.sparkSession)
     turns = F.col("turns")
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(turns, lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     masked = F.filter("segments", lambda segment: segment["loss"])["text"]
     read_back = parts.withColumn("turns", template.parse(F.col("text"))).select(
         F.col("conv_id").cast("long"),

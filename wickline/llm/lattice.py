@@ -49,7 +49,7 @@ class PieceModel:
         return surfaces.buffers()[2][:size].to_pybytes().removeprefix(b" ") if size else b""
 
     def _index(self, spelled: dict[int, bytes]) -> None:
-        """Build a trie over bytes in which state 0 is a dead end, and note the pairs pieces hold."""
+        """Build a trie over bytes, with state 0 as dead end, and note the pairs inside pieces."""
         prefixes = sorted({text[:end] for text in spelled.values() for end in range(len(text) + 1)})
         states = {prefix: state for state, prefix in enumerate(prefixes, _ROOT)}
         self.trie = np.zeros((len(states) + 1) << 8, np.int32)
@@ -58,7 +58,8 @@ class PieceModel:
         self.piece_of_state = np.full(len(states) + 1, -1, np.int32)
         self.piece_of_state[[states[text] for text in spelled.values()]] = list(spelled)
         self.always_cut = np.ones(1 << 16, bool)
-        self.always_cut[[a << 8 | b for text in spelled.values() for a, b in pairwise(text)]] = False
+        inside = [a << 8 | b for text in spelled.values() for a, b in pairwise(text)]
+        self.always_cut[inside] = False
 
 
 class Lattice:
@@ -99,7 +100,8 @@ class Lattice:
             chosen[position] = edge
             position += self.length[edge]
         visited = np.flatnonzero(chosen >= 0)
-        return np.split(chosen[visited].astype(np.intp), np.searchsorted(visited, self.bounds[1:-1]))
+        edges = chosen[visited].astype(np.intp)
+        return np.split(edges, np.searchsorted(visited, self.bounds[1:-1]))
 
     def _find_runs(self, model: PieceModel, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct runs, each followed by a separator, and where they start and end."""

@@ -22,6 +22,7 @@ from wickline.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_VECTORS = "vec_id long, embedding array<double>"
 _MATCHES = "query_id long, vec_id long, score double, part int"
 _ROWS_AT_ONCE = 256
 _SAMPLE_ROWS_PER_PART = 32
@@ -69,12 +70,12 @@ class LearnedIndex:
                 part = router.value.logits(_matrix(batch["embedding"])).argmax(axis=1)
                 yield batch.append_column("part", pa.array(part, pa.int32()))
 
-        assigned = rows.mapInArrow(assign, "vec_id long, embedding array<double>, part int")
+        assigned = rows.mapInArrow(assign, f"{_VECTORS}, part int")
         indexed = materialize(assigned, "index")
         return cls(indexed, router, _part_sizes(indexed, parts), settings)
 
     def recall_by_probes(self, queries: DataFrame, k: int) -> np.ndarray:
-        """The recall with 1, 2, ... partitions, by brute force of trial queries against all rows."""
+        """The recall with 1, 2, ... partitions, by brute force of trial queries over all rows."""
         trial = _sample(queries, queries.count(), self.settings.trial_queries, ~self.settings.seed)
         if not trial.num_rows:
             return np.ones(len(self.sizes))
@@ -108,7 +109,7 @@ class LearnedIndex:
         def rerank(asking: pa.Table, stored: pa.Table) -> pa.Table:
             return _best_matches(asking, stored, k)
 
-        routed = queries.mapInArrow(route, "vec_id long, embedding array<double>, parts array<long>")
+        routed = queries.mapInArrow(route, f"{_VECTORS}, parts array<long>")
         visits = materialize(routed, "routes").select(
             "vec_id", "embedding", F.explode(F.col("parts").cast("array<int>")).alias("part")
         )

@@ -45,7 +45,7 @@ def pack_documents(
     n_tokens: Column | None = None,
     cluster: Column | None = None,
 ) -> DataFrame:
-    """One row per piece: tokens ``start`` to ``start + n_tokens`` go to ``bin_offset`` in ``bin_id``.
+    """One row per piece: ``n_tokens`` tokens from ``start`` go to ``bin_offset`` in ``bin_id``.
 
     ``n_tokens`` measures a document, by default in words; ``token_counts.token_count`` measures by
     a vocabulary. ``cluster`` is a number that duplicates share, by default the hash of the text.
@@ -84,7 +84,10 @@ def pack_documents(
 
 
 def best_fit(
-    sizes: Sequence[int], sources: Sequence[Hashable], clusters: Sequence[Hashable], packing: Packing
+    sizes: Sequence[int],
+    sources: Sequence[Hashable],
+    clusters: Sequence[Hashable],
+    packing: Packing,
 ) -> list[tuple[int, int]]:
     """The bin and offset of each piece, placed in the order given."""
     by_room: list[tuple[int, int]] = []

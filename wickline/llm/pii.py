@@ -130,7 +130,8 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "local_phone",
-        r"(?=[0-9(])(?<![0-9+][ .-]?)(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+        r"(?=[0-9(])(?<![0-9+][ .-]?)(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])"
+        "[0-9]{3}[ .-][0-9]{4}(?![0-9])",
         0.3,
         _PHONE_WORDS,
     ),

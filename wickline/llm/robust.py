@@ -32,7 +32,10 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
     low, high = 0.0, 400.0
     for _ in range(50):
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, freedom) < probability else (low, middle)
+        if chi_square_cdf(middle, freedom) < probability:
+            low = middle
+        else:
+            high = middle
     return high
 
 
@@ -59,7 +62,7 @@ def fit_mcd(
     keeps the covariance regular where most points agree exactly. Steps end when no group's log
     determinant moves by more than ``tolerance``.
 
-    Returns ``group``, ``center``, ``log_determinant`` and ``whitening``, which holds the rows of the
+    Returns ``group``, ``center``, ``log_determinant`` and ``whitening``, which has the rows of the
     inverse Cholesky factor of the covariance.
     """
     estimates = Lookup.of(_median_start(points, noise, min_points), "group")
@@ -72,7 +75,7 @@ def fit_mcd(
 
 
 def _median_start(points: DataFrame, noise: Sequence[float], min_points: int) -> DataFrame:
-    """Medians and quartile ranges. Rounding bounds the values that an exact percentile must keep."""
+    """Medians and quartile ranges. Rounding bounds the values that an exact percentile keeps."""
     axes = range(len(noise))
     quartiles = [
         F.percentile(F.round(F.col("point")[i] / step) * step, [0.25, 0.5, 0.75]).alias(f"q{i}")

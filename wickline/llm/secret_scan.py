@@ -107,7 +107,7 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
 
 
 def _unseen_pairs(addresses: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The blobs that some rules have not seen, each with those rules and one place that holds it."""
+    """The blobs that some rules have not seen, each with those rules and one place that has it."""
     blobs = addresses.groupBy("blob").agg(F.min("place").alias("place"))
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
     missing = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))

@@ -54,7 +54,7 @@ def sample_segmentations(
     exp(log_probability - log_inclusion) weighs it without bias. ``lossless`` says that the pieces
     decode to the text.
 
-    The draw depends only on ``seed``, the ``key`` column and the text, so retried tasks and repeated
+    The draw depends only on ``seed``, the ``key`` column and the text, so retries and repeated
     rows agree; null is a key like any other. A text with fewer segmentations gives them all, and a
     null or empty one gives a single empty one. Other columns are ignored; no rows give no rows.
     """
@@ -125,7 +125,7 @@ class _Search:
         self._prefix: np.ndarray | None = np.empty(0, np.intp)
 
     def pop(self, uniforms: np.ndarray) -> int:
-        """Take the best set of paths, draw the numbers for its descent and say where that starts."""
+        """Take the best set of paths, draw the numbers for its descent and say where it starts."""
         if self._found:
             self._prefix = self._enter(heappop(self._queue)) if self._queue else None
         if self._prefix is None:
@@ -159,7 +159,7 @@ class _Search:
         ]
 
     def _enter(self, branch: _Branch) -> np.ndarray:
-        """The edge that holds a branch's best score inherits it, and the others are queued again."""
+        """The edge that holds a branch's best score inherits it; the others are queued again."""
         self._time = branch.time
         edges = self._lattice.alternatives(branch.taken[0])
         chances = {e: self._lattice.probability[e] for e in edges if e not in branch.taken}
@@ -203,6 +203,6 @@ def _sample_rows(
             "piece_ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids)),
             "log_probability": scores,
             "log_inclusion": inclusions,
-            "lossless": [model.decode(own) == texts[at] for at, own in zip(owners, ids, strict=True)],
+            "lossless": [model.decode(own) == texts[owners[at]] for at, own in enumerate(ids)],
         }
     )

@@ -63,7 +63,8 @@ class MinHash:
         return keys.view(np.int64), np.packbits(planes).tobytes()
 
     def unpack(self, signatures: list[bytes]) -> np.ndarray:
-        return np.frombuffer(b"".join(signatures), np.uint64).reshape(len(signatures), self.bits, -1)
+        numbers = np.frombuffer(b"".join(signatures), np.uint64)
+        return numbers.reshape(len(signatures), self.bits, -1)
 
     def estimate(self, one: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Jaccard similarities of unpacked signatures, less the agreement that is due to chance."""

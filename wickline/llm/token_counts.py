@@ -157,7 +157,7 @@ def _counter(file: bytes) -> TokenCounter:
 
 
 def _word_pattern(spec: dict) -> regex.Pattern | None:
-    """The pattern of a tokenizer that lower-cases and drops white space, so that words count alone."""
+    """The pattern of a tokenizer that lower-cases and drops white space, so words count alone."""
     match spec:
         case {
             "normalizer": {"normalizers": steps},

@@ -24,6 +24,7 @@ from wickline.llm.web_formats import DamagedError, Message
 from wickline.llm.workers import ship_package
 
 _BATCH_BYTES = 8 << 20
+_GZIP = b"\x1f\x8b"
 _RECORD_END = "\r\n\r\n"
 
 
@@ -96,7 +97,7 @@ def derive(data: bytes) -> list[Derivative]:
     blocks = {"metadata": ("application/json", json.dumps(description))}
     if text is not None:
         blocks["conversion"] = ("text/plain; charset=utf-8", text)
-    refers_to, uri, date = map(source.fields.get, ("warc-record-id", "warc-target-uri", "warc-date"))
+    refers_to, uri = source.fields.get("warc-record-id"), source.fields.get("warc-target-uri")
     source_digest, problem = description["block_digest"], description.get("problem")
     ids = {kind: _record_id(f"{kind} {refers_to} {source_digest}") for kind in blocks}
 
@@ -107,7 +108,7 @@ def derive(data: bytes) -> list[Derivative]:
         fields = {
             "WARC-Type": kind,
             "WARC-Record-ID": ids[kind],
-            "WARC-Date": date,
+            "WARC-Date": source.fields.get("warc-date"),
             "WARC-Target-URI": uri,
             "WARC-Refers-To": refers_to,
             "WARC-Concurrent-To": ids.get("conversion") if kind == "metadata" else None,
@@ -151,7 +152,7 @@ def _record_id(name: str) -> str:
 def _archived(content: bytes) -> Iterator[bytes | None]:
     stream = io.BytesIO(content)
     try:
-        yield from formats.split_records(gzip.open(stream) if content[:2] == b"\x1f\x8b" else stream)
+        yield from formats.split_records(gzip.open(stream) if content[:2] == _GZIP else stream)
     except (EOFError, gzip.BadGzipFile, zlib.error):
         yield None
 

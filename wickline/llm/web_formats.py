@@ -73,7 +73,7 @@ def parse_record(data: bytes) -> Message:
 def format_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
     """A WARC 1.1 record with its closing blank lines. Fields without a value are left out."""
     head = "".join([f"{name}: {value}\r\n" for name, value in fields.items() if value])
-    return b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (head.encode(), len(block), block)
+    return f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 def split_records(stream: BinaryIO) -> Iterator[bytes]:
