@@ -1,4 +1,4 @@
-"""What one job or stream writes reaches the next one whole, also after reruns and early arrivals."""
+"""What one job or stream writes reaches the next whole, also after reruns and early arrivals."""
 
 import json
 from datetime import date
@@ -55,7 +55,8 @@ def test_all_crawls_keep_their_status_and_reach_the_features(spark, tmp_path):
     crawl("newer", coin_listing(2, "A"), payload(2, "A", {1: 20, 2: 30}, 6, run_id=2))
     older = payload(3, "A", {0: 1, 1: 2}, 5), payload(4, "B", {0: 7}, 5)
     crawls = crawl("older", coin_listing(1, "A", "B"), *older)
-    status = columns(records(crawls.coins.read(), "run_id", "symbol"), "run_id", "symbol", "records")
+    coins = records(crawls.coins.read(), "run_id", "symbol")
+    status = columns(coins, "run_id", "symbol", "records")
     assert status == [(1, "A", 2), (1, "B", 1), (2, "A", 2)]
     assert closes() == [("A", 1), ("A", 20), ("A", 30), ("B", 7)]
     assert closes(only=1) == [("A", 1), ("A", 2), ("B", 7)]
@@ -71,7 +72,7 @@ def test_a_plain_reader_cannot_add_up_generations(spark, tmp_path):
     assert spark.read.parquet(folder).count() == rows == 2
 
 
-def test_stream_and_batch_stores_give_one_report_and_an_unchanged_poll_adds_no_file(spark, tmp_path):
+def test_both_stores_give_one_report_and_an_unchanged_poll_adds_no_file(spark, tmp_path):
     lists = [exchange_listing(poll, A="TRADING") for poll in (1, 2)]
     lists = land(tmp_path / "lists", "exchange_listings", lists)
     landed = answers(10, "A", "4", 0.1) + answers(20, "A", "5", 0.2, poll_id=2)
@@ -141,7 +142,7 @@ def test_each_finished_feature_output_is_trained_on_once(spark, tmp_path):
     (tmp_path / "files").mkdir()
 
     def arrive(symbol, closes):
-        lines = [f"{symbol}|{day(n):%Y-%m-%d %H:%M:%S}|0|99|1|{c}|{c}|1|1" for n, c in closes.items()]
+        lines = [f"{symbol}|{day(n):%F %T}|0|99|1|{c}|{c}|1|1" for n, c in closes.items()]
         (tmp_path / "files" / f"{symbol}.csv").write_text("\n".join(["header", *lines]))
         run()
 

@@ -217,8 +217,10 @@ def test_estimators_have_their_documented_settings(spark):
 def test_class_weights_balance_the_classes(spark):
     rows = table(spark, "features", bars("A", close=[1, 2, 3, 4, 0]))
     training = TrainingSet.whole(examples_from_features(rows))
-    examples = models.Examples.of(training, 0, fit_preparations(training, [0])[0], InputForm.FILLED, 1)
-    assert dict(examples.rows.select("next_direction", "class_weight").collect()) == {0: 2, 1: 2 / 3}
+    preparation = fit_preparations(training, [0])[0]
+    examples = models.Examples.of(training, 0, preparation, InputForm.FILLED, 1)
+    weights = examples.rows.select("next_direction", "class_weight").collect()
+    assert dict(weights) == {0: 2, 1: 2 / 3}
 
 
 def test_models_keep_their_bounds_on_ten_thousand_rows(spark, medium_data):

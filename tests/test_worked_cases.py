@@ -55,7 +55,8 @@ def test_a_body_with_a_tail_gives_nothing(spark):
     assert column(records(coins), "run_id") == [1]
     lists = spoilt("exchange_listings", exchange_listing(1, A="TRADING"), "poll_id")
     assert column(records(listings.flatten_exchange_symbols(lists)), "poll_id") == [1]
-    ticker, price, book = (spoilt("market_responses", a, "poll_id") for a in answers(1, "A", "1", 0))
+    parts = answers(1, "A", "1", 0)
+    ticker, price, book = (spoilt("market_responses", part, "poll_id") for part in parts)
     final = responses.final_responses(ticker.union(price).union(book))
     attempts = responses.attempted_snapshots(final, ticker.select("poll_id", "symbol"))
     assert column(records(responses.complete_snapshots(attempts)), "poll_id") == [1]

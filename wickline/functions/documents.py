@@ -25,7 +25,8 @@ def parse_object(body: Column, fields: str) -> Column:
     ``from_json`` ignores whatever follows the first value. So the body is put in an array before a
     seal, and counts only if the parser finds that seal as the very next element.
     """
-    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), _mark_strings(body), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{_SEAL}":true}}]}}'
+    sealed = F.concat(F.lit(opening), _mark_strings(body), F.lit(closing))
     schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>"
     parsed = F.from_json(sealed, schema, STANDARD_JSON)[_SEAL]
     # As the argument of a lambda the body is parsed once, however often it is referred to.

@@ -18,7 +18,7 @@ MODEL_INPUTS = tuple(name for name in NUMERIC_FEATURES if name not in NEVER_INPU
 
 
 def numeric_inputs(features: DataFrame, series: SeriesOrder = LOG_SERIES) -> DataFrame:
-    """What identifies each row, and every column that a model may take, as a finite number or NULL."""
+    """What identifies each row, and every column a model may take, as a finite number or NULL."""
     passed_over = (*series.columns, *NEVER_INPUTS)
     inputs = (field for field in features.schema if field.name not in passed_over)
     return features.select(*series.columns, *(_number(field).alias(field.name) for field in inputs))

@@ -206,7 +206,7 @@ def fit_preparations(training: TrainingSet, folds: Sequence[int]) -> dict[int, P
 
 
 def _symbol_summaries(training: TrainingSet, folds: Sequence[int]) -> tuple[DataFrame, DataFrame]:
-    """Each symbol with the first fold that trains on it; each fold's counts and commonest symbol."""
+    """Each symbol with the first fold to train on it; each fold's counts and commonest symbol."""
     vocabulary = training.rows.groupBy("symbol").agg(F.min(FIRST_FOLD)).limit(MAX_SYMBOLS + 1)
     sums = F.sum("rows").alias("rows"), F.sum("rises").alias("rises")
     totals = (

@@ -38,7 +38,7 @@ class Crawls:
         """
         spark, reports = self.bars.data.spark, self.bars.reports.read()
         if crawl is not None:
-            report = reports.where((F.col("run_id") == crawl) & (F.col("total_records") > 0)).first()
+            report = reports.where(F.col("run_id") == crawl).where("total_records > 0").first()
             if report is None:
                 raise FileNotFoundError(f"crawl {crawl} has no bars in {self.bars.data.path}")
             folder = f"{self.bars.data.folder(report.data_generation)}/run_id={crawl}"
@@ -78,7 +78,8 @@ def ingest_history(spark: SparkSession, listings: str, payloads: str, output: st
     listed = history.listed_answers(lists, answers)
     listed = listed.repartition(SHUFFLE_PARTITIONS.get(spark), "run_id", file_of_coin)
 
-    status = crawls.coins.replace_runs(history.ingest_status(lists, answers), lists.select("run_id"))
+    coins = history.ingest_status(lists, answers)
+    status = crawls.coins.replace_runs(coins, lists.select("run_id"))
     commit = crawls.bars.replace_runs(
         to_exchange(history.flatten_history(listed), "run_id"),
         history.ingest_summary(lists, crawls.coins.data.written_by(status)),
