@@ -21,7 +21,8 @@ def classes_by_all_pairs(texts: dict[int, str | None], percent: int) -> list[tup
     sets = {}
     for doc_id, text in sorted(texts.items()):
         words = (text or "").encode().lower().split()
-        sets[doc_id] = {b" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {b""}
+        starts = range(max(len(words) - 4, 1))
+        sets[doc_id] = {b" ".join(words[at : at + 5]) for at in starts} - {b""}
     label = {doc_id: doc_id for doc_id in sets}
     for a, b in combinations(sets, 2):
         shared = len(sets[a] & sets[b])
@@ -44,7 +45,7 @@ def test_classes_equal_all_pairs_at_any_block_size(spark, size):
     for step in range(30):
         chain.append(edited(chain[-1], step, 2))
     around_the_threshold = [edited(prose(2, 140), seed, 1 + seed % 4) for seed in range(90)]
-    odd = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "a b", "b a", "É", "é", prose(3, 30_000), prose(3, 29_000)]
+    odd = [*ODD_TEXTS * 2, "ONE", "a b", "b a", "É", "é", prose(3, 30_000), prose(3, 29_000)]
     # 17 of 20 shingles is exactly 85%, and 16 of 19 just under it.
     numbers = [" ".join(f"{tag}{n}" for n in range(k)) for tag, k in zip("xxyy", (24, 21, 23, 20))]
     texts = chain + around_the_threshold + odd + numbers + [prose(4)] * 40
@@ -54,7 +55,7 @@ def test_classes_equal_all_pairs_at_any_block_size(spark, size):
     assert columns(records(found, "doc_id"), *RESULT) == expected
 
 
-def test_query_equals_all_pairs(spark, small_data):
+def test_query_equals_all_pairs_without_any_broadcast(spark, small_data, as_if_large):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(small_data, "documents")}
     found = records(queries.near_duplicates(spark, small_data), "doc_id")
     assert columns(found, *RESULT) == classes_by_all_pairs(texts, 85)
@@ -89,14 +90,16 @@ def test_estimate_is_corrected_for_chance_agreement(bits, shared):
 
 def test_a_hot_group_of_copies_gives_links_in_proportion_to_its_size(spark):
     ship_package(spark)
-    members = spark.range(20_000).selectExpr("0L AS group", "id AS node", "binary('12345678') AS payload")
+    alike = "0L AS group", "id AS node", "binary('12345678') AS payload"
+    members = spark.range(20_000).selectExpr(*alike)
     links = link_within_groups(members, MinHash().confirmed, BlockSize())
     assert links.count() < 21_000
-    assert connected_components(links).groupBy("root").count().collect() == [(0, 19_999)]
+    assert connected_components(links).groupBy("root").count().collect() == [(0, 20_000)]
 
 
 def test_components_of_long_paths_dealt_over_many_tasks(spark):
     shuffled = random.Random(0).sample(range(1000, 1200), 200)
     paths = [*zip(range(199), range(1, 200)), *zip(shuffled, shuffled[1:])]
-    found = connected_components(small_table(spark, paths, "node long, root long"), 100)
-    assert dict(found.collect()) == dict.fromkeys(range(1, 200), 0) | dict.fromkeys(range(1001, 1200), 1000)
+    links = small_table(spark, paths, "node long, root long")
+    found = connected_components(links.repartition(8), links_per_task=100)
+    assert dict(found.collect()) == dict.fromkeys(range(200), 0) | dict.fromkeys(shuffled, 1000)

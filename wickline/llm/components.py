@@ -3,7 +3,8 @@
 It alternates two steps that keep connectivity and never add links, after Kiveris et al. (2014):
 each task replaces its links by stars around their smallest nodes, and every node hands its larger
 neighbours to its smallest one. Links are dealt by their larger end, so the centre of a huge star
-does not draw them into one task.
+does not draw them into one task. They are counted before each pass, and a pass that needs only one
+task for them is the last.
 """
 
 from collections.abc import Iterator
@@ -20,23 +21,23 @@ LINKS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """For links between ``node`` and ``root``, each node with the smallest one that it reaches.
-
-    Nodes that are the smallest of their component get no row.
-    """
+    """Every node of the links between ``node`` and ``root``, with the smallest that it reaches."""
     ship_package(links.sparkSession)
-    ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
-    links = materialize(links.select(*ends).where("node != root").distinct(), "links")
-    tasks = links.count() // links_per_task + 1
-    while True:
-        stars = links.repartition(tasks, "node").mapInArrow(_local_stars, "node long, root long")
-        links = materialize(stars, "links")
+    links = materialize(_contract(links).where("node != root"), "links")
+    while (tasks := links.count() // links_per_task + 1) > 1:
+        stars = _contract(links.repartition(tasks, "node"))
+        links = materialize(stars.where("node != root"), "links")
         if _is_settled(links):
-            return links
+            return links.union(links.select("root", "root").distinct())
         upward = links.groupBy("node").agg(F.min("root")).toDF("root", "above")
         links = links.join(upward, "root", "left").select(
             "node", F.coalesce("above", "root").alias("root")
         )
+    return _contract(links.coalesce(1))
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    return links.mapInArrow(_local_stars, "node long, root long")
 
 
 def _is_settled(links: DataFrame) -> bool:
@@ -59,5 +60,4 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             root = root[root]
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    below = nodes != nodes[root]
-    yield pa.record_batch({"node": nodes[below], "root": nodes[root][below]})
+    yield pa.record_batch({"node": nodes, "root": nodes[root]})

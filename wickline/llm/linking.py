@@ -9,19 +9,26 @@ and yet no link in any group is missed.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from wickline.operators.joins import Lookup
 from wickline.sources.scratch import materialize
 
 ANCHORS = 8
 OUTPUT_ROWS = 10_000
 
+# ``place`` is that of the root. Only members that may need a second look keep their payload.
+_FOREST = pa.schema(
+    dict.fromkeys(("group", "node", "root", "place"), pa.int64()) | {"payload": pa.binary()}
+)
+
 # Given the payloads of a tile, a function that tells which of some members are linked to one.
 Matcher = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
 
@@ -33,80 +40,88 @@ class BlockSize:
     members: int = 512
     payload_bytes: int = 4 << 20
 
-    def blocks(self) -> Column:
-        by_bytes = F.sum(F.length("payload")) / self.payload_bytes
-        return F.ceil(F.greatest(F.count("*") / self.members, by_bytes))
+    def share(self) -> Column:
+        """How much of a block a member takes."""
+        return F.greatest(F.length("payload") / self.payload_bytes, F.lit(1 / self.members))
 
 
 def link_within_groups(members: DataFrame, matcher: Matcher, size: BlockSize) -> DataFrame:
-    """Links ``node, root`` that connect what ``matcher`` links in rows of ``group, node, payload``."""
-    members = materialize(members, "members")
-    sizes = members.groupBy("group").agg(size.blocks().alias("blocks"))
-    large = materialize(sizes.where("blocks > 1"), "large-groups")
+    """Links ``node, root`` that connect what ``matcher`` links among ``group, node, payload``."""
+    sizes = members.groupBy("group").agg(F.ceil(F.sum(size.share())).alias("blocks"))
+    large = Lookup.of(sizes.where("blocks > 1"), "group")
 
     by_chance = Window.partitionBy("group").orderBy(F.xxhash64("group", "node"))
-    ranked = members.join(large, "group").withColumn("place", F.row_number().over(by_chance))
-    anchors = ranked.where(F.col("place") <= ANCHORS).withColumn(
-        "tile", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    ranked = large.join(members, "inner", "node")
+    ranked = ranked.withColumn("place", F.row_number().over(by_chance))
+    anchors = ranked.where(F.col("place") <= ANCHORS).withColumns(
+        {"tile": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "again": F.lit(False)}
     )
-    dealt = members.join(large, "group", "left").withColumns(
-        {"place": F.lit(ANCHORS + 1), "tile": _block(F.coalesce("blocks", F.lit(1)))}
+    dealt = large.join(members, "left", "node").withColumns(
+        {
+            "place": F.lit(ANCHORS + 1),
+            "tile": _block(F.coalesce("blocks", F.lit(1))),
+            "again": F.isnotnull("blocks"),
+        }
     )
-    forests = materialize(_span_tiles(dealt.unionByName(anchors), matcher), "forests")
-    links = forests.select("node", "root")
-    if large.isEmpty():
-        return links
+    if large.table.isEmpty():
+        return materialize(_span_tiles(dealt, matcher).select("node", "root"), "forests")
 
-    rest = _tiles_beyond_cores(
-        members.join(large, "group", "left_semi"), forests.join(large, "group", "left_semi"), size
-    )
-    return links.union(_span_tiles(rest, matcher).select("node", "root"))
+    forests = materialize(_span_tiles(dealt.unionByName(anchors), matcher), "forests")
+    rest = _span_tiles(_tiles_beyond_cores(forests.dropna(subset="payload"), size), matcher)
+    links = forests.union(materialize(rest, "forests"))
+    return links.where("node != root").select("node", "root")
 
 
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _tiles_beyond_cores(members: DataFrame, forests: DataFrame, size: BlockSize) -> DataFrame:
+def _tiles_beyond_cores(members: DataFrame, size: BlockSize) -> DataFrame:
     """Put each block of a group's outsiders in a tile with every block of that group."""
-    trees = forests.groupBy("group", "root").count()
-    largest = trees.groupBy("group").agg(F.max_by("root", F.struct("count", "root")).alias("root"))
-    core = forests.join(largest, ["group", "root"]).select(
-        "group", F.explode(F.array("node", "root")).alias("node"), F.lit(True).alias("in_core")
-    )
-    marked = members.join(core.distinct(), ["group", "node"], "left").fillna({"in_core": False})
-    marked = materialize(marked, "cores")
 
-    sides = marked.groupBy("group", "in_core").agg(size.blocks().alias("blocks"))
-    counts = sides.groupBy("group").agg(
-        F.sum(F.when(~F.col("in_core"), F.col("blocks"))).alias("outer"),
-        F.sum("blocks").alias("total"),
-    )
-    in_core, outer, total = F.col("in_core"), F.col("outer"), F.col("total")
-    own = F.when(in_core, outer + _block(total - outer)).otherwise(_block(outer))
-    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(total) - 1)
-    paired = marked.join(counts.where(outer > 0), "group").withColumn("other", F.explode(partners))
-    tile = F.least(own, "other") * total + F.greatest(own, "other")
-    return paired.withColumns({"tile": tile, "place": (~in_core).cast("int")})
+    def with_core(anchor: int) -> Column:
+        reaches = F.col("place") == anchor
+        outer, inner = (F.sum(side.cast("int") * size.share()) for side in (~reaches, reaches))
+        return F.struct(
+            F.ceil(outer).alias("outer"), F.ceil(inner).alias("inner"), F.lit(anchor).alias("core")
+        )
+
+    fewest_outsiders = F.least(*map(with_core, range(1, ANCHORS + 1))).alias("plan")
+    plans = members.groupBy("group").agg(fewest_outsiders).select("group", "plan.*")
+    outer, inner, in_core = F.col("outer"), F.col("inner"), F.col("place") == F.col("core")
+    planned = Lookup.of(plans.where(outer > 0), "group").join(members, "inner", "node")
+
+    own = F.when(in_core, outer + _block(inner)).otherwise(_block(outer))
+    partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
+    tile = F.least(own, "other") * (outer + inner) + F.greatest(own, "other")
+    paired = planned.withColumn("other", F.explode(partners))
+    return paired.withColumns({"tile": tile, "again": F.lit(False)})
 
 
 def _span_tiles(members: DataFrame, matcher: Matcher) -> DataFrame:
-    """``group, node, root`` for members that reach an earlier ``place`` within their ``tile``."""
+    """Each member with the first, by ``place``, that it reaches within its ``tile``."""
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int]]:
+    def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        found = []
         for (group, _), tile in groupby(rows, itemgetter(0, 1)):
-            _, _, nodes, payloads = zip(*tile, strict=True)
-            for member, root in _spanning_forest(len(nodes), matcher(list(payloads))):
-                yield group, nodes[member], nodes[root]
-
-    def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(links(batches), OUTPUT_ROWS):
-            yield pa.record_batch(list(np.array(some, np.int64).T), ["group", "node", "root"])
-
-    tiles = members.repartition("group", "tile").sortWithinPartitions("group", "tile", "place", "node")
-    tiles = tiles.select("group", "tile", "node", "payload")
-    return tiles.mapInArrow(span, "group long, node long, root long")
+            _, _, places, nodes, again, payloads = zip(*tile, strict=True)
+            roots = dict(_spanning_forest(len(nodes), matcher(list(payloads))))
+            for member, node in enumerate(nodes):
+                if (root := roots.get(member, member)) != member or again[member]:
+                    kept = payloads[member] if again[member] else None
+                    found.append((group, node, nodes[root], places[root], kept))
+            if any(again) or len(found) >= OUTPUT_ROWS:
+                yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_FOREST)))
+                found = []
+        yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_FOREST)))
+
+    order = "group", "tile", "place", "node"
+    in_tile = Window.partitionBy(*order[:2]).orderBy(*order[2:])
+    alone = F.lag("node").over(in_tile).isNull() & F.lead("node").over(in_tile).isNull()
+    tiles = members.withColumn("alone", alone).where("again OR NOT alone")
+    tiles = tiles.sortWithinPartitions(*order).select(*order, "again", "payload")
+    return tiles.mapInArrow(span, from_arrow_schema(_FOREST))
 
 
 def _spanning_forest(

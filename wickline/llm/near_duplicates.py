@@ -22,6 +22,7 @@ from wickline.llm.expressions import or_empty, whole_row
 from wickline.llm.linking import BlockSize, link_within_groups
 from wickline.llm.signatures import MinHash
 from wickline.llm.workers import ship_package
+from wickline.operators.joins import Lookup
 from wickline.sources.scratch import materialize
 
 SKETCH = pa.schema(
@@ -85,26 +86,39 @@ def _classify(documents: DataFrame, method: MinHash, size: BlockSize) -> DataFra
     numbered = _sketch(texts, method).withColumn("node", F.monotonically_increasing_id())
     sketches = materialize(numbered, "sketches")
 
-    by_id = F.struct(F.isnull("key.doc_id"), "key", "node")
-    first = F.min_by(F.struct("key", "node"), by_id).alias("first")
-    sets = sketches.where("n_shingles > 0").groupBy("fingerprint").agg(first)
-    sets = materialize(sets.select("fingerprint", "first.*"), "sets")
-
-    candidates = _band_mates(sketches.join(sets, "node", "left_semi"))
-    plausible = link_within_groups(candidates, method.plausible, size)
-    families = _members(connected_components(plausible)).join(sets.drop("fingerprint"), "node")
-    suspects = texts.join(materialize(families, "families"), "key").dropDuplicates(["node"])
-    confirmed = link_within_groups(_full_sets(suspects, method), method.confirmed, size)
-
-    classes = sets.join(connected_components(confirmed), "node", "left")
-    classes = classes.withColumn("root", F.coalesce("root", "node"))
-    survivors = classes.groupBy("root").agg(F.min_by("key", by_id).alias("survivor"))
-    by_set = classes.join(survivors, "root").select("fingerprint", "survivor")
-    return sketches.join(by_set, "fingerprint", "left").select(
+    # A struct is ordered by its fields in turn, so the least is that of the smallest id.
+    no_id = F.isnull("key.doc_id").alias("no_id")
+    first = F.min(F.struct(no_id, "key", "node", "bands", "signature"))
+    by_set = sketches.where("n_shingles > 0").groupBy("fingerprint")
+    sets = by_set.agg(F.count("*").alias("copies"), first.alias("first"))
+    sets = materialize(sets.select("fingerprint", "copies", "first.*"), "sets")
+
+    buckets = sets.selectExpr("explode(bands) AS group", "node", "signature AS payload")
+    families = _components(link_within_groups(buckets, method.plausible, size))
+    members = families.join(sets, "inner", "node").selectExpr("key", "root AS group", "node")
+    suspects = Lookup.of(members, "key").join(texts, "inner", "key").dropDuplicates(["node"])
+    full_sets = materialize(_full_sets(suspects, method), "shingles")
+    classes = _components(link_within_groups(full_sets, method.confirmed, size))
+
+    return _survivors(sets, classes).join(sketches, "left", "node").select(
         "key", "n_shingles", F.coalesce("survivor", "key").alias("survivor")
     )
 
 
+def _components(links: DataFrame) -> Lookup:
+    return Lookup.of(connected_components(links), "node")
+
+
+def _survivors(sets: DataFrame, classes: Lookup) -> Lookup:
+    """The survivor for each shingle set that has copies or links."""
+    rooted = classes.join(sets, "left", "node").where("root IS NOT NULL OR copies > 1")
+    first = F.min(F.struct("no_id", "key"))["key"].alias("survivor")
+    by_root = Lookup.of(rooted.dropna(subset="root").groupBy("root").agg(first), "root")
+    survivor = F.coalesce("survivor", "key").alias("survivor")
+    by_set = by_root.join(rooted, "left", "node").select("fingerprint", survivor)
+    return Lookup.of(by_set, "fingerprint")
+
+
 def _sketch(texts: DataFrame, method: MinHash) -> DataFrame:
     def describe(text: bytes) -> tuple:
         shingles = method.shingles(text)
