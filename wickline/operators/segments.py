@@ -23,6 +23,8 @@ IS_COPY = "_is_copy"
 
 # Bounds the sample, the list of cuts and the table of carried totals, whatever the input size.
 MAX_SEGMENTS = 20_000
+# Segments grow no larger, however few partitions the session has, until there are that many.
+LARGE_SEGMENT_ROWS = 5_000_000
 # Several segments per shuffle partition even out hash collisions between them.
 SEGMENTS_PER_PARTITION = 4
 MIN_SAMPLES_PER_SEGMENT = 64
@@ -63,7 +65,8 @@ def segment_count(spark: SparkSession) -> int:
 
 def segment_rows(spark: SparkSession, total: int) -> int:
     """The size of a segment in a table of ``total`` rows."""
-    return max(total // segment_count(spark), MIN_SEGMENT_ROWS.get(spark))
+    wanted = min(total // segment_count(spark), LARGE_SEGMENT_ROWS)
+    return max(wanted, total // MAX_SEGMENTS, MIN_SEGMENT_ROWS.get(spark))
 
 
 def whole_series(rows: DataFrame, series: SeriesOrder) -> Segments:
