@@ -84,6 +84,6 @@ def test_unusable_rows_take_no_part_and_ties_go_to_smaller_ids(spark):
         (0, 3, 2.0),
         (0, 4, -1.0),
     ]
-    for without_answer in ([], unusable, usable[:1], usable[2:]):
+    for without_answer in ([], unusable, usable[:1] * 200_000, usable[2:]):
         nothing = search(without_answer)
         assert (nothing.dtypes, nothing.count()) == (found.dtypes, 0)

@@ -164,8 +164,10 @@ def nearest_neighbours(
 def _sample(rows: DataFrame, count: int, bound: int, seed: int) -> pa.Table:
     """At most ``bound`` rows, chosen by hash. Tasks pass on only about twice as many in all."""
     draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id", "embedding"), F.lit(max(count, 1)))
-    drawn = rows.where(draw < 2 * bound).orderBy(draw, "vec_id", "embedding")
-    return drawn.select("vec_id", "embedding").limit(bound).toArrow()
+    rows = rows.select("vec_id", "embedding")
+    drawn = rows.where(draw < 2 * bound).orderBy(draw, *rows.columns).limit(bound).toArrow()
+    # Repeats of a row share its draw, so a table of nothing else can draw a blank.
+    return drawn if drawn.num_rows else rows.limit(bound).toArrow()
 
 
 def _neighbour_graph(rows: DataFrame, points: np.ndarray, degree: int) -> np.ndarray:
