@@ -25,7 +25,7 @@ from wickline.llm.lattice import Lattice, PieceModel
 from wickline.llm.workers import broadcast_tokenizer
 
 # Texts that share a lattice. A longer text gets one to itself.
-LATTICE_BYTES = 1 << 20
+LATTICE_BYTES = 4 << 20
 
 _SAMPLE_COLUMNS = (
     "sample int, piece_ids array<int>, log_probability double, log_inclusion double, "
