@@ -9,7 +9,7 @@ import json
 from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import count, pairwise
+from itertools import count, islice, pairwise
 
 import pyarrow as pa
 import regex
@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from wickline.llm.expressions import or_empty
 from wickline.llm.workers import broadcast_tokenizer
 
-REMEMBERED_WORDS = 340_000
+REMEMBERED_WORDS = 690_000
 LONGEST_REMEMBERED = 48
 
 _NO_SYMBOL = -1
@@ -137,7 +137,10 @@ class TokenCounter:
 
 
 class _Memo(dict):
-    """Remembers a function's results for short keys, and starts afresh when it is full."""
+    """Remembers a function's results for short keys.
+
+    When it is full it forgets its newest quarter, since common words are those that came early.
+    """
 
     def __init__(self, function: Callable[[bytes], int]) -> None:
         self._function = function
@@ -146,7 +149,9 @@ class _Memo(dict):
         value = self._function(key)
         if len(key) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
+                earliest = dict(islice(self.items(), REMEMBERED_WORDS * 3 // 4))
                 self.clear()
+                self.update(earliest)
             self[key] = value
         return value
 
