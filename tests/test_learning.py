@@ -63,7 +63,7 @@ def test_preparation_fills_scales_and_encodes_from_training_rows(spark):
     training = TrainingSet.whole(examples(spark, rows))
     preparation = fit_preparations(training, [0])[0]
     assert (preparation.symbols, preparation.commonest) == (["A", "b'\\"], "b'\\")
-    high, close = preparation.inputs
+    high, close = preparation.inputs.used
     assert (high.fill_value, high.center, high.scale) == pytest.approx((3, 4, math.sqrt(10)))
     assert (close.name, close.center, close.scale) == ("close", 5, 1)
 

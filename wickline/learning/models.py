@@ -50,13 +50,15 @@ class ModelSpec:
     """How to build a model, and in which form it takes its inputs.
 
     An iterative fit runs hundreds of short stages, so a task is worth starting only for
-    ``min_rows_per_task`` rows. That is None for a model which is solved in one pass.
+    ``min_rows_per_task`` rows. That is None for a model which is solved in one pass. A fit holds
+    ``state_per_row`` numbers for each row beside its inputs.
     """
 
     name: str
     build: Callable[[SparkSession, Preparation], Estimator]
     form: InputForm
     min_rows_per_task: int | None = 20_000
+    state_per_row: int = 0
     overrides: Mapping[str, Any] = field(default_factory=dict)
 
     @property
@@ -74,7 +76,8 @@ class ModelSpec:
         busy = min(preparation.rows // self.min_rows_per_task + 1, max(round(cores), 1))
         is_dense = self.form == InputForm.FILLED
         width = preparation.width if is_dense else len(preparation.inputs.used) + 1
-        return max(busy, math.ceil(preparation.rows * width / MAX_CELLS_PER_TASK))
+        cells = preparation.rows * (width + self.state_per_row)
+        return max(busy, math.ceil(cells / MAX_CELLS_PER_TASK))
 
     def estimator(self, spark: SparkSession, preparation: Preparation) -> Estimator:
         columns = {"featuresCol": VECTOR, "labelCol": LABEL_OF[self.model_type]}
@@ -118,6 +121,7 @@ def _forest(spark: SparkSession, preparation: Preparation) -> Estimator:
         numTrees=FOREST_TREES,
         maxDepth=forest_depth(preparation, preparation.width, MAX_FOREST_BYTES.get(spark)),
         maxBins=FOREST_BINS,
+        cacheNodeIds=True,
         featureSubsetStrategy="all",
         seed=SEED,
     )
@@ -128,6 +132,7 @@ def _balanced_forest(spark: SparkSession, preparation: Preparation) -> Estimator
         numTrees=FOREST_TREES,
         maxDepth=forest_depth(preparation, preparation.width**0.5, MAX_FOREST_BYTES.get(spark)),
         maxBins=FOREST_BINS,
+        cacheNodeIds=True,
         featureSubsetStrategy="sqrt",
         weightCol=CLASS_WEIGHT,
         seed=SEED,
@@ -137,10 +142,10 @@ def _balanced_forest(spark: SparkSession, preparation: Preparation) -> Estimator
 LINEAR = ModelSpec("regressor_lin", _least_squares, InputForm.SCALED, min_rows_per_task=None)
 BOOSTED = ModelSpec("regressor_gbr", _boosted_trees, InputForm.FILLED)
 LOGISTIC = ModelSpec("classifier_log", _logistic, InputForm.ROTATED)
-FOREST = ModelSpec("regressor_rf", _forest, InputForm.FILLED, min_rows_per_task=4_000)
-FOREST_DIRECTION = ModelSpec(
-    "classifier_rf", _balanced_forest, InputForm.FILLED, min_rows_per_task=4_000
-)
+# For each tree, a row has its bootstrap count and the node that it has reached.
+_FOREST_TASKS = {"min_rows_per_task": 4_000, "state_per_row": 2 * FOREST_TREES}
+FOREST = ModelSpec("regressor_rf", _forest, InputForm.FILLED, **_FOREST_TASKS)
+FOREST_DIRECTION = ModelSpec("classifier_rf", _balanced_forest, InputForm.FILLED, **_FOREST_TASKS)
 
 # Slowest first, which is the order in which fits are started.
 SERVED_MODELS = (BOOSTED, LOGISTIC, LINEAR)
