@@ -75,7 +75,8 @@ def test_unusable_rows_take_no_part_and_ties_go_to_smaller_ids(spark):
 
     def search(rows):
         given = with_clashing_columns(small_table(spark, rows, VECTORS))
-        return nearest_neighbours(given, F.col("vec_id") % 20 == 0)
+        settings = IndexSettings(sample_rows=8)
+        return nearest_neighbours(given, F.col("vec_id") % 20 == 0, 20, settings)
 
     found = search(usable + unusable)
     assert columns(records(found, "rank"), "query_id", "vec_id", "score") == [
@@ -84,6 +85,6 @@ def test_unusable_rows_take_no_part_and_ties_go_to_smaller_ids(spark):
         (0, 3, 2.0),
         (0, 4, -1.0),
     ]
-    for without_answer in ([], unusable, usable[:1] * 200_000, usable[2:]):
+    for without_answer in ([], unusable, usable[:1] * 2000, usable[2:]):
         nothing = search(without_answer)
         assert (nothing.dtypes, nothing.count()) == (found.dtypes, 0)

@@ -1,8 +1,10 @@
 """Minimum-covariance-determinant (MCD) estimates for any number of groups, in DataFrame functions.
 
 The estimate of a group is the mean and covariance of the share of its points whose covariance has
-the smallest determinant. It is found by concentration steps (Rousseeuw and Van Driessen, 1999) from
-a median start: measure every point by the present estimate, then refit on the nearest ones.
+the smallest determinant. It is found by concentration steps (Rousseeuw and Van Driessen, 1999):
+measure every point by the present estimate, then refit on the nearest ones. The first step takes
+the points that lie nearest to the median along every axis and every diagonal of two axes, so that
+outliers which only break a correlation do not capture the estimate.
 
 A step is one aggregation over all points. It sums their moments by group and by thin shells of
 distance, so a group of any size shrinks to a few hundred rows before it is shuffled. The matrix
@@ -11,6 +13,7 @@ algebra is unrolled into column expressions, and no estimate is ever collected.
 
 import math
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -65,28 +68,37 @@ def fit_mcd(
     Returns ``group``, ``center``, ``log_determinant`` and ``whitening``, which has the rows of the
     inverse Cholesky factor of the covariance.
     """
-    estimates = Lookup.of(_median_start(points, noise, min_points), "group")
+    measured = _outlyingness(points, noise, min_points)
     for _ in range(max_steps):
-        measured = estimates.join(points, "inner", "point")
         estimates = Lookup.of(_concentrate(measured, noise, support), "group")
         if estimates.table.where(F.abs("gain") > tolerance).isEmpty():
             break
+        measured = estimates.join(points, "inner", "point")
+        measured = measured.withColumn("distance", squared_distance(len(noise)))
     return estimates.table.drop("gain")
 
 
-def _median_start(points: DataFrame, noise: Sequence[float], min_points: int) -> DataFrame:
-    """Medians and quartile ranges. Rounding bounds the values that an exact percentile keeps."""
-    axes = range(len(noise))
+def _outlyingness(points: DataFrame, noise: Sequence[float], min_points: int) -> DataFrame:
+    """Each point's largest squared robust z-score over the axes and diagonals, as ``distance``.
+
+    Values are in units of ``noise``. Rounding them bounds what an exact percentile has to keep.
+    """
+    axes = [f"point[{i}] * {1 / deviation}D" for i, deviation in enumerate(noise)]
+    diagonals = [f"({a} {sign} {b}) * sqrt(0.5)" for a, b in combinations(axes, 2) for sign in "+-"]
+    projected = points.withColumn("views", F.expr(_array(axes + diagonals)))
     quartiles = [
-        F.percentile(F.round(F.col("point")[i] / step) * step, [0.25, 0.5, 0.75]).alias(f"q{i}")
-        for i, step in enumerate(deviation / 4 for deviation in noise)
+        f"percentile(rint(views[{view}] * 4) * 0.25D, array(0.25, 0.5, 0.75))"
+        for view in range(len(axes + diagonals))
     ]
-    groups = points.groupBy("group").agg(F.count("*").alias("n"), *quartiles)
-    spreads = [f"hypot((q{i}[2] - q{i}[0]) / {NORMAL_IQR}D, {noise[i]}D)" for i in axes]
-    return groups.where(F.col("n") >= min_points).selectExpr(
+    groups = projected.groupBy("group").agg(
+        F.count("*").alias("points"), F.expr(_array(quartiles)).alias("quartiles")
+    )
+    large = Lookup.of(groups.where(F.col("points") >= min_points), "group")
+    score = f"(view, q) -> pow((view - q[1]) / hypot((q[2] - q[0]) / {NORMAL_IQR}D, 1), 2)"
+    return large.join(projected, "inner", "point").selectExpr(
         "group",
-        f"{_array([f'q{i}[1]' for i in axes])} AS center",
-        f"{_array([_array(['0D'] * i + [f'1 / {spreads[i]}']) for i in axes])} AS whitening",
+        "point",
+        f"array_max(zip_with(views, quartiles, {score})) AS distance",
         "double('inf') AS log_determinant",
     )
 
@@ -98,7 +110,7 @@ def _concentrate(measured: DataFrame, noise: Sequence[float], support: float) ->
     moments = {f"m{i}": f"point[{i}]" for i in range(size)}
     moments |= {f"m{i}_{j}": f"point[{i}] * point[{j}]" for i, j in cells}
 
-    shell = F.floor(F.log2(1 + squared_distance(size)) * SHELLS_PER_DOUBLING).alias("shell")
+    shell = F.floor(F.log2(1 + F.col("distance")) * SHELLS_PER_DOUBLING).alias("shell")
     shells = measured.groupBy("group", F.col("log_determinant").alias("before"), shell).agg(
         F.count("*").alias("n"), *(F.expr(f"sum({term}) AS {m}") for m, term in moments.items())
     )
