@@ -134,19 +134,6 @@ def _sketch(texts: DataFrame, method: MinHash) -> DataFrame:
     return texts.mapInArrow(sketch, SKETCHED_TEXT)
 
 
-def _band_mates(sketches: DataFrame) -> DataFrame:
-    """The buckets with two nodes or more. Signatures are fetched only for their members."""
-    entries = sketches.select(F.explode("bands").alias("group"), "node")
-    shared = entries.groupBy("group").count().where("count > 1")
-    signatures = sketches.select("node", F.col("signature").alias("payload"))
-    return entries.join(shared, "group", "left_semi").join(signatures, "node")
-
-
-def _members(components: DataFrame) -> DataFrame:
-    nodes = F.explode(F.array("node", "root")).alias("node")
-    return components.select(F.col("root").alias("group"), nodes).distinct()
-
-
 def _full_sets(suspects: DataFrame, method: MinHash) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
