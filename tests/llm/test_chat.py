@@ -8,8 +8,14 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 from tests.support import column, columns, records
-from wickline.llm.chat import HEADED_TURNS, digest_conversations, format_conversations
+from wickline.llm.chat import (
+    HEADED_TURNS,
+    TURNS_PER_PART,
+    digest_conversations,
+    format_conversations,
+)
 from wickline.llm.tables import SCHEMAS
+from wickline.session import configured
 from wickline.sources.tables import small_table
 
 TAGGED_TURNS = replace(
@@ -37,7 +43,7 @@ def test_only_the_assistants_text_is_under_the_mask(spark):
 def test_hostile_texts_and_roles_are_read_back_exactly(spark, template):
     draw = random.Random(0)
     fragments = [*"\\e01#<|>\n: +%", "###", "</turn>", "</tur", "### Assistant: ", "<|end|>"]
-    texts = ["".join(draw.choices(fragments, k=draw.randint(0, 9))) for _ in range(2000)]
+    texts = ["".join(draw.choices(fragments, k=draw.randint(0, 9))) for _ in range(4000)]
     texts += [*ODD_TEXTS, "long " * 200_000]
     roles = ["user", "assistant", "assistant", "Assistant", None, "a: b</turn>\n+?"]
     ids = [None, *range(30), *[99] * 20]
@@ -72,6 +78,38 @@ def test_ties_repeats_null_turns_and_empty_tables(spark):
     assert digest_conversations(format_conversations(turns(spark, []))).collect() == []
 
 
+@pytest.mark.parametrize("conv_id, turn", [(1, 0), (None, None)])
+def test_a_flood_of_tied_turns_is_cut_into_bounded_parts(spark, as_if_large, conv_id, turn):
+    said = [("user" if n % 3 else "assistant", f"é{n % 2500}") for n in range(3000)]
+    said += [("user", "same start " * 30 + str(n)) for n in range(600)]
+    parts = format_conversations(turns(spark, [(conv_id, turn, *each) for each in said]))
+    found = records(parts, "part")
+    assert len({part >> 32 for part in column(found, "part")}) > 8
+    assert max(map(len, column(found, "segments"))) == 3 * TURNS_PER_PART
+    expected = (f"### {role.title()}: {text}</turn>\n" for role, text in sorted(said))
+    assert "".join(column(found, "text")) == "".join(expected)
+
+
+def test_one_wrong_turn_flags_every_stretch_of_its_conversation(spark, as_if_large):
+    rows = [(key, n, ("user", "assistant")[n % 2], "x") for key in (1, 2) for n in range(4000)]
+    rows.remove((2, 3001, "assistant", "x"))
+    found = records(format_conversations(turns(spark, rows)))
+    assert len({part >> 32 for part in column(found, "part")}) > 8
+    assert set(columns(found, "conv_id", "valid_order")) == {(1, True), (2, False)}
+
+
+@pytest.mark.parametrize("length", [2, 4000])
+def test_texts_are_shuffled_once_even_without_a_broadcast(spark, as_if_large, length):
+    given = spark.range(4000).selectExpr(
+        f"id div {length} AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text"
+    )
+    fixed_plan = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, fixed_plan):
+        plan = format_conversations(given)._jdf.queryExecution().executedPlan().toString()
+    text_side = [line for line in plan.splitlines() if line.lstrip().startswith(":")]
+    assert sum("Exchange" in line for line in text_side) == 1
+
+
 @pytest.mark.parametrize("change", [{"closing": "###"}, {"closing": "\n"}, {"controls": ("end",)}])
 def test_ambiguous_templates_are_refused(change):
     with pytest.raises(ValueError):

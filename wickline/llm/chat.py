@@ -1,8 +1,9 @@
 """Chat formatting from a declarative template, with a state machine that checks the turn order.
 
-A conversation is formatted in parts of at most ``TURNS_PER_PART`` turn numbers, so even an endless
-one is shared among tasks. For each part, the machine is run from all its states. Those state maps
-compose in order, which gives the verdict on the whole without gathering its turns.
+A conversation too long for one task is cut into consecutive stretches, and each stretch is
+formatted in parts of at most ``TURNS_PER_PART`` turns, however these are numbered. For each part,
+the machine is run from all its states. Those state maps compose in order, first within a stretch
+and then across stretches, which gives the verdict on the whole without gathering its turns.
 """
 
 import hashlib
@@ -12,15 +13,20 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm.expressions import let, or_empty
 from wickline.llm.workers import ship_package
+from wickline.operators.segments import SEGMENT, SeriesOrder, cut_series
 
 TURNS_PER_PART = 256
 
 _REJECTED = -1
+_STRETCH = "conversation", "stretch"
+_ROLE_ORDER = "unnumbered", "turn", "role"
+# Cuts are sent to every task, so they name only this much of a text. It places rows, nothing more.
+_CUT_CHARACTERS = 256
 _DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long, valid_order boolean"
@@ -130,30 +136,13 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = HEADED_TURNS
     last, ties go by role and text, and a repeated row is a turn each time. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    turn = F.col("turn").cast("long")
-    last_part = F.lit((1 << 63) - 1)
-    rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.call_function("div", turn, F.lit(TURNS_PER_PART)), last_part).alias("part"),
-        turn,
-        or_empty("role").alias("role"),
-        F.make_valid_utf8(or_empty("text")).alias("text"),
-    )
-    by_part = rows.groupBy("conversation", "part")
-
-    maps = by_part.agg(template.state_map(_in_order("turn", "role")["role"]).alias("states"))
-    final = F.aggregate(
-        _in_order("part", "states")["states"],
-        F.lit(0),
-        lambda state, states: F.coalesce(F.get(states, state), F.lit(_REJECTED)),
-    )
-    verdicts = maps.groupBy("conversation").agg((final != _REJECTED).alias("valid_order"))
-
-    spoken = _in_order("turn", "role", "text")
-    segments = F.flatten(F.transform(spoken, lambda t: template.segments(t["role"], t["text"])))
-    parts = by_part.agg(segments.alias("segments")).join(verdicts, "conversation")
+    rows = _in_stretches(turns)
+    segments = F.flatten(F.transform("turns", lambda t: template.segments(t["role"], t["text"])))
+    parts = _in_parts(rows, *_ROLE_ORDER, "text").withColumn("segments", segments)
     text = F.concat_ws("", "segments.text").alias("text")
-    return parts.select("conversation.conv_id", "part", "segments", text, "valid_order")
+    # The parts already lie together by stretch, so this join does not move them again.
+    judged = parts.join(_verdicts(rows, template), list(_STRETCH))
+    return judged.select("conversation.conv_id", "part", "segments", text, "valid_order")
 
 
 def digest_conversations(parts: DataFrame, template: ChatTemplate = HEADED_TURNS) -> DataFrame:
@@ -178,6 +167,49 @@ def digest_conversations(parts: DataFrame, template: ChatTemplate = HEADED_TURNS
     return ordered.mapInArrow(_digest_batches, _DIGESTS)
 
 
+def _in_stretches(turns: DataFrame) -> DataFrame:
+    """Each turn with its ``conversation``, which is never null, and its ``stretch`` of that."""
+    rows = turns.select(
+        "conv_id",
+        F.isnull("turn").alias("unnumbered"),
+        F.col("turn").cast("long"),
+        or_empty("role").alias("role"),
+        F.make_valid_utf8(or_empty("text")).alias("text"),
+    ).withColumn("lead", F.substring("text", 1, _CUT_CHARACTERS))
+    cut = cut_series(rows, SeriesOrder(("conv_id",), ("turn", "role", "lead")), before=0, after=0)
+    return cut.rows.withColumns(
+        {"conversation": F.struct("conv_id"), "stretch": F.col(SEGMENT).cast("long")}
+    )
+
+
+def _in_parts(rows: DataFrame, *order: str) -> DataFrame:
+    """One row per ``part`` of a stretch, with the ``order`` columns of its ``turns``, sorted."""
+    position = F.row_number().over(Window.partitionBy(*_STRETCH).orderBy(*order)) - 1
+    part = F.shiftleft("stretch", 32) + F.floor(position / TURNS_PER_PART)
+    by_part = rows.withColumn("part", part).groupBy(*_STRETCH, "part")
+    return by_part.agg(_in_order(*order).alias("turns"))
+
+
+def _verdicts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For each stretch, whether the machine accepts the roles of its whole conversation."""
+
+    def follow(states: Column, then: Column) -> Column:
+        return F.transform(states, lambda state: F.coalesce(F.get(then, state), F.lit(_REJECTED)))
+
+    def composed(order: str) -> Column:
+        unmoved = F.lit(list(range(len(template.transitions))))
+        return F.aggregate(_in_order(order, "states")["states"], unmoved, follow)
+
+    parts = _in_parts(rows, *_ROLE_ORDER)
+    parts = parts.withColumn("states", template.state_map(F.col("turns.role")))
+    stretches = parts.groupBy(*_STRETCH).agg(composed("part").alias("states"))
+    whole = stretches.groupBy("conversation").agg(
+        F.collect_list("stretch").alias("stretches"),
+        (composed("stretch")[0] != _REJECTED).alias("valid_order"),
+    )
+    return whole.select("conversation", F.explode("stretches").alias("stretch"), "valid_order")
+
+
 def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = (part for batch in batches for part in batch.to_pylist())
     digests = (_digest(own) for _, own in groupby(parts, itemgetter("conv_id")))
