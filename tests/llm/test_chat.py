@@ -85,6 +85,7 @@ def test_a_flood_of_tied_turns_is_cut_into_bounded_parts(spark, as_if_large, con
     parts = format_conversations(turns(spark, [(conv_id, turn, *each) for each in said]))
     found = records(parts, "part")
     assert len({part >> 32 for part in column(found, "part")}) > 8
+    assert set(column(found, "n_parts")) == {len(found)}
     assert max(map(len, column(found, "segments"))) == 3 * TURNS_PER_PART
     expected = (f"### {role.title()}: {text}</turn>\n" for role, text in sorted(said))
     assert "".join(column(found, "text")) == "".join(expected)

@@ -129,7 +129,7 @@ HEADED_TURNS = ChatTemplate(
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = HEADED_TURNS) -> DataFrame:
-    """``conv_id, part, segments, text, valid_order``; a conversation is its parts in order.
+    """``conv_id, part, n_parts, segments, text, valid_order``; parts in order make a conversation.
 
     A conversation whose order the machine rejects is formatted all the same, and flagged. Null
     texts and roles are empty, and rows with a null id form one conversation. Null turn numbers come
@@ -142,13 +142,14 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = HEADED_TURNS
     text = F.concat_ws("", "segments.text").alias("text")
     # The parts already lie together by stretch, so this join does not move them again.
     judged = parts.join(_verdicts(rows, template), list(_STRETCH))
-    return judged.select("conversation.conv_id", "part", "segments", text, "valid_order")
+    return judged.select("conversation.conv_id", "part", "n_parts", "segments", text, "valid_order")
 
 
 def digest_conversations(parts: DataFrame, template: ChatTemplate = HEADED_TURNS) -> DataFrame:
     """Read formatted conversations back, and digest their turns and their text under the mask.
 
-    A hash must see a conversation in order, so its parts stream through one task, one at a time.
+    A conversation of one part is hashed where it lies, so its text is not shuffled. A hash must see
+    a longer one in order, so its parts stream through one task, one at a time.
     """
     ship_package(parts.sparkSession)
     turns = F.col("turns")
@@ -157,13 +158,20 @@ def digest_conversations(parts: DataFrame, template: ChatTemplate = HEADED_TURNS
     read_back = parts.withColumn("turns", template.parse(F.col("text"))).select(
         F.col("conv_id").cast("long"),
         "part",
+        (F.col("n_parts") == 1).alias("hashed"),
         "valid_order",
         F.size(turns).alias("n_turns"),
         F.length("text").alias("n_chars"),
         F.concat_ws("", lines).alias("spoken"),
         F.concat_ws("", F.transform(masked, lambda text: template.unescape(text))).alias("learned"),
     )
-    ordered = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    reduced = read_back.withColumn("loss_chars", F.length("learned")).withColumns(
+        {
+            name: F.when(F.col("hashed"), F.sha2(name, 256)).otherwise(F.col(name))
+            for name in ("spoken", "learned")
+        }
+    )
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return ordered.mapInArrow(_digest_batches, _DIGESTS)
 
 
@@ -191,7 +199,7 @@ def _in_parts(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def _verdicts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each stretch, whether the machine accepts the roles of its whole conversation."""
+    """For each stretch, its conversation's ``n_parts`` and whether the machine accepts it."""
 
     def follow(states: Column, then: Column) -> Column:
         return F.transform(states, lambda state: F.coalesce(F.get(then, state), F.lit(_REJECTED)))
@@ -202,12 +210,15 @@ def _verdicts(rows: DataFrame, template: ChatTemplate) -> DataFrame:
 
     parts = _in_parts(rows, *_ROLE_ORDER)
     parts = parts.withColumn("states", template.state_map(F.col("turns.role")))
-    stretches = parts.groupBy(*_STRETCH).agg(composed("part").alias("states"))
+    stretches = parts.groupBy(*_STRETCH).agg(
+        F.count("*").alias("n_parts"), composed("part").alias("states")
+    )
     whole = stretches.groupBy("conversation").agg(
         F.collect_list("stretch").alias("stretches"),
+        F.sum("n_parts").alias("n_parts"),
         (composed("stretch")[0] != _REJECTED).alias("valid_order"),
     )
-    return whole.select("conversation", F.explode("stretches").alias("stretch"), "valid_order")
+    return whole.withColumn("stretch", F.explode("stretches")).drop("stretches")
 
 
 def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,14 +236,14 @@ def _digest(parts: Iterable[dict]) -> dict:
         spoken.update(part["spoken"].encode())
         learned.update(part["learned"].encode())
         n_turns += part["n_turns"]
-        loss_chars += len(part["learned"])
+        loss_chars += part["loss_chars"]
         formatted_chars += part["n_chars"]
     return {
         "conv_id": part["conv_id"],
         "n_turns": n_turns,
-        "turns_sha256": spoken.hexdigest(),
+        "turns_sha256": part["spoken"] if part["hashed"] else spoken.hexdigest(),
         "loss_chars": loss_chars,
-        "loss_sha256": learned.hexdigest(),
+        "loss_sha256": part["learned"] if part["hashed"] else learned.hexdigest(),
         "formatted_chars": formatted_chars,
         "valid_order": part["valid_order"],
     }
