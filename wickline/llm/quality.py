@@ -3,6 +3,9 @@
 A document is described by six transformed statistics and rejected if their Mahalanobis distance
 from the minimum-covariance-determinant estimate of its language and source is too large. All of it
 is DataFrame functions. Texts are measured in one pass and never shuffled for it.
+
+Copies and near copies share one weight in an estimate, so that no text becomes the norm by being
+repeated. They are told by their words, since distinct texts may well agree in their statistics.
 """
 
 from collections.abc import Callable
@@ -18,6 +21,11 @@ from wickline.sources.scratch import materialize
 
 WINDOW_WORDS = 3
 
+# A text has so many marks, each made of a run of neighbours among its lowest window hashes.
+MARKS = 6
+MARK_WINDOWS = 4
+LOWEST_WINDOWS = 64
+
 # Each transformed statistic, and the deviation in it that is harmless in any corpus. Logarithms of
 # sizes and arcsine roots of shares are nearer to a normal distribution than the raw values.
 STATISTICS = {
@@ -45,6 +53,7 @@ class QualityRules:
 
     ``support`` is the share of a group that its estimate rests on. A language and source with fewer
     than ``min_group`` documents is judged by its language, and failing that by the whole corpus.
+    In both, a document and its copies count as one.
     """
 
     min_words: int = 50
@@ -58,9 +67,9 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
     """One row per input row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``distance``, ``kept``.
 
     A null text has no words and fails the fixed limits. A null language or source is a value like
-    any other, and a null id is passed on. Repeated rows each count and get the same verdict. The
-    distance is null without words, or if the whole corpus is under ``min_group``; the fixed limits
-    then decide alone. Other columns are ignored, and an empty table gives an empty result.
+    any other, and a null id is passed on. Repeated rows share one weight and each get the same
+    verdict. The distance is null without words, or if the whole corpus is under ``min_group``; the
+    fixed limits then decide alone. Other columns are ignored; an empty table gives an empty result.
     """
     return _judge(documents, F.col("doc_id"), rules).withColumnRenamed("carried", "doc_id")
 
@@ -71,25 +80,57 @@ def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules
 
 
 def text_counts(text: Column) -> Column:
-    """A struct of the ``COUNTS`` of a text, in time n log n of its length."""
+    """A struct of the ``COUNTS`` and the ``marks`` of a text, in time n log n of its length."""
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
-    def counts(all_words: Column, all_lines: Column) -> Column:
+    def counts(all_words: Column, all_lines: Column, windows: Column) -> Column:
         values = (
             F.size(all_words),
             F.length(F.concat_ws("", all_words)),
             F.regexp_count(text, F.lit("[#*$%&|<>]")),
             F.size(all_lines) - F.size(F.array_distinct(all_lines)),
-            _covered_words(_repeated_windows(all_words)),
+            _covered_words(_repeated_windows(all_words, windows)),
             F.size(all_lines),
             F.regexp_count(text, F.lit(r"\p{Lu}")),
         )
-        return F.struct(*(v.cast("long").alias(n) for n, v in zip(COUNTS, values, strict=True)))
+        named = (v.cast("long").alias(n) for n, v in zip(COUNTS, values, strict=True))
+        return F.struct(*named, _marks(all_words, windows).alias("marks"))
+
+    def measure(found: Column) -> Column:
+        hashed = _hashed_windows(found)
+        return let(lines, lambda kept: let(hashed, lambda windows: counts(found, kept, windows)))
+
+    return let(words(text), measure)
+
+
+def _hashed_windows(all_words: Column) -> Column:
+    """Each window as a 32-bit hash above its position, in ascending order."""
+
+    def packed(word: Column, start: Column) -> Column:
+        following = (all_words[start + offset] for offset in range(1, WINDOW_WORDS))
+        return F.shiftleft(F.xxhash64(word, *following), 32).bitwiseOR(start)
+
+    first_words = F.slice(all_words, 1, F.greatest(F.size(all_words) - WINDOW_WORDS + 1, F.lit(0)))
+    return F.sort_array(F.transform(first_words, packed))
 
-    return let(words(text), lambda found: let(lines, lambda kept: counts(found, kept)))
 
+def _marks(all_words: Column, windows: Column) -> Column:
+    """Numbers of which copies share all, and near copies almost surely some.
 
-def _repeated_windows(all_words: Column) -> Column:
+    Like a MinHash band, a mark stands for windows from all over the text, so a common line or
+    phrase is not enough to share it.
+    """
+
+    def runs(lowest: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(lowest) - MARK_WINDOWS + 1, F.lit(1)))
+        return F.transform(starts, lambda start: F.xxhash64(F.slice(lowest, start, MARK_WINDOWS)))
+
+    hashes = F.array_distinct(F.transform(windows, lambda number: F.shiftright(number, 32)))
+    marks = F.slice(F.sort_array(let(F.slice(hashes, 1, LOWEST_WINDOWS), runs)), 1, MARKS)
+    return F.when(F.size(windows) > 0, marks).otherwise(F.array(F.xxhash64(all_words)))
+
+
+def _repeated_windows(all_words: Column, windows: Column) -> Column:
     """Where the windows start that occur twice or more.
 
     Sorting numbers is much cheaper than sorting texts. So windows are first sorted as a 32-bit hash
@@ -99,20 +140,16 @@ def _repeated_windows(all_words: Column) -> Column:
     def window(start: Column) -> list[Column]:
         return [all_words[start + offset] for offset in range(WINDOW_WORDS)]
 
-    def packed(word: Column, start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(word, *window(start)[1:]), 32).bitwiseOR(start)
-
     def spelled(number: Column) -> Column:
         start = number.bitwiseAND(0x7FFFFFFF)
         return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    first_words = F.slice(all_words, 1, F.greatest(F.size(all_words) - WINDOW_WORDS + 1, F.lit(0)))
-    suspects = _with_twins(F.transform(first_words, packed), lambda n: F.shiftright(n, 32))
-    return _with_twins(F.transform(suspects, spelled), lambda entry: entry["words"])["start"]
+    suspects = F.transform(_with_twins(windows, lambda n: F.shiftright(n, 32)), spelled)
+    return _with_twins(F.sort_array(suspects), lambda entry: entry["words"])["start"]
 
 
 def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
-    """The entries whose key, which must lead their sort order, another entry has too."""
+    """The sorted entries whose key, which must lead their order, another entry has too."""
 
     def twins(ordered: Column) -> Column:
         return F.filter(
@@ -121,7 +158,7 @@ def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
             | (key(own) == key(F.get(ordered, at - 1))),
         )
 
-    return let(F.sort_array(entries), twins)
+    return let(entries, twins)
 
 
 def _covered_words(starts: Column) -> Column:
@@ -137,10 +174,11 @@ def _judge(documents: DataFrame, carried: Column, rules: QualityRules) -> DataFr
     groups = F.array(F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]"))
     counts = F.inline(F.array(text_counts(or_empty("text"))))
     counted = documents.select(carried.alias("carried"), groups.alias("groups"), counts)
+    counted = counted.withColumn("row", F.monotonically_increasing_id())
     point = F.when(F.col("n_words") > 0, F.array(*map(F.expr, STATISTICS)))
     measured = materialize(counted, "quality").withColumn("point", point)
 
-    points = measured.where("n_words > 0").select(F.explode("groups").alias("group"), "point")
+    points = _weighted_points(measured.where("n_words > 0"))
     estimates = fit_mcd(points, list(STATISTICS.values()), rules.support, rules.min_group)
     chosen = Lookup.of(_narrowest_estimates(measured, estimates), "groups")
 
@@ -158,6 +196,22 @@ def _judge(documents: DataFrame, carried: Column, rules: QualityRules) -> DataFr
     return judged.withColumn("kept", ~F.col("base_failed") & ~outlying)
 
 
+def _weighted_points(measured: DataFrame) -> DataFrame:
+    """Each row's point in each of its groups, weighing 1 / n if n there have its commonest mark."""
+    members = measured.select("row", "marks", F.posexplode("groups").alias("width", "group"))
+    marks = members.withColumn("mark", F.explode("marks"))
+    marks = marks.select("row", "width", F.xxhash64("group", "mark").alias("mark"))
+    shared = Lookup.of(marks.groupBy("mark").count().where("count > 1"), "mark")
+    most = shared.join(marks, "inner", "row").groupBy("row", "width").agg(F.max("count").alias("n"))
+    by_width = F.map_from_entries(F.collect_list(F.struct("width", "n")))
+    copies = most.groupBy("row").agg(by_width.alias("copies"))
+
+    rows = measured.join(copies, "row", "left").select("groups", "point", "copies")
+    points = materialize(rows, "points").select("*", F.posexplode("groups").alias("width", "group"))
+    weight = 1 / F.coalesce(F.try_element_at("copies", "width"), F.lit(1))
+    return points.select("group", "point", weight.alias("weight"))
+
+
 def _narrowest_estimates(measured: DataFrame, estimates: DataFrame) -> DataFrame:
     choices = measured.select("groups").distinct()
     choices = choices.select("groups", F.posexplode("groups").alias("width", "group"))

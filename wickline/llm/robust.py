@@ -22,6 +22,8 @@ from wickline.operators.joins import Lookup
 
 SHELLS_PER_DOUBLING = 32
 NORMAL_IQR = 1.349
+# Percentiles take whole frequencies, and sums of weights must not depend on their order.
+WEIGHT_DECIMALS = 6
 
 
 def chi_square_cdf(value: float, freedom: int) -> float:
@@ -61,6 +63,8 @@ def fit_mcd(
 ) -> DataFrame:
     """Estimate each ``group`` that has ``min_points`` rows or more from all its ``point`` arrays.
 
+    If there is a ``weight`` column, each row counts as that share of a row, for ``min_points`` too.
+
     ``noise`` holds one standard deviation per dimension, whose square is added to the diagonal. It
     keeps the covariance regular where most points agree exactly. Steps end when no group's log
     determinant moves by more than ``tolerance``.
@@ -68,6 +72,8 @@ def fit_mcd(
     Returns ``group``, ``center``, ``log_determinant`` and ``whitening``, which has the rows of the
     inverse Cholesky factor of the covariance.
     """
+    if "weight" not in points.columns:
+        points = points.withColumn("weight", F.lit(1.0))
     measured = _outlyingness(points, noise, min_points)
     for _ in range(max_steps):
         estimates = Lookup.of(_concentrate(measured, noise, support), "group")
@@ -86,18 +92,21 @@ def _outlyingness(points: DataFrame, noise: Sequence[float], min_points: int) ->
     axes = [f"point[{i}] * {1 / deviation}D" for i, deviation in enumerate(noise)]
     diagonals = [f"({a} {sign} {b}) * sqrt(0.5)" for a, b in combinations(axes, 2) for sign in "+-"]
     projected = points.withColumn("views", F.expr(_array(axes + diagonals)))
+    frequency = f"bigint(rint(weight * {10**WEIGHT_DECIMALS}))"
     quartiles = [
-        f"percentile(rint(views[{view}] * 4) * 0.25D, array(0.25, 0.5, 0.75))"
+        f"percentile(rint(views[{view}] * 4) * 0.25D, array(0.25, 0.5, 0.75), {frequency})"
         for view in range(len(axes + diagonals))
     ]
     groups = projected.groupBy("group").agg(
-        F.count("*").alias("points"), F.expr(_array(quartiles)).alias("quartiles")
+        F.round(F.sum("weight"), WEIGHT_DECIMALS).alias("points"),
+        F.expr(_array(quartiles)).alias("quartiles"),
     )
     large = Lookup.of(groups.where(F.col("points") >= min_points), "group")
     score = f"(view, q) -> pow((view - q[1]) / hypot((q[2] - q[0]) / {NORMAL_IQR}D, 1), 2)"
     return large.join(projected, "inner", "point").selectExpr(
         "group",
         "point",
+        "weight",
         f"array_max(zip_with(views, quartiles, {score})) AS distance",
         "double('inf') AS log_determinant",
     )
@@ -112,11 +121,12 @@ def _concentrate(measured: DataFrame, noise: Sequence[float], support: float) ->
 
     shell = F.floor(F.log2(1 + F.col("distance")) * SHELLS_PER_DOUBLING).alias("shell")
     shells = measured.groupBy("group", F.col("log_determinant").alias("before"), shell).agg(
-        F.count("*").alias("n"), *(F.expr(f"sum({term}) AS {m}") for m, term in moments.items())
+        F.sum("weight").alias("n"),
+        *(F.expr(f"sum(weight * {term}) AS {m}") for m, term in moments.items()),
     )
     group = Window.partitionBy("group")
     nearer = F.sum("n").over(group.orderBy("shell")) - F.col("n")
-    room = F.ceil(F.sum("n").over(group) * support) - nearer
+    room = F.ceil(F.round(F.sum("n").over(group), WEIGHT_DECIMALS) * support) - nearer
     inner = shells.withColumn("share", F.least(room / F.col("n"), F.lit(1.0))).where("share > 0")
     means = inner.groupBy("group", "before").agg(
         *(F.expr(f"sum(share * {m}) / sum(share * n) AS {m}") for m in moments)
