@@ -58,6 +58,21 @@ def test_query_places_every_word_once_in_full_bins(spark, medium_data):
     assert placed.total() > 0.97 * 1024 * len(set(column(pieces, "bin_id")))
 
 
+def test_query_keeps_near_copies_apart_whatever_their_ids(spark, tmp_path, as_if_large):
+    ids = [None, None, 1, 1, *range(2, 10)]
+    rows = [(doc_id, f"{prose(0, 60)} w{n}", "en", f"copy{n}") for n, doc_id in enumerate(ids)]
+    rows += [(1, prose(1, 60), "en", "other"), (None, prose(2, 60), "en", "no id")]
+    rows += [(20, None, "en", "no text"), (21, " ", "en", "blank"), (22, " ", "en", "blank too")]
+    document_rows(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = records(queries.packed_sequences(spark, str(tmp_path)))
+    assert Counter(column(pieces, "source")) == Counter(row[3] for row in rows)
+    copies = [piece for piece in pieces if piece["source"].startswith("copy")]
+    assert len(set(column(copies, "bin_id"))) == len(ids)
+    clusters = dict(columns(pieces, "source", "cluster"))
+    assert clusters.pop("no text") is None
+    assert len(set(clusters.values())) == 4
+
+
 def test_odd_and_repeated_rows_over_many_shards(spark):
     rows = [(n, text, None, None) for n, text in enumerate(ODD_TEXTS)]
     rows += [(10, prose(0, 1005), "en", "a"), *[(None, "same words", "en", "b")] * 300]

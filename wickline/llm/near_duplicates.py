@@ -73,6 +73,25 @@ def drop_near_duplicates(
     return single.join(survivors, "key", "left_semi").select("row.*")
 
 
+def select_with_cluster(
+    documents: DataFrame,
+    *columns: Column | str,
+    method: MinHash = MinHash(),
+    size: BlockSize = BlockSize(),
+) -> DataFrame:
+    """The ``columns`` of every row, and as ``cluster`` a number that its class shares.
+
+    That is the hash of the class's first text, so null and repeated ids neither join nor split
+    classes. Equal texts share it even if they have no words, and a null text has none.
+    """
+    variants = _classify(documents, method, size).where("key.text_hash != survivor.text_hash")
+    firsts = variants.groupBy("key.text_hash").agg(F.min("survivor.text_hash").alias("first"))
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    rows = documents.select(text_hash.alias("text_hash"), F.struct(*columns).alias("row"))
+    joined = Lookup.of(firsts, "text_hash").join(rows, "left", "row")
+    return joined.select("row.*", F.coalesce("first", "text_hash").alias("cluster"))
+
+
 def _row_key() -> Column:
     """Tells texts apart even where ids are null or repeated."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")

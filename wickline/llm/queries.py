@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm import pii, quality, secret_scan
-from wickline.llm.near_duplicates import near_duplicate_classes
+from wickline.llm.near_duplicates import near_duplicate_classes, select_with_cluster
 from wickline.llm.neighbours import nearest_neighbours
 from wickline.llm.packing import pack_documents
 from wickline.llm.segmentations import sample_segmentations
@@ -16,8 +16,12 @@ from wickline.sources.scratch import scratch_folder
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document goes, in sequences that mix sources and hold no copies."""
-    return pack_documents(load(spark, data_dir, "documents"))
+    """Where each piece of each document goes, in sequences that mix sources and hold no copies.
+
+    Texts whose five-word shingles overlap by 80% or more count as copies.
+    """
+    items = select_with_cluster(load(spark, data_dir, "documents"), "doc_id", "source", "text")
+    return pack_documents(items, cluster=F.col("cluster"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
