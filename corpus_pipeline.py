@@ -8,6 +8,7 @@ from wickline.llm.packing import pack_documents
 from wickline.llm.pii import redact_documents
 from wickline.llm.quality import keep_good_documents
 from wickline.llm.tables import load
+from wickline.llm.token_counts import DEFAULT_TOKENIZER, token_count
 from wickline.sources.scratch import materialize
 
 
@@ -27,8 +28,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence."""
-    return pack_documents(docs)
+    """Give every piece of every document its place in a sequence of vocabulary tokens."""
+    return pack_documents(docs, n_tokens=token_count(spark, "text", DEFAULT_TOKENIZER))
 
 
 STAGES = [

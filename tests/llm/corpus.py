@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from wickline.llm.tables import SCHEMAS
 from wickline.sources.tables import small_table
@@ -44,3 +45,9 @@ def prose(seed: int, words: int = 120) -> str:
 
 def tokenizer_path(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
+
+
+def encoded_lengths(texts: Iterable[str]) -> list[int]:
+    """How many tokens the ``tokenizers`` package makes of each text."""
+    tokenizer = Tokenizer.from_file(str(tokenizer_path("word_bpe_49k.json")))
+    return [len(each) for each in tokenizer.encode_batch(list(texts), add_special_tokens=False)]

@@ -5,7 +5,14 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, document_rows, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    document_rows,
+    documents,
+    encoded_lengths,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import column, columns, records, stored_rows
 from wickline.llm import queries
 from wickline.llm.packing import Packing, best_fit, pack_documents
@@ -46,7 +53,7 @@ def test_every_piece_goes_to_the_tightest_compatible_bin(per_source):
         bins[number].append(piece)
 
 
-def test_query_places_every_word_once_in_full_bins(spark, medium_data):
+def test_query_places_every_token_once_in_full_bins(spark, medium_data):
     pieces = records(queries.packed_sequences(spark, medium_data), "doc_id", "piece")
     assert_sound_bins(pieces, Packing())
     placed = Counter()
@@ -54,7 +61,8 @@ def test_query_places_every_word_once_in_full_bins(spark, medium_data):
         assert piece["start"] == placed[piece["doc_id"]]
         placed[piece["doc_id"]] += piece["n_tokens"]
     stored = stored_rows(medium_data, "documents")
-    assert placed == {row["doc_id"]: len(row["text"].encode().split()) for row in stored}
+    lengths = encoded_lengths(column(stored, "text"))
+    assert placed == dict(zip(column(stored, "doc_id"), lengths, strict=True))
     assert placed.total() > 0.97 * 1024 * len(set(column(pieces, "bin_id")))
 
 

@@ -1,7 +1,14 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, document_rows, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    document_rows,
+    documents,
+    encoded_lengths,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import column, records
 from wickline.sources.scratch import materialize
 
@@ -27,10 +34,20 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark):
     masked = f"{prose(60)} [EMAIL]"
     assert redacted.pop(60) == distinct.pop(60) | {"text": masked, "n_chars": len(masked)}
     assert redacted == distinct
-    assert sum(column(packed, "n_tokens")) == sum(len(row[1].split()) for row in clean)
+    texts = [masked if doc_id == 60 else text for doc_id, text, *_ in clean]
+    assert sum(column(packed, "n_tokens")) == sum(encoded_lengths(texts))
     assert docs.agg(F.max(F.col("bin_offset") + F.col("n_tokens"))).first()[0] == 1024
 
 
+def test_a_long_text_without_white_space_is_cut_by_its_tokens(spark):
+    # The text is made up for the test.
+    text = "山川草木" * 600
+    full, rest = divmod(*encoded_lengths([text]), 1024)
+    pieces = records(corpus_pipeline.pack(spark, documents(spark, [text]), ""), "piece")
+    assert full > 1
+    assert column(pieces, "n_tokens") == [1024] * full + [rest]
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

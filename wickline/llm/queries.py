@@ -11,17 +11,18 @@ from wickline.llm.segmentations import sample_segmentations
 from wickline.llm.signatures import MinHash
 from wickline.llm.spans import span_report
 from wickline.llm.tables import load
-from wickline.llm.token_counts import count_tokens
+from wickline.llm.token_counts import DEFAULT_TOKENIZER, count_tokens, token_count
 from wickline.sources.scratch import scratch_folder
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes, in sequences that mix sources and hold no copies.
 
-    Texts whose five-word shingles overlap by 80% or more count as copies.
+    Sizes are vocabulary tokens. Texts whose five-word shingles overlap by 80% or more are copies.
     """
-    items = select_with_cluster(load(spark, data_dir, "documents"), "doc_id", "source", "text")
-    return pack_documents(items, cluster=F.col("cluster"))
+    size = token_count(spark, "text", DEFAULT_TOKENIZER).alias("size")
+    items = select_with_cluster(load(spark, data_dir, "documents"), "doc_id", "source", size)
+    return pack_documents(items, n_tokens=F.col("size"), cluster=F.col("cluster"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 from wickline.llm.expressions import or_empty
 from wickline.llm.workers import broadcast_tokenizer
 
+DEFAULT_TOKENIZER = "word_bpe_49k.json"
 REMEMBERED_WORDS = 690_000
 LONGEST_REMEMBERED = 48
 
