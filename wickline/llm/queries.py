@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm import pii, quality, secret_scan
+from wickline.llm.clustering import cluster_vectors, exact_sum
+from wickline.llm.collocations import mine_collocations
+from wickline.llm.extraction import extract_main_text
 from wickline.llm.near_duplicates import near_duplicate_classes, select_with_cluster
 from wickline.llm.neighbours import nearest_neighbours
 from wickline.llm.packing import pack_documents
@@ -73,3 +76,30 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of 2,048."""
     return count_tokens(load(spark, data_dir, "documents"), "word_bpe_49k.json", limit=2048)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster of eight and its distance, with inertias and its centroid's digest."""
+    found = cluster_vectors(load(spark, data_dir, "embeddings"))
+    inertia = found.centroids.agg(exact_sum(F.col("inertia"))).first()[0]
+    spelled = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    clusters = found.centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(spelled, 256).alias("centroid_sha256"),
+    )
+    joined = found.members.join(F.broadcast(clusters), "cluster")
+    return joined.select(*found.members.columns, *clusters.columns[1:])
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two to four words that hold together best in each language."""
+    return mine_collocations(load(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text, with its length and where it was found."""
+    found = extract_main_text(load(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return found.select("page_id", "url", "text", n_chars, "container", "by_consensus")
