@@ -74,8 +74,7 @@ class CountAutomaton:
     ) -> Iterator[tuple[int, "CountAutomaton"]]:
         """Sort phrases, and build an automaton of those that reach exactly n ascending bounds."""
         alphabet, places = _merged([phrases.alphabet, bounds.alphabet])
-        own, of_bounds = (np.append(p, END) for p in np.split(places, [len(phrases.alphabet)]))
-        symbols = np.hstack([own[phrases.symbols], of_bounds[bounds.symbols]], dtype=np.int32)
+        symbols = np.hstack([places[0][phrases.symbols], places[1][bounds.symbols]])
         keys, bound_keys = np.split(_sort_keys(symbols, len(alphabet)), [len(counts)])
         order = np.argsort(keys)
         cuts = [0, *np.searchsorted(keys, bound_keys, sorter=order), len(order)]
@@ -91,27 +90,27 @@ class CountAutomaton:
         neighbouring range, which may hold the rest of their weight.
         """
         alphabet, places = _merged([each.alphabet for each in automata])
-        first_labels = _offsets([len(each.alphabet) for each in automata])
-        # State ``subsets[n]`` of the union holds state ``states[n]`` of automaton ``owners[n]``.
-        owners = np.arange(len(automata))
-        subsets = states = np.zeros_like(owners)
+        # For each automaton, some states of the union and one of its own that each of them holds.
+        reached = [(np.zeros(1, np.int64), np.zeros(1, np.int32))] * len(automata)
         tree = []
         for layers in zip(*(each.layers for each in automata), strict=True):
-            first_states = _offsets([len(layer.fanouts) for layer in layers])
-            side_by_side = Layer(*map(np.concatenate, zip(*layers, strict=True)))
-            origins, arcs = side_by_side.leaving(first_states[owners] + states)
-            owners = owners[origins]
-            labels = places[first_labels[owners] + arcs["label"]]
-            keys, merged = np.unique(subsets[origins] * len(alphabet) + labels, return_inverse=True)
+            moves, arcs = [], []
+            for layer, labels, (subsets, states) in zip(layers, places, reached, strict=True):
+                origins, own = layer.leaving(states)
+                moves.append(subsets[origins] * len(alphabet) + labels[own["label"]])
+                arcs.append(own)
+            ends, arcs = _offsets(list(map(len, arcs))), np.concatenate(arcs)
+            keys, merged = np.unique(np.concatenate(moves), return_inverse=True)
             weights = np.zeros(len(keys), np.int64)
             np.add.at(weights, merged, arcs["weight"])
 
             kept = weights >= at_least
             kept[:1] = kept[-1:] = True
             tree.append((*np.divmod(keys[kept], len(alphabet)), weights[kept]))
-            followed = kept[merged]
-            subsets = (np.cumsum(kept) - 1)[merged[followed]]
-            owners, states = owners[followed], arcs["target"][followed]
+            followed = np.flatnonzero(kept[merged])
+            numbers = np.cumsum(kept) - 1
+            by_owner = np.split(followed, np.searchsorted(followed, ends[1:-1]))
+            reached = [(numbers[merged[own]], arcs["target"][own]) for own in by_owner]
         return cls._minimal(alphabet, tree)
 
     def compose(self, wanted: Phrases) -> np.ndarray:
@@ -219,13 +218,15 @@ class CountAutomaton:
         return arcs["weight"] - going_on[arcs["target"]]
 
 
-def _merged(alphabets: Sequence[pa.Array]) -> tuple[pa.Array, np.ndarray]:
-    """The sorted distinct words of some alphabets, and the place there of each of their words."""
-    words = pa.concat_arrays(alphabets).dictionary_encode()
+def _merged(alphabets: Sequence[pa.Array]) -> tuple[pa.Array, list[np.ndarray]]:
+    """The sorted distinct words of some alphabets, and for each the places there of its symbols."""
+    words = pa.chunked_array(alphabets).dictionary_encode().combine_chunks()
     order = pc.array_sort_indices(words.dictionary).to_numpy()
     places = np.empty(len(order), np.int32)
     places[order] = np.arange(len(order))
-    return words.dictionary.take(order), places[words.indices.to_numpy()]
+    own = np.split(places[words.indices.to_numpy()], _offsets(list(map(len, alphabets)))[1:-1])
+    pa.default_memory_pool().release_unused()
+    return words.dictionary.take(order), [np.append(each, np.int32(END)) for each in own]
 
 
 def _sort_keys(symbols: np.ndarray, letters: int) -> np.ndarray:

@@ -190,6 +190,7 @@ def _refine(automata: DataFrame, bounds: DataFrame, coarse: int, fine: int) -> D
 
 
 def _united(held: pa.Table, at_least: int = 0) -> CountAutomaton:
+    pa.default_memory_pool().release_unused()
     automata = [CountAutomaton.from_bytes(each.as_py()) for each in held["automaton"]]
     return CountAutomaton.union(automata, at_least)
 
@@ -224,20 +225,27 @@ def _ngrams(
     languages: list[bytes], texts: list[bytes], max_words: int, at_once: int
 ) -> Iterator[Phrases]:
     """For every word, its language and the longest n-gram that starts at it within its piece."""
-    pieces = pc.split_pattern(pa.array(texts, WORD_TYPE), "\n")
-    tokens = pc.split_pattern(pieces.flatten(), " ")
-    is_word = pc.greater(pc.binary_length(tokens.flatten()), 0)
-    spelled = [pa.array(languages, WORD_TYPE), tokens.flatten().filter(is_word)]
-    coded = pa.concat_arrays(spelled).dictionary_encode()
-    language, word = np.split(coded.indices.to_numpy(), [len(languages)])
-    language_of_piece = language[pieces.value_parent_indices().to_numpy()]
-    piece = tokens.value_parent_indices().filter(is_word).to_numpy()
-
-    total = len(word)
+    alphabet, language, word, piece = _encoded(languages, texts)
+    # Arrow would keep what splitting took, beside what NumPy now needs for sorting.
+    pa.default_memory_pool().release_unused()
     word, piece = (np.pad(each, (0, max_words), constant_values=END) for each in (word, piece))
-    for first in range(0, total, at_once):
-        beyond = min(first + at_once, total)
-        shifted = [slice(first + by, beyond + by) for by in range(max_words)]
-        own = piece[first:beyond]
-        following = (np.where(piece[at] == own, word[at], END) for at in shifted)
-        yield Phrases(coded.dictionary, np.stack([language_of_piece[own], *following]))
+    for first in range(0, len(language), at_once):
+        beyond = min(first + at_once, len(language))
+        own, *shifted = (slice(first + by, beyond + by) for by in range(max_words))
+        following = (np.where(piece[at] == piece[own], word[at], END) for at in shifted)
+        yield Phrases(alphabet, np.stack([language[own], word[own], *following]))
+
+
+def _encoded(
+    languages: list[bytes], texts: list[bytes]
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """An alphabet, and for every word the symbol of its language, its own, and its piece."""
+    pieces = pc.split_pattern(pa.array(texts, pa.binary()), "\n")
+    tokens = pc.split_pattern(pieces.flatten(), " ")
+    coded = tokens.flatten().dictionary_encode()
+    word = coded.indices.to_numpy()
+    is_word = pc.binary_length(coded.dictionary).to_numpy()[word] > 0
+    piece = tokens.value_parent_indices().to_numpy()[is_word].astype(np.int32)
+    text = pieces.value_parent_indices().to_numpy().astype(np.int32)[piece]
+    alphabet = pa.concat_arrays([coded.dictionary, pa.array(languages, pa.binary())])
+    return alphabet.cast(WORD_TYPE), len(coded.dictionary) + text, word[is_word], piece
