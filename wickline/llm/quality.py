@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.expressions import WORD, let, or_empty, whole_row, words
-from wickline.llm.robust import chi_square_quantile, fit_mcd, squared_distance
+from wickline.llm.robust import chi_square_quantile, fit_mcd, shrunk, squared_distance
 from wickline.operators.joins import Lookup
 from wickline.sources.scratch import materialize
 
@@ -51,16 +51,17 @@ COUNTS = (
 class QualityRules:
     """``false_rejections`` is the share of normally distributed documents beyond the cut-off.
 
-    ``support`` is the share of a group that its estimate rests on. A language and source with fewer
-    than ``min_group`` documents is judged by its language, and failing that by the whole corpus.
-    In both, a document and its copies count as one.
+    ``support`` is the share of a group that its estimate rests on. Every language and source has
+    its own, which is drawn towards its language's as that is towards the whole corpus's: halfway at
+    ``half_group`` documents, and by a hundredth at five times as many. A document and its copies
+    count as one.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     false_rejections: float = 1e-9
     support: float = 0.75
-    min_group: int = 50
+    half_group: int = 25
 
 
 def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -68,14 +69,17 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
 
     A null text has no words and fails the fixed limits. A null language or source is a value like
     any other, and a null id is passed on. Repeated rows share one weight and each get the same
-    verdict. The distance is null without words, or if the whole corpus is under ``min_group``; the
-    fixed limits then decide alone. Other columns are ignored; an empty table gives an empty result.
+    verdict. The distance is null without words. Texts of any length are measured whole. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     return _judge(documents, F.col("doc_id"), rules).withColumnRenamed("carried", "doc_id")
 
 
 def keep_good_documents(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns, whatever their names."""
+    """The rows that ``judge_documents`` keeps, with all their columns, whatever their names.
+
+    An empty table gives an empty one.
+    """
     return _judge(documents, whole_row(documents), rules).where("kept").select("carried.*")
 
 
@@ -179,8 +183,8 @@ def _judge(documents: DataFrame, carried: Column, rules: QualityRules) -> DataFr
     measured = materialize(counted, "quality").withColumn("point", point)
 
     points = _weighted_points(measured.where("n_words > 0"))
-    estimates = fit_mcd(points, list(STATISTICS.values()), rules.support, rules.min_group)
-    chosen = Lookup.of(_narrowest_estimates(measured, estimates), "groups")
+    estimates = fit_mcd(points, list(STATISTICS.values()), rules.support)
+    chosen = Lookup.of(_shrunk_estimates(measured, estimates, rules.half_group), "groups")
 
     size = len(STATISTICS)
     cutoff = chi_square_quantile(1 - rules.false_rejections, size) ** 0.5
@@ -212,9 +216,11 @@ def _weighted_points(measured: DataFrame) -> DataFrame:
     return points.select("group", "point", weight.alias("weight"))
 
 
-def _narrowest_estimates(measured: DataFrame, estimates: DataFrame) -> DataFrame:
-    choices = measured.select("groups").distinct()
-    choices = choices.select("groups", F.posexplode("groups").alias("width", "group"))
-    narrowest = F.min_by(F.struct("center", "whitening"), "width").alias("estimate")
-    found = choices.join(estimates, "group").groupBy("groups").agg(narrowest)
-    return found.select("groups", "estimate.*")
+def _shrunk_estimates(measured: DataFrame, estimates: DataFrame, half_group: int) -> DataFrame:
+    nested = measured.where("n_words > 0").select("groups").distinct()
+    nested = nested.select("groups", F.posexplode("groups").alias("width", "group"))
+    estimate = F.struct("points", "center", "whitening")
+    source, language, corpus = (F.max(F.when(F.col("width") == n, estimate)) for n in range(3))
+    blended = shrunk(source, shrunk(language, corpus, half_group), half_group).alias("estimate")
+    found = Lookup.of(estimates, "group").join(nested, "inner", "groups")
+    return found.groupBy("groups").agg(blended).select("groups", "estimate.*")

@@ -6,24 +6,31 @@ measure every point by the present estimate, then refit on the nearest ones. The
 the points that lie nearest to the median along every axis and every diagonal of two axes, so that
 outliers which only break a correlation do not capture the estimate.
 
-A step is one aggregation over all points. It sums their moments by group and by thin shells of
-distance, so a group of any size shrinks to a few hundred rows before it is shuffled. The matrix
-algebra is unrolled into column expressions, and no estimate is ever collected.
+A step is one aggregation over the points of all groups that still move. It sums their moments by
+group and by thin shells of distance, so a group of any size shrinks to a few hundred rows before it
+is shuffled. The matrix algebra is unrolled into column expressions, and no estimate is collected.
 """
 
+import logging
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.operators.joins import Lookup
+from wickline.sources.scratch import materialize
+
+logger = logging.getLogger(__name__)
 
 SHELLS_PER_DOUBLING = 32
 NORMAL_IQR = 1.349
 # Percentiles take whole frequencies, and sums of weights must not depend on their order.
 WEIGHT_DECIMALS = 6
+# Trust in an estimate rises steeply, as one from hardly more points than dimensions says nothing.
+SHRINKAGE_POWER = 3
 
 
 def chi_square_cdf(value: float, freedom: int) -> float:
@@ -57,53 +64,72 @@ def fit_mcd(
     points: DataFrame,
     noise: Sequence[float],
     support: float = 0.75,
-    min_points: int = 50,
-    max_steps: int = 12,
+    max_steps: int = 100,
     tolerance: float = 0.02,
 ) -> DataFrame:
-    """Estimate each ``group`` that has ``min_points`` rows or more from all its ``point`` arrays.
+    """Estimate each ``group``, however small, from all its ``point`` arrays.
 
-    If there is a ``weight`` column, each row counts as that share of a row, for ``min_points`` too.
+    If there is a ``weight`` column, each row counts as that share of a row.
 
     ``noise`` holds one standard deviation per dimension, whose square is added to the diagonal. It
-    keeps the covariance regular where most points agree exactly. Steps end when no group's log
-    determinant moves by more than ``tolerance``.
+    keeps the covariance regular where most points agree exactly. A group's steps end when its log
+    determinant falls by no more than ``tolerance``. Groups that ``max_steps`` cuts short are logged.
 
-    Returns ``group``, ``center``, ``log_determinant`` and ``whitening``, which has the rows of the
-    inverse Cholesky factor of the covariance.
+    Returns ``group``, its summed weight as ``points``, ``center``, ``log_determinant``, ``converged``
+    and ``whitening``, which has the rows of the inverse Cholesky factor of the covariance.
     """
     if "weight" not in points.columns:
         points = points.withColumn("weight", F.lit(1.0))
-    measured = _outlyingness(points, noise, min_points)
-    for _ in range(max_steps):
-        estimates = Lookup.of(_concentrate(measured, noise, support), "group")
-        if estimates.table.where(F.abs("gain") > tolerance).isEmpty():
+    measured, finished = _outlyingness(points, noise), []
+    for steps_left in reversed(range(max_steps)):
+        refitted = _concentrate(measured, noise, support)
+        estimates = materialize(refitted.withColumn("converged", F.col("gain") <= tolerance), "mcd")
+        moving = estimates.where("NOT converged")
+        if not steps_left or moving.isEmpty():
             break
-        measured = estimates.join(points, "inner", "point")
+        finished.append(estimates.where("converged"))
+        measured = Lookup.of(moving, "group").join(points, "inner", "point")
         measured = measured.withColumn("distance", squared_distance(len(noise)))
-    return estimates.table.drop("gain")
+    if not steps_left and (cut_short := moving.count()):
+        logger.warning("%d estimates were still moving after %d steps", cut_short, max_steps)
+    return reduce(DataFrame.union, finished, estimates).drop("gain")
+
+
+def shrunk(own: Column, wider: Column, half_points: float) -> Column:
+    """An estimate drawn towards a wider one; halfway if it rests on ``half_points`` points.
+
+    The two ``whitening`` factors are blended and not the covariances, so a small group that outliers
+    have captured cannot widen its bounds by more than its share.
+    """
+    share = 1 / (1 + F.pow(half_points / own["points"], SHRINKAGE_POWER))
+
+    def blend(ours: Column, theirs: Column) -> Column:
+        return F.zip_with(ours, theirs, lambda a, b: share * a + (1 - share) * b)
 
+    center = blend(own["center"], wider["center"])
+    whitening = F.zip_with(own["whitening"], wider["whitening"], blend)
+    return F.struct(center.alias("center"), whitening.alias("whitening"))
 
-def _outlyingness(points: DataFrame, noise: Sequence[float], min_points: int) -> DataFrame:
+
+def _outlyingness(points: DataFrame, noise: Sequence[float]) -> DataFrame:
     """Each point's largest squared robust z-score over the axes and diagonals, as ``distance``.
 
     Values are in units of ``noise``. Rounding them bounds what an exact percentile has to keep.
+    Equal values are summed first, and each view of a group is finished by a task of its own.
     """
     axes = [f"point[{i}] * {1 / deviation}D" for i, deviation in enumerate(noise)]
     diagonals = [f"({a} {sign} {b}) * sqrt(0.5)" for a, b in combinations(axes, 2) for sign in "+-"]
     projected = points.withColumn("views", F.expr(_array(axes + diagonals)))
     frequency = f"bigint(rint(weight * {10**WEIGHT_DECIMALS}))"
-    quartiles = [
-        f"percentile(rint(views[{view}] * 4) * 0.25D, array(0.25, 0.5, 0.75), {frequency})"
-        for view in range(len(axes + diagonals))
-    ]
-    groups = projected.groupBy("group").agg(
-        F.round(F.sum("weight"), WEIGHT_DECIMALS).alias("points"),
-        F.expr(_array(quartiles)).alias("quartiles"),
-    )
-    large = Lookup.of(groups.where(F.col("points") >= min_points), "group")
+    rounded = F.transform("views", lambda view: F.rint(view * 4) * 0.25)
+    values = projected.select("group", "weight", F.posexplode(rounded).alias("view", "value"))
+    tallies = values.groupBy("group", "view", "value").agg(F.expr(f"sum({frequency}) AS n"))
+    quartiles = F.expr("percentile(value, array(0.25, 0.5, 0.75), n) AS quartiles")
+    in_order = F.sort_array(F.collect_list(F.struct("view", "quartiles")))["quartiles"]
+    by_view = tallies.groupBy("group", "view").agg(quartiles)
+    groups = Lookup.of(by_view.groupBy("group").agg(in_order.alias("quartiles")), "group")
     score = f"(view, q) -> pow((view - q[1]) / hypot((q[2] - q[0]) / {NORMAL_IQR}D, 1), 2)"
-    return large.join(projected, "inner", "point").selectExpr(
+    return groups.join(projected, "inner", "point").selectExpr(
         "group",
         "point",
         "weight",
@@ -126,9 +152,10 @@ def _concentrate(measured: DataFrame, noise: Sequence[float], support: float) ->
     )
     group = Window.partitionBy("group")
     nearer = F.sum("n").over(group.orderBy("shell")) - F.col("n")
-    room = F.ceil(F.round(F.sum("n").over(group), WEIGHT_DECIMALS) * support) - nearer
-    inner = shells.withColumn("share", F.least(room / F.col("n"), F.lit(1.0))).where("share > 0")
-    means = inner.groupBy("group", "before").agg(
+    total = F.round(F.sum("n").over(group), WEIGHT_DECIMALS)
+    share = F.least((F.ceil(total * support) - nearer) / F.col("n"), F.lit(1.0))
+    inner = shells.withColumns({"share": share, "points": total}).where("share > 0")
+    means = inner.groupBy("group", "points", "before").agg(
         *(F.expr(f"sum(share * {m}) / sum(share * n) AS {m}") for m in moments)
     )
 
@@ -142,6 +169,7 @@ def _concentrate(measured: DataFrame, noise: Sequence[float], support: float) ->
     whitening = [_array([f"w{i}_{j}" for j in range(i + 1)]) for i in range(size)]
     return _factorize(means, covariance, size).selectExpr(
         "group",
+        "points",
         f"{_array([f'm{i}' for i in range(size)])} AS center",
         f"{_array(whitening)} AS whitening",
         f"{log_determinant} AS log_determinant",
