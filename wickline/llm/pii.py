@@ -79,6 +79,38 @@ class Recognizer:
     needs: str = ""
 
 
+# The countries whose account numbers have each length, as in the IBAN registry.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# A known country's number ends at its length, so a word after it cannot spoil the checksum.
+_ACCOUNT = "|".join(
+    rf"(?<=(?:{countries.replace(' ', '|')})..)(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+_ANY_ACCOUNT = "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+_HEXTET = r"\p{XDigit}{1,4}"
+# A shortened address must open with four digits, not all of them letters, as slices and C++ do not.
+_SHORT_IPV6 = (
+    rf"(?![A-Fa-f]{{4}})\p{{XDigit}}{{4}}(?::{_HEXTET}){{0,6}}::(?:{_HEXTET}(?::{_HEXTET}){{0,5}})?"
+)
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _SIXTEEN_DIGITS = "(?:[0-9]{16}|[0-9]{4}(?:[ -][0-9]{4}){3})"
 _CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "karte", "carte", "tarjeta")
@@ -102,7 +134,7 @@ RECOGNIZERS = (
     *BASE_RECOGNIZERS,
     Recognizer(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+        rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{_ACCOUNT}|{_ANY_ACCOUNT})(?!\w)",
         0.8,
         ("iban", "account", "bank", "konto", "compte", "cuenta"),
         _is_iban,
@@ -117,7 +149,10 @@ RECOGNIZERS = (
         _is_card,
     ),
     Recognizer(
-        "ipv6", r"(?<![\w:])(?:\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}(?![\w:])", 0.6, _HOST_WORDS,
+        "ipv6",
+        rf"(?<![\w:])(?:(?:{_HEXTET}:){{7}}{_HEXTET}|{_SHORT_IPV6})(?![\w:])",
+        0.6,
+        _HOST_WORDS,
         needs=":",
     ),
     # These shapes are so common that they count only beside a context word.
@@ -179,7 +214,8 @@ def redact_documents(
 ) -> DataFrame:
     """Replace personal data in ``text`` by its kind, as in ``[EMAIL]``.
 
-    Every row and every other column stays as it is, and a null text stays null.
+    Every row and every other column stays as it is, a null text stays null, and an empty table
+    stays empty. Texts of any length are searched whole.
     """
     redacted = replace_spans(
         F.make_valid_utf8("text"),
