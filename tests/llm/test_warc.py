@@ -1,12 +1,16 @@
 """The archives here, including the damaged ones, are made up for the test."""
 
 import base64
+import email
 import gzip
 import hashlib
 import json
+import random
+import zlib
+from html.parser import HTMLParser
 
-from tests.llm.corpus import with_clashing_columns
-from tests.support import column, columns, records
+from tests.llm.corpus import prose, with_clashing_columns
+from tests.support import column, columns, records, stored_rows
 from wickline.llm import warc
 from wickline.llm.web_formats import format_record, has_digest, parse_record
 from wickline.sources.tables import small_table
@@ -36,6 +40,79 @@ def text_of(record: bytes) -> str:
     return parse_record(warc.derive(record)[1].record).body.decode()
 
 
+def headers_by_email(message: bytes) -> list[list[str]]:
+    return [*map(list, email.message_from_bytes(message.partition(b"\n")[2]).items())]
+
+
+class PlainPage(HTMLParser):
+    """A page's lines and links by the standard library."""
+
+    BREAKS = "title nav ul li div article h1 p br footer".split()
+
+    def __init__(self, source: str) -> None:
+        super().__init__()
+        self.lines, self.links = [""], []
+        self.feed(source)
+        self.close()
+        self.text = "\n".join(" ".join(line.split()) for line in self.lines if line.strip())
+
+    def handle_starttag(self, tag: str, attributes: list) -> None:
+        self.links += [value for name, value in attributes if (tag, name) == ("a", "href")]
+        self.handle_endtag(tag)
+
+    def handle_endtag(self, tag: str) -> None:
+        self.lines += [""] * (tag in self.BREAKS)
+
+    def handle_data(self, data: str) -> None:
+        self.lines[-1] += "" if self.cdata_elem in ("script", "style") else data
+
+
+def test_text_links_and_headers_equal_those_of_the_standard_library(medium_data):
+    pages = [*column(stored_rows(medium_data, "pages"), "html"), PAGE]
+    pages.append("""<p>x<img alt="a > b" src='<y>.png'> z <a title="href=no" HREF=/yes>""")
+    headers = "Set-Cookie: a=1; Expires=Wed, 1 Jan 2025\r\nETag: x\r\nset-cookie: b=2"
+    for page in pages:
+        source, expected = response(page.encode(), headers), PlainPage(page)
+        described = json.loads(parse_record(warc.derive(source)[0].record).body)
+        assert (text_of(source), described["links"]) == (expected.text, expected.links)
+        assert described["http_headers"] == headers_by_email(parse_record(source).body)
+
+
+def test_what_a_compressed_payload_lacks_is_its_problem():
+    text = prose(0, 20_000).encode()
+    packed, half = gzip.compress(text), len(text) // 2
+
+    def derive(body, coding="gzip", **limit):
+        source = response(body, f"Content-Type: text/plain\r\nContent-Encoding: {coding}")
+        conversion = warc.derive(source, **limit)[1]
+        return parse_record(conversion.record).body, conversion.problem
+
+    assert derive(gzip.compress(text[:half]) + gzip.compress(text[half:]) + b"\r\n") == (text, None)
+    assert derive(zlib.compress(text, wbits=-15), "deflate") == (text, None)
+    assert derive(packed + b"trailing junk") == (text, "payload is damaged")
+    assert derive(packed, max_bytes=100) == (text[:100], "payload unpacks to over 100 bytes")
+    assert derive(packed, max_bytes=None) == (text, None)
+    beginning, problem = derive(packed[: len(packed) // 2])
+    assert text.startswith(beginning)
+    assert (len(beginning) > half // 2, problem) == (True, "payload is cut off")
+
+
+def test_no_record_makes_the_builder_fail():
+    assert text_of(response(b"a &#" + b"9" * 5000 + b"; b")) == "a \ufffd b"
+    draw = random.Random(0)
+    charsets = ("utf-16", "utf-7", "idna", "hex", "undefined", "punycode", "unicode_escape")
+    headers = ["Content-Encoding: gzip", "Content-Encoding: deflate", "Transfer-Encoding: chunked"]
+    headers += [f"Content-Type: text/html; charset={name}" for name in charsets] + ["x", ":"]
+    pieces = [PAGE.encode(), gzip.compress(PAGE.encode()), b"&#xD800;", b"&#" + b"1" * 4400]
+    pieces += [b"<![", b"<a href=", b"+2AA-", b"5\r\n", b"F" * 50 + b"\n", b"\xff", b"\r\n\r\n"]
+    for _ in range(4000):
+        body = b"".join(draw.choices(pieces, k=draw.randint(0, 4)))
+        record = bytearray(response(body, "\r\n".join(draw.sample(headers, 2))))
+        for _ in range(draw.randint(0, 3)):
+            record[draw.randrange(len(record))] = draw.randrange(256)
+        assert len(warc.derive(bytes(record))) <= 2
+
+
 def test_derivatives_are_linked_and_keep_headers_and_digests():
     source = response(PAGE.encode(), "Content-Type: text/html\r\nVary: a,\r\n b\r\nVary: c")
     metadata, conversion = (parse_record(row.record) for row in warc.derive(source))
@@ -46,10 +123,10 @@ def test_derivatives_are_linked_and_keep_headers_and_digests():
     assert metadata.fields["warc-concurrent-to"] == conversion.fields["warc-record-id"]
     assert conversion.body.decode() == TEXT
     assert json.loads(metadata.body) == {
-        "warc_headers": parse_record(source).fields,
+        "warc_headers": headers_by_email(source),
         "block_digest": parse_record(source).fields["warc-block-digest"],
         "http_status": 200,
-        "http_headers": {"content-type": "text/html", "vary": "a, b, c"},
+        "http_headers": [["Content-Type", "text/html"], ["Vary", "a, b"], ["Vary", "c"]],
         "payload_digest": f"sha256:{hashlib.sha256(PAGE.encode()).hexdigest()}",
         "payload_bytes": len(PAGE.encode()),
         "title": "Café",
@@ -65,7 +142,8 @@ def test_codings_and_character_sets_are_undone():
     assert text_of(response(PAGE.encode(), "Content-Type: text/html; charset=unheard-of")) == TEXT
     assert text_of(response(b"<p>\n", "Content-Type: text/plain")) == "<p>\n"
     assert text_of(response(b"")) == ""
-    assert text_of(response(b"<a " * 100_000 + b"<!--" * 100_000)) == " ".join(["<a"] * 100_000)
+    assert text_of(response(b"< a " * 100_000 + b"<!--" * 100_000)) == " ".join(["< a"] * 100_000)
+    assert text_of(response(b"seen" + b"<a " * 100_000)) == "seen"
 
 
 def test_damage_is_reported_row_by_row(spark):

@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wickline.llm import web_formats as formats
-from wickline.llm.web_formats import DamagedError, Message
+from wickline.llm.web_formats import GZIP_START, MAX_PAYLOAD_BYTES, DamagedError, Message
 from wickline.llm.workers import ship_package
 
 _BATCH_BYTES = 8 << 20
-_GZIP = b"\x1f\x8b"
 _RECORD_END = "\r\n\r\n"
 
 
@@ -43,19 +42,23 @@ _RECORDS = pa.schema({"file": pa.string(), "number": pa.int64(), "record": pa.bi
 _DERIVATIVES = pa.schema(dict.fromkeys(Derivative._fields, pa.string()) | {"record": pa.binary()})
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, max_bytes: int | None = MAX_PAYLOAD_BYTES) -> DataFrame:
     """The fields of a ``Derivative`` for each record derived from the binary column ``record``.
 
     Records other than responses give nothing, and responses that are not text give only metadata.
     ``problem`` tells of a wrong digest or an unreadable payload. A null, empty or cut-off record
     gives one row that holds nothing but its problem. Repeated rows give repeated rows, other
     columns are ignored, and an empty table gives an empty result.
+
+    Records of any length are read whole. A compressed payload gives its text up to where it is cut
+    off, is damaged or passes ``max_bytes``, and that is its ``problem``. None lifts the limit.
     """
     ship_package(records.sparkSession)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sources = (record.as_py() or b"" for batch in batches for record in batch["record"])
-        return _batches((row for source in sources for row in derive(source)), _DERIVATIVES)
+        derived = (row for source in sources for row in derive(source, max_bytes))
+        return _batches(derived, _DERIVATIVES)
 
     return records.select("record").mapInArrow(convert, from_arrow_schema(_DERIVATIVES))
 
@@ -85,7 +88,7 @@ def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> No
     lines.write.text(folder, compression=compression, lineSep=_RECORD_END)
 
 
-def derive(data: bytes) -> list[Derivative]:
+def derive(data: bytes, max_bytes: int | None = MAX_PAYLOAD_BYTES) -> list[Derivative]:
     try:
         source = formats.parse_record(data)
     except DamagedError as error:
@@ -93,7 +96,7 @@ def derive(data: bytes) -> list[Derivative]:
     if source.fields.get("warc-type") != "response":
         return []
 
-    description, text = _describe(source)
+    description, text = _describe(source, max_bytes)
     blocks = {"metadata": ("application/json", json.dumps(description))}
     if text is not None:
         blocks["conversion"] = ("text/plain; charset=utf-8", text)
@@ -122,10 +125,10 @@ def derive(data: bytes) -> list[Derivative]:
     return derived
 
 
-def _describe(source: Message) -> tuple[dict, str | None]:
+def _describe(source: Message, max_bytes: int | None) -> tuple[dict, str | None]:
     """What the metadata record says about a response, and the response's text if it has one."""
     stated, actual = source.fields.get("warc-block-digest"), formats.digest(source.body)
-    description = {"warc_headers": source.fields, "block_digest": stated or actual}
+    description = {"warc_headers": source.headers, "block_digest": stated or actual}
     if stated and stated != actual and not formats.has_digest(source.body, stated):
         description["problem"] = "block digest does not match"
     try:
@@ -133,15 +136,17 @@ def _describe(source: Message) -> tuple[dict, str | None]:
         payload_digest = source.fields.get("warc-payload-digest") or formats.digest(response.body)
         description |= {
             "http_status": formats.http_status(response),
-            "http_headers": response.fields,
+            "http_headers": response.headers,
             "payload_digest": payload_digest,
             "payload_bytes": len(response.body),
         }
-        page = formats.read_page(response)
+        page = formats.read_page(response, max_bytes)
     except DamagedError as error:
         return {"problem": str(error)} | description, None
     if page is None:
         return description, None
+    if page.problem:
+        description.setdefault("problem", page.problem)
     return description | {"title": page.title, "links": page.links}, page.text
 
 
@@ -150,9 +155,9 @@ def _record_id(name: str) -> str:
 
 
 def _archived(content: bytes) -> Iterator[bytes | None]:
-    stream = io.BytesIO(content)
+    stream, is_packed = io.BytesIO(content), content.startswith(GZIP_START)
     try:
-        yield from formats.split_records(gzip.open(stream) if content[:2] == _GZIP else stream)
+        yield from formats.split_records(gzip.open(stream) if is_packed else stream)
     except (EOFError, gzip.BadGzipFile, zlib.error):
         yield None
 

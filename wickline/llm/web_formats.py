@@ -2,31 +2,23 @@
 
 import base64
 import hashlib
-import html
 import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
-# A compressed payload that would grow beyond this is reported, not unpacked.
+from wickline.llm import markup
+
+# By default a payload is unpacked this far, since a few bytes can stand for any number.
 MAX_PAYLOAD_BYTES = 256 << 20
+GZIP_START = b"\x1f\x8b"
 
+_INFLATE_STEP = 4096
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _STATUS = re.compile(r"HTTP/\S+ +([0-9]{3})")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.I)
 _CHUNK = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
-_UNSEEN = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z))", re.I | re.S
-)
-_TITLE = re.compile(r"<title\b[^<>]*>([^<]*)", re.I)
-_LINK = re.compile(r"""<a\s(?:[^<>]*?\s)?href\s*=\s*["']?([^\s"'<>]+)""", re.I)
-_BLOCK_TAG = re.compile(
-    r"</?(?:p|br|li|div|h[1-6]|[uod]l|d[dt]|t[rdh]|table|title|nav|main|article|section|aside"
-    r"|header|footer|blockquote|pre|hr|form)\b[^<>]*>",
-    re.I,
-)
-_TAG = re.compile(r"<[A-Za-z/!?][^<>]*>")
 
 
 class DamagedError(ValueError):
@@ -37,29 +29,34 @@ class Message(NamedTuple):
     """A first line, header fields and a body: the shape of a WARC record and of an HTTP message."""
 
     first_line: str
+    headers: list[tuple[str, str]]
     fields: dict[str, str]
     body: bytes
 
     @classmethod
     def parse(cls, data: bytes) -> "Message":
-        """Field names are lower-cased, and the values of a repeated one joined by commas."""
+        """``headers`` are as written. ``fields`` looks them up in lower case, repeats joined."""
         end = _HEAD_END.search(data)
         if not end:
             raise DamagedError("headers do not end")
         head = _FOLD.sub(" ", data[: end.start()].decode(errors="replace"))
         first_line, *lines = head.split("\n")
-        fields: dict[str, str] = {}
+        headers, fields = [], {}
         for line in lines:
             name, _, value = line.partition(":")
-            name, value = name.lower(), value.strip()
-            fields[name] = f"{fields[name]}, {value}" if name in fields else value
-        return cls(first_line.strip(), fields, data[end.end() :])
+            key, value = name.lower(), value.strip()
+            headers.append((name, value))
+            fields[key] = f"{fields[key]}, {value}" if key in fields else value
+        return cls(first_line.strip(), headers, fields, data[end.end() :])
 
 
 class Page(NamedTuple):
+    """``problem`` says why the page is only the beginning of what was sent."""
+
     title: str | None
     links: list[str]
     text: str
+    problem: str | None
 
 
 def parse_record(data: bytes) -> Message:
@@ -67,7 +64,7 @@ def parse_record(data: bytes) -> Message:
     length = _block_length(record)
     if len(record.body) < length:
         raise DamagedError("record is cut off")
-    return Message(record.first_line, record.fields, record.body[:length])
+    return record._replace(body=record.body[:length])
 
 
 def format_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
@@ -114,33 +111,33 @@ def http_status(response: Message) -> int:
     return int(status[1])
 
 
-def read_page(response: Message) -> Page | None:
+def read_page(response: Message, max_bytes: int | None = MAX_PAYLOAD_BYTES) -> Page | None:
     """The content of an HTML or plain-text response; nothing for other media."""
     content_type = response.fields.get("content-type", "text/html").lower()
     if "html" not in content_type and not content_type.startswith("text/plain"):
         return None
-    payload = _entity(response)
+    payload, problem = _entity(response, max_bytes)
     declared = _CHARSET.search(content_type) or _CHARSET.search(payload[:1024].decode("latin-1"))
     try:
         source = payload.decode(declared[1] if declared else "utf-8", "replace")
-    except (LookupError, UnicodeError):
+    except (LookupError, ValueError):
         source = payload.decode(errors="replace")
     if "html" not in content_type:
-        return Page(None, [], source)
-
-    source = _UNSEEN.sub("", source)
-    title = _TITLE.search(source)
-    broken = _BLOCK_TAG.sub("\n", source.replace("\n", " "))
-    lines = map(_tidy, filter(None, html.unescape(_TAG.sub("", broken)).split("\n")))
-    return Page(
-        title and _tidy(html.unescape(title[1])),
-        [html.unescape(link) for link in _LINK.findall(source)],
-        "\n".join(filter(None, lines)),
-    )
-
-
-def _tidy(line: str) -> str:
-    return line.strip() if line.isprintable() and "  " not in line else " ".join(line.split())
+        return Page(None, [], source, problem)
+
+    title, links, lines = None, [], [[]]
+    for kind, tag, content in markup.tokens(source):
+        if kind == markup.TEXT:
+            lines[-1].append(markup.unescape(content))
+        elif kind == markup.RAW and tag == "title":
+            lines += [[markup.unescape(content)], []]
+            title = title or markup.squeeze(lines[-2][0])
+        elif tag in markup.BLOCKS or tag == "br":
+            lines.append([])
+        elif tag == "a" and (link := markup.attributes(content).get("href")):
+            links.append(link)
+    squeezed = (markup.squeeze("".join(line)) for line in lines if line)
+    return Page(title, links, "\n".join(filter(None, squeezed)), problem)
 
 
 def _block_length(record: Message) -> int:
@@ -150,23 +147,40 @@ def _block_length(record: Message) -> int:
     return int(length)
 
 
-def _entity(response: Message) -> bytes:
-    """The body without its transfer and content codings."""
-    body = response.body
+def _entity(response: Message, max_bytes: int | None) -> tuple[bytes, str | None]:
+    """The body without its transfer and content codings, and why some of it is missing."""
+    body, problem = response.body, None
     if "chunked" in response.fields.get("transfer-encoding", "").lower() and _CHUNK.match(body):
         chunks, at = [], 0
         while (head := _CHUNK.match(body, at)) and (size := int(head[1], 16)):
             at = min(head.end() + size, len(body))
             chunks.append(body[head.end() : at])
-        body = b"".join(chunks)
+        body, problem = b"".join(chunks), None if head else "payload is cut off"
     coding = response.fields.get("content-encoding", "").lower()
-    if coding in ("", "identity"):
-        return body
-    unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    try:
-        body = unpacker.decompress(body, MAX_PAYLOAD_BYTES)
-    except zlib.error as error:
-        raise DamagedError(f"payload is not readable as {coding}") from error
-    if unpacker.unconsumed_tail:
-        raise DamagedError("payload is too large to unpack")
-    return body
+    if coding in ("", "identity") or not body:
+        return body, problem
+    # Servers send "deflate" both with and without its zlib frame.
+    for window_bits in (zlib.MAX_WBITS | 32, *[-zlib.MAX_WBITS] * (coding == "deflate")):
+        unpacked, loss = _inflate(body, window_bits, max_bytes)
+        if unpacked or loss != "payload is damaged":
+            return unpacked, loss or problem
+    raise DamagedError(f"payload is not readable as {coding}")
+
+
+def _inflate(packed: bytes, window_bits: int, max_bytes: int | None) -> tuple[bytes, str | None]:
+    """Unpack member after member in small steps, keeping what came before any damage."""
+    unpacked, unpacker, at = bytearray(), zlib.decompressobj(window_bits), 0
+    while at < len(packed):
+        if unpacker.eof:
+            if not packed.startswith(GZIP_START, at) and not packed[at:].strip(b"\0\r\n"):
+                break
+            unpacker = zlib.decompressobj(window_bits)
+        step = packed[at : at + _INFLATE_STEP]
+        try:
+            unpacked += unpacker.decompress(step)
+        except zlib.error:
+            return bytes(unpacked), "payload is damaged"
+        at += len(step) - len(unpacker.unused_data)
+        if max_bytes is not None and len(unpacked) > max_bytes:
+            return bytes(unpacked[:max_bytes]), f"payload unpacks to over {max_bytes} bytes"
+    return bytes(unpacked), None if unpacker.eof else "payload is cut off"
