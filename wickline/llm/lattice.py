@@ -1,5 +1,6 @@
 """SentencePiece vocabularies, and the lattice of all segmentations of a batch of texts."""
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -8,6 +9,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
+# Array operations step through all runs together. For no more than these, plain loops are faster.
+FEW_RUNS = 16
+
 # No piece holds this byte, since UTF-8 never uses it.
 _SEPARATOR = b"\xff"
 _ROOT = 1
@@ -90,7 +94,7 @@ class Lattice:
         position = np.maximum(self._cuts[:-1], np.repeat(starts, self._runs_per_text))
         end, shift = self._cuts[1:], self._shift
         chosen = np.full(self.bounds[-1], -1, np.int32)
-        while len(going := np.flatnonzero(position < end)):
+        while len(going := np.flatnonzero(position < end)) > FEW_RUNS:
             position, end, shift = position[going], end[going], shift[going]
             edge, draw = self._first[position + shift], uniforms[position]
             beyond = np.flatnonzero(draw >= self._cumulative[edge])
@@ -99,10 +103,23 @@ class Lattice:
                 beyond = beyond[draw[beyond] >= self._cumulative[edge[beyond]]]
             chosen[position] = edge
             position += self.length[edge]
+        for run in going:
+            self._descend_run(int(position[run]), int(end[run]), int(shift[run]), uniforms, chosen)
         visited = np.flatnonzero(chosen >= 0)
         edges = chosen[visited].astype(np.intp)
         return np.split(edges, np.searchsorted(visited, self.bounds[1:-1]))
 
+    def _descend_run(
+        self, position: int, end: int, shift: int, uniforms: np.ndarray, chosen: np.ndarray
+    ) -> None:
+        first, cumulative, length = self._first.data, self._cumulative.data, self.length.data
+        while position < end:
+            edge, draw = first[position + shift], uniforms.item(position)
+            while draw >= cumulative[edge]:
+                edge += 1
+            chosen[position] = edge
+            position += length[edge]
+
     def _find_runs(self, model: PieceModel, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct runs, each followed by a separator, and where they start and end."""
         cut = np.ones(len(data) + 1, bool)
@@ -146,21 +163,23 @@ class Lattice:
     def _weigh_edges(self, scores: np.ndarray, run_bounds: np.ndarray) -> None:
         """Sum the weight of all paths ahead of each node, from the ends of the runs backwards."""
         ahead, target = np.zeros(len(self._first)), self._source + self.length
-        self.probability = np.ones(len(scores))
         starts, nodes = run_bounds[:-1], run_bounds[1:] - 2
-        while len(nodes):
+        while len(nodes) > FEW_RUNS:
             degree = self._degree[nodes]
             first = degree.cumsum() - degree
             owner = np.repeat(np.arange(len(nodes)), degree)
             edges = (self._first[nodes] - first)[owner] + np.arange(len(owner))
-            through = scores[edges] + ahead[target[edges]]
-            most = np.maximum.reduceat(through, first)
-            weights = np.exp(through - most[owner])
-            total = np.bincount(owner, weights)
-            ahead[nodes], self.probability[edges] = most + np.log(total), weights / total[owner]
+            ahead[nodes] = np.logaddexp.reduceat(scores[edges] + ahead[target[edges]], first)
             going = nodes > starts
             starts, nodes = starts[going], nodes[going] - 1
-
+        for start, last in zip(starts.tolist(), nodes.tolist(), strict=True):
+            _sum_ahead(range(last, start - 1, -1), self._first, target, scores, ahead)
+
+        # Rounding in long sums leaves each node's shares slightly off 1, so they are scaled to it.
+        shares = scores + ahead[target] - ahead[self._source]
+        shares[self._first[run_bounds[1:] - 1]] = 0
+        weights = np.exp(shares, out=shares)
+        self.probability = weights / np.bincount(self._source, weights)[self._source]
         self._cumulative = self.probability.copy()
         edges, ends = self._first[:-1] + 1, self._first[1:] - 1
         self._cumulative[ends] = 1
@@ -168,3 +187,16 @@ class Lattice:
             edges, ends = edges[going], ends[going]
             self._cumulative[edges] += self._cumulative[edges - 1]
             edges += 1
+
+
+def _sum_ahead(nodes: range, *arrays: np.ndarray) -> None:
+    """One run's backward sums, step for step as ``np.logaddexp`` takes them."""
+    first, target, scores, ahead = map(memoryview, arrays)
+    for node in nodes:
+        total = -math.inf
+        for edge in range(first[node], first[node + 1]):
+            through = scores[edge] + ahead[target[edge]]
+            if through > total:
+                total, through = through, total
+            total += math.log1p(math.exp(through - total))
+        ahead[node] = total

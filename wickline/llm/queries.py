@@ -46,7 +46,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two distinct segmentations of each document, each decoded again as a check."""
+    """Three distinct segmentations of each document, each decoded again as a check."""
     return sample_segmentations(load(spark, data_dir, "documents"), "piece_bpe_32k.model")
 
 

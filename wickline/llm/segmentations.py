@@ -42,7 +42,7 @@ class Segmentation(NamedTuple):
 def sample_segmentations(
     documents: DataFrame,
     model: str,
-    samples: int = 2,
+    samples: int = 3,
     alpha: float = 0.5,
     key: str = "doc_id",
     seed: int = 0,
