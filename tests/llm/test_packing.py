@@ -26,8 +26,9 @@ def assert_sound_bins(pieces: list[dict], packing: Packing) -> None:
             assert piece["bin_offset"] == offset
             offset += piece["n_tokens"]
         assert offset <= packing.capacity
-        for name, most in (("source", packing.per_source), ("cluster", 1)):
-            assert max(Counter(filter(None, column(held, name))).values(), default=0) <= most
+        assert max(Counter(filter(None, column(held, "cluster"))).values(), default=0) <= 1
+        for (source, quota), pieces in Counter(columns(held, "source", "source_quota")).items():
+            assert source is None or pieces <= (quota if packing.by_share else packing.per_source)
 
 
 @pytest.mark.parametrize("per_source", [1, 3])
@@ -66,6 +67,25 @@ def test_query_places_every_token_once_in_full_bins(spark, medium_data):
     assert placed.total() > 0.97 * 1024 * len(set(column(pieces, "bin_id")))
 
 
+@pytest.mark.parametrize(("share", "quota"), [(0, 1), (1 / 3, 5), (1, 13)])
+def test_bins_are_full_whatever_share_one_source_has(spark, share, quota):
+    source = F.when(F.rand(1) < share, "big").otherwise((F.col("id") % 20).cast("string"))
+    rows = spark.range(6000, numPartitions=1).select("id", source).toDF("doc_id", "source")
+    size, unique = 50 + F.col("doc_id") * 7919 % 351, F.col("doc_id")
+    pieces = records(pack_documents(rows, n_tokens=size, cluster=unique))
+    assert_sound_bins(pieces, Packing())
+    assert sum(column(pieces, "n_tokens")) > 0.95 * 1024 * len(set(column(pieces, "bin_id")))
+    assert {p["source_quota"] for p in pieces if p["source"] != "big"} <= {1}
+    assert max(column(pieces, "source_quota")) <= quota
+
+
+def test_a_fixed_quota_holds_even_for_a_single_source(spark):
+    packing = Packing(per_source=2, by_share=False)
+    pieces = records(pack_documents(documents(spark, map(prose, range(10))), packing))
+    assert_sound_bins(pieces, packing)
+    assert len(set(column(pieces, "bin_id"))) == 5
+
+
 def test_query_keeps_near_copies_apart_whatever_their_ids(spark, tmp_path, as_if_large):
     ids = [None, None, 1, 1, *range(2, 10)]
     rows = [(doc_id, f"{prose(0, 60)} w{n}", "en", f"copy{n}") for n, doc_id in enumerate(ids)]

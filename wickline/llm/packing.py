@@ -6,12 +6,14 @@ carry bitmaps of their sources and duplicate clusters, so the search starts at t
 fits and goes from successor to successor until the bitmaps allow the piece.
 
 Pieces are dealt by hash into shards of bounded size that are packed apart. Each shard thus sees the
-corpus's own mix of lengths and sources, and no text is shuffled.
+corpus's own mix of lengths and sources, and no text is shuffled. A source's quota of a bin grows
+with its share, since one piece per bin would leave bins half empty once a source dominates.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -22,21 +24,28 @@ from wickline.llm.expressions import WORD, or_empty
 from wickline.llm.workers import ship_package
 from wickline.sources.scratch import materialize
 
+# Quotas leave room to fill a bin with pieces as small as this quantile of their sizes.
+SMALL_PIECES = 0.1
+
 _REPEATS_PER_ARRAY = 4096
 _PIECE_COLUMNS = ("doc_id", "piece", "start", "n_tokens", "source", "cluster")
 _PLACED_PIECES = (
-    "bin_id long, bin_offset long, "
-    "doc_id long, piece long, start long, n_tokens long, source string, cluster long"
+    "bin_id long, bin_offset long, doc_id long, piece long, start long, n_tokens long, "
+    "source string, cluster long, source_quota long"
 )
 
 
 @dataclass(frozen=True)
 class Packing:
-    """A bin takes ``capacity`` tokens, ``per_source`` pieces of a source and one of a cluster."""
+    """A bin takes ``capacity`` tokens, one piece of a cluster and ``per_source`` of a source.
+
+    With ``by_share``, a source that is too common for that may have its own share of a bin.
+    """
 
     capacity: int = 1024
     per_source: int = 1
     shard_pieces: int = 8192
+    by_share: bool = True
 
 
 def pack_documents(
@@ -49,6 +58,7 @@ def pack_documents(
 
     ``n_tokens`` measures a document, by default in words; ``token_counts.token_count`` measures by
     a vocabulary. ``cluster`` is a number that duplicates share, by default the hash of the text.
+    ``source_quota`` tells how many pieces of its source the piece's bin could hold.
 
     A null size counts as 0, and an empty document is one piece of no tokens. A null source or
     cluster conflicts with nothing. Null ids are passed on, every repeated row is packed, and ties
@@ -74,40 +84,61 @@ def pack_documents(
     def pack(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
         order = [("n_tokens", "descending"), *((name, "ascending") for name in _PIECE_COLUMNS)]
         own = own.select(_PIECE_COLUMNS).sort_by(order)
-        described = (own[name].to_pylist() for name in ("n_tokens", "source", "cluster"))
-        bins, offsets = zip(*best_fit(*described, packing), strict=True)
+        sizes, sources, clusters = (own[name].to_pylist() for name in _PIECE_COLUMNS[-3:])
+        quotas = source_quotas(sizes, sources, packing)
+        bins, offsets = zip(*best_fit(sizes, sources, clusters, packing, quotas), strict=True)
         bin_ids = [key[0].as_py() << 32 | number for number in bins]
-        return pa.table([bin_ids, offsets, *own.columns], ["bin_id", "bin_offset", *_PIECE_COLUMNS])
+        placed = [bin_ids, offsets, *own.columns, pa.array(map(quotas.get, sources), pa.int64())]
+        return pa.table(placed, ["bin_id", "bin_offset", *_PIECE_COLUMNS, "source_quota"])
 
     dealt = pieces.select(shard.alias("shard"), *_PIECE_COLUMNS)
     return dealt.groupBy("shard").applyInArrow(pack, _PLACED_PIECES)
 
 
+def source_quotas(
+    sizes: Sequence[int], sources: Sequence[Hashable], packing: Packing
+) -> dict[Hashable, int]:
+    """How many pieces of each source a bin may hold: its share of a bin full of small pieces."""
+    sharing = sorted(size for size in sizes if size < packing.capacity)
+    quotas = {source: packing.per_source for source in sources if source is not None}
+    if packing.by_share and sharing:
+        pieces_per_bin = packing.capacity / max(sharing[int(SMALL_PIECES * len(sharing))], 1)
+        counts = Counter(s for s, size in zip(sources, sizes, strict=True) if size <= sharing[-1])
+        for source, least in quotas.items():
+            quotas[source] = max(least, math.ceil(pieces_per_bin * counts[source] / len(sharing)))
+    return quotas
+
+
 def best_fit(
     sizes: Sequence[int],
     sources: Sequence[Hashable],
     clusters: Sequence[Hashable],
     packing: Packing,
+    quotas: Mapping[Hashable, int] | None = None,
 ) -> list[tuple[int, int]]:
     """The bin and offset of each piece, placed in the order given."""
     by_room: list[tuple[int, int]] = []
     cluster_maps: list[int] = []
-    # Layer n has the bit of each source of which a bin holds more than n pieces.
-    source_layers: list[list[int]] = [[] for _ in range(packing.per_source)]
-    full_sources = source_layers[-1]
-    placed = []
-    for size, source, cluster in zip(sizes, _bits(sources), _bits(clusters), strict=True):
+    # A bin's source bitmap has the bit of each source whose quota it has used up.
+    source_maps: list[int] = []
+    held: Counter[tuple[int, Hashable]] = Counter()
+    placed, quotas = [], quotas or {}
+    for size, source, source_bit, cluster_bit in zip(
+        sizes, sources, _bits(sources), _bits(clusters), strict=True
+    ):
         for at in range(bisect_left(by_room, (size, 0)), len(by_room)):
             room, number = by_room[at]
-            if not (full_sources[number] & source or cluster_maps[number] & cluster):
+            if not (source_maps[number] & source_bit or cluster_maps[number] & cluster_bit):
                 del by_room[at]
                 break
         else:
             room, number = packing.capacity, len(cluster_maps)
-            for bitmaps in (cluster_maps, *source_layers):
-                bitmaps.append(0)
-        cluster_maps[number] |= cluster
-        next(layer for layer in source_layers if not layer[number] & source)[number] |= source
+            cluster_maps.append(0)
+            source_maps.append(0)
+        cluster_maps[number] |= cluster_bit
+        held[number, source] += 1
+        if held[number, source] >= quotas.get(source, packing.per_source):
+            source_maps[number] |= source_bit
         insort(by_room, (room - size, number))
         placed.append((number, packing.capacity - room))
     return placed
