@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents, prose, with_clashing_columns
 from tests.support import columns, records, stored_rows
-from wickline.llm import queries
+from wickline.llm import linking, queries
 from wickline.llm.components import connected_components
 from wickline.llm.linking import BlockSize, link_within_groups
 from wickline.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -55,6 +55,46 @@ def test_classes_equal_all_pairs_at_any_block_size(spark, size):
     assert columns(records(found, "doc_id"), *RESULT) == expected
 
 
+def templated(count: int) -> list[str]:
+    """Texts that are 74% alike, because each fills one gap in a template with its own words."""
+    return [f"{prose(-1, 90)} {prose(10 + n, 26)} {prose(-2, 90)}" for n in range(count)]
+
+
+def test_a_templated_family_is_regrouped_without_losing_a_link(spark):
+    texts = templated(60)
+    texts += [edited(texts[n], n, 1 + n % 5) for n in range(20)]
+    # Gaps so short that the template alone links these texts to each other, and to some of the rest.
+    texts += [f"{prose(-1, 90)} {prose(500 + n, n)} {prose(-2, 90)}" for n in (15, 16, 17, 18, 19)]
+    texts += [f"{prose(-1, 90)} {prose(10, 14)} {prose(600, 12)} {prose(-2, 90)}"]
+    found = near_duplicate_classes(documents(spark, texts), MinHash(), BlockSize(members=9))
+    expected = classes_by_all_pairs(dict(enumerate(texts)), 80)
+    assert columns(records(found, "doc_id"), *RESULT) == expected
+    assert 40 < sum(row[-1] for row in expected) < 80
+
+
+def test_the_work_on_a_templated_family_grows_in_proportion(spark, monkeypatch):
+    span_tiles, tile_rows = linking._span_tiles, []
+
+    def count_and_span(members, matcher):
+        tile_rows[-1] += members.count() if matcher.__name__ == "confirmed" else 0
+        return span_tiles(members, matcher)
+
+    monkeypatch.setattr(linking, "_span_tiles", count_and_span)
+    for count in (200, 800):
+        tile_rows.append(0)
+        given = documents(spark, templated(count))
+        assert near_duplicate_classes(given, size=BlockSize(50)).where("kept").count() == count
+    assert tile_rows[1] < 4.5 * tile_rows[0]
+
+
+def test_classes_of_null_and_repeated_ids_beside_clashing_columns(spark):
+    rows = [(None, prose(1)), (4, prose(1)), (4, prose(1)), (4, prose(2)), (3, prose(2))]
+    given = with_clashing_columns(document_rows(spark, [(*row, None, None) for row in rows]))
+    found = records(near_duplicate_classes(given), "doc_id", "component_id")
+    expected = [(3, 3, True), (4, 3, False), (4, 4, True), (4, 4, True), (None, 4, False)]
+    assert columns(found, "doc_id", "component_id", "kept") == expected
+
+
 def test_query_equals_all_pairs_without_any_broadcast(spark, small_data, as_if_large):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(small_data, "documents")}
     found = records(queries.near_duplicates(spark, small_data), "doc_id")

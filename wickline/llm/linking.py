@@ -4,11 +4,13 @@ A task takes a tile of bounded size and returns a spanning forest of it. Most gr
 A larger group is dealt into blocks, each with the same few anchor members added. Whatever reaches
 the same anchor is connected already and forms the group's core, which needs no more comparing. Only
 members outside the core then meet every block. So a huge group of near copies costs linear time,
-and yet no link in any group is missed.
+and yet no link in any group is missed. A group that is left with many outsiders can be handed back
+to be regrouped, since they would otherwise cost quadratic time.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,6 +25,8 @@ from wickline.sources.scratch import materialize
 
 ANCHORS = 8
 OUTPUT_ROWS = 10_000
+# A group with more blocks of outsiders than this is worth regrouping.
+CROWDED_BLOCKS = 2
 
 # ``place`` is that of the root. Only members that may need a second look keep their payload.
 _FOREST = pa.schema(
@@ -45,8 +49,16 @@ class BlockSize:
         return F.greatest(F.length("payload") / self.payload_bytes, F.lit(1 / self.members))
 
 
-def link_within_groups(members: DataFrame, matcher: Matcher, size: BlockSize) -> DataFrame:
-    """Links ``node, root`` that connect what ``matcher`` links among ``group, node, payload``."""
+def link_within_groups(
+    members: DataFrame,
+    matcher: Matcher,
+    size: BlockSize,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Links ``node, root`` that connect what ``matcher`` links among ``group, node, payload``.
+
+    ``regroup`` turns members into those of smaller groups, in which all linked ones still meet.
+    """
     sizes = members.groupBy("group").agg(F.ceil(F.sum(size.share())).alias("blocks"))
     large = Lookup.of(sizes.where("blocks > 1"), "group")
 
@@ -67,17 +79,26 @@ def link_within_groups(members: DataFrame, matcher: Matcher, size: BlockSize) ->
         return materialize(_span_tiles(dealt, matcher).select("node", "root"), "forests")
 
     forests = materialize(_span_tiles(dealt.unionByName(anchors), matcher), "forests")
-    rest = _span_tiles(_tiles_beyond_cores(forests.dropna(subset="payload"), size), matcher)
-    links = forests.union(materialize(rest, "forests"))
-    return links.where("node != root").select("node", "root")
+    undecided = forests.dropna(subset="payload")
+    plans = materialize(_plans_around_cores(undecided, size), "plans")
+    is_crowded = F.col("outer") > CROWDED_BLOCKS if regroup else F.lit(False)
+    links = [forests]
+    if not (tiled := plans.where(~is_crowded)).isEmpty():
+        links.append(materialize(_span_tiles(_paired_blocks(undecided, tiled), matcher), "forests"))
+    if not (crowded := plans.where(is_crowded).select("group")).isEmpty():
+        handed_back = Lookup.of(crowded, "group").join(undecided, "left_semi", "node")
+        smaller = regroup(handed_back.select("group", "node", "payload"))
+        links.append(link_within_groups(smaller, matcher, size))
+    ends = (each.select("node", "root") for each in links)
+    return reduce(DataFrame.union, ends).where("node != root")
 
 
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks)
 
 
-def _tiles_beyond_cores(members: DataFrame, size: BlockSize) -> DataFrame:
-    """Put each block of a group's outsiders in a tile with every block of that group."""
+def _plans_around_cores(members: DataFrame, size: BlockSize) -> DataFrame:
+    """For groups with outsiders, the best anchor's ``core`` and the blocks outside and in it."""
 
     def with_core(anchor: int) -> Column:
         reaches = F.col("place") == anchor
@@ -88,8 +109,13 @@ def _tiles_beyond_cores(members: DataFrame, size: BlockSize) -> DataFrame:
 
     fewest_outsiders = F.least(*map(with_core, range(1, ANCHORS + 1))).alias("plan")
     plans = members.groupBy("group").agg(fewest_outsiders).select("group", "plan.*")
+    return plans.where("outer > 0")
+
+
+def _paired_blocks(members: DataFrame, plans: DataFrame) -> DataFrame:
+    """Put each block of a group's outsiders in a tile with every block of that group."""
     outer, inner, in_core = F.col("outer"), F.col("inner"), F.col("place") == F.col("core")
-    planned = Lookup.of(plans.where(outer > 0), "group").join(members, "inner", "node")
+    planned = Lookup.of(plans, "group").join(members, "inner", "node")
 
     own = F.when(in_core, outer + _block(inner)).otherwise(_block(outer))
     partners = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)

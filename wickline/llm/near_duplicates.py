@@ -8,9 +8,11 @@
 4. Classes are the connected components of the confirmed links.
 
 Steps 2 and 3 return spanning forests from bounded tiles, never the pairs of a group (``linking``).
+A large family that only shares a template is first regrouped by rare shingles (``templates``).
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import xxhash
@@ -21,6 +23,7 @@ from wickline.llm.components import connected_components
 from wickline.llm.expressions import or_empty, whole_row
 from wickline.llm.linking import BlockSize, link_within_groups
 from wickline.llm.signatures import MinHash
+from wickline.llm.templates import regroup_by_rare_shingles
 from wickline.llm.workers import ship_package
 from wickline.operators.joins import Lookup
 from wickline.sources.scratch import materialize
@@ -117,7 +120,8 @@ def _classify(documents: DataFrame, method: MinHash, size: BlockSize) -> DataFra
     members = families.join(sets, "inner", "node").selectExpr("key", "root AS group", "node")
     suspects = Lookup.of(members, "key").join(texts, "inner", "key").dropDuplicates(["node"])
     full_sets = materialize(_full_sets(suspects, method), "shingles")
-    classes = _components(link_within_groups(full_sets, method.confirmed, size))
+    regroup = partial(regroup_by_rare_shingles, percent=method.percent, size=size)
+    classes = _components(link_within_groups(full_sets, method.confirmed, size, regroup))
 
     return _survivors(sets, classes).join(sketches, "left", "node").select(
         "key", "n_shingles", F.coalesce("survivor", "key").alias("survivor")
