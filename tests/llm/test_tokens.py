@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support import column, columns, records, stored_rows
-from wickline.llm import queries
+from wickline.llm import lattice, queries
 from wickline.llm.lattice import PieceModel
 from wickline.llm.segmentations import decode_pieces, draw, sample_segmentations
 from wickline.llm.token_counts import TokenCounter, count_tokens
@@ -59,6 +59,7 @@ def test_counts_equal_the_library(name):
     fragments += ["'S", "'ll", " the ", "123"] * 30
     texts = ["".join(pick.choices(fragments, k=pick.randint(0, 12))) for _ in range(4000)]
     texts += [f"a{c}b .{c}" for c in map(chr, [*range(0x400), *range(0x400, 0xD800, 37)])]
+    texts += [f"{c} A{c}, {c}b., .{c}" for c in map(chr, range(0x400))]
     texts += ["a" * 100_001, "ab" * 30_000, "!" * 5000]
     counter = TokenCounter(tokenizer_path(name).read_bytes())
     assert [counter.count(text.encode()) for text in texts] == library_counts(name, texts)
@@ -108,6 +109,21 @@ def test_draws_follow_sampling_without_replacement(model, processor):
         assert weighted[path] == pytest.approx(chance, abs=0.015)
 
 
+def test_long_unbroken_runs_give_the_same_draws_node_by_node(model, monkeypatch):
+    texts = [b"-" * 5000, b"ab" * 2500, prose(0).encode()]
+    one_by_one = draw(model, texts, [1, 2, 3], 3, 0.5)
+    monkeypatch.setattr(lattice, "FEW_RUNS", 0)
+    for ours, theirs in zip(one_by_one, draw(model, texts, [1, 2, 3], 3, 0.5), strict=True):
+        assert [each.piece_ids.tolist() for each in ours] == [e.piece_ids.tolist() for e in theirs]
+        assert [each[1:] for each in ours] == [each[1:] for each in theirs]
+
+
+def test_a_megabyte_without_a_break_is_sampled_whole(model):
+    text = b"-" * 2**20
+    (found,) = draw(model, [text], [0], 2, 0.5)
+    assert [model.decode(each.piece_ids) for each in found] == [text] * 2
+
+
 def test_samples_decode_exactly_and_depend_only_on_their_row(spark, processor):
     texts = [*ODD_TEXTS, "  two  spaces ", "mark ▁ <s>", "ab" * 2000, prose(0, 200_000)]
     rows = [(n, text, None, None) for n, text in enumerate(texts)]
@@ -133,4 +149,4 @@ def test_samples_decode_exactly_and_depend_only_on_their_row(spark, processor):
 def test_sampling_query_covers_every_document(spark, small_data):
     found = records(queries.sampled_segmentations(spark, small_data))
     distinct = {(row["doc_id"], tuple(row["piece_ids"])) for row in found if row["lossless"]}
-    assert len(distinct) == 2 * len(stored_rows(small_data, "documents"))
+    assert len(distinct) == 3 * len(stored_rows(small_data, "documents"))

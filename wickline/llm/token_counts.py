@@ -9,7 +9,7 @@ import json
 from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import count, islice, pairwise
+from itertools import count, islice
 
 import pyarrow as pa
 import regex
@@ -21,10 +21,14 @@ from wickline.llm.expressions import or_empty
 from wickline.llm.workers import broadcast_tokenizer
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_WORDS = 690_000
+REMEMBERED_WORDS = 1_390_000
+REMEMBERED_PIECES = 170_000
 LONGEST_REMEMBERED = 48
 
 _NO_SYMBOL = -1
+# A heap entry is one integer: a pair's rank, counted from 1, above the place of its left symbol.
+_PLACE_BITS = 32
+_PLACE = (1 << _PLACE_BITS) - 1
 _FIRST_COMBINING_MARK = "\N{COMBINING GRAVE ACCENT}"
 _LOWER_CASE_WORDS = [
     {"type": "NFC"},
@@ -68,34 +72,44 @@ class PairMerger:
     def __init__(self, model: dict) -> None:
         vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(pairs)}
-        self._products = [vocabulary[a + b] for a, b in pairs]
+        self._products = [_NO_SYMBOL, *(vocabulary[a + b] for a, b in pairs)]
+        # By left symbol and then by right one. The last entry is that of no symbol.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(max(vocabulary.values()) + 2)]
+        for rank, (a, b) in enumerate(pairs, 1):
+            self._ranks[vocabulary[a]][vocabulary[b]] = rank << _PLACE_BITS
         self._inner = [vocabulary[letter] for letter in _byte_letters()]
         self._final = [vocabulary[letter + word_end] for letter in _byte_letters()]
 
     def count(self, piece: bytes) -> int:
-        rank_of, size = self._ranks.get, len(piece)
+        ranks, products, size = self._ranks, self._products, len(piece)
         # The closing entry is what both ends of the list point to.
-        symbols = [*(self._inner[byte] for byte in piece[:-1]), self._final[piece[-1]], _NO_SYMBOL]
-        following, preceding = list(range(1, size + 1)), list(range(-1, size))
-        ranks = enumerate(map(rank_of, pairwise(symbols)))
-        heap = [(rank, at) for at, rank in ranks if rank is not None]
+        symbols = [*map(self._inner.__getitem__, piece), _NO_SYMBOL]
+        symbols[-2] = self._final[piece[-1]]
+        following, preceding = [*range(1, size + 1)], [*range(-1, size)]
+        # The entry that stands for the pair at each place. Any other in the heap is out of date.
+        queued = [
+            (rank := ranks[symbols[at]].get(symbols[at + 1])) and rank + at for at in range(size)
+        ]
+        heap = [*filter(None, queued)]
         heapify(heap)
         merges = 0
         while heap:
-            rank, left = heappop(heap)
-            right = following[left]
-            if rank_of((symbols[left], symbols[right])) != rank:
+            entry = heappop(heap)
+            left = entry & _PLACE
+            if queued[left] is not entry:
                 continue
-            merged = symbols[left] = self._products[rank]
-            symbols[right] = _NO_SYMBOL
-            before, after = preceding[left], following[right]
-            following[left], preceding[after] = after, left
+            right, before = following[left], preceding[left]
+            after = following[left] = following[right]
+            preceding[after] = left
+            merged = symbols[left] = products[entry >> _PLACE_BITS]
             merges += 1
-            if (rank := rank_of((symbols[before], merged))) is not None:
-                heappush(heap, (rank, before))
-            if (rank := rank_of((merged, symbols[after]))) is not None:
-                heappush(heap, (rank, left))
+            queued[before] = queued[left] = queued[right] = None
+            if rank := ranks[symbols[before]].get(merged):
+                queued[before] = entry = rank + before
+                heappush(heap, entry)
+            if rank := ranks[merged].get(symbols[after]):
+                queued[left] = entry = rank + left
+                heappush(heap, entry)
         return size - merges
 
 
@@ -106,20 +120,32 @@ class TokenCounter:
         spec = json.loads(file)
         if spec["model"]["type"] != "BPE" or "ByteLevel" not in str(spec["pre_tokenizer"]):
             raise ValueError("the tokenizer must be a byte-level BPE model")
-        self._piece_counts = _Memo(PairMerger(spec["model"]).count)
+        self._merge = PairMerger(spec["model"]).count
+        self._piece_counts = _Memo(self._merge, REMEMBERED_PIECES)
         rules = spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self._rules = Tokenizer.from_str(json.dumps(rules))
         self._bytes = {ord(letter): byte for byte, letter in enumerate(_byte_letters())}
         specials = sorted((token["content"] for token in spec["added_tokens"]), key=len)
         self._specials = regex.compile("|".join(map(regex.escape, reversed(specials))) or "(?!)")
         self._word_pattern = _word_pattern(spec)
-        self._word_counts = _Memo(self._count_passage)
+        self._word_counts = _Memo(self._count_word, REMEMBERED_WORDS)
 
     def count(self, text: bytes) -> int:
         if self._word_pattern:
             return sum(map(self._word_counts.__getitem__, text.split()))
         return self._count_passage(text)
 
+    def _count_word(self, word: bytes) -> int:
+        """Most words are one run of Latin letters and perhaps a stop, which need no pattern."""
+        stem = word.rstrip(b".,")
+        letters = stem.decode(errors="replace")
+        is_latin = stem.isascii() or max(letters) < _FIRST_COMBINING_MARK
+        if not (is_latin and (letters := letters.lower()).isalpha()):
+            return self._count_passage(word)
+        if (lowered := letters.encode()) == word:
+            return self._merge(word)
+        return self._word_counts[lowered] + self._word_counts[word[len(stem) :]]
+
     def _count_passage(self, passage: bytes) -> int:
         parts = self._specials.split(passage.decode(errors="replace"))
         total = len(parts) - 1
@@ -143,14 +169,14 @@ class _Memo(dict):
     When it is full it forgets its newest quarter, since common words are those that came early.
     """
 
-    def __init__(self, function: Callable[[bytes], int]) -> None:
-        self._function = function
+    def __init__(self, function: Callable[[bytes], int], capacity: int) -> None:
+        self._function, self._capacity = function, capacity
 
     def __missing__(self, key: bytes) -> int:
         value = self._function(key)
         if len(key) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                earliest = dict(islice(self.items(), REMEMBERED_WORDS * 3 // 4))
+            if len(self) >= self._capacity:
+                earliest = dict(islice(self.items(), self._capacity * 3 // 4))
                 self.clear()
                 self.update(earliest)
             self[key] = value
@@ -164,6 +190,8 @@ def _counter(file: bytes) -> TokenCounter:
 
 def _word_pattern(spec: dict) -> regex.Pattern | None:
     """The pattern of a tokenizer that lower-cases and drops white space, so words count alone."""
+    pieces = ["aé" * 500, ".", "1", "b", ",."]
+    probe = " {}{} {} {}{} ".format(*pieces)
     match spec:
         case {
             "normalizer": {"normalizers": steps},
@@ -173,7 +201,7 @@ def _word_pattern(spec: dict) -> regex.Pattern | None:
                     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
                 ]
             },
-        } if steps == _LOWER_CASE_WORDS and " " not in "".join(regex.findall(pattern, " a 1 . ")):
+        } if steps == _LOWER_CASE_WORDS and regex.findall(pattern, probe) == pieces:
             return regex.compile(pattern)
     return None
 
