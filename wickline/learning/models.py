@@ -13,6 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.learning.folds import TrainingSet
+from wickline.learning.forests import (
+    FOREST_BINS,
+    FOREST_TREES,
+    forest_depth,
+    growth_report,
+    measured_depth,
+)
 from wickline.learning.labels import LABELS
 from wickline.learning.least_squares import fit_within_symbols
 from wickline.learning.preparation import (
@@ -32,10 +39,9 @@ CLASS_WEIGHT = "class_weight"
 
 SEED = 42
 MAX_ITERATIONS = 1000
-FOREST_TREES = 400
-FOREST_BINS = 32
-# From the least depth that fits prices well to the most that Spark can number nodes for.
-FOREST_DEPTHS = range(6, 31)
+# The settings that a version's manifest notes, of the models that have them.
+NOTED_PARAMETERS = ("maxDepth", "numTrees", "maxBins", "maxIter", "stepSize", "regParam")
+FOREST_TYPES = (RandomForestRegressor, RandomForestClassifier)
 # Spark's trees hold a bin number for every row and input, indicators included.
 MAX_CELLS_PER_TASK = 64_000_000
 
@@ -84,19 +90,6 @@ class ModelSpec:
         return self.build(spark, preparation).setParams(**columns, **self.overrides)
 
 
-def forest_depth(preparation: Preparation, inputs_per_split: float, max_bytes: int) -> int:
-    """How deep trees can grow before a task shuffles more than ``max_bytes`` of split statistics.
-
-    Every node that may split costs four doubles for each bin of each input that it weighs. A tree
-    has fewer such nodes than rows, so on few rows it grows without a limit.
-    """
-    bins = 2 * len(preparation.symbols) + FOREST_BINS * len(preparation.inputs.used)
-    node_bytes = 4 * 8 * bins * inputs_per_split / preparation.width
-    nodes = max_bytes / (FOREST_TREES * node_bytes)
-    fitting = (depth for depth in FOREST_DEPTHS if min(2**depth - 1, preparation.rows) <= nodes)
-    return max(fitting, default=FOREST_DEPTHS[0])
-
-
 def _least_squares(*_: object) -> Estimator:
     return LinearRegression(solver="normal", standardization=False, maxIter=MAX_ITERATIONS)
 
@@ -153,11 +146,22 @@ FORESTS = (FOREST, FOREST_DIRECTION)
 ALL_MODELS = (BOOSTED, *FORESTS, LOGISTIC, LINEAR)
 
 
+def with_forests(specs: Sequence[ModelSpec], depth: int | None) -> list[ModelSpec]:
+    """The models with their forests at a given depth; both are added if there is none."""
+    if depth is None:
+        return list(specs)
+    names = {forest.name for forest in FORESTS}
+    forests = [spec for spec in specs if spec.name in names] or FORESTS
+    others = [spec for spec in specs if spec.name not in names]
+    return [*(forest.tuned(maxDepth=depth) for forest in forests), *others]
+
+
 @dataclass(frozen=True)
 class FittedModel:
     """A model together with its preparation, so that it applies directly to feature rows.
 
     A loaded model has a ``version``; a freshly fitted one may tell its ``iterations``.
+    ``parameters`` are the settings that it was fitted with.
     """
 
     name: str
@@ -165,6 +169,7 @@ class FittedModel:
     version: str | None = None
     inputs: ModelInputs = field(default_factory=ModelInputs)
     iterations: int | None = None
+    parameters: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def model_type(self) -> str:
@@ -211,6 +216,14 @@ class Examples:
         encoded = PipelineModel(stages).transform(train).select(VECTOR, *LABELS, weight)
         return cls(preparation, stages, checkpoint(encoded))
 
+    def settled(self, spec: ModelSpec, all_rows: int) -> ModelSpec:
+        """The spec with a forest's open depth measured, for fits on ``all_rows`` rows in total."""
+        estimator = spec.estimator(self.rows.sparkSession, self.preparation)
+        if "maxDepth" in spec.overrides or not isinstance(estimator, FOREST_TYPES):
+            return spec
+        held = all_rows / self.preparation.rows
+        return spec.tuned(maxDepth=measured_depth(estimator, self.rows, self.preparation, held))
+
     def fit(self, spec: ModelSpec) -> FittedModel:
         symbols, inputs = self.preparation.symbols, self.preparation.inputs
         estimator = spec.estimator(self.rows.sparkSession, self.preparation)
@@ -224,8 +237,12 @@ class Examples:
             # The summary would travel with every scoring task. It holds the session, which Spark
             # 4.1 cannot serialise once the session has served an Observation.
             model._java_obj.setSummary(self.rows.sparkSession._jvm.scala.Option.empty())
+        noted = filter(estimator.hasParam, NOTED_PARAMETERS)
+        parameters = {name: estimator.getOrDefault(name) for name in noted}
+        if isinstance(estimator, FOREST_TYPES):
+            parameters |= growth_report(spec.name, model)
         pipeline = PipelineModel([*self.stages, model])
-        return FittedModel(spec.name, pipeline, inputs=inputs, iterations=iterations)
+        return FittedModel(spec.name, pipeline, None, inputs, iterations, parameters)
 
 
 def fit_models(
@@ -252,7 +269,15 @@ def fit_models(
     needed = list(dict.fromkeys(needs(*fit) for fit in fits))
     with scratch_scope(spark):
         examples = dict(zip(needed, side_by_side(spark, encode, needed, threads), strict=True))
-        models = side_by_side(spark, lambda fit: examples[needs(*fit)].fit(fit[1]), fits, threads)
+
+        # The largest fold settles a model's open parameters, so that all folds test the same model.
+        def settle(spec: ModelSpec) -> ModelSpec:
+            return examples[needs(max(folds), spec)].settled(spec, all_rows) if folds else spec
+
+        settled = {spec.name: spec for spec in side_by_side(spark, settle, specs, threads)}
+        models = side_by_side(
+            spark, lambda fit: examples[needs(*fit)].fit(settled[fit[1].name]), fits, threads
+        )
 
     fitted = {fold: [] for fold in folds}
     for (fold, _), model in zip(fits, models, strict=True):

@@ -22,8 +22,11 @@ MIN_SEGMENT_ROWS = Setting("spark.wickline.minSegmentRows", 10_000)
 # A lookup table is broadcast only if its measured size is at most this.
 MAX_BROADCAST_BYTES = Setting("spark.wickline.maxBroadcastBytes", 32 * 1024 * 1024)
 
-# The split statistics that a task may shuffle while a forest grows. It sets the default depth.
+# The split statistics that a task may shuffle while a forest grows. It limits the depth.
 MAX_FOREST_BYTES = Setting("spark.wickline.maxForestBytes", 2 * 1024**3)
 
+# Trees are not pruned at all if a job's forests of one kind then have at most this many splits.
+MAX_UNPRUNED_SPLITS = Setting("spark.wickline.maxUnprunedSplits", 320_000)
+
 # Model fits that run side by side. Each caches its own copy of its training rows.
 PARALLEL_FITS = Setting("spark.wickline.parallelFits", 8)
