@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -49,6 +51,23 @@ def forget_last_batch(output: Path) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
+@contextmanager
+def make_unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Within the block these files hold only zeros, so that a scan which opens one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def file_scans(rows: DataFrame) -> list[str]:
+    """The format of each file scan in the plan."""
+    return re.findall(r"FileScan (\w+)", rows._jdf.queryExecution().sparkPlan().toString())
+
+
 def stored_rows(data_dir: str, name: str) -> list[dict]:
     return pyarrow.parquet.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

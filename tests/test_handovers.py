@@ -36,7 +36,7 @@ from wickline.plans.forecast import forecast_coins
 from wickline.sources.published import Table, current_folders, open_table
 from wickline.streaming import market as market_streams
 from wickline.streaming import triggers
-from wickline.streaming.chain import forecast_stream
+from wickline.streaming.chain import forecast_stream, listed_bars
 
 
 def test_all_crawls_keep_their_status_and_reach_the_features(spark, tmp_path):
@@ -55,7 +55,7 @@ def test_all_crawls_keep_their_status_and_reach_the_features(spark, tmp_path):
     crawl("newer", coin_listing(2, "A"), payload(2, "A", {1: 20, 2: 30}, 6, run_id=2))
     older = payload(3, "A", {0: 1, 1: 2}, 5), payload(4, "B", {0: 7}, 5)
     crawls = crawl("older", coin_listing(1, "A", "B"), *older)
-    coins = records(crawls.coins.read(), "run_id", "symbol")
+    coins = records(crawls.coins(), "run_id", "symbol")
     status = columns(coins, "run_id", "symbol", "records")
     assert status == [(1, "A", 2), (1, "B", 1), (2, "A", 2)]
     assert closes() == [("A", 1), ("A", 20), ("A", 30), ("B", 7)]
@@ -102,7 +102,7 @@ def test_market_chain_waits_for_listings_and_follows_snapshots_to_other_days(spa
         lists = land(tmp_path / "lists", "exchange_listings", lists)
         landed = land(tmp_path / "answers", "market_responses", responses)
         market_streams.market_stream(spark, lists, landed, watched, output).awaitTermination()
-        report = records(market_streams.daily_reports(spark, output).read(), "section")
+        report = records(market_streams.daily_reports(spark, output), "section")
         return columns(report, "snapshot_date", "records", "change")
 
     early = answers(10, "A", "5", 1.5, poll_id=2)
@@ -110,7 +110,7 @@ def test_market_chain_waits_for_listings_and_follows_snapshots_to_other_days(spa
     forget_last_batch(tmp_path / "out")
     moved = arrive([2], answers(30, "A", "4", 1.5))
     assert moved == [(day(1).date(), None, 1), (day(1).date(), 2, None)]
-    stored = market_streams.daily_reports(spark, output).read()
+    stored = market_streams.daily_reports(spark, output)
     assert_same_rows(stored, market.report_market(spark, output, watched))
 
 
@@ -120,7 +120,7 @@ def test_an_answer_that_lands_before_its_listing_is_used_later(spark, tmp_path):
     for listings, stored in (([], 0), ([coin_listing(1, "A")], 2)):
         lists = land(tmp_path / "lists", "coin_listings", listings)
         forecast_stream(spark, lists, landed, requests, str(tmp_path / "out")).awaitTermination()
-        assert open_table(spark, str(tmp_path / "out" / "bars")).read().count() == stored
+        assert listed_bars(spark, str(tmp_path / "out")).count() == stored
     assert open_table(spark, str(tmp_path / "out" / "waiting")).read().isEmpty()
 
 
@@ -156,7 +156,7 @@ def test_each_finished_feature_output_is_trained_on_once(spark, tmp_path):
     forget_last_batch(tmp_path / "store")
     run()
     (version,) = store.versions()
-    reports = records(triggers.training_runs(spark, store.path).read(), "feature_generation")
+    reports = records(triggers.training_runs(spark, store.path), "feature_generation")
     assert column(reports, "version") == [None, version]
     newest = records(triggers.newest_run(store, [LINEAR]))
     facts = columns(newest, "version", "feature_rows", "training_rows", "symbols", "last_ts")

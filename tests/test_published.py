@@ -9,15 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import snapshot
-from tests.support import assert_same_rows, column, columns, day, land, records, table
+from tests.support import assert_same_rows, column, columns, day, file_scans, land, records, table
 from wickline.learning.store import SPARK_ERRORS
 from wickline.operators import input_files
-from wickline.plans import market
+from wickline.plans import market, serving
 from wickline.session import configured
-from wickline.sources import snapshot_store
+from wickline.sources import files, snapshot_store
 from wickline.sources.bar_files import parse_bar_lines, read_lines
-from wickline.sources.objects import read_objects
-from wickline.sources.published import KeyedTable, Table, open_table
+from wickline.sources.objects import fetch_objects, read_objects
+from wickline.sources.published import Log, Table, latest_versions, open_table
 from wickline.sources.scratch import checkpoint, materialize, scratch_scope, shared_root
 from wickline.sources.tables import small_table
 
@@ -34,23 +34,46 @@ def test_a_failed_write_leaves_the_published_table_alone(spark, tmp_path):
         target.replace(spark.range(1).select(F.raise_error("stopped").cast("long").alias("id")))
     assert (target.read().count(), target.fact("source")) == (3, "first")
 
-    target.append(spark.range(2))
-    assert target.read().count() == 5
     assert target.replace(spark.range(9).distinct().where("id * id < 0")).rows_written == 0
     assert open_table(spark, str(tmp_path)).read().count() == 0
 
 
-def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(KeyedTable, "MAX_PARTS", 3)
-    target = KeyedTable(spark, str(tmp_path), ["key"], newest_by=["version"])
-    target.upsert(pairs(spark, ("a", 5, "first"), ("b", 1, "first"), ("c", 1, "first")))
-    target.upsert(pairs(spark, ("a", 4, "stale")))
-    target.upsert(pairs(spark, ("b", 1, "equal but later")))
-    target.upsert(pairs(spark, ("c", 2, "newer"), ("d", 1, "new")))
-    target.upsert(pairs(spark, ("d", 0, "stale")))
-    assert len(target.head().parts) == 2
-    notes = column(records(open_table(spark, str(tmp_path)).read(), "key"), "note")
-    assert notes == ["first", "equal but later", "newer", "new"]
+def test_the_newest_row_of_a_log_comes_from_one_scan(spark, tmp_path):
+    log = Log(spark, str(tmp_path))
+    log.append(pairs(spark, ("a", 5, "first"), ("b", 1, "first"), ("c", 1, "first")))
+    log.append(pairs(spark, ("a", 4, "stale")))
+    log.append(pairs(spark, ("b", 1, "equal but later")))
+    log.append(pairs(spark, ("c", 2, "newer"), ("d", 1, "new")))
+    log.append(pairs(spark, ("d", 0, "stale")))
+    current = latest_versions(log.scan(), ["key"], ["version"])
+    assert file_scans(current) == ["parquet"]
+    assert column(records(current, "key"), "note") == ["first", "equal but later", "newer", "new"]
+
+
+def test_a_log_shows_only_finished_writes(spark, tmp_path, monkeypatch):
+    log, write_rows = Log(spark, str(tmp_path), partition_by=["version"]), files.write_rows
+
+    def write_and_stop(*arguments, **options):
+        write_rows(*arguments, **options)
+        raise InterruptedError
+
+    def notes(*generation, **partitions):
+        return column(records(log.scan(*generation, **partitions), "write_id"), "note")
+
+    assert log.added_by(log.append(pairs(spark))).isEmpty()
+    first = log.append(pairs(spark, ("a", 1, "first")))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_rows", write_and_stop)
+        log.append(pairs(spark, ("a", 1, "stopped")))
+    assert notes() == ["first"]
+    log.append(pairs(spark, ("a", 2, "second")))
+    log.append(pairs(spark, ("a", -3, "third")))
+    assert notes() == ["first", "second", "third"]
+    assert notes(first.generation) == ["first"]
+    assert notes(version=[1, -3, 9]) == ["first", "third"]
+    assert notes(version=[9]) == notes(version=[]) == []
+    log.append(pairs(spark, ("a", 1, "anew")), afresh=True)
+    assert notes() == ["anew"]
 
 
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
@@ -94,8 +117,8 @@ def test_scoring_inputs_from_a_folder_of_files(spark, tmp_path):
     for key, body in contents.items():
         (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / key).write_text(body)
-    files = read_objects(spark, str(tmp_path))
-    inputs = input_files.last_row_inputs(input_files.file_cells(input_files.newest_files(files)))
+    stored = read_objects(spark, str(tmp_path))
+    inputs = input_files.last_row_inputs(input_files.file_cells(input_files.newest_files(stored)))
     found = records(inputs, "symbol", "column_name")
     assert columns(found, "symbol", "column_name", "value", "rows_used") == [
         ("O K", "a", 7, 1),
@@ -103,10 +126,29 @@ def test_scoring_inputs_from_a_folder_of_files(spark, tmp_path):
         ("X", "c", 0, 2),
         ("X", "d", 0, 2),
     ]
-    left_out = input_files.symbols_without_input(files, inputs).select("symbol", "reason")
+    left_out = input_files.symbols_without_input(stored, inputs).select("symbol", "reason")
     assert dict(left_out.collect()) == {"EMPTY": "no_numeric_data", "UNDATED": "no_dated_file"}
 
 
+def test_files_that_lose_by_their_names_are_never_opened(spark, tmp_path):
+    landed, symbols = tmp_path / "in", ["A*", "AB", "[C] {1,2}"]
+    for symbol in symbols:
+        (landed / "data" / symbol).mkdir(parents=True)
+        for name in ("x_2024-01-01.csv", "x_2024-01-02.csv", "undated.csv"):
+            (landed / "data" / symbol / name).write_text(f"a\n{len(symbol)}\n")
+        # Made-up checksums, by which Hadoop refuses to read the two files that must lose.
+        for name in ("x_2024-01-01.csv", "undated.csv"):
+            (landed / "data" / symbol / f".{name}.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))
+    with pytest.raises(SPARK_ERRORS):
+        read_objects(spark, str(landed)).collect()
+
+    inputs = serving.prepare_scoring_inputs(spark, str(landed), str(tmp_path / "out")).read()
+    found = columns(records(inputs, "symbol"), "symbol", "value", "rows_used")
+    assert found == [(symbol, len(symbol), 1) for symbol in symbols]
+    keys = input_files.newest_keys(read_objects(spark, str(landed)))
+    assert fetch_objects(keys, str(landed), paths_per_scan=2).count() == 3
+
+
 def test_snapshots_survive_the_store_and_one_folder_can_be_read_alone(spark, tmp_path):
     symbols = ["AA", "aa", "AA ", "007", "a/b=c%2F*", "..", "Ωé", "é" * 300]
     symbols.append("__HIVE_DEFAULT_PARTITION__")

@@ -190,7 +190,7 @@ def test_a_stopped_chain_resumes_at_the_unfinished_stage(spark, small_data, tmp_
         return [stage.head().generation for stage in stages]
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(forecast, "fit_final", stop)
+        patch.setattr(forecast, "fit_and_publish", stop)
         run()
     forecasts = run().read().withColumnRenamed("rows_used", "bars")
     assert generations() == [1, 1]

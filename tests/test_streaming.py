@@ -33,9 +33,9 @@ from tests.support import (
 from wickline.learning.models import LINEAR
 from wickline.learning.store import ModelStore
 from wickline.operators.responses import snapshot_digest
-from wickline.operators.series import TOTALS
 from wickline.queries import features_sql, ingest_sql, market_sql
 from wickline.sources.published import Table
+from wickline.sources.snapshot_store import assembled_snapshots
 from wickline.sources.tables import table_path
 from wickline.streaming import bars as bar_streams
 from wickline.streaming import market, models
@@ -64,32 +64,32 @@ def feed(small_data, tmp_path):
 def test_ingest(spark, small_data, feed):
     output = feed("history_payloads", partial(bar_streams.ingest_stream, spark))
     expected = run_sql(small_data, ingest_sql.NEWEST_FETCHED_BARS)
-    assert_same_rows(bar_streams.fetched_bars(spark, output).read(), expected)
+    assert_same_rows(bar_streams.fetched_bars(spark, output), expected)
 
 
 def test_features(spark, small_data, feed):
     output = feed("price_bars", partial(bar_streams.feature_stream, spark))
     expected = run_sql(small_data, features_sql.CURRENT_FEATURES)
-    assert_same_rows(bar_streams.current_features(spark, output).read().drop(TOTALS), expected)
+    assert_same_rows(bar_streams.current_features(spark, output).read(), expected)
 
 
 def test_trades(spark, small_data, feed):
     output = feed("trade_ticks", partial(bar_streams.trade_stream, spark))
     expected = run_sql(small_data, ingest_sql.OHLCV_BARS)
-    assert_same_rows(bar_streams.traded_bars(spark, output).read(), expected)
+    assert_same_rows(bar_streams.traded_bars(spark, output), expected)
 
 
 def test_snapshots(spark, small_data, feed):
     listings = table_path(small_data, "exchange_listings")
     output = feed("market_responses", partial(market.snapshot_stream, spark, listings))
     expected = run_sql(small_data, market_sql.ASSEMBLED_SNAPSHOTS)
-    assert_same_rows(snapshot_digest(market.assembled_snapshots(spark, output)), expected)
+    assert_same_rows(snapshot_digest(assembled_snapshots(spark, output)), expected)
 
 
 def test_movers(spark, small_data, feed):
     output = feed("ticker_snapshots", partial(market.mover_stream, spark))
     expected = run_sql(small_data, market_sql.TOP_MOVERS)
-    assert_same_rows(market.mover_board(spark, output).read(), expected)
+    assert_same_rows(market.mover_board(spark, output), expected)
 
 
 def test_features_continue_from_the_stored_rows_of_a_long_history(spark, tmp_path, as_if_large):
@@ -105,9 +105,9 @@ def test_features_continue_from_the_stored_rows_of_a_long_history(spark, tmp_pat
         landed = land(landing, "price_bars", arrival)
         bar_streams.feature_stream(spark, landed, output).awaitTermination()
     features = bar_streams.current_features(spark, output)
-    assert features.head().rows_written <= 100
+    assert features.log.added_by(features.log.head()).count() <= 100
     expected = run_sql(str(tmp_path), features_sql.CURRENT_FEATURES)
-    assert_same_rows(features.read().drop(TOTALS), expected)
+    assert_same_rows(features.read(), expected)
 
 
 def test_a_revised_bar_rewrites_only_the_later_rows_of_its_symbol(spark, tmp_path):
@@ -117,7 +117,7 @@ def test_a_revised_bar_rewrites_only_the_later_rows_of_its_symbol(spark, tmp_pat
     bar_streams.feature_stream(spark, str(landing), output, FILE_BY_FILE).awaitTermination()
     features = bar_streams.current_features(spark, output)
     assert column(records(features.read(), "symbol", "ts"), "running_max") == [1, 2, 3, 4, 5]
-    assert column(records(features.written_by(features.head()), "ts"), "bar_id") == [20, 3]
+    assert column(records(features.log.added_by(features.log.head()), "ts"), "bar_id") == [20, 3]
 
 
 def test_a_newer_failed_try_withdraws_a_snapshot_and_an_older_one_does_not(spark, tmp_path):
@@ -129,7 +129,7 @@ def test_a_newer_failed_try_withdraws_a_snapshot_and_an_older_one_does_not(spark
     failed = [newer | {"body": None}, older | {"body": ""}]
     land(landing, "market_responses", failed)
     market.snapshot_stream(spark, listings, str(landing), output, FILE_BY_FILE).awaitTermination()
-    assert column(records(market.assembled_snapshots(spark, output)), "symbol") == ["B"]
+    assert column(records(assembled_snapshots(spark, output)), "symbol") == ["B"]
 
 
 def test_a_pair_whose_move_shrinks_leaves_the_board(spark, tmp_path):
@@ -139,7 +139,7 @@ def test_a_pair_whose_move_shrinks_leaves_the_board(spark, tmp_path):
     land(landing, "ticker_snapshots", opening + moved)
     land(landing, "ticker_snapshots", [snapshot(50, "P11", 0.3, "111"), moved[9]])
     market.mover_stream(spark, str(landing), output, FILE_BY_FILE).awaitTermination()
-    board = records(market.mover_board(spark, output).read(), "mover_rank")
+    board = records(market.mover_board(spark, output), "mover_rank")
     assert column(board, "symbol") == [f"P{i}" for i in range(10, 0, -1)]
 
 
@@ -187,7 +187,7 @@ def test_requests_are_answered_once_and_by_the_newest_version(spark, tmp_path):
     forget_last_batch(tmp_path / "out")
     start([request(3, "A"), request(4, "x")], Pace()).awaitTermination()
 
-    found = records(models.answers_table(spark, output).read(), "request_id")
+    found = records(models.stored_answers(spark, output), "request_id")
     assert columns(found, "request_id", "status", "lin_close") == [
         (1, "ok", 3),
         (2, "blank", None),
@@ -213,5 +213,5 @@ def test_chain_answers_from_the_history_that_has_landed(spark, tmp_path):
         payload(3, "B", zigzag(range(20), 50), 51),
         payload(4, "UNLISTED", zigzag(range(20), 5), 51),
     )
-    found = records(models.answers_table(spark, f"{output}/served").read(), "request_id")
+    found = records(models.stored_answers(spark, f"{output}/served"), "request_id")
     assert columns(found, "status", "rows_used") == [("ok", 30), ("ok", 20), ("no_data", 0)]

@@ -5,16 +5,13 @@ import math
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.samples import answers, bars, coin_listing, exchange_listing, payload, request, snapshot
 from tests.support import column, columns, day, land, records, table
 from wickline.operators import history, input_files, listings, responses
-from wickline.operators.bars import BAR_KEY
 from wickline.queries import features, ingest, market, serving
 from wickline.session import configured
 from wickline.sources.bar_files import read_feature_files
-from wickline.sources.published import KeyedTable
 from wickline.sources.schemas import FEATURE_COLUMNS
 from wickline.sources.tables import load
 
@@ -159,21 +156,10 @@ def test_bodies_are_not_sorted_or_shuffled_to_find_the_newest_files(spark, small
     assert not any(step in steps for step in ("Window", "Sort", "Exchange hashpartitioning"))
 
 
-def test_a_one_bar_arrival_opens_only_its_bucket(spark, tmp_path):
-    rows = table(spark, "price_bars", bars("", symbol=[f"C{n}" for n in range(100)])).coalesce(1)
-    stored = KeyedTable(spark, str(tmp_path), BAR_KEY, buckets=16)
-    stored.upsert(rows)
-    scan = stored.scan_buckets(rows.where("symbol = 'C7'"))
-    assert "key_bucket" in plan(scan).partition("PartitionFilters: [")[2].partition("]")[0]
-    symbols = column(records(scan), "symbol")
-    assert "C7" in symbols
-    assert len(symbols) < 20
-
-
 def test_one_large_feature_file_is_read_by_several_tasks(spark, tmp_path: Path):
     lines = [f"S{n}{'|' * len(FEATURE_COLUMNS)}{n}" for n in range(300)]
     (tmp_path / "all.csv").write_text("\n".join(["|".join([*FEATURE_COLUMNS, "added"]), *lines]))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 6000}):
         rows = read_feature_files(spark, str(tmp_path))
-    assert rows.select(F.shiftright("bar_id", 33)).distinct().count() > 1
+    assert sum("-scanned-" in file for file in rows.inputFiles()) > 1
     assert column(records(rows, "bar_id"), "added") == [str(n) for n in range(300)]

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from wickline.learning.preparation import TooFewRowsError
 from wickline.learning.store import NoModelError
 from wickline.plans import features, forecast, ingest, market, serving, training
+from wickline.plans.model_history import replay_training
+from wickline.plans.publication import publish_crawls
 from wickline.session import build_session
 from wickline.sources.published import current_folders
 from wickline.streaming import bars as bar_streams
@@ -26,6 +28,7 @@ logger = logging.getLogger("wickline")
 # Every required parameter of a job after the session is a location and becomes an option.
 JOBS: dict[str, Callable] = {
     "ingest-history": ingest.ingest_history,
+    "publish-crawls": publish_crawls,
     "export-bars": ingest.export_bars,
     "compact-bars": ingest.compact_bars,
     "merge-bars": ingest.merge_fetched_bars,
@@ -34,6 +37,8 @@ JOBS: dict[str, Callable] = {
     "train": training.train_models,
     "fit": training.fit_models_on_table,
     "study": training.study_models,
+    "model-history": replay_training,
+    "model-catalog": training.model_catalog,
     "load-catalog": serving.load_catalog,
     "model-status": serving.model_status,
     "scoring-inputs": serving.prepare_scoring_inputs,
@@ -58,7 +63,7 @@ JOBS: dict[str, Callable] = {
 }
 NUMBER_OPTIONS = {
     "crawl": "read only this crawl of an ingest output",
-    "forest_depth": "the deepest level of the forests, up to 30",
+    "forest_depth": "fit the forests, down to this level (30 at most)",
 }
 
 

@@ -13,6 +13,14 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_year(ts: Column) -> Column:
+    return F.year(utc_date(ts))
+
+
+def year_start(year: int) -> Column:
+    return F.lit(f"{year:04}-01-01 00:00:00Z").cast("timestamp")
+
+
 def period_start(ts: Column, seconds: int = SECONDS_PER_DAY) -> Column:
     """The start of the period that holds ``ts``; by default midnight of its UTC day."""
     epoch = F.unix_seconds(ts)

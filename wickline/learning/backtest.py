@@ -16,6 +16,7 @@ from wickline.learning.models import (
     ModelSpec,
     fit_models,
 )
+from wickline.learning.store import Measure
 from wickline.sources.scratch import materialize
 
 METRICS_OF = {
@@ -51,17 +52,35 @@ def out_of_sample(training: TrainingSet, fitted: Mapping[int, Sequence[FittedMod
 
 def measure(predictions: DataFrame) -> DataFrame:
     """Rows of ``model``, ``fold``, ``metric`` and ``value`` for out-of-sample predictions."""
+    return _metric_values(_scored_once(predictions))
+
+
+def measures(predictions: DataFrame, measured_on: str) -> list[Measure]:
+    """The same for a catalog, with the rows behind each value: three per model and fold."""
+    scored = _scored_once(predictions)
+    sizes = scored.groupBy(*metrics.MODEL_FOLD).count().collect()
+    rows = {(model, fold): count for model, fold, count in sizes}
+    return [
+        Measure(model, metric, measured_on, fold, rows[model, fold], value)
+        for model, fold, metric, value in _metric_values(scored).collect()
+    ]
+
+
+def summarize(values: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
+    """The mean and deviation across folds of each model's three metrics."""
+    expected = [(spec.name, metric) for spec in specs for metric in METRICS_OF[spec.model_type]]
+    return metrics.fold_summary(values, expected)
+
+
+def _scored_once(predictions: DataFrame) -> DataFrame:
     columns = (*metrics.MODEL_FOLD, "label", "prediction", F.col("probability").alias("score"))
-    predictions = materialize(predictions.select(*columns), "predictions")
+    return materialize(predictions.select(*columns), "predictions")
+
+
+def _metric_values(predictions: DataFrame) -> DataFrame:
     of_classifier = F.col("model").startswith(CLASSIFIER)
     return metrics.fold_values(
         metrics.regression_metrics(predictions.where(~of_classifier)),
         metrics.classification_metrics(predictions.where(of_classifier)),
         metrics.roc_auc(predictions.where(of_classifier)),
     )
-
-
-def summarize(values: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
-    """The mean and deviation across folds of each model's three metrics."""
-    expected = [(spec.name, metric) for spec in specs for metric in METRICS_OF[spec.model_type]]
-    return metrics.fold_summary(values, expected)

@@ -1,5 +1,7 @@
 """What the models learn to predict, and from which columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
@@ -37,10 +39,12 @@ def examples_from_features(features: DataFrame, series: SeriesOrder = LOG_SERIES
     return label(numeric_inputs(features, series), series=series)
 
 
-def examples_from_bars(bars: DataFrame, series: SeriesOrder = LOG_SERIES) -> DataFrame:
+def examples_from_bars(
+    bars: DataFrame, series: SeriesOrder = LOG_SERIES, carried: Sequence[str] = ()
+) -> DataFrame:
     """The same straight from bars, with features and labels derived together."""
-    labelled = _keep_labelled(feature_table(bars, series, [_next_close()], ["next_close"]))
-    return labelled.select(*series.columns, *MODEL_INPUTS, *LABELS)
+    features = feature_table(bars, series, [_next_close()], ["next_close", *carried])
+    return _keep_labelled(features).select(*series.columns, *MODEL_INPUTS, *LABELS, *carried)
 
 
 def _number(field: StructField) -> Column:

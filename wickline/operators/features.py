@@ -265,11 +265,14 @@ def feature_table(
 
 
 def continue_feature_table(
-    earlier: DataFrame | None, bars: DataFrame, series: SeriesOrder = LOG_SERIES
+    earlier: DataFrame | None,
+    bars: DataFrame,
+    series: SeriesOrder = LOG_SERIES,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The feature rows of bars that follow ``earlier`` ones, with the totals to continue from."""
     derived = continue_series(earlier, clean_bars(bars), series, series_features())
-    return _as_feature_rows(derived, series, [TOTALS])
+    return _as_feature_rows(derived, series, [*carried, TOTALS])
 
 
 def _as_feature_rows(derived: DataFrame, series: SeriesOrder, carried: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wickline.functions.documents import parse_element, parse_object
 from wickline.functions.numbers import finite, parse_number, parse_whole_number
 from wickline.functions.times import from_epoch_seconds, utc_date
-from wickline.operators.joins import Lookup
+from wickline.operators.joins import rows_among
 from wickline.operators.listings import flatten_coin_listing
 from wickline.operators.newest import newest_rows
 
@@ -34,8 +34,14 @@ def flatten_history(payloads: DataFrame) -> DataFrame:
 
     A bad body gives no rows. A bad field is NULL and its bar stays.
     """
-    carried = [name for name in payloads.columns if name != "body"]
-    elements = payloads.select(*carried, F.posexplode(_bar_elements()))
+    return flatten_elements(payloads.withColumn("elements", _bar_elements()).drop("body"))
+
+
+def flatten_elements(answers: DataFrame) -> DataFrame:
+    """As ``flatten_history``, for bodies that are already split into their bars' ``elements``."""
+    carried = [name for name in answers.columns if name != "elements"]
+    # An outer explode keeps the optimiser from parsing each body again in a filter of its own.
+    elements = answers.select(*carried, F.posexplode_outer("elements")).dropna(subset="pos")
     typed = elements.select("*", F.inline_outer(F.array(parse_element("col", PROVIDER_BAR))))
 
     # Nearly every field is a plain JSON number. Only the others are looked at again, as text.
@@ -60,9 +66,13 @@ def flatten_history(payloads: DataFrame) -> DataFrame:
 
 def newest_fetched_bars(payloads: DataFrame) -> DataFrame:
     """Per symbol and time, the bar of the newest fetch; within one answer the last one."""
-    bars = flatten_history(payloads).dropna(subset="ts")
-    newest = newest_rows(bars, ["symbol", "ts"], [*FETCH_ORDER, "bar_no"])
-    return newest.select("symbol", "ts", *PROVIDER_FIELDS, *FETCH_ORDER)
+    return newest_bars(flatten_history(payloads).dropna(subset="ts"))
+
+
+def newest_bars(flattened: DataFrame) -> DataFrame:
+    """As ``newest_fetched_bars``, for bars that are already flat."""
+    bars = flattened.select("symbol", "ts", *PROVIDER_FIELDS, *FETCH_ORDER, "bar_no")
+    return newest_rows(bars, ["symbol", "ts"], [*FETCH_ORDER, "bar_no"]).drop("bar_no")
 
 
 def final_answers(payloads: DataFrame) -> DataFrame:
@@ -78,11 +88,21 @@ def listed_answers(listings: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def listed_payloads(listings: DataFrame, payloads: DataFrame) -> DataFrame:
     """Every try for a coin that its crawl listed. Only the listings of these crawls are parsed."""
-    crawl_coin = F.struct("run_id", "symbol").alias("crawl_coin")
     coins = flatten_coin_listing(listings.join(payloads.select("run_id").distinct(), "run_id"))
-    listed = Lookup.of(coins.select(crawl_coin).distinct(), "crawl_coin")
-    kept = listed.join(payloads.select("*", crawl_coin), "left_semi", "payload_id")
-    return kept.drop("crawl_coin")
+    return rows_among(payloads, coins.select("run_id", "symbol").distinct(), "payload_id")
+
+
+def crawl_answers(listings: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Per listed coin, its final answer's bar ``elements``, their number and a hash of the body.
+
+    Only final answers are parsed, and those once.
+    """
+    parsed = F.inline(F.array(F.struct(_bar_elements().alias("elements"))))
+    body_hash = F.xxhash64("body").alias("body_hash")
+    answers = final_answers(payloads).select("run_id", "symbol", body_hash, parsed)
+    coins = flatten_coin_listing(listings).select("run_id", "coin_rank", "symbol")
+    records = F.zeroifnull(F.array_size("elements")).cast("bigint")
+    return coins.join(answers, ["run_id", "symbol"], "left").withColumn("records", records)
 
 
 def ingest_status(listings: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -90,14 +110,13 @@ def ingest_status(listings: DataFrame, payloads: DataFrame) -> DataFrame:
     coins = flatten_coin_listing(listings)
     # Counting before choosing the final answer keeps the bodies out of the shuffle.
     counted = payloads.withColumn("records", F.array_size(_bar_elements())).drop("body")
-    records = F.coalesce("records", F.lit(0)).cast("bigint")
-    return coins.join(final_answers(counted), ["run_id", "symbol"], "left").select(
-        "run_id",
-        "coin_rank",
-        "symbol",
-        F.when(records > 0, "success").otherwise("error").alias("status"),
-        records.alias("records"),
-    )
+    return coin_status(coins.join(final_answers(counted), ["run_id", "symbol"], "left"))
+
+
+def coin_status(counted: DataFrame) -> DataFrame:
+    records = F.zeroifnull("records").cast("bigint")
+    status = F.when(records > 0, "success").otherwise("error").alias("status")
+    return counted.select("run_id", "coin_rank", "symbol", status, records.alias("records"))
 
 
 def ingest_summary(listings: DataFrame, status: DataFrame) -> DataFrame:

@@ -23,15 +23,16 @@ def with_file_dates(files: DataFrame) -> DataFrame:
     return files.withColumns({"symbol": key_symbol(key), "file_date": key_date(key)})
 
 
-def newest_files(files: DataFrame) -> DataFrame:
-    """Each symbol's file with the greatest date in its name; ties go to the smallest key.
-
-    The choice is made from the keys alone, so no body is sorted or shuffled for it.
-    """
+def newest_keys(files: DataFrame) -> DataFrame:
+    """Each symbol's key with the greatest date in its name; ties go to the smallest key."""
     dated = with_file_dates(files.select("object_key")).dropna(subset=["symbol", "file_date"])
     order = [F.desc("file_date"), F.col("object_key")]
-    chosen = top_rows(dated, ["symbol"], order, 1, "recency").drop("recency")
-    return Lookup.of(chosen, "object_key").join(files, "inner", "object_key")
+    return top_rows(dated, ["symbol"], order, 1, "recency").drop("recency")
+
+
+def newest_files(files: DataFrame) -> DataFrame:
+    """The files of the ``newest_keys``. No body is sorted or shuffled for that choice."""
+    return Lookup.of(newest_keys(files), "object_key").join(files, "inner", "object_key")
 
 
 def file_cells(files: DataFrame) -> DataFrame:

@@ -47,6 +47,13 @@ class Lookup:
         return spread.join(copied, [self.key, "_salt"], how).drop("_salts", "_salt")
 
 
+def rows_among(rows: DataFrame, keys: DataFrame, row_id: str) -> DataFrame:
+    """The rows that agree with one of the distinct ``keys`` in all of its columns."""
+    key = F.struct(*keys.columns).alias("_among")
+    kept = Lookup.of(keys.select(key), "_among").join(rows.select("*", key), "left_semi", row_id)
+    return kept.drop("_among")
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that fill more than a segment, of which there are ``MAX_SEGMENTS`` at most."""
     salts = F.ceil(F.count("*") / segment_rows(rows.sparkSession, rows.count()))

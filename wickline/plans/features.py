@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from wickline.operators.features import FILE_SERIES, LOG_SERIES, TIME_SERIES, feature_table
 from wickline.operators.segments import SeriesOrder
-from wickline.plans.ingest import crawl_outputs
 from wickline.sources.bar_files import (
     PIPE_SEPARATED,
     parse_bar_lines,
     read_feature_files,
     read_lines,
 )
+from wickline.sources.crawl_store import CrawlStore
+from wickline.sources.feature_store import FeatureStore
 from wickline.sources.published import PARQUET, Table, open_table
 from wickline.sources.schemas import FEATURE_COLUMNS
 from wickline.sources.scratch import materialize
@@ -31,10 +32,10 @@ def read_bar_files(spark: SparkSession, path: str, crawl: int | None = None) ->
     """
     if is_parquet(path):
         return parse_bar_lines(spread(read_table(spark, path, "bar_lines"), "file_name", "line_no"))
-    crawls = crawl_outputs(spark, path)
-    if crawls.bars.reports.head():
+    crawls, export = CrawlStore(spark, path), Table(spark, path)
+    if crawls.ledger.head():
         return crawls.parsed_bars(crawl)
-    return parse_bar_lines(read_lines(spark, Table(spark, path).newest_folder() or path))
+    return parse_bar_lines(read_lines(spark, export.folder() if export.head() else path))
 
 
 def read_features(
@@ -45,14 +46,14 @@ def read_features(
     ``path`` is the output of any feature job or stream, by default in its newest ``generation``. It
     may also be a ``.parquet`` table or hold pipe-separated feature files.
     """
-    if Table(spark, path).head():
-        table = open_table(spark, path, generation)
-        if table.file_format == PARQUET:
-            rows = table.read()
-        else:
-            rows = read_feature_files(spark, table.newest_folder(), quoted_line_breaks=True)
-    else:
+    if not (head := Table(spark, path).head()):
         rows = spark.read.parquet(path) if is_parquet(path) else read_feature_files(spark, path)
+    elif head.appended_since:
+        rows = FeatureStore(spark, path).read(generation)
+    elif (table := open_table(spark, path)).file_format == PARQUET:
+        rows = table.read(generation)
+    else:
+        rows = read_feature_files(spark, table.folder(generation), quoted_line_breaks=True)
     return rows, LOG_SERIES if "bar_id" in rows.columns else TIME_SERIES
 
 
@@ -61,6 +62,14 @@ def features_of_files(spark: SparkSession, path: str, crawl: int | None = None)
     return feature_table(materialize(read_bar_files(spark, path, crawl), "bars"), FILE_SERIES)
 
 
+def in_file_order(features: DataFrame) -> DataFrame:
+    """The 42 columns in consecutive ranges of symbol and time, one range to a file.
+
+    The files do not hold what breaks a tie in time, so their order has to keep it.
+    """
+    return features.orderBy(*map(F.asc_nulls_last, FILE_SERIES.columns)).select(*FEATURE_COLUMNS)
+
+
 def build_feature_table(spark: SparkSession, bars: str, output: str) -> Table:
     """Replace the typed feature table, which training and scoring read, from the bar log."""
     table = Table(spark, output)
@@ -73,9 +82,7 @@ def build_feature_files(
     spark: SparkSession, bar_files: str, output: str, crawl: int | None = None, **facts: Any
 ) -> Table:
     """Replace the pipe-separated feature files, each in symbol and time order, from bar files."""
-    rows = features_of_files(spark, bar_files, crawl)
-    ordered = rows.sortWithinPartitions(*map(F.asc_nulls_last, FILE_SERIES.columns))
     table = Table(spark, output, PIPE_SEPARATED)
-    commit = table.replace(ordered.select(*FEATURE_COLUMNS), **facts)
+    commit = table.replace(in_file_order(features_of_files(spark, bar_files, crawl)), **facts)
     logger.info("wrote %d feature rows", commit.rows_written)
     return table

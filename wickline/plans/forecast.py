@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.learning import scoring
 from wickline.learning.folds import TrainingSet
 from wickline.learning.labels import examples_from_features
-from wickline.learning.models import SERVED_MODELS, ModelSpec, fit_final
+from wickline.learning.models import SERVED_MODELS, ModelSpec
 from wickline.learning.preparation import TooFewRowsError
 from wickline.learning.store import ModelStore, NoModelError
 from wickline.operators import history
 from wickline.operators.features import TIME_SERIES, feature_table
+from wickline.plans.training import fit_and_publish
 from wickline.sources import files
 from wickline.sources.published import Table
 from wickline.sources.tables import read_table, spread
@@ -61,7 +62,7 @@ def _score_run(bars: Table, run: int, output: str, specs: Sequence[ModelSpec]) -
         features.replace(feature_table(bars.read(), TIME_SERIES), bars=run)
     if store.manifest().get("bars") != run:
         examples = examples_from_features(features.read(), TIME_SERIES)
-        store.publish(fit_final(TrainingSet.whole(examples, TIME_SERIES), specs), bars=run)
+        fit_and_publish(TrainingSet.whole(examples, TIME_SERIES), specs, store, run=run, bars=run)
 
     newest = scoring.newest_features(features.read(), TIME_SERIES)
     return scoring.score_all(store.load().models, newest, SHOWN_FEATURES)

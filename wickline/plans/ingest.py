@@ -1,7 +1,6 @@
 """Jobs that bring bars in, keep them current and hand them on."""
 
 import logging
-from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +8,12 @@ from pyspark.sql import functions as F
 
 from wickline.operators import history
 from wickline.operators.bars import BAR_KEY, compact_revisions, merge_actions
+from wickline.operators.joins import Lookup
 from wickline.operators.newest import newest_rows
 from wickline.settings import SHUFFLE_PARTITIONS
-from wickline.sources.bar_files import PIPE_SEPARATED, parse_bar_lines, read_lines, to_exchange
-from wickline.sources.published import KeyedTable, RunTable, Table
+from wickline.sources.bar_files import PIPE_SEPARATED, to_exchange
+from wickline.sources.crawl_store import CrawlStore
+from wickline.sources.published import WRITE_ID, Log, Table, latest_versions
 from wickline.sources.schemas import BAR_NUMBERS
 from wickline.sources.scratch import materialize
 from wickline.sources.tables import read_table, spread
@@ -24,69 +25,31 @@ COINS_PER_FILE = 100
 STORED_BAR = (*BAR_KEY, *BAR_NUMBERS, "fetched_at")
 
 
-@dataclass(frozen=True)
-class Crawls:
-    """Bar files by crawl, whose reports are the crawl totals, and each crawl's status per coin."""
-
-    bars: RunTable
-    coins: RunTable
-
-    def parsed_bars(self, crawl: int | None = None) -> DataFrame:
-        """The bars in the file of one crawl, or in those of all, where the newest crawl wins.
-
-        Bars without a symbol or time cannot be told to overlap, and all stay.
-        """
-        spark, reports = self.bars.data.spark, self.bars.reports.read()
-        if crawl is not None:
-            report = reports.where(F.col("run_id") == crawl).where("total_records > 0").first()
-            if report is None:
-                raise FileNotFoundError(f"crawl {crawl} has no bars in {self.bars.data.path}")
-            folder = f"{self.bars.data.folder(report.data_generation)}/run_id={crawl}"
-            return parse_bar_lines(read_lines(spark, folder))
-
-        bars = parse_bar_lines(read_lines(spark, self.bars.folders()))
-        written_in = F.regexp_extract("file_name", r"-(\d+/run_id=[^/]+)/[^/]+$", 1)
-        current_in = F.concat_ws("/run_id=", "data_generation", "run_id")
-        dated = bars.withColumn("folder", written_in).join(
-            reports.select(current_in.alias("folder"), "collected_at", "run_id"), "folder"
-        )
-        keyed = F.isnotnull("symbol") & F.isnotnull("ts")
-        order = ["collected_at", "run_id", "file_name", "line_no"]
-        newest = newest_rows(dated.where(keyed), BAR_KEY, order)
-        return newest.union(dated.where(~keyed)).select(bars.columns)
-
-
-def crawl_outputs(spark: SparkSession, output: str) -> Crawls:
-    files = Table(spark, f"{output}/bars", PIPE_SEPARATED, ["run_id"])
-    return Crawls(
-        RunTable(files, f"{output}/crawls", "run_id"),
-        RunTable(Table(spark, f"{output}/coins"), f"{output}/coin-crawls", "run_id"),
-    )
-
-
-def ingest_history(spark: SparkSession, listings: str, payloads: str, output: str) -> Crawls:
+def ingest_history(spark: SparkSession, listings: str, payloads: str, output: str) -> CrawlStore:
     """Turn each crawl's coin listing and history answers into its pipe-separated bar file.
 
     A crawl without coins is rejected: it gets no bars and is reported as not completed. Running a
-    crawl again replaces its output and leaves the other crawls alone.
+    crawl again replaces its output if that differs, and leaves the other crawls alone.
     """
-    lists = read_table(spark, listings, "coin_listings")
-    answers = spread(read_table(spark, payloads, "history_payloads"), "run_id", "symbol")
-    crawls = crawl_outputs(spark, output)
+    store, lists = CrawlStore(spark, output), read_table(spark, listings, "coin_listings")
+    landed = spread(read_table(spark, payloads, "history_payloads"), "run_id", "symbol")
+    answers = materialize(history.crawl_answers(lists, landed), "answers")
+
+    digest = F.bit_xor(F.xxhash64("coin_rank", "symbol", "body_hash")).alias("digest")
+    reports = history.ingest_summary(lists, answers)
+    reports = reports.join(answers.groupBy("run_id").agg(digest), "run_id", "left")
+    if store.ledger.head():
+        reports = materialize(reports.subtract(store.reports().select(reports.columns)), "crawls")
+        if reports.isEmpty():
+            return store
+        answers = answers.join(reports, "run_id", "left_semi")
+
+    # Answers are placed before they are flattened, so the many bars need no shuffle.
     file_of_coin = F.floor((F.col("coin_rank") - 1) / COINS_PER_FILE)
-    # Bodies are placed before they are flattened, so the many bars need no shuffle.
-    listed = history.listed_answers(lists, answers)
-    listed = listed.repartition(SHUFFLE_PARTITIONS.get(spark), "run_id", file_of_coin)
-
-    coins = history.ingest_status(lists, answers)
-    status = crawls.coins.replace_runs(coins, lists.select("run_id"))
-    commit = crawls.bars.replace_runs(
-        to_exchange(history.flatten_history(listed), "run_id"),
-        history.ingest_summary(lists, crawls.coins.data.written_by(status)),
-    )
-    rejected = crawls.bars.reports.read().where(~F.col("completed")).count()
-    logger.info("wrote %d bars; %d crawls have no coins", commit.rows_written, rejected)
-    return crawls
+    placed = answers.repartition(SHUFFLE_PARTITIONS.get(spark), "run_id", file_of_coin)
+    bars = history.flatten_elements(placed.sortWithinPartitions("run_id", "coin_rank"))
+    store.replace(reports, history.coin_status(answers), to_exchange(bars, "run_id"))
+    return store
 
 
 def export_bars(spark: SparkSession, bars: str, output: str) -> Table:
@@ -98,17 +61,16 @@ def export_bars(spark: SparkSession, bars: str, output: str) -> Table:
     return export
 
 
-def current_bars(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of one bar per symbol and time, in which the newest fetch wins."""
-    return KeyedTable(spark, path, BAR_KEY, newest_by=["fetched_at"])
+def current_bars(spark: SparkSession, table: str) -> DataFrame:
+    """One bar per symbol and time from what ``compact_bars`` and later merges have stored."""
+    return latest_versions(Log(spark, table).scan(), BAR_KEY).drop("action")
 
 
-def compact_bars(spark: SparkSession, bars: str, output: str) -> KeyedTable:
+def compact_bars(spark: SparkSession, bars: str, output: str) -> DataFrame:
     """Replace the table of current bars with the newest version of each bar in the log."""
-    table = current_bars(spark, output)
-    current = compact_revisions(read_table(spark, bars, "price_bars"))
-    table.replace(current.select(*BAR_KEY, "bar_id", *BAR_NUMBERS, "fetched_at", "versions"))
-    return table
+    stored, current = Log(spark, output), compact_revisions(read_table(spark, bars, "price_bars"))
+    rows = current.select(*BAR_KEY, "bar_id", *BAR_NUMBERS, "fetched_at", "versions")
+    return stored.added_by(stored.append(rows, afresh=True))
 
 
 def merge_fetched_bars(spark: SparkSession, payloads: str, table: str) -> DataFrame:
@@ -117,13 +79,17 @@ def merge_fetched_bars(spark: SparkSession, payloads: str, table: str) -> DataFr
     Returns the merged table with each bar's ``action``: insert, update or keep. Merged bars do not
     come from the log, so their ``bar_id`` and ``versions`` are NULL.
     """
-    stored = current_bars(spark, table)
+    stored = Log(spark, table)
     answers = spread(read_table(spark, payloads, "history_payloads"), "payload_id")
     fetched = materialize(history.newest_fetched_bars(answers).select(*STORED_BAR), "fetched")
-    near, far = stored.split_near(stored.read(), fetched)
-    changes = materialize(merge_actions(near, fetched), "changes")
-    commit = stored.upsert(far.limit(0).unionByName(changes.drop("action"), True))
-    logger.info("inserted or updated %d bars", commit.rows_written)
 
-    kept = far.unionByName(near.join(changes, list(BAR_KEY), "left_anti"))
-    return kept.select(*STORED_BAR, F.lit("keep").alias("action")).unionByName(changes)
+    # Only the keys of stored bars that a fetch reaches back to are shuffled.
+    reach = Lookup.of(fetched.groupBy("symbol").agg(F.min("ts").alias("since")), "symbol")
+    near = reach.join(stored.scan(), "inner", "ts").where(F.col("ts") >= F.col("since"))
+    known = near.groupBy(*BAR_KEY).agg(F.max("fetched_at").alias("fetched_at"))
+    not_logged = dict.fromkeys(("bar_id", "versions"), F.lit(None).cast("bigint"))
+    commit = stored.append(merge_actions(known, fetched).withColumns(not_logged))
+
+    merged = newest_rows(stored.scan().drop(*not_logged), BAR_KEY, [WRITE_ID])
+    action = F.when(F.col(WRITE_ID) == commit.generation, F.col("action")).otherwise("keep")
+    return merged.select(*STORED_BAR, action.alias("action"))

@@ -10,25 +10,26 @@ from wickline.operators import responses as assembly
 from wickline.operators.listings import active_symbols, flatten_exchange_symbols
 from wickline.operators.snapshots import market_report
 from wickline.sources import snapshot_store
-from wickline.sources.published import RunTable, Table
+from wickline.sources.published import Table
 from wickline.sources.scratch import materialize
+from wickline.sources.snapshot_store import PollStore
 from wickline.sources.tables import is_parquet, read_table
 
 
-def crawl_snapshots(spark: SparkSession, listings: str, responses: str, output: str) -> RunTable:
+def crawl_snapshots(spark: SparkSession, listings: str, responses: str, output: str) -> PollStore:
     """Combine the three answers for every active pair into snapshots, stored by date and pair.
 
     A pair is dropped if any of its answers fails. Running a poll again replaces its snapshots if
     they differ, and writes nothing otherwise. The reports count each poll's listed, active,
     successful and failed pairs.
     """
-    store = snapshot_store.poll_store(spark, output)
+    store = PollStore(spark, output)
     lists = read_table(spark, listings, "exchange_listings")
     store_polls(store, lists, read_table(spark, responses, "market_responses"))
     return store
 
 
-def store_polls(store: RunTable, listings: DataFrame, responses: DataFrame) -> None:
+def store_polls(store: PollStore, listings: DataFrame, responses: DataFrame) -> None:
     """Assemble the listed polls from all their answers, and store those that have changed."""
     pairs = flatten_exchange_symbols(listings)
     answers = assembly.final_responses(responses)
@@ -38,10 +39,19 @@ def store_polls(store: RunTable, listings: DataFrame, responses: DataFrame) -> N
     digest = F.bit_xor(F.xxhash64(F.to_json(F.struct("*")), "ts")).alias("digest")
     reports = assembly.poll_summary(listings, pairs, snapshots)
     reports = reports.join(snapshots.groupBy("poll_id").agg(digest), "poll_id", "left")
-    changed = materialize(store.changed(reports), "polls")
-    if not (changed.isEmpty() and store.reports.head()):
-        renewed = snapshots.join(changed, "poll_id", "left_semi")
-        store.replace_runs(snapshot_store.to_documents(renewed), changed)
+    if store.ledger.head():
+        # The range lets the scan of the ledger skip the rows of all other polls.
+        in_range = F.col("poll_id").between(*poll_range(listings))
+        stored = store.reports().where(in_range).select(reports.columns)
+        reports = materialize(reports.subtract(stored), "polls")
+        if reports.isEmpty():
+            return
+        snapshots = snapshots.join(reports, "poll_id", "left_semi")
+    store.replace(reports, snapshots)
+
+
+def poll_range(rows: DataFrame) -> tuple[int | None, int | None]:
+    return rows.agg(F.min("poll_id"), F.max("poll_id")).first()
 
 
 def store_snapshots(spark: SparkSession, snapshots: str, output: str) -> Table:
@@ -61,15 +71,14 @@ def read_snapshots(spark: SparkSession, path: str, day: date | None = None) -> D
     if is_parquet(path):
         return _of_day(read_table(spark, path, "ticker_snapshots"), day)
 
-    polls = snapshot_store.poll_store(spark, path)
+    polls = PollStore(spark, path)
     table = snapshot_store.snapshot_table(spark, path)
-    if polls.reports.head():
-        return snapshot_store.from_documents(polls.read(), day)
+    if polls.ledger.head():
+        return polls.snapshots(None if day is None else [day])
     if table.head():
         return snapshot_store.from_documents(table.read(), day)
-    attempts = snapshot_store.attempt_store(spark, path)
-    if attempts.head():
-        return _of_day(assembly.complete_snapshots(attempts.read()), day)
+    if snapshot_store.attempt_log(spark, path).head():
+        return _of_day(snapshot_store.assembled_snapshots(spark, path), day)
     return snapshot_store.read_snapshot_files(spark, path, day)
 
 

@@ -8,6 +8,7 @@ from wickline.operators import bars, history, listings
 from wickline.operators.bars import BAR_KEY
 from wickline.plans import ingest as jobs
 from wickline.plans.features import read_bar_files
+from wickline.plans.publication import publish_crawls
 from wickline.sources.bar_files import EXCHANGE_FIELDS, from_exchange
 from wickline.sources.schemas import BAR_NUMBERS
 from wickline.sources.scratch import scratch_folder
@@ -24,7 +25,13 @@ def ingest_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, "history_payloads"),
         scratch_folder(spark, "crawls"),
     )
-    return from_exchange(crawls.bars.read()).select("run_id", *EXCHANGE_FIELDS.values())
+    return from_exchange(crawls.bars()).select("run_id", *EXCHANGE_FIELDS.values())
+
+
+def publish_crawls_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the newest crawl's bars and features, and return what every crawl changed."""
+    landed = (table_path(data_dir, name) for name in ("coin_listings", "history_payloads"))
+    return publish_crawls(spark, *landed, scratch_folder(spark, "published"))
 
 
 def flatten_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +106,7 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current version of each logged bar and return that table."""
     log = table_path(data_dir, "price_bars")
-    return jobs.compact_bars(spark, log, scratch_folder(spark, "bars")).read()
+    return jobs.compact_bars(spark, log, scratch_folder(spark, "bars"))
 
 
 def upsert_fetched_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,31 @@ SELECT run_id, {utc("fetched_at")}::DATE AS run_date, count(coin_rank) > 0 AS co
        coalesce(sum(records), 0)::BIGINT AS total_records
 FROM coin_listings LEFT JOIN ({INGEST_STATUS}) USING (run_id) GROUP BY run_id, fetched_at"""
 
+CRAWL_REPLACEMENTS = f"""
+WITH crawls AS (
+    SELECT run_id, completed, total_records,
+           last_value(if(completed, run_id, NULL) IGNORE NULLS) OVER so_far AS after,
+           lag(if(completed, run_id, NULL) IGNORE NULLS) OVER so_far AS before
+    FROM ({INGEST_SUMMARY}) JOIN coin_listings USING (run_id)
+    WINDOW so_far AS (ORDER BY fetched_at, run_id)
+), bars AS (
+    SELECT run_id AS file, symbol, epoch_s, arg_max([{NUMBERS}], bar_no) AS numbers
+    FROM ({_LISTED_BARS}) WHERE epoch_s IS NOT NULL GROUP BY ALL
+), changes AS (
+    SELECT run_id, CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'lost'
+                        WHEN old IS DISTINCT FROM new THEN 'revised' ELSE 'unchanged' END AS change
+    FROM (SELECT run_id, symbol, epoch_s, numbers AS old FROM crawls JOIN bars ON file = before)
+    FULL JOIN (SELECT run_id, symbol, epoch_s, numbers AS new FROM crawls JOIN bars ON file = after)
+    USING (run_id, symbol, epoch_s)
+)
+SELECT run_id, completed, after AS current_run_id, coalesce(records, 0) AS records,
+       count(*) FILTER (change = 'added') AS added, count(*) FILTER (change = 'lost') AS lost,
+       count(*) FILTER (change = 'revised') AS revised,
+       count(*) FILTER (change = 'unchanged') AS unchanged
+FROM crawls LEFT JOIN changes USING (run_id)
+LEFT JOIN (SELECT run_id AS after, total_records AS records FROM crawls) USING (after)
+GROUP BY ALL"""
+
 _LINE_NUMBERS = ", ".join(
     f"{number(f'fields[{place}]')} AS {name}" for place, name in enumerate(BAR_NUMBERS, start=4)
 )

@@ -10,6 +10,7 @@ from wickline.operators.features import clean_bars, feature_table
 from wickline.plans import training as jobs
 from wickline.plans.features import build_feature_table
 from wickline.queries.features import CHANNEL_COLUMNS, channel_recipes
+from wickline.plans.model_history import replay_training
 from wickline.sources.published import Table
 from wickline.sources.scratch import scratch_folder
 from wickline.sources.tables import load, table_path
@@ -169,3 +170,9 @@ def custom_inputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     features = Table(spark, f"{folder}/features")
     features.replace(feature_table(bars, extra=channel_recipes(), carried=CHANNEL_COLUMNS))
     return jobs.fit_models_on_table(spark, features.path, f"{folder}/store")
+
+
+def model_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain as of each year's end, and return how every version did then and in the next year."""
+    bars = table_path(data_dir, "price_bars")
+    return replay_training(spark, bars, scratch_folder(spark, "history"))

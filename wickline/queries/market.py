@@ -39,7 +39,7 @@ def snapshot_crawl_job(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, "market_responses"),
         scratch_folder(spark, "polls"),
     )
-    return responses.snapshot_digest(from_documents(store.read()))
+    return responses.snapshot_digest(store.snapshots())
 
 
 def poll_summary(spark: SparkSession, data_dir: str) -> DataFrame:

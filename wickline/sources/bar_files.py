@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from wickline.functions.numbers import finite, parse_number
 from wickline.functions.text import non_empty, quoted
 from wickline.functions.times import format_datetime, parse_datetime
+from wickline.operators.joins import Lookup
+from wickline.operators.segments import SeriesOrder
+from wickline.operators.series import Recipe, Running, derive
+from wickline.sources.files import write_rows
 from wickline.sources.published import FileFormat
 from wickline.sources.schemas import BAR_NUMBERS, FEATURE_TYPES
 from wickline.sources.scratch import materialize
@@ -59,6 +63,10 @@ def from_exchange(written: DataFrame) -> DataFrame:
     return written.withColumnsRenamed(EXCHANGE_FIELDS)
 
 
+def write_pipe_separated(rows: DataFrame, folder: str) -> None:
+    write_rows(rows, folder, PIPE_SEPARATED.name, **PIPE_SEPARATED.options)
+
+
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The ``file_name``, ``line_no`` and ``line_text`` of every line of UTF-8 text files.
 
@@ -88,7 +96,8 @@ def read_feature_files(
     """The 42 feature columns by position, and any further ones as text under their header names.
 
     Large files are read in parallel blocks, unless fields may hold ``quoted_line_breaks``. Such
-    files carry no ids, so ``bar_id`` numbers the rows in file order.
+    files carry no ids, so ``bar_id`` numbers the rows from 1 by file name and place in the file,
+    in whatever order the files are scanned.
     """
     options = {k: v for k, v in PIPE_SEPARATED.options.items() if k != "timestampFormat"}
     if not quoted_line_breaks:
@@ -97,8 +106,28 @@ def read_feature_files(
     kinds = FEATURE_TYPES | dict.fromkeys(added, "string")
     schema = ", ".join(f"{quoted(name)} {kind}" for name, kind in kinds.items())
     rows = spark.read.options(**options).csv(path, schema)
-    numbered = rows.select(F.monotonically_increasing_id().alias("bar_id"), "*")
-    return materialize(numbered, "features")
+    return _numbered_across_files(rows, "bar_id")
+
+
+def _numbered_across_files(rows: DataFrame, name: str) -> DataFrame:
+    # Spark pads part numbers to five digits only, beyond which their names would sort wrongly.
+    file = F.regexp_replace("_metadata.file_path", r"/part-(?=\d{5}-[^/]*$)", "/part-0")
+    block = F.struct(file.alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    scanned = rows.select(
+        block.alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.struct("*").alias("row"),
+    )
+    scanned = materialize(scanned, "scanned")
+    blocks = scanned.groupBy("block").agg(F.count("*").alias("rows"), F.max("serial").alias("last"))
+    counted = derive(
+        blocks.select("*", "block.*", F.lit("files").alias("all")),
+        SeriesOrder(("all",), ("file", "start")),
+        [Recipe(second_pass={"so_far": Running.sum(F.col("rows"))})],
+    )
+    offsets = Lookup.of(counted.selectExpr("block", "so_far - last AS offset"), "block")
+    placed = offsets.join(scanned, "inner", "serial")
+    return placed.select((F.col("serial") + F.col("offset")).alias(name), "row.*")
 
 
 def parse_bar_lines(lines: DataFrame) -> DataFrame:

@@ -35,8 +35,15 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in system.globStatus(glob) or [])
 
 
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the greatest path that matches a glob pattern, if any does."""
+    system, glob = locate(spark, pattern)
+    found = system.globStatus(glob)
+    return found[len(found) - 1].getPath().getName() if found else None
+
+
 def write_rows(rows: DataFrame, folder: str, file_format: str = "parquet", **options: Any) -> None:
-    """Write rows to a folder that does not exist yet."""
+    """Write rows to a folder, which must be new unless the ``mode`` is to append."""
     if file_format == "parquet":
         # Prices and features hardly repeat, so a dictionary for them is built only to be dropped.
         measured = (name for name, kind in rows.dtypes if kind == "double")
@@ -57,11 +64,46 @@ def read_record(spark: SparkSession, path: str) -> dict:
 def write_record(spark: SparkSession, path: str, record: dict) -> None:
     """Create a JSON file that readers see either whole or not at all."""
     system, target = locate(spark, path)
-    _, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    if system.exists(target) or not system.rename(_draft_record(spark, path, record), target):
+        raise FileExistsError(f"another writer created {path} first")
+
+
+def update_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Give a JSON file new content, of which readers see either all or nothing."""
+    system, target = locate(spark, path)
+    hadoop = getattr(spark._jvm, "org.apache.hadoop.fs")
+    in_place = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    in_place[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(_draft_record(spark, path, record), target, in_place)
+
+
+def swap_in(spark: SparkSession, finished: str, path: str, archive: str) -> None:
+    """Move a finished folder to ``path``. What lay there is kept as ``archive``.
+
+    If the new folder cannot be moved in, the old one goes back.
+    """
+    if replaces := exists(spark, path):
+        _move(spark, path, archive)
+    try:
+        _move(spark, finished, path)
+    finally:
+        if replaces and not exists(spark, path):
+            _move(spark, archive, path)
+
+
+def _move(spark: SparkSession, source: str, path: str) -> None:
+    system, target = locate(spark, path)
+    system.mkdirs(target.getParent())
+    if not system.rename(locate(spark, source)[1], target):
+        raise OSError(f"cannot move {source} to {path}")
+
+
+def _draft_record(spark: SparkSession, path: str, record: dict) -> Any:
+    system, draft = locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(json.dumps(record, indent=1).encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"another writer created {path} first")
+    return draft

@@ -1,19 +1,48 @@
 """A folder of files as a table of objects, keyed like an object store."""
 
+import re
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.sources.files import locate
+from wickline.session import configured
+from wickline.sources.files import locate, write_rows
+from wickline.sources.published import LISTING_TASKS
+from wickline.sources.scratch import scratch_folder
+
+PATHS_PER_SCAN = 50_000
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def read_objects(spark: SparkSession, path: str) -> DataFrame:
     """One row per file below ``path``: its relative key, size, time and UTF-8 ``body``.
 
-    A file is opened only if the query uses its body. Spark does not list empty files.
+    Files are opened only if the query uses the body. Spark does not list empty files.
+    """
+    return _as_objects(spark.read.load(path, "binaryFile", recursiveFileLookup=True), path)
+
+
+def fetch_objects(keys: DataFrame, path: str, paths_per_scan: int = PATHS_PER_SCAN) -> DataFrame:
+    """As ``read_objects``, but only the files named by ``object_key`` are ever opened.
+
+    A scan must be given its paths by name, so the keys are read a bounded batch at a time.
     """
-    system, folder = locate(spark, path)
+    spark = keys.sparkSession
+    folder = scratch_folder(spark, "objects")
+    for batch in batched(keys.select("object_key").toLocalIterator(), paths_per_scan):
+        escaped = (_GLOB_CHARACTER.sub(r"\\\g<0>", key) for (key,) in batch)
+        with configured(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+            chosen = spark.read.load([f"{path}/{key}" for key in escaped], "binaryFile")
+        write_rows(_as_objects(chosen, path), folder, mode="append")
+    schema = "object_key string, size_bytes bigint, modified_at timestamp, body string"
+    return spark.read.schema(schema).parquet(folder)
+
+
+def _as_objects(binary_files: DataFrame, path: str) -> DataFrame:
+    system, folder = locate(binary_files.sparkSession, path)
     root = system.makeQualified(folder).toString().rstrip("/") + "/"
-    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
+    return binary_files.select(
         F.substr("path", F.lit(len(root) + 1)).alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),

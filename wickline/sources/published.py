@@ -1,40 +1,34 @@
 """Job outputs that readers see whole or not at all.
 
-Spark's overwrite mode deletes the old files before the new ones exist, so a job that stops halfway
-loses the table. Here every write goes to a new folder, ``<table>/generation-<n>``, and ends with a
-record, ``_commits/<n>.json``, that names the generations which now make up the table. A folder
-without a record is ignored. The folders are not named like partitions, so a plain reader of
-``<table>`` cannot add old and new ones up. Old generations are left to the storage's retention
-rules, so running readers are never disturbed. A table has one writer at a time.
+Spark's overwrite mode deletes the old files before the new ones exist, and a stopped append leaves
+some of its files behind. So every write here has a number, its generation, and ends with a small
+record, ``_commits/<generation>.json``. Files of a generation without a record are never read.
+
+A ``Table`` is replaced as a whole. A ``Log`` is one partitioned data set that is appended to.
+Either is read in one scan and has one writer at a time. Nothing is deleted, so running readers are
+never disturbed; old files are left to the storage's retention rules.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
-from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.functions.text import quoted
-from wickline.functions.times import SECONDS_PER_DAY, period_start
 from wickline.operators.newest import newest_rows
 from wickline.session import configured
-from wickline.settings import MAX_BROADCAST_BYTES
 from wickline.sources import files
 from wickline.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
-GENERATION = "generation"
-KEY_BUCKET = "key_bucket"
-# Times this close together count as one stretch of a key range.
-STRETCH_SECONDS = 32 * SECONDS_PER_DAY
-# What one 64-bit hash takes in a broadcast table.
-KEY_HASH_BYTES = 64
+WRITE_ID = "write_id"
+COMMITS = "_commits"
 # Spark lists partition folders with one task each by default, which dwarfs the listing itself.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -50,279 +44,161 @@ PARQUET = FileFormat("parquet")
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. ``parts`` pairs each generation of the table with its row count."""
+    """One finished write, with the ``facts`` that its job noted.
+
+    A table's counts its rows. A log's makes up the log of all generations from ``appended_since``
+    up to its own, but for those that were ``abandoned`` halfway.
+    """
 
-    parts: list[list[int]]
+    generation: int
     schema: dict
-    layout: dict[str, Any]
+    file_format: dict
+    partition_by: list[str]
     written_at: str
     facts: dict[str, Any]
+    rows_written: int | None = None
+    appended_since: int | None = None
+    abandoned: list[int] = field(default_factory=list)
 
-    @property
-    def generation(self) -> int:
-        return self.parts[-1][0]
-
-    @property
-    def rows_written(self) -> int:
-        return self.parts[-1][1]
-
-
-class Table:
-    """A table that is replaced as a whole or appended to."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: FileFormat = PARQUET,
-        partition_by: Sequence[str] = (),
-    ):
-        self.spark = spark
-        self.path = path
-        self.file_format = file_format
-        self.partition_by = list(partition_by)
-        self.pinned: int | None = None
-
-    def folder(self, generation: int) -> str:
-        return f"{self.path}/{GENERATION}-{generation}"
+@dataclass(frozen=True)
+class Output:
+    """A location with commit records."""
 
-    @property
-    def commits_folder(self) -> str:
-        return f"{self.path}/_commits"
+    spark: SparkSession
+    path: str
+    file_format: FileFormat = PARQUET
+    partition_by: Sequence[str] = ()
 
     def head(self) -> Commit | None:
         """The newest commit, or None if nothing has been published."""
-        names = files.list_names(self.spark, self.commits_folder, f"{self.pinned or '*'}.json")
-        if not names:
-            return None
-        newest = max(names, key=lambda name: int(name.removesuffix(".json")))
-        return Commit(**files.read_record(self.spark, f"{self.commits_folder}/{newest}"))
+        newest = self._last_generation("json")
+        return self.commit(newest) if newest else None
 
-    def required_head(self) -> Commit:
-        head = self.head()
-        if head is None:
+    def commit(self, generation: int | None = None) -> Commit:
+        """The commit of a generation, by default the newest."""
+        if not (generation := generation or self._last_generation("json")):
             raise FileNotFoundError(f"nothing has been published at {self.path}")
-        return head
-
-    def newest_folder(self) -> str | None:
-        """Where the files of the newest commit lie, for readers of plain files."""
-        head = self.head()
-        return self.folder(head.generation) if head else None
+        return Commit(**files.read_record(self.spark, self._record(generation, "json")))
 
     def fact(self, name: str, default: Any = None) -> Any:
         """A value that the writer recorded with the newest commit."""
         head = self.head()
         return head.facts.get(name, default) if head else default
 
-    def scan(self) -> DataFrame:
-        """All committed rows, each with the generation that wrote it."""
-        return self._load(self.required_head())
+    def _record(self, generation: int, suffix: str) -> str:
+        return f"{self.path}/{COMMITS}/{generation:010}.{suffix}"
 
-    def written_by(self, commit: Commit) -> DataFrame:
-        """The rows that one write added."""
-        return self._load(replace(commit, parts=commit.parts[-1:])).drop(GENERATION, KEY_BUCKET)
+    def _last_generation(self, suffix: str) -> int:
+        name = files.last_name(self.spark, f"{self.path}/{COMMITS}/*.{suffix}")
+        return int(name.partition(".")[0]) if name else 0
 
-    def read(self) -> DataFrame:
-        return self.scan().drop(GENERATION)
+    def _begin(self) -> int:
+        """Claim a generation, so that it is never used again even if its write fails."""
+        generation = self._last_generation("begun") + 1
+        files.write_record(self.spark, self._record(generation, "begun"), {})
+        return generation
 
-    def replace(self, rows: DataFrame, **facts: Any) -> Commit:
-        return self._write(rows, [], facts)
-
-    def append(self, rows: DataFrame, keep: Sequence[int] | None = None, **facts: Any) -> Commit:
-        """Add rows to all of the table's generations, or to those named in ``keep``."""
-        head = self.head()
-        parts = head.parts if head else []
-        return self._write(rows, [part for part in parts if keep is None or part[0] in keep], facts)
+    def _finish(self, generation: int, rows: DataFrame, **details: Any) -> Commit:
+        layout = rows.schema.jsonValue(), asdict(self.file_format), list(self.partition_by)
+        commit = Commit(generation, *layout, datetime.now(UTC).isoformat(), **details)
+        files.write_record(self.spark, self._record(generation, "json"), asdict(commit))
+        logger.info("published generation %d of %s", generation, self.path)
+        return commit
 
-    def _layout(self) -> dict[str, Any]:
-        return {"file_format": asdict(self.file_format), "partition_by": self.partition_by}
+    def _write(self, rows: DataFrame, folder: str, **options: Any) -> None:
+        files.write_rows(rows, folder, self.file_format.name, **self.file_format.options, **options)
 
-    def _load(self, commit: Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        reader = self.spark.read.format(self.file_format.name).schema(schema)
-        reader = reader.options(**self.file_format.options)
+    def _load(self, paths: list[str], schema: StructType, **options: str) -> DataFrame:
+        reader = self.spark.read.options(**self.file_format.options, **options)
         with configured(self.spark, {LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
-            parts = [
-                reader.load(self.folder(generation)).withColumn(GENERATION, F.lit(generation))
-                for generation, count in commit.parts
-                if count or generation == commit.generation
-            ]
-        return reduce(DataFrame.unionByName, parts).select(*map(quoted, schema.names), GENERATION)
-
-    def _generations(self) -> list[int]:
-        names = files.list_names(self.spark, self.path, f"{GENERATION}-*")
-        return sorted(int(name.partition("-")[2]) for name in names)
-
-    def _write(self, rows: DataFrame, kept: list[list[int]], facts: dict[str, Any]) -> Commit:
-        generation = max(self._generations(), default=0) + 1
-        count = self._write_files(rows, self.folder(generation))
-        commit = Commit(
-            parts=[*kept, [generation, count]],
-            schema=rows.schema.jsonValue(),
-            layout=self._layout(),
-            written_at=datetime.now(UTC).isoformat(),
-            facts=facts,
-        )
-        files.write_record(self.spark, f"{self.commits_folder}/{generation}.json", asdict(commit))
-        logger.info("published %d rows in %s", count, self.folder(generation))
-        return commit
-
-    def _write_files(self, rows: DataFrame, folder: str) -> int:
-        """Write and count rows: Parquet by its footers, text while it is being written."""
-        options = {"partitionBy": self.partition_by, **self.file_format.options}
-        if self.file_format == PARQUET:
-            files.write_rows(rows, folder, **options)
-            return self.spark.read.schema(rows.schema).parquet(folder).count()
-        written = Observation()
-        observed = rows.observe(written, F.count("*").alias("rows"))
-        files.write_rows(observed, folder, self.file_format.name, **options)
-        return written.get["rows"]
+            rows = reader.load(paths, self.file_format.name, schema)
+        return rows.select(*map(quoted, schema.names))
 
 
-class KeyedTable(Table):
-    """A Parquet table with one row per key, where an upsert writes only the rows it is given.
+class Table(Output):
+    """Rows that each write replaces, in ``<path>/generation-<n>``.
 
-    Of the rows written for a key, readers get the one that is greatest in the ``newest_by``
-    columns, and among equals the one written last. With ``buckets``, files lie in that many folders
-    by the hash of the first key column, so that ``scan_buckets`` can pass most of them over.
+    These folders are not named like partitions, so a plain reader cannot add old and new ones up.
     """
 
-    MAX_PARTS = 16
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        newest_by: Sequence[str] = (),
-        buckets: int = 0,
-    ):
-        super().__init__(spark, path, partition_by=[KEY_BUCKET] if buckets else [])
-        self.key = list(key)
-        self.newest_by = list(newest_by)
-        self.buckets = buckets
-
-    def current(self, among: DataFrame) -> DataFrame:
-        """The winning rows among some of the table's ``scan``."""
-        winners = newest_rows(among.drop(KEY_BUCKET), self.key, [*self.newest_by, GENERATION])
-        return winners.drop(GENERATION)
-
-    def read(self) -> DataFrame:
-        """The whole table. Only the rows near upserted keys are shuffled."""
-        head = self.required_head()
-        rows, ((first, _), *later) = self._load(head).drop(KEY_BUCKET), head.parts
-        if not later:
-            return rows.drop(GENERATION)
-        contested, untouched = self.split_near(rows, rows.where(F.col(GENERATION) > first))
-        return untouched.drop(GENERATION).unionByName(self.current(contested))
-
-    def split_near(self, rows: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows that may share a key with ``others``, and those that cannot, without a shuffle.
-
-        Keys, with their times rounded, are hashed into as many cells as may be broadcast.
-        """
-        kinds = dict(rows.dtypes)
-        coarse = (
-            period_start(F.col(name), STRETCH_SECONDS) if kinds[name] == "timestamp" else name
-            for name in self.key
-        )
-        cells = max(MAX_BROADCAST_BYTES.get(self.spark) // KEY_HASH_BYTES, 1)
-        cell = F.pmod(F.xxhash64(*coarse), F.lit(cells))
-        touched = F.broadcast(others.select(cell.alias("_cell")).distinct())
-        is_near = cell == F.col("_cell")
-        return rows.join(touched, is_near, "left_semi"), rows.join(touched, is_near, "left_anti")
-
-    def scan_buckets(self, wanted: DataFrame) -> DataFrame:
-        """The ``scan`` of only those buckets into which some ``wanted`` row falls."""
-        numbers = [number for (number,) in wanted.select(self._bucket()).distinct().collect()]
-        return self.scan().where(F.col(KEY_BUCKET).isin(numbers))
-
-    def upsert(self, rows: DataFrame, **facts: Any) -> Commit:
-        """Insert or replace rows, which must be unique by key."""
-        head = self.head()
-        if head and len(head.parts) >= self.MAX_PARTS:
-            self._compact(head)
-        return self.append(rows, **facts)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(self.key[0]), F.lit(self.buckets))
-
-    def _layout(self) -> dict[str, Any]:
-        return {"key": self.key, "newest_by": self.newest_by, "buckets": self.buckets}
+    def replace(self, rows: DataFrame, **facts: Any) -> Commit:
+        generation = self._begin()
+        count = self._write_and_count(rows, self.folder(generation))
+        return self._finish(generation, rows, facts=facts, rows_written=count)
 
-    def _write(self, rows: DataFrame, kept: list[list[int]], facts: dict[str, Any]) -> Commit:
-        placed = rows.withColumn(KEY_BUCKET, self._bucket()) if self.buckets else rows
-        return super()._write(placed, kept, facts)
+    def read(self, generation: int | None = None) -> DataFrame:
+        commit = self.commit(generation)
+        return self._load([self.folder(commit.generation)], StructType.fromJson(commit.schema))
 
-    def _compact(self, head: Commit) -> None:
-        """Merge the small generations. The first is rewritten only once they have outgrown it."""
-        (first, first_rows), *later = head.parts
-        rows, kept = self.scan(), []
-        if sum(count for _, count in later) < first_rows:
-            rows, kept = rows.where(F.col(GENERATION) > first), head.parts[:1]
-        self._write(self.current(rows), kept, head.facts)
+    def folder(self, generation: int | None = None) -> str:
+        """Where the files of a generation lie, by default those of the newest."""
+        return f"{self.path}/generation-{generation or self.commit().generation}"
 
+    def _write_and_count(self, rows: DataFrame, folder: str) -> int:
+        """Parquet is counted by its footers, and text while it is being written."""
+        if self.file_format == PARQUET:
+            self._write(rows, folder, partitionBy=self.partition_by)
+            return self._load([folder], rows.schema).count()
+        written = Observation()
+        observed = rows.observe(written, F.count("*").alias("rows"))
+        self._write(observed, folder, partitionBy=self.partition_by)
+        return written.get["rows"]
 
-def open_table(spark: SparkSession, path: str, generation: int | None = None) -> Table:
-    """Open a published table with the format or key that its writer recorded.
 
-    Given a ``generation``, it is opened for reading as it was when that had been written.
-    """
-    layout = Table(spark, path).required_head().layout
-    if "key" in layout:
-        table = KeyedTable(spark, path, **layout)
-    else:
-        table = Table(spark, path, FileFormat(**layout["file_format"]), layout["partition_by"])
-    table.pinned = generation
-    return table
+class Log(Output):
+    """Rows that each write adds to. Its generation is their last partition column, ``WRITE_ID``."""
 
+    def append(self, rows: DataFrame, afresh: bool = False, **facts: Any) -> Commit:
+        """Add rows. If the log starts ``afresh`` with them, all earlier ones cease to count."""
+        head, generation = None if afresh else self.head(), self._begin()
+        stamped = rows.withColumn(WRITE_ID, F.lit(generation))
+        self._write(stamped, self.path, mode="append", partitionBy=[*self.partition_by, WRITE_ID])
+        return self._finish(
+            generation,
+            stamped,
+            facts=facts,
+            appended_since=head.appended_since if head else generation,
+            abandoned=[*head.abandoned, *range(head.generation + 1, generation)] if head else [],
+        )
 
-def current_folders(spark: SparkSession, table: str) -> DataFrame:
-    """List the folders that hold a published table's current files, for readers of plain files."""
-    published = Table(spark, table)
-    parts = [(published.folder(number), rows) for number, rows in published.required_head().parts]
-    return small_table(spark, parts, "folder string, rows bigint")
+    def scan(self, generation: int | None = None, **partitions: Iterable) -> DataFrame:
+        """The rows that were committed up to a generation, by default all.
 
+        ``partitions`` gives dates or numbers by partition column. No other folder is even listed.
+        """
+        commit = self.commit(generation)
+        levels = [*commit.partition_by, WRITE_ID]
+        folders = [
+            f"{name}={{{','.join(map(str, partitions.get(name, '*')))}}}"
+            for name in levels[: max(map(levels.index, partitions), default=-1) + 1]
+        ]
+        pattern = "/".join([self.path, *folders])
+        paths = [pattern] if files.last_name(self.spark, pattern) else []
+        rows = self._load(paths, StructType.fromJson(commit.schema), basePath=self.path)
+        write_id = F.col(WRITE_ID)
+        in_span = write_id.between(commit.appended_since, commit.generation)
+        return rows.where(in_span & ~write_id.isin(commit.abandoned))
 
-class RunTable:
-    """The files of many runs (crawls, polls), where publishing a run again replaces only that run.
+    def added_by(self, commit: Commit) -> DataFrame:
+        return self.scan(commit.generation, write_id=[commit.generation]).drop(WRITE_ID)
 
-    A report table has one row per run and names the generation that holds the run's files. It is
-    written last, so a run's old files stay current until its new ones are complete.
-    """
 
-    def __init__(self, data: Table, report_path: str, run_column: str):
-        self.data = data
-        self.reports = KeyedTable(data.spark, report_path, [run_column])
-        self.run_column = run_column
+def latest_versions(logged: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per key, the row of a log that is greatest in ``by``, and of equals the one written last."""
+    return newest_rows(logged, key, [*by, WRITE_ID]).drop(WRITE_ID)
 
-    def replace_runs(self, rows: DataFrame, reports: DataFrame) -> Commit:
-        commit = self.data.append(rows, keep=self._live_generations())
-        self.reports.upsert(reports.withColumn("data_generation", F.lit(commit.generation)))
-        return commit
 
-    def changed(self, reports: DataFrame) -> DataFrame:
-        """The reports that differ from those stored for their runs."""
-        if self.reports.head() is None:
-            return reports
-        return reports.subtract(self.reports.read().select(reports.columns))
+def open_table(spark: SparkSession, path: str) -> Table:
+    """Open a published table with the format that its writer recorded."""
+    head = Output(spark, path).commit()
+    if head.appended_since:
+        raise FileNotFoundError(f"{path} holds no table but a log, which Log.scan reads")
+    return Table(spark, path, FileFormat(**head.file_format), head.partition_by)
 
-    def folders(self) -> list[str]:
-        return [self.data.folder(generation) for generation in self._live_generations()]
 
-    def read(self) -> DataFrame:
-        current = self.reports.read().select(
-            self.run_column, F.col("data_generation").alias(GENERATION)
-        )
-        if len(self.data.head().parts) == 1:
-            return self.data.read()
-        rows = self.data.scan().where(F.col(GENERATION).isin(self._live_generations()))
-        kept = rows.join(current, current.columns, "left_semi")
-        return kept.select(rows.columns).drop(GENERATION)
-
-    def _live_generations(self) -> list[int]:
-        """The generations that still hold the current files of some run."""
-        if self.reports.head() is None:
-            return []
-        named = self.reports.read().select("data_generation").distinct()
-        return [generation for (generation,) in named.collect()]
+def current_folders(spark: SparkSession, table: str) -> DataFrame:
+    """Name the folder that holds a published table's current files, for readers of plain files."""
+    published = open_table(spark, table)
+    current = published.folder(), published.commit().rows_written
+    return small_table(spark, [current], "folder string, rows bigint")

@@ -6,7 +6,7 @@ These are the only paths that the library ever removes.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -60,11 +60,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(folder, True)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and cut their lineage. Later passes read only the columns they need."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    write_rows(rows, path)
+    write_rows(rows, path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,14 +1,17 @@
 """Snapshots at rest: nested JSON documents in folders by date and pair."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.functions.times import utc_date
+from wickline.operators.joins import rows_among
+from wickline.operators.responses import POLL_PAIR, complete_snapshots
 from wickline.settings import SHUFFLE_PARTITIONS
 from wickline.sources import files
-from wickline.sources.published import FileFormat, KeyedTable, RunTable, Table
+from wickline.sources.published import WRITE_ID, FileFormat, Log, Table, latest_versions
 from wickline.sources.schemas import SNAPSHOT_PARTS, column_types, exchange_field
 
 FOLDERS = ("snapshot_date", "pair")
@@ -23,14 +26,42 @@ def snapshot_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, JSON_LINES, FOLDERS)
 
 
-def poll_store(spark: SparkSession, path: str) -> RunTable:
-    """Snapshots and their reports, replaceable poll by poll."""
-    return RunTable(snapshot_table(spark, f"{path}/snapshots"), f"{path}/polls", "poll_id")
+class PollStore:
+    """Documents lie in ``snapshots/snapshot_date=<date>/pair=<pair>/write_id=<n>``.
+
+    A poll's newest row in the ledger names the write that holds its snapshots. That row is added
+    last, so what a poll had before stays current until all of its replacement is there.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.documents = Log(spark, f"{path}/snapshots", JSON_LINES, FOLDERS)
+        self.ledger = Log(spark, f"{path}/polls")
+
+    def replace(self, reports: DataFrame, snapshots: DataFrame) -> None:
+        """Store the polls of ``reports``, in place of whatever was stored for them."""
+        written = self.documents.append(to_documents(snapshots))
+        self.ledger.append(reports.withColumn("snapshots_write", F.lit(written.generation)))
+
+    def reports(self) -> DataFrame:
+        """Each poll's listed, active, successful and failed pairs, and its ``digest``."""
+        return latest_versions(self.ledger.scan(), ["poll_id"])
+
+    def snapshots(self, days: Sequence[date] | None = None, symbol: str | None = None) -> DataFrame:
+        """The current snapshots in one scan, which opens only the folders of the days and pair."""
+        current = self.reports().select("poll_id", F.col("snapshots_write").alias(WRITE_ID))
+        stored = self.documents.scan(**({} if days is None else {"snapshot_date": days}))
+        snapshots = from_documents(stored, symbol=symbol)
+        return rows_among(snapshots, current, "snapshot_id").drop(WRITE_ID)
+
+
+def attempt_log(spark: SparkSession, path: str) -> Log:
+    """Every state that a stream's snapshots have had, each marked as ``complete`` or not."""
+    return Log(spark, f"{path}/attempts")
 
 
-def attempt_store(spark: SparkSession, path: str) -> KeyedTable:
-    """A stream's snapshots by poll and pair, each marked as ``complete`` or not."""
-    return KeyedTable(spark, f"{path}/attempts", ["poll_id", "symbol"])
+def assembled_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The snapshots whose newest attempt is complete."""
+    return complete_snapshots(latest_versions(attempt_log(spark, path).scan(), POLL_PAIR))
 
 
 def pair_folder(symbol: Column) -> Column:

@@ -1,97 +1,62 @@
 """Streams that keep bars and their features current. No arrival is too late for them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.operators import history
 from wickline.operators.bars import BAR_KEY, REVISION_ORDER, compact_revisions, ohlcv_bars
-from wickline.operators.features import LOG_SERIES, continue_feature_table, series_features
-from wickline.operators.joins import Lookup
-from wickline.operators.segments import SeriesOrder
-from wickline.operators.series import TOTALS
-from wickline.sources.published import GENERATION, KeyedTable
-from wickline.sources.schemas import BAR_NUMBERS
-from wickline.sources.tables import spread
+from wickline.operators.features import LOG_SERIES
+from wickline.sources import files
+from wickline.sources.feature_store import FeatureStore
+from wickline.sources.published import Log, latest_versions
+from wickline.sources.schemas import column_types
 from wickline.streaming.runner import CATCH_UP, Pace, start
 
-# Bars and features that are read back by symbol lie in this many folders.
-SYMBOL_BUCKETS = 16
+FETCHED_BARS = """
+    symbol string, ts timestamp, high double, low double, open double, close double, volume double,
+    quote_volume double, fetched_at timestamp, payload_id bigint, bar_no int"""
 
 
-def fetched_bars(spark: SparkSession, output: str, buckets: int = 0) -> KeyedTable:
-    """The table that ``ingest_stream`` keeps."""
-    return KeyedTable(spark, f"{output}/bars", BAR_KEY, history.FETCH_ORDER, buckets)
+def fetched_bars(spark: SparkSession, output: str) -> DataFrame:
+    """The current bars among all that ``ingest_stream`` has logged."""
+    return history.newest_bars(spark.read.schema(FETCHED_BARS).parquet(f"{output}/bars"))
 
 
-def current_features(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that ``feature_stream`` keeps."""
-    return KeyedTable(spark, f"{output}/features", BAR_KEY, buckets=SYMBOL_BUCKETS)
+def current_features(spark: SparkSession, output: str) -> FeatureStore:
+    """The features that ``feature_stream`` keeps."""
+    return FeatureStore(spark, f"{output}/features")
 
 
-def traded_bars(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that ``trade_stream`` keeps."""
-    return KeyedTable(spark, f"{output}/bars", BAR_KEY)
-
-
-def upsert_payloads(bars: KeyedTable, payloads: DataFrame) -> DataFrame:
-    """Upsert the bars of some history answers, and return those that were written."""
-    return bars.written_by(bars.upsert(history.newest_fetched_bars(payloads)))
-
-
-def refresh_features(
-    bars: KeyedTable, features: KeyedTable, arrived: DataFrame, series: SeriesOrder
-) -> None:
-    """Derive features for the symbols that just ``arrived``, each from its earliest arrival on.
-
-    A feature never looks ahead, so earlier rows stand. Only the buckets of these symbols are
-    opened: the bars from the earliest arrival on, and the features for the few earlier rows that
-    the new ones rest on.
-    """
-    columns = [*series.columns, *BAR_NUMBERS]
-    if features.head() is None:
-        features.upsert(continue_feature_table(None, bars.read().select(columns), series))
-        return
-
-    touched = Lookup.of(arrived.groupBy("symbol").agg(F.min("ts").alias("changed_from")), "symbol")
-    is_changed = F.col("ts") >= F.col("changed_from")
-    earliest = touched.table.agg(F.unix_micros(F.min("changed_from"))).first()[0]
-    if earliest is None:
-        return
-    since = F.timestamp_micros(F.lit(earliest))
-    recent = bars.scan_buckets(touched.table).where(F.col("ts") >= since)
-    changed = bars.current(touched.join(recent, "inner", "ts").where(is_changed))
-
-    stored = features.scan_buckets(touched.table).select(*columns, TOTALS, GENERATION)
-    # All stored versions of a row share a rank, so they can be resolved after the rest is dropped.
-    age = F.dense_rank().over(Window.partitionBy("symbol").orderBy(F.desc("ts")))
-    standing = touched.join(stored, "inner", "ts").where(~is_changed).withColumn("age", age)
-    earlier = features.current(standing.where(F.col("age") <= series_features().reach[0]))
-    features.upsert(continue_feature_table(earlier, changed.select(columns), series))
+def traded_bars(spark: SparkSession, output: str) -> DataFrame:
+    """The daily bars that ``trade_stream`` keeps."""
+    return latest_versions(Log(spark, f"{output}/bars").scan(), BAR_KEY)
 
 
 def ingest_stream(
     spark: SparkSession, payloads: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep a table of current bars as history answers land; the newest fetch wins."""
-    bars = fetched_bars(spark, output)
-
-    def handle(batch: DataFrame, _: int) -> None:
-        upsert_payloads(bars, spread(batch, "payload_id"))
+    """Keep a table of current bars as history answers land; the newest fetch wins.
 
-    return start(pace.read(spark, payloads, "history_payloads"), handle, f"{output}/progress", pace)
+    Every fetched bar goes exactly once to Spark's own file sink, which takes no state and no look
+    at what is stored. ``fetched_bars`` picks the winners.
+    """
+    landed = pace.read(spark, payloads, "history_payloads")
+    if files.is_file(spark, payloads):
+        # One well-compressed file would be parsed by one task, however much text it holds.
+        landed = landed.repartition(spark.sparkContext.defaultParallelism, "payload_id")
+    bars = history.flatten_history(landed).dropna(subset="ts")
+    sink = bars.select(*column_types(FETCHED_BARS)).writeStream.trigger(**pace.trigger)
+    return sink.start(f"{output}/bars", "parquet", checkpointLocation=f"{output}/progress")
 
 
 def feature_stream(
     spark: SparkSession, bars: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep the feature table current as new, late and revised bars land."""
-    current = KeyedTable(spark, f"{output}/bars", BAR_KEY, REVISION_ORDER, SYMBOL_BUCKETS)
     features = current_features(spark, output)
 
     def handle(batch: DataFrame, _: int) -> None:
-        commit = current.upsert(compact_revisions(batch).drop("versions"))
-        refresh_features(current, features, current.written_by(commit), LOG_SERIES)
+        features.refresh(compact_revisions(batch), LOG_SERIES, REVISION_ORDER)
 
     return start(pace.read(spark, bars, "price_bars"), handle, f"{output}/progress", pace)
 
@@ -100,10 +65,10 @@ def trade_stream(
     spark: SparkSession, trades: str, output: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep daily bars current from trades that may arrive late or twice."""
-    bars = traded_bars(spark, output)
+    bars = Log(spark, f"{output}/bars")
 
     def handle(changed: DataFrame, _: int) -> None:
-        bars.upsert(changed)
+        bars.append(changed)
 
     daily = ohlcv_bars(pace.read(spark, trades, "trade_ticks"))
     return start(daily, handle, f"{output}/progress", pace)

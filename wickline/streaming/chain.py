@@ -8,17 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickline.learning.models import SERVED_MODELS, ModelSpec
 from wickline.learning.store import ModelStore
+from wickline.operators.bars import BAR_KEY
 from wickline.operators.features import TIME_SERIES
-from wickline.operators.history import listed_payloads
-from wickline.sources.published import KeyedTable, Table
+from wickline.operators.history import FETCH_ORDER, listed_payloads, newest_fetched_bars
+from wickline.sources.published import Log, Table, latest_versions
 from wickline.sources.tables import spread
-from wickline.streaming.bars import (
-    SYMBOL_BUCKETS,
-    current_features,
-    fetched_bars,
-    refresh_features,
-    upsert_payloads,
-)
+from wickline.streaming.bars import current_features
 from wickline.streaming.models import request_stream, retrain
 from wickline.streaming.runner import CATCH_UP, POLL_SECONDS, Pace, StreamGroup, arrivals, start
 
@@ -32,6 +27,11 @@ class ForecastChain(StreamGroup):
         self.answering = answering
 
 
+def listed_bars(spark: SparkSession, output: str) -> DataFrame:
+    """The current bars that ``forecast_stream`` keeps."""
+    return latest_versions(Log(spark, f"{output}/bars").scan(), BAR_KEY, FETCH_ORDER)
+
+
 def forecast_stream(
     spark: SparkSession,
     listings: str,
@@ -47,19 +47,20 @@ def forecast_stream(
     Requests wait in their folder, and this call with them, until a first version is published.
     From then on they never wait for a refresh.
     """
-    bars, features = fetched_bars(spark, output, SYMBOL_BUCKETS), current_features(spark, output)
-    crawls = KeyedTable(spark, f"{output}/listings", ["run_id"])
+    bars, features = Log(spark, f"{output}/bars"), current_features(spark, output)
+    crawls = Log(spark, f"{output}/listings")
     waiting = Table(spark, f"{output}/waiting")
     store = ModelStore(spark, f"{output}/store")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        crawls.upsert(arrivals(batch, "coin_listings").dropDuplicates(["run_id"]))
-        lists, answers = crawls.read(), spread(arrivals(batch, "history_payloads"), "payload_id")
+        crawls.append(arrivals(batch, "coin_listings"))
+        lists = latest_versions(crawls.scan(), ["run_id"])
+        answers = spread(arrivals(batch, "history_payloads"), "payload_id")
         if waiting.head():
             answers = answers.unionByName(waiting.read())
-        arrived = upsert_payloads(bars, listed_payloads(lists, answers))
+        arrived = bars.added_by(bars.append(newest_fetched_bars(listed_payloads(lists, answers))))
         if not arrived.isEmpty():
-            refresh_features(bars, features, arrived, TIME_SERIES)
+            features.refresh(arrived, TIME_SERIES, FETCH_ORDER)
             retrain(store, specs, features.read(), TIME_SERIES, batch_id)
         # Last, so that a batch which is handed over again still finds what it had released.
         waiting.replace(answers.join(lists, "run_id", "left_anti").dropDuplicates(["payload_id"]))
@@ -72,6 +73,6 @@ def forecast_stream(
             if refreshing.awaitTermination(POLL_SECONDS) and not store.versions():
                 return ForecastChain(refreshing, None)
         served = f"{output}/served"
-        answering = request_stream(spark, requests, features.path, store.path, served, pace)
+        answering = request_stream(spark, requests, features.log.path, store.path, served, pace)
         unless_started.pop_all()
     return ForecastChain(refreshing, answering)

@@ -8,29 +8,23 @@ from wickline.functions.times import utc_date
 from wickline.operators import responses as assembly
 from wickline.operators import snapshots as figures
 from wickline.operators.listings import active_symbols, flatten_exchange_symbols
-from wickline.operators.newest import newest_rows
-from wickline.operators.snapshots import PAIR_DAY
-from wickline.plans.market import store_polls
-from wickline.sources.published import GENERATION, KeyedTable, RunTable, Table
+from wickline.plans.market import poll_range, store_polls
+from wickline.sources.published import WRITE_ID, Log, latest_versions
 from wickline.sources.scratch import materialize
-from wickline.sources.snapshot_store import attempt_store, from_documents, poll_store
+from wickline.sources.snapshot_store import PollStore, attempt_log
 from wickline.sources.tables import read_table
 from wickline.streaming.runner import CATCH_UP, Pace, arrivals, start
 
 
-def assembled_snapshots(spark: SparkSession, output: str) -> DataFrame:
-    """The finished snapshots that ``snapshot_stream`` has stored."""
-    return assembly.complete_snapshots(attempt_store(spark, output).read())
+def mover_board(spark: SparkSession, output: str) -> DataFrame:
+    """Each day's board, as ``mover_stream`` keeps it."""
+    return latest_versions(Log(spark, f"{output}/board").scan(), ["snapshot_date", "mover_rank"])
 
 
-def mover_board(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that ``mover_stream`` keeps."""
-    return KeyedTable(spark, f"{output}/board", ["snapshot_date", "mover_rank"])
-
-
-def daily_reports(spark: SparkSession, output: str) -> RunTable:
-    """The market report that ``market_stream`` keeps, replaceable day by day."""
-    return RunTable(Table(spark, f"{output}/report"), f"{output}/report-days", "snapshot_date")
+def daily_reports(spark: SparkSession, output: str) -> DataFrame:
+    """The market report that ``market_stream`` keeps. A day's lines are stored as one row."""
+    days = latest_versions(Log(spark, f"{output}/report").scan(), ["snapshot_date"])
+    return days.select(F.inline("lines"))
 
 
 def market_stream(
@@ -46,33 +40,28 @@ def market_stream(
     Each poll with an arrival is assembled again into the store that the batch job keeps. The report
     is renewed for every day on which one of these polls has ever had an answer.
     """
-    lists = KeyedTable(spark, f"{output}/listings", ["poll_id"])
-    answers = KeyedTable(
-        spark, f"{output}/answers", [*assembly.POLL_PAIR, "endpoint"], ["fetched_at", "response_id"]
-    )
-    poll_days = KeyedTable(spark, f"{output}/poll-days", ["poll_id", "snapshot_date"])
-    store, reports = poll_store(spark, output), daily_reports(spark, output)
+    lists, answers = Log(spark, f"{output}/listings"), Log(spark, f"{output}/answers")
+    store, reports = PollStore(spark, output), Log(spark, f"{output}/report")
 
     def handle(batch: DataFrame, _: int) -> None:
-        tries = arrivals(batch, "market_responses")
-        lists.upsert(arrivals(batch, "exchange_listings").dropDuplicates(["poll_id"]))
-        answers.upsert(newest_rows(tries, answers.key, answers.newest_by))
-        day = utc_date(F.col("fetched_at")).alias("snapshot_date")
-        poll_days.upsert(tries.select("poll_id", day).distinct())
+        lists.append(arrivals(batch, "exchange_listings"))
+        answers.append(arrivals(batch, "market_responses"))
 
         polls = materialize(batch.select("poll_id").distinct(), "polls")
-        # The range lets a scan skip the files of all earlier polls.
-        in_range = F.col("poll_id").between(*polls.agg(F.min("poll_id"), F.max("poll_id")).first())
+        # The range lets a scan skip the rows of all earlier polls.
+        in_range = F.col("poll_id").between(*poll_range(polls))
+
+        def touched(log: Log) -> DataFrame:
+            return log.scan().where(in_range).join(polls, "poll_id", "left_semi")
 
-        def touched(table: KeyedTable) -> DataFrame:
-            return table.current(table.scan().where(in_range).join(polls, "poll_id", "left_semi"))
+        tries = touched(answers)
+        store_polls(store, latest_versions(touched(lists), ["poll_id"]), tries)
 
-        store_polls(store, touched(lists), touched(answers))
-        days = materialize(touched(poll_days).select("snapshot_date").distinct(), "days")
-        on_days = F.col("snapshot_date").isin([day for (day,) in days.collect()])
-        snapshots = from_documents(store.read().where(on_days))
-        watchlist = read_table(spark, watched, "watched_pairs")
-        reports.replace_runs(figures.market_report(snapshots, watchlist), days)
+        days = tries.select(utc_date(F.col("fetched_at")).alias("snapshot_date")).distinct()
+        snapshots = store.snapshots([day for (day,) in days.collect()])
+        report = figures.market_report(snapshots, read_table(spark, watched, "watched_pairs"))
+        lines = report.groupBy("snapshot_date").agg(F.collect_list(F.struct("*")).alias("lines"))
+        reports.append(days.join(lines, "snapshot_date", "left"))
 
     landed = pace.read_together(spark, exchange_listings=listings, market_responses=responses)
     return start(landed, handle, f"{output}/progress", pace)
@@ -87,14 +76,14 @@ def snapshot_stream(
     them arrives, so a newer try that fails withdraws its snapshot. A poll's listing must land
     before its answers; ``market_stream`` takes them in any order.
     """
-    attempts = attempt_store(spark, output)
+    attempts = attempt_log(spark, output)
 
     def handle(changed: DataFrame, _: int) -> None:
         answers = materialize(changed, "answers")
         lists = read_table(changed.sparkSession, listings, "exchange_listings")
         polled = lists.join(answers.select("poll_id").distinct(), "poll_id")
         active = active_symbols(flatten_exchange_symbols(polled))
-        attempts.upsert(assembly.attempted_snapshots(answers, active))
+        attempts.append(assembly.attempted_snapshots(answers, active))
 
     newest = assembly.final_responses(pace.read(spark, responses, "market_responses"))
     return start(newest, handle, f"{output}/progress", pace)
@@ -105,20 +94,17 @@ def mover_stream(
 ) -> StreamingQuery:
     """Keep each day's board of the ten biggest movers current as snapshots land.
 
-    Only the two newest quotes per pair and day are kept, and only days with an arrival are ranked.
+    Of an arrival only the two newest quotes per pair and day are kept, and only its days are read
+    and ranked again.
     """
-    newest = KeyedTable(spark, f"{output}/quotes", [*PAIR_DAY, "recency"])
-    board = mover_board(spark, output)
+    quotes = Log(spark, f"{output}/quotes", partition_by=["snapshot_date"])
+    board = Log(spark, f"{output}/board")
 
     def handle(batch: DataFrame, _: int) -> None:
-        quotes = figures.price_quotes(batch)
-        if newest.head():
-            # As a list of dates, the days let the scan skip the files of all other days.
-            days = [day for (day,) in quotes.select("snapshot_date").distinct().collect()]
-            stored = newest.scan().where(F.col("snapshot_date").isin(days))
-            quotes = quotes.unionByName(stored.drop("recency", GENERATION))
-        kept = newest.written_by(newest.upsert(figures.newest_quotes(quotes, 2)))
-        board.upsert(figures.top_movers(figures.price_change(kept)))
+        newest = figures.newest_quotes(figures.price_quotes(batch), 2).drop("recency")
+        days = quotes.added_by(quotes.append(newest)).select("snapshot_date").distinct()
+        stored = quotes.scan(snapshot_date=[day for (day,) in days.collect()])
+        board.append(figures.top_movers(figures.price_change(stored.drop(WRITE_ID))))
 
     landed = pace.read(spark, snapshots, "ticker_snapshots")
     return start(landed, handle, f"{output}/progress", pace)

@@ -1,7 +1,8 @@
 """Starting a stream whose micro-batches update published tables.
 
 After a stop, Spark hands over the last unfinished batch again. Every handler in this package is
-safe under that: it either upserts by key or records the batch id with what it publishes.
+safe under that: it either appends rows of which the last written counts, or records the batch id
+with what it publishes.
 """
 
 from collections.abc import Callable
@@ -12,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.session import configured
-from wickline.sources.files import locate
-from wickline.sources.published import Table
+from wickline.sources.published import COMMITS
 from wickline.sources.schemas import TABLES, column_types
 from wickline.sources.scratch import scratch_scope
 from wickline.sources.tables import stream_table
@@ -40,6 +40,10 @@ class Pace:
     interval: str | None = None
     files_per_batch: int | None = None
 
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
+
     def read(self, spark: SparkSession, path: str, table: str) -> DataFrame:
         return stream_table(spark, path, table, self.files_per_batch)
 
@@ -91,23 +95,11 @@ def start(
         with scratch_scope(batch.sparkSession):
             handle(batch, batch_id)
 
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     with configured(rows.sparkSession, STATE_SETTINGS):
-        return writer.foreachBatch(handle_and_tidy).trigger(**trigger).start()
-
-
-def follow_commits(
-    table: Table, handle: Callable[[list[int]], None], checkpoint: str, pace: Pace
-) -> StreamingQuery:
-    """Call ``handle`` with the generations of a table that were finished since its last call."""
-    system, folder = locate(table.spark, table.commits_folder)
-    system.mkdirs(folder)
-    records = table.spark.readStream.json(
-        table.commits_folder, "parts array<array<bigint>>", multiLine=True, pathGlobFilter="*.json"
-    )
+        return writer.foreachBatch(handle_and_tidy).trigger(**pace.trigger).start()
 
-    def announce(batch: DataFrame, _: int) -> None:
-        handle(sorted(parts[-1][0] for (parts,) in batch.collect()))
 
-    return start(records, announce, checkpoint, pace)
+def commit_stream(spark: SparkSession, output: str) -> DataFrame:
+    """The ``generation`` of each write that is finished at a location, which need not exist yet."""
+    return spark.readStream.json(f"{output}/{COMMITS}/*.json", "generation int", multiLine=True)

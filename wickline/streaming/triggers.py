@@ -9,23 +9,27 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickline.learning.folds import TrainingSet
 from wickline.learning.labels import examples_from_features
-from wickline.learning.models import SERVED_MODELS, ModelSpec
+from wickline.learning.models import SERVED_MODELS, ModelSpec, with_forests
 from wickline.learning.store import ModelStore
 from wickline.plans.features import build_feature_files, read_features
-from wickline.plans.training import evaluate_and_publish, published_summary
-from wickline.sources.published import KeyedTable, Table
+from wickline.plans.training import (
+    evaluate_and_publish,
+    has_both_directions,
+    published_summary,
+    training_facts,
+)
+from wickline.sources.published import Log, Table, latest_versions
 from wickline.sources.tables import is_parquet, small_table
-from wickline.streaming.models import training_facts
-from wickline.streaming.runner import CATCH_UP, Pace, StreamGroup, follow_commits, start
+from wickline.streaming.runner import CATCH_UP, Pace, StreamGroup, commit_stream, start
 
 logger = logging.getLogger(__name__)
 
 RUN_REPORT = "feature_generation int, version string, skipped_because string"
 
 
-def training_runs(spark: SparkSession, store: str) -> KeyedTable:
+def training_runs(spark: SparkSession, store: str) -> DataFrame:
     """For each feature output, the version that was trained on it, or why there is none."""
-    return KeyedTable(spark, f"{store}/runs", ["feature_generation"])
+    return latest_versions(Log(spark, f"{store}/runs").scan(), ["feature_generation"])
 
 
 def triggered_training(
@@ -35,6 +39,7 @@ def triggered_training(
     store: str,
     pace: Pace = CATCH_UP,
     specs: Sequence[ModelSpec] = SERVED_MODELS,
+    forest_depth: int | None = None,
 ) -> StreamGroup:
     """Rerun the feature job when bar files land, and train on every output that it finishes.
 
@@ -45,11 +50,11 @@ def triggered_training(
         deriving.awaitTermination()
     models = ModelStore(spark, store)
 
-    def train(generations: list[int]) -> None:
-        for generation in generations:
-            _train_on_output(models, specs, features, generation)
+    def train(commits: DataFrame, _: int) -> None:
+        for (generation,) in sorted(commits.collect()):
+            _train_on_output(models, with_forests(specs, forest_depth), features, generation)
 
-    training = follow_commits(Table(spark, features), train, f"{store}/progress", pace)
+    training = start(commit_stream(spark, features), train, f"{store}/progress", pace)
     return StreamGroup(deriving, training)
 
 
@@ -87,13 +92,14 @@ def _train_on_output(
     if store.manifest().get("feature_generation") != generation:
         rows, series = read_features(store.spark, features, generation)
         training = TrainingSet.folded(examples_from_features(rows, series), series)
-        if facts := training_facts(training):
-            facts |= {"feature_generation": generation, "feature_rows": rows.count()}
-            evaluate_and_publish(training, specs, store, **facts)
+        if has_both_directions(training_facts(training)):
+            facts = {"feature_generation": generation, "feature_rows": rows.count()}
+            evaluate_and_publish(training, specs, store, run=generation, **facts)
+    store.announce_newest()
 
     if (manifest := store.manifest()).get("feature_generation") == generation:
         report = generation, manifest["version"], None
     else:
         report = generation, None, "there are no examples of both a rise and no rise"
     logger.info("feature output %d: %s", generation, report[1] or report[2])
-    training_runs(store.spark, store.path).upsert(small_table(store.spark, [report], RUN_REPORT))
+    Log(store.spark, f"{store.path}/runs").append(small_table(store.spark, [report], RUN_REPORT))
