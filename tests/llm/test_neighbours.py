@@ -60,6 +60,19 @@ def test_clustered_data_needs_few_partitions(spark):
     assert index.recall_by_probes(rows, 20)[1] > 0.95
 
 
+def test_partitions_stay_small_when_one_router_cannot_have_enough_of_them(spark):
+    ship_package(spark)
+    vectors, settings = clustered(8000), IndexSettings(sample_rows=512, block_rows=64)
+    rows = small_table(spark, enumerate(vectors.tolist()), VECTORS)
+    index = LearnedIndex.build(rows, len(vectors), settings)
+    assert index.router.value.top.parts == 16
+    assert (index.sizes.sum(), index.sizes.max() <= 2 * settings.block_rows) == (8000, True)
+
+    asking = rows.where("vec_id % 20 = 0").withColumn("own_rows", F.lit(1))
+    found = index.search(asking, 20, probes=len(index.sizes) // 8)
+    assert recall(records(found, "query_id", "rank"), vectors, 20) >= 0.9
+
+
 def test_parts_are_balanced_and_cut_few_edges():
     points = clustered(1600)
     graph = np.argsort(-points @ points.T, axis=1)[:, :11]
@@ -88,3 +101,10 @@ def test_unusable_rows_take_no_part_and_ties_go_to_smaller_ids(spark):
     for without_answer in ([], unusable, usable[:1] * 2000, usable[2:]):
         nothing = search(without_answer)
         assert (nothing.dtypes, nothing.count()) == (found.dtypes, 0)
+
+
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    rows = [(0, [1, 0]), (1, [2, 0]), (2, [3, 0]), (3, [1, 1]), (20, [1, 1, 1]), (21, [0, 0, 5])]
+    found = nearest_neighbours(small_table(spark, rows, VECTORS), F.col("vec_id") % 20 == 0, 2)
+    ranked = columns(records(found, "query_id", "rank"), "query_id", "vec_id", "score")
+    assert ranked == [(0, 2, 3), (0, 1, 2), (20, 21, 5)]

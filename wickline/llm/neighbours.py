@@ -1,14 +1,17 @@
 """Approximate nearest neighbours by inner product, over learned partitions.
 
-A router is fitted on a bounded sample (``routing``) and puts every row in a partition. Each query
-goes to its most probable partitions, where rows are scored exactly. How many partitions it takes to
-reach the wanted recall is measured against brute force, not assumed. Both sides of a partition are
-cut into blocks, so a very common vector or a popular partition is shared among many tasks.
+A router is fitted on a bounded sample (``routing``) and puts every row in a partition. Partitions
+that turn out too large get routers of their own, fitted side by side in tasks. Each query goes to
+its most probable partitions, where rows are scored exactly. How many partitions it takes to reach
+the wanted recall is measured against brute force, not assumed. Both sides of a partition are cut
+into blocks, so a very common vector or a popular partition is shared among many tasks.
 """
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +19,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.llm.routing import Router, directions
+from wickline.llm.routing import Router, RouterTree, directions, nearest_points
 from wickline.llm.workers import ship_package
 from wickline.sources.scratch import materialize
+from wickline.sources.tables import small_table
 
 log = logging.getLogger(__name__)
 
 _VECTORS = "vec_id long, embedding array<double>"
 _MATCHES = "query_id long, vec_id long, score double, part int"
 _ROWS_AT_ONCE = 256
+_RANKS_AT_ONCE = 1 << 21
 _SAMPLE_ROWS_PER_PART = 32
 
 
@@ -33,7 +38,8 @@ class IndexSettings:
     """``sample_rows`` bounds what the router is fitted on, ``trial_queries`` the test of recall.
 
     There is a partition for every ``block_rows`` rows, and ``min_parts`` at least, as far as the
-    sample has 32 rows for each.
+    sample has 32 rows for each. One of over twice that size is divided again in the same way, on a
+    sample of its own, so the defaults keep their size up to a billion rows.
     """
 
     sample_rows: int = 16_384
@@ -62,17 +68,47 @@ class LearnedIndex:
         wanted = max(settings.min_parts, count // settings.block_rows)
         parts = max(1, min(wanted, len(points) // _SAMPLE_ROWS_PER_PART))
         graph = _neighbour_graph(rows, points, settings.graph_neighbours)
-        fitted = Router.fit(points, graph, parts, settings.seed)
-        router = rows.sparkSession.sparkContext.broadcast(fitted)
+        top = Router.fit(points, graph, parts, settings.seed)
+        coarse = cls._assigned(rows, RouterTree(top), settings)
+        below = coarse._routers_for_large_parts()
+        return cls._assigned(coarse.rows, RouterTree(top, below), settings) if below else coarse
+
+    @classmethod
+    def _assigned(cls, rows: DataFrame, tree: RouterTree, settings: IndexSettings) -> "LearnedIndex":
+        router = rows.sparkSession.sparkContext.broadcast(tree)
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _sliced(batches):
-                part = router.value.logits(_matrix(batch["embedding"])).argmax(axis=1)
+            for batch in batches:
+                part = router.value.assign(_matrix(batch["embedding"]))
                 yield batch.append_column("part", pa.array(part, pa.int32()))
 
-        assigned = rows.mapInArrow(assign, f"{_VECTORS}, part int")
+        assigned = rows.drop("part").mapInArrow(assign, f"{_VECTORS}, part int")
         indexed = materialize(assigned, "index")
-        return cls(indexed, router, _part_sizes(indexed, parts), settings)
+        return cls(indexed, router, _part_sizes(indexed, tree.parts), settings)
+
+    def _routers_for_large_parts(self) -> dict[int, Router]:
+        settings, sizes = self.settings, self.sizes
+        if sizes.max() <= 2 * settings.block_rows:
+            return {}
+
+        def fit(key: tuple[pa.Scalar, ...], drawn: pa.Table) -> pa.Table:
+            part, sample = key[0].as_py(), drawn.sort_by("draw")[: settings.sample_rows]
+            points = np.unique(directions(_matrix(sample["embedding"])), axis=0)
+            most = max(len(points) // _SAMPLE_ROWS_PER_PART, 1)
+            blocks = np.array_split(np.arange(len(points)), len(points) // _ROWS_AT_ONCE + 1)
+            graph = np.vstack([nearest_points(points, b, settings.graph_neighbours) for b in blocks])
+            parts = min(sizes[part] // settings.block_rows, most)
+            router = Router.fit(points, graph, parts, settings.seed).balanced(points)
+            weights, biases = [router.weights.tolist()], [router.biases]
+            return pa.table({"part": [part], "weights": weights, "biases": biases})
+
+        sized = self._with_sizes(self.rows, size=sizes).where(f"size > {2 * settings.block_rows}")
+        draw = F.pmod(F.xxhash64(F.lit(settings.seed), "vec_id", "embedding"), "size")
+        drawn = sized.withColumn("draw", draw).where(f"draw < {settings.sample_rows}").distinct()
+        schema = "part long, weights array<array<double>>, biases array<double>"
+        fitted = drawn.groupBy("part").applyInArrow(fit, schema).toArrow().to_struct_array()
+        rows = (row.as_py().values() for row in fitted)
+        return {part: Router(np.array(weights), np.array(biases)) for part, weights, biases in rows}
 
     def recall_by_probes(self, queries: DataFrame, k: int) -> np.ndarray:
         """The recall with 1, 2, ... partitions, by brute force of trial queries over all rows."""
@@ -86,9 +122,13 @@ class LearnedIndex:
                 yield from _best_matches(shared.value, pa.table(batch), k).to_batches()
 
         truth = _top(self.rows.mapInArrow(scan, _MATCHES), k).select("query_id", "part").collect()
-        places = np.argsort(self.router.value.ranking(_matrix(trial["embedding"])), axis=1)
-        places_of = dict(zip(trial["vec_id"].to_pylist(), places, strict=True))
-        needed = [places_of[query][part] for query, part in truth] or [0]
+        parts_of = defaultdict(list)
+        for query, part in truth:
+            parts_of[query].append(part)
+        needed = [] if truth else [0]
+        for query, vector in zip(trial["vec_id"], _matrix(trial["embedding"]), strict=True):
+            places = np.argsort(self.router.value.ranking(vector[None])[0])
+            needed += places[parts_of[query.as_py()]].tolist()
         return np.bincount(needed, minlength=len(self.sizes)).cumsum() / len(needed)
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
@@ -99,7 +139,7 @@ class LearnedIndex:
         router, sizes = self.router, self.sizes
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _sliced(batches):
+            for batch in _sliced(batches, _RANKS_AT_ONCE // len(sizes) + 1):
                 ranking = router.value.ranking(_matrix(batch["embedding"]))
                 short = sizes[ranking].cumsum(axis=1) < k + batch["own_rows"].to_numpy()[:, None]
                 counts = np.maximum(probes, short.sum(axis=1) + 1)
@@ -113,16 +153,21 @@ class LearnedIndex:
         visits = materialize(routed, "routes").select(
             "vec_id", "embedding", F.explode(F.col("parts").cast("array<int>")).alias("part")
         )
-        query_blocks = self._blocks(_part_sizes(visits, len(sizes)))
-        row_blocks = self._blocks(sizes)
-        asking = _tiled(visits, "query_block", query_blocks, "row_block", row_blocks)
-        stored = _tiled(self.rows, "row_block", row_blocks, "query_block", query_blocks)
+        blocks = {
+            "query_blocks": _part_sizes(visits, len(sizes)) // self.settings.block_rows + 1,
+            "row_blocks": sizes // self.settings.block_rows + 1,
+        }
+        asking = _tiled(self._with_sizes(visits, **blocks), "query_block", "row_block")
+        stored = _tiled(self._with_sizes(self.rows, **blocks), "row_block", "query_block")
         tile = "part", "query_block", "row_block"
         tiles = asking.groupBy(*tile).cogroup(stored.groupBy(*tile))
         return _top(tiles.applyInArrow(rerank, _MATCHES), k).drop("part")
 
-    def _blocks(self, sizes: np.ndarray) -> Column:
-        return F.lit((sizes // self.settings.block_rows + 1).tolist())[F.col("part")]
+    def _with_sizes(self, rows: DataFrame, **by_part: np.ndarray) -> DataFrame:
+        """Add a column for each array of numbers by partition, of which the settings allow few."""
+        numbered = zip(range(len(self.sizes)), *map(np.ndarray.tolist, by_part.values()), strict=True)
+        schema = ", ".join(["part int", *(f"{name} long" for name in by_part)])
+        return rows.join(F.broadcast(small_table(rows.sparkSession, numbered, schema)), "part")
 
 
 def nearest_neighbours(
@@ -132,9 +177,10 @@ def nearest_neighbours(
 
     The score is the inner product in double precision, and ties go to the smaller id. Rows with the
     query's id are not its neighbours. A row takes no part if its id or ``embedding`` is null, or
-    the vector is zero, has null or non-finite components, or is not of the most common length. A
-    repeated row is a neighbour as often as it occurs; a repeated query id asks once, with its
-    smallest vector. Other columns are ignored, and no usable rows give an empty result.
+    the vector is zero or has null or non-finite components. Vectors of different lengths have no
+    inner product, so each length is searched apart. A repeated row is a neighbour as often as it
+    occurs; a repeated query id asks once per length, with its smallest vector. Other columns are
+    ignored, and no usable rows give an empty result.
     """
     ship_package(vectors.sparkSession)
     embedding = F.col("embedding")
@@ -145,15 +191,20 @@ def nearest_neighbours(
         & F.forall(embedding, lambda value: F.abs(value) < float("inf"))
         & F.exists(embedding, lambda value: value != 0)
     )
-    lengths = rows.groupBy(F.size(embedding).alias("length")).agg(F.count("*").alias("rows"))
-    usual = lengths.orderBy(F.desc("rows"), "length").first()
-    if usual is None:
-        return rows.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score")
+    by_length = rows.groupBy(F.size(embedding).alias("length"))
+    lengths = by_length.agg(F.count("*").alias("rows"), F.bool_or("asks").alias("asked"))
+    found = (
+        _search_one_length(rows.where(F.size(embedding) == length), count, k, settings)
+        for length, count, _ in lengths.where("asked AND rows > 1").collect()
+    )
+    nothing = rows.selectExpr("vec_id AS query_id", "0 AS rank", "vec_id", "0D AS score").limit(0)
+    return reduce(DataFrame.union, found, nothing)
+
 
-    rows = rows.where(F.size(embedding) == usual.length)
-    index = LearnedIndex.build(rows.drop("asks"), usual.rows, settings)
+def _search_one_length(rows: DataFrame, count: int, k: int, settings: IndexSettings) -> DataFrame:
+    index = LearnedIndex.build(rows.drop("asks"), count, settings)
     by_id = rows.where("asks").groupBy("vec_id")
-    queries = by_id.agg(F.min(embedding).alias("embedding"), F.count("*").alias("own_rows"))
+    queries = by_id.agg(F.min("embedding").alias("embedding"), F.count("*").alias("own_rows"))
     queries = materialize(queries, "queries")
     recall = index.recall_by_probes(queries, k)
     probes = int(np.searchsorted(recall, settings.recall)) + 1
@@ -172,13 +223,12 @@ def _sample(rows: DataFrame, count: int, bound: int, seed: int) -> pa.Table:
 
 def _neighbour_graph(rows: DataFrame, points: np.ndarray, degree: int) -> np.ndarray:
     """For each sample point, itself and its ``degree`` nearest, as positions in the sample."""
-    spark, width = rows.sparkSession, min(degree + 1, len(points))
+    spark = rows.sparkSession
     shared = spark.sparkContext.broadcast(points.astype(np.float32))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _sliced(batches):
-            nearness = shared.value[batch["id"].to_numpy()] @ shared.value.T
-            nearest = np.argpartition(nearness, -width, axis=1)[:, -width:]
+        for batch in _sliced(batches, _ROWS_AT_ONCE):
+            nearest = nearest_points(shared.value, batch["id"].to_numpy(), degree)
             yield batch.append_column("nearest", pa.array(list(nearest)))
 
     graph = spark.range(len(points)).mapInArrow(link, "id long, nearest array<long>").toArrow()
@@ -232,10 +282,11 @@ def _top(matches: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
-def _tiled(rows: DataFrame, own: str, own_blocks: Column, other: str, others: Column) -> DataFrame:
+def _tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
     """Give each row one block on its own side, and copy it for every block of the other side."""
-    dealt = rows.withColumn(own, F.pmod(F.hash("vec_id", "embedding"), own_blocks))
-    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), others - 1)))
+    own_block = F.pmod(F.xxhash64("vec_id", "embedding"), f"{own}s").alias(own)
+    every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+    return rows.select("vec_id", "embedding", "part", own_block, every_other)
 
 
 def _part_sizes(rows: DataFrame, parts: int) -> np.ndarray:
@@ -243,10 +294,10 @@ def _part_sizes(rows: DataFrame, parts: int) -> np.ndarray:
     return np.array([counts.get(part, 0) for part in range(parts)])
 
 
-def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sliced(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first in range(0, batch.num_rows, _ROWS_AT_ONCE):
-            yield batch.slice(first, _ROWS_AT_ONCE)
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -3,7 +3,9 @@
 This follows Dong et al., "Learning Space Partitions for Nearest Neighbor Search" (2020).
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 
@@ -50,9 +52,55 @@ class Router:
     def logits(self, vectors: np.ndarray) -> np.ndarray:
         return directions(vectors) @ self.weights + self.biases
 
+    def balanced(self, points: np.ndarray) -> "Router":
+        """With biases moved until it deals the points as evenly as their graph was divided."""
+        logits, shift = self.logits(points), np.zeros(self.parts)
+        best_two = np.sort(logits, axis=1)[:, -2:]
+        step = np.median(best_two[:, -1] - best_two[:, 0]) / 2
+        for _ in range(REFINEMENTS):
+            sizes = np.bincount((logits + shift).argmax(axis=1), minlength=self.parts)
+            shift -= step * np.minimum(sizes / sizes.mean() - 1, 1)
+        return Router(self.weights, self.biases + shift)
+
+
+@dataclass(frozen=True)
+class RouterTree:
+    """A router, and ``below`` it one for each of its parts that is divided again."""
+
+    top: Router
+    below: Mapping[int, Router] = field(default_factory=dict)
+
+    @property
+    def parts(self) -> int:
+        return int(self._firsts[-1])
+
+    def assign(self, vectors: np.ndarray) -> np.ndarray:
+        """The partition in which each vector is stored."""
+        coarse = self.top.logits(vectors).argmax(axis=1)
+        fine = self._firsts[coarse]
+        for part in self.below.keys() & set(coarse.tolist()):
+            fine[coarse == part] += self.below[part].logits(vectors[coarse == part]).argmax(axis=1)
+        return fine
+
     def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """Each vector's partitions, the most probable first."""
-        return np.argsort(-self.logits(vectors), axis=1, kind="stable")
+        """Each vector's partitions by the product of both levels' probabilities, the best first."""
+        scores = np.repeat(self.top.logits(vectors), np.diff(self._firsts), axis=1)
+        for part, router in self.below.items():
+            logits = router.logits(vectors)
+            within = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+            scores[:, self._firsts[part] : self._firsts[part + 1]] += within
+        return np.argsort(-scores, axis=1, kind="stable")
+
+    @cached_property
+    def _firsts(self) -> np.ndarray:
+        divided = (self.below.get(part) for part in range(self.top.parts))
+        return np.cumsum([0, *(router.parts if router else 1 for router in divided)])
+
+
+def nearest_points(points: np.ndarray, asking: np.ndarray, degree: int) -> np.ndarray:
+    """For the points at some positions, the positions of each and of its ``degree`` nearest."""
+    width = min(degree + 1, len(points))
+    return np.argpartition(points[asking] @ points.T, -width, axis=1)[:, -width:].copy()
 
 
 def balanced_parts(
