@@ -13,22 +13,39 @@ from wickline.sources.scratch import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and outliers of their language and source."""
+    """Drop short and repetitive documents, and outliers of their language and source.
+
+    Null and empty texts go as too short, and long ones are measured whole. A null language or
+    source is a group like any other. Repeated rows share a verdict, and extra columns are kept.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each class of documents whose five-word shingles overlap by 80%."""
+    """Keep the first of each class of documents whose five-word shingles overlap by 80%.
+
+    The smallest id is first and a null one last. Of repeated rows one stays. Texts without words
+    match nothing, long ones are compared whole, and extra columns are kept.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count the characters anew."""
+    """Replace personal data by the name of its kind, and count the characters anew.
+
+    Every row stays, repeated or not, with its other columns. A null text stays null, and long ones
+    are searched whole. Overlapping findings become one label, that of the first.
+    """
     return redact_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of vocabulary tokens."""
+    """Give every piece of every document its place in a sequence of vocabulary tokens.
+
+    A null or empty text is one piece of no tokens, and a long one is cut. Repeated rows are all
+    packed, ties go to the smaller id, a null source conflicts with nothing, and extra columns are
+    left out.
+    """
     return pack_documents(docs, n_tokens=token_count(spark, "text", DEFAULT_TOKENIZER))
 
 
@@ -43,7 +60,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a folder. Each one's result is written and read again.
 
-    Nulls, repeated rows, extra columns and empty tables are handled as each operator describes.
+    Every stage gives an empty table for an empty one.
     """
     docs = load(spark, sf_dir, "documents")
     for name, stage in STAGES:

@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support import column, columns, records, stored_rows
-from wickline.llm import lattice, queries
+from wickline.llm import lattice, queries, segmentations
 from wickline.llm.lattice import PieceModel
 from wickline.llm.segmentations import decode_pieces, draw, sample_segmentations
 from wickline.llm.token_counts import TokenCounter, count_tokens
@@ -85,7 +85,11 @@ def test_counts_of_odd_rows(spark):
     assert count_tokens(documents(spark, []), WORDS).collect() == []
 
 
-def test_search_lists_every_segmentation_once_with_its_probability(model, processor):
+@pytest.mark.parametrize("stretch", [segmentations.LATTICE_BYTES, 2])
+def test_search_lists_every_segmentation_once_with_its_probability(
+    model, processor, monkeypatch, stretch
+):
+    monkeypatch.setattr(segmentations, "LATTICE_BYTES", stretch)
     expected = all_segmentations(model, processor, "the cat", 0.5)
     (found,) = draw(model, [b"the cat"], [7], len(expected) + 5, 0.5)
     assert len(found) == len(expected) > 20
@@ -94,8 +98,14 @@ def test_search_lists_every_segmentation_once_with_its_probability(model, proces
     assert {sample.log_inclusion for sample in found} == {0.0}
 
 
-def test_draws_follow_sampling_without_replacement(model, processor):
-    chances, runs = all_segmentations(model, processor, "an ox", 0.1), 12_000
+@pytest.mark.parametrize(
+    ("stretch", "runs", "error"), [(segmentations.LATTICE_BYTES, 12_000, 0.015), (2, 3000, 0.03)]
+)
+def test_draws_follow_sampling_without_replacement(
+    model, processor, monkeypatch, stretch, runs, error
+):
+    monkeypatch.setattr(segmentations, "LATTICE_BYTES", stretch)
+    chances = all_segmentations(model, processor, "an ox", 0.1)
     first, second, weighted = Counter(), Counter(), Counter()
     for found in draw(model, [b"an ox"] * runs, range(runs), 4, 0.1):
         first[tuple(found[0].piece_ids)] += 1 / runs
@@ -104,9 +114,9 @@ def test_draws_follow_sampling_without_replacement(model, processor):
             weighted[tuple(ids)] += math.exp(log_probability - log_inclusion) / runs
     for path, chance in chances.items():
         after_another = sum(p * chance / (1 - p) for other, p in chances.items() if other != path)
-        assert first[path] == pytest.approx(chance, abs=0.015)
-        assert second[path] == pytest.approx(after_another, abs=0.015)
-        assert weighted[path] == pytest.approx(chance, abs=0.015)
+        assert first[path] == pytest.approx(chance, abs=error)
+        assert second[path] == pytest.approx(after_another, abs=error)
+        assert weighted[path] == pytest.approx(chance, abs=error)
 
 
 def test_long_unbroken_runs_give_the_same_draws_node_by_node(model, monkeypatch):

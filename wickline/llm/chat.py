@@ -133,8 +133,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = HEADED_TURNS
 
     A conversation whose order the machine rejects is formatted all the same, and flagged. Null
     texts and roles are empty, and rows with a null id form one conversation. Null turn numbers come
-    last, ties go by role and text, and a repeated row is a turn each time. Other columns are
-    ignored, and an empty table gives an empty result.
+    last, ties go by role and text, and a repeated row is a turn each time. Texts of any length are
+    formatted whole. Other columns are ignored, and an empty table gives an empty result.
     """
     rows = _in_stretches(turns)
     segments = F.flatten(F.transform("turns", lambda t: template.segments(t["role"], t["text"])))

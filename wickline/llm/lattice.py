@@ -1,7 +1,7 @@
 """SentencePiece vocabularies, and the lattice of all segmentations of a batch of texts."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -52,6 +52,16 @@ class PieceModel:
         size = np.frombuffer(surfaces.buffers()[1], np.int64)[len(surfaces)] if len(ids) else 0
         return surfaces.buffers()[2][:size].to_pybytes().removeprefix(b" ") if size else b""
 
+    def stretches(self, text: bytes, size: int) -> Iterator[bytes]:
+        """The text after its leading space, cut every ``size`` bytes at the next forced point."""
+        text, start = b" " + text if text else text, 0
+        while start < len(text):
+            end = start + size
+            while end < len(text) and not self.always_cut[text[end - 1] << 8 | text[end]]:
+                end += 1
+            yield text[start:end]
+            start = end
+
     def _index(self, spelled: dict[int, bytes]) -> None:
         """Build a trie over bytes, with state 0 as dead end, and note the pairs inside pieces."""
         prefixes = sorted({text[:end] for text in spelled.values() for end in range(len(text) + 1)})
@@ -75,7 +85,6 @@ class Lattice:
     """
 
     def __init__(self, model: PieceModel, texts: Sequence[bytes], alpha: float) -> None:
-        texts = [b" " + text if text else text for text in texts]
         self.bounds = np.cumsum([0, *map(len, texts)])
         letters, run_bounds = self._find_runs(model, np.frombuffer(b"".join(texts), np.uint8))
         self._find_edges(model, letters)

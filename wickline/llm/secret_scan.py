@@ -74,9 +74,10 @@ def scan_history(
     kind`` in code points, sorted by start, ties by the order of ``rules``. What rules that are no
     longer given once found stays in the ledger and is not reported.
 
-    A null text is the empty blob. Null keys are passed on, repeated rows are each reported, other
-    columns are ignored, and an empty table gives an empty result. The ledger is only appended to
-    and each of its rows is whole by itself, so a stopped or repeated run does no harm.
+    A null text is the empty blob, and texts of any length are scanned whole. Null keys are passed
+    on, repeated rows are each reported, other columns are ignored, and an empty table gives an
+    empty result. The ledger is only appended to and each of its rows is whole by itself, so a
+    stopped or repeated run does no harm.
     """
     spark = versions.sparkSession
     texts = versions.select(F.struct(*keys).alias("place"), searchable("text").alias("text"))

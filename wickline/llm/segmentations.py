@@ -7,6 +7,9 @@ down to its best path, and what branches off on the way is queued with scores tr
 
 A perturbed score g is kept as the time exp(-g). A truncated Gumbel draw is then just the parent's
 time plus an exponential wait, at the rate of the set's probability.
+
+A very long text is searched a stretch at a time. The best paths so far are each extended by a search
+of their own, and a path's best extension inherits its time, so the best of all can never be lost.
 """
 
 import math
@@ -22,9 +25,9 @@ from pyspark.sql import functions as F
 
 from wickline.llm.expressions import or_empty
 from wickline.llm.lattice import Lattice, PieceModel
-from wickline.llm.workers import broadcast_tokenizer
+from wickline.llm.workers import broadcast_tokenizer, by_text_bytes
 
-# Texts that share a lattice. A longer text gets one to itself.
+# Texts that share a lattice, and the stretches of a text that is longer than that.
 LATTICE_BYTES = 4 << 20
 
 _SAMPLE_COLUMNS = (
@@ -56,13 +59,14 @@ def sample_segmentations(
 
     The draw depends only on ``seed``, the ``key`` column and the text, so retries and repeated
     rows agree; null is a key like any other. A text with fewer segmentations gives them all, and a
-    null or empty one gives a single empty one. Other columns are ignored; no rows give no rows.
+    null or empty one gives a single empty one. A long text takes memory for its result and for its
+    longest unbroken run. Other columns are ignored; no rows give no rows.
     """
     file = broadcast_tokenizer(documents.sparkSession, model)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _model(file.value)
-        for batch in (part for whole in batches for part in _by_bytes(whole)):
+        for batch in by_text_bytes(batches, LATTICE_BYTES):
             texts = batch["text"].to_pylist()
             drawn = draw(pieces, texts, batch["seed"].to_pylist(), samples, alpha)
             yield _sample_rows(pieces, key, batch["key"], texts, drawn)
@@ -92,14 +96,55 @@ def draw(
     model: PieceModel, texts: Sequence[bytes], seeds: Sequence[int], samples: int, alpha: float
 ) -> list[list[Segmentation]]:
     """Run the searches of several texts in step, so that their descents are array operations."""
-    lattice = Lattice(model, texts, alpha)
+    short = [b" " + text if 0 < len(text) <= LATTICE_BYTES else b"" for text in texts]
+    found = [each.results() for each in _search(Lattice(model, short, alpha), seeds, samples)]
+    return [
+        own if len(text) <= LATTICE_BYTES else _draw_in_stretches(model, text, seed, samples, alpha)
+        for text, seed, own in zip(texts, seeds, found, strict=True)
+    ]
+
+
+def _search(lattice: Lattice, seeds: Sequence[int], samples: int) -> list["_Search"]:
     searches = [_Search(lattice, number, seed) for number, seed in enumerate(seeds)]
     uniforms = np.empty(lattice.bounds[-1])
     for wanted in range(samples, 0, -1):
         starts = np.array([search.pop(uniforms) for search in searches])
         for search, descent in zip(searches, lattice.descend(starts, uniforms), strict=True):
             search.reach_goal(descent, wanted)
-    return [search.results() for search in searches]
+    return searches
+
+
+class _Arrival(NamedTuple):
+    """A path by its stretches; None for the best of the paths that were not drawn."""
+
+    time: float
+    stretches: list[np.ndarray] | None
+    log_probability: float = 0.0
+
+
+def _draw_in_stretches(
+    model: PieceModel, text: bytes, seed: int, samples: int, alpha: float
+) -> list[Segmentation]:
+    random = np.random.default_rng(seed % (1 << 64))
+
+    def extensions(lattice: Lattice) -> Iterator[_Arrival]:
+        for time, stretches, score in best:
+            chance = math.exp(score)
+            (search,) = _search(lattice, [int(random.integers(1 << 63))], samples if chance else 1)
+            for wait, more, own_score in search.arrivals():
+                delay = wait and (wait / chance if chance else math.inf)
+                yield _Arrival(time + delay, more and stretches + more, score + own_score)
+
+    best, deadline = [_Arrival(random.standard_exponential(), [])], math.inf
+    for stretch in model.stretches(text, LATTICE_BYTES):
+        arrivals = sorted(extensions(Lattice(model, [stretch], alpha)), key=lambda each: each.time)
+        paths = [each for each in arrivals if each.stretches]
+        left_out = paths[samples:] + [each for each in arrivals if not each.stretches]
+        best, deadline = paths[:samples], min([deadline, *(each.time for each in left_out)])
+    return [
+        Segmentation(np.concatenate(stretches), score, _log_arrival(score + math.log(deadline)))
+        for _, stretches, score in best
+    ]
 
 
 class _Branch(NamedTuple):
@@ -121,6 +166,7 @@ class _Search:
         self._random = np.random.default_rng(seed % (1 << 64))
         self._queue: list[_Branch] = []
         self._found: list[tuple[np.ndarray, float]] = []
+        self._times: list[float] = []
         self._time = self._random.standard_exponential()
         self._prefix: np.ndarray | None = np.empty(0, np.intp)
 
@@ -150,6 +196,14 @@ class _Search:
                 branch = _Branch(time, len(self._found), step, reach[step], (path[step],))
                 heappush(self._queue, branch)
         self._found.append((path, float(np.log(chances).sum())))
+        self._times.append(self._time)
+
+    def arrivals(self) -> Iterator[_Arrival]:
+        """The paths found and the first one left out, timed from the best."""
+        for time, (path, score) in zip(self._times, self._found, strict=True):
+            yield _Arrival(time - self._times[0], [self._lattice.piece[path]], score)
+        if self._queue:
+            yield _Arrival(self._queue[0].time - self._times[0], None)
 
     def results(self) -> list[Segmentation]:
         log_deadline = math.log(self._queue[0].time) if self._queue else math.inf
@@ -181,15 +235,6 @@ def _model(file: bytes) -> PieceModel:
     return PieceModel(file)
 
 
-def _by_bytes(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    first = held = 0
-    for row, text in enumerate(batch["text"], 1):
-        held += text.as_buffer().size
-        if held >= LATTICE_BYTES or row == batch.num_rows:
-            yield batch.slice(first, row - first)
-            first, held = row, 0
-
-
 def _sample_rows(
     model: PieceModel, key: str, keys: pa.Array, texts: list[bytes], drawn: list[list[Segmentation]]
 ) -> pa.RecordBatch:

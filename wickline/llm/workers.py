@@ -1,10 +1,13 @@
-"""Making this package and model files available to Python workers."""
+"""What Python workers need: this package, model files, and batches of a size that suits them."""
 
 import io
 import os
 import zipfile
+from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
@@ -42,3 +45,14 @@ def broadcast_tokenizer(spark: SparkSession, file: str) -> Broadcast:
     ship_package(spark)
     path = Path(os.environ.get("TOKENIZER_DIR", ""), file)
     return spark.sparkContext.broadcast(path.read_bytes())
+
+
+def by_text_bytes(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that end with the first ``text`` to reach ``size`` bytes."""
+    for batch in batches:
+        first = held = 0
+        for row, length in enumerate(pc.binary_length(batch["text"]).to_pylist(), 1):
+            held += length
+            if held >= size or row == batch.num_rows:
+                yield batch.slice(first, row - first)
+                first, held = row, 0
