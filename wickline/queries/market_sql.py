@@ -129,3 +129,13 @@ SELECT snapshot_date, section, place, symbol, price, change, change_pct, directi
        quote_volume
 FROM places JOIN ({PRICE_CHANGE}) USING (snapshot_date, symbol)
 JOIN ({LATEST_VOLUME}) USING (snapshot_date, symbol)"""
+
+POLLED_MARKET_REPORT = f"""
+WITH ticker_snapshots AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY poll_id) AS snapshot_id, symbol, ts,
+           struct_pack(price) AS ticker_price,
+           struct_pack(volume, quote_volume, trade_count, last_price := price, close_time := 0)
+               AS ticker_24hr
+    FROM ({ASSEMBLED_SNAPSHOTS})
+)
+FROM ({MARKET_REPORT})"""
