@@ -115,13 +115,25 @@ def test_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
 
 
+def test_shingles_have_equal_hashes_only_if_they_have_equal_words():
+    draw, spelling_of = random.Random(0), {}
+    words = [b"a" * length + end for length in range(40) for end in (b"b", b"B", b"\0", b"\xff")]
+    gaps = [b" ", b"\t\n", b"\v\f\r"]
+    texts = [draw.choice(gaps).join(draw.choices(words, k=n % 6)) for n in range(60_000)]
+    for text, hashes in zip(texts, MinHash().shingles(texts), strict=True):
+        spelled = tuple(text.lower().split())
+        assert len(hashes) == bool(spelled)
+        assert spelling_of.setdefault(tuple(hashes), spelled) == spelled
+    assert len(set(spelling_of.values())) == len(spelling_of)
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 @pytest.mark.parametrize("shared", [0, 500, 900])
 def test_estimate_is_corrected_for_chance_agreement(bits, shared):
     method, draw, estimates = MinHash(bits=bits), np.random.default_rng(0), []
     for _ in range(100):
         pool = draw.integers(1 << 64, size=2000 - shared, dtype=np.uint64)
-        packed = [method.sketch(part)[1] for part in (pool[:1000], pool[-1000:])]
+        packed = [signature for _, signature in method.sketch([pool[:1000], pool[-1000:]])]
         assert len(packed[0]) == 192 * bits // 8
         signatures = method.unpack(packed)
         estimates.append(method.estimate(signatures[0], signatures[1:])[0])

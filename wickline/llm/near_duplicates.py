@@ -14,6 +14,7 @@ A large family that only shares a template is first regrouped by rare shingles (
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -24,10 +25,13 @@ from wickline.llm.expressions import or_empty, whole_row
 from wickline.llm.linking import BlockSize, link_within_groups
 from wickline.llm.signatures import MinHash
 from wickline.llm.templates import regroup_by_rare_shingles
-from wickline.llm.workers import ship_package
+from wickline.llm.workers import by_text_bytes, ship_package
 from wickline.operators.joins import Lookup
 from wickline.sources.scratch import materialize
 
+# Texts that are sketched together. Their shingles then fit a processor cache.
+BYTES_AT_ONCE = 768 << 10
+
 SKETCH = pa.schema(
     {
         "n_shingles": pa.int64(),
@@ -143,15 +147,18 @@ def _survivors(sets: DataFrame, classes: Lookup) -> Lookup:
 
 
 def _sketch(texts: DataFrame, method: MinHash) -> DataFrame:
-    def describe(text: bytes) -> tuple:
-        shingles = method.shingles(text)
-        if not len(shingles):
-            return 0, b"", None, None
-        return len(shingles), xxhash.xxh3_128_digest(shingles), *method.sketch(shingles)
+    def describe(sets: list[np.ndarray]) -> Iterator[tuple]:
+        sketches = iter(method.sketch([each for each in sets if len(each)]))
+        for each in sets:
+            if len(each):
+                yield len(each), xxhash.xxh3_128_digest(each), *next(sketches)
+            else:
+                yield 0, b"", None, None
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([describe(text.as_py()) for text in batch["text"]], pa.struct(SKETCH))
+        for batch in by_text_bytes(batches, BYTES_AT_ONCE):
+            sets = method.shingles(batch["text"].to_pylist())
+            found = pa.array(list(describe(sets)), pa.struct(SKETCH))
             yield pa.record_batch([batch["key"], *found.flatten()], ["key", *SKETCH.names])
 
     return texts.mapInArrow(sketch, SKETCHED_TEXT)
@@ -159,8 +166,8 @@ def _sketch(texts: DataFrame, method: MinHash) -> DataFrame:
 
 def _full_sets(suspects: DataFrame, method: MinHash) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = (method.shingles(text.as_py()).tobytes() for text in batch["text"])
+        for batch in by_text_bytes(batches, BYTES_AT_ONCE):
+            sets = (each.tobytes() for each in method.shingles(batch["text"].to_pylist()))
             yield batch.drop_columns("text").append_column("payload", pa.array(sets, pa.binary()))
 
     suspects = suspects.select("group", "node", "text")

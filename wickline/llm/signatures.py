@@ -1,15 +1,15 @@
 """Shingle sets and their b-bit MinHash signatures (Li and König, 2010)."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import xxhash
 
-# Shingles hashed under all permutations at once; the products then fit a processor cache.
-SHINGLES_AT_ONCE = 256
+# Words up to this length are hashed together, eight bytes at a time; longer ones singly.
+SHORT_WORD_BYTES = 32
 
 # Odd multipliers with well-mixed bits, those of the SplitMix64 generator.
 _MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -40,27 +40,34 @@ class MinHash:
     def permutations(self) -> int:
         return self.bands * self.band_rows
 
-    def shingles(self, text: bytes) -> np.ndarray:
-        """The sorted distinct 64-bit shingle hashes. Fewer words than a shingle's make just one."""
-        words = text.lower().split()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        if not words:
-            return hashes
-        width = min(self.shingle_words, len(words))
-        return _distinct(_chain([hashes[at : len(words) - width + 1 + at] for at in range(width)]))
-
-    def sketch(self, shingles: np.ndarray) -> tuple[np.ndarray, bytes]:
-        """The band keys of a set that is not empty, and its signature packed bit plane by plane."""
-        factors, offsets = self._coefficients
-        values = (shingles >> 32).astype(np.uint32)
-        minima = np.full(self.permutations, 0xFFFFFFFF, np.uint32)
-        for at in range(0, len(values), SHINGLES_AT_ONCE):
-            permuted = values[at : at + SHINGLES_AT_ONCE, None] * factors
-            permuted += offsets
-            np.minimum(minima, permuted.min(axis=0), out=minima)
-        keys = _chain([np.arange(self.bands, dtype=np.uint64), *minima.reshape(-1, self.bands)])
-        planes = (minima >> np.arange(self.bits, dtype=np.uint32)[:, None]) & 1
-        return keys.view(np.int64), np.packbits(planes).tobytes()
+    def shingles(self, texts: Sequence[bytes]) -> list[np.ndarray]:
+        """Each text's sorted distinct 64-bit shingle hashes. Too few words make just one shingle."""
+        width = self.shingle_words
+        hashes, firsts = _word_hashes(texts)
+        # Zeros after each text keep its shingles from reaching into the next.
+        spaced = np.insert(hashes, np.repeat(firsts[1:], width), 0)
+        mixed = _chain([spaced[at : len(spaced) - width + at] for at in range(width)])
+        words = np.diff(firsts)
+        starts = firsts[:-1] + width * np.arange(len(texts))
+        ends = starts + np.maximum(words - width + 1, words > 0)
+        return [_distinct(mixed[start:end]) for start, end in zip(starts, ends, strict=True)]
+
+    def sketch(self, sets: Sequence[np.ndarray]) -> list[tuple[np.ndarray, bytes]]:
+        """The band keys of sets that are not empty, and their signatures packed plane by plane."""
+        if not sets:
+            return []
+        values = (np.concatenate(sets) >> 32).astype(np.uint32)
+        starts, permuted = np.cumsum([0, *map(len, sets[:-1])]), np.empty_like(values)
+        minima = np.empty((self.permutations, len(sets)), np.uint32)
+        for least, factor, offset in zip(minima, *self._coefficients, strict=True):
+            np.multiply(values, factor, out=permuted)
+            permuted += offset
+            np.minimum.reduceat(permuted, starts, out=least)
+        rows = minima.reshape(self.band_rows, self.bands, -1)
+        keys = _chain([*rows, np.arange(self.bands, dtype=np.uint64)[:, None]]).view(np.int64)
+        planes = (minima.T[:, None] >> np.arange(self.bits, dtype=np.uint32)[:, None]) & 1
+        packed = np.packbits(planes.astype(bool), axis=-1)
+        return [(own, bits.tobytes()) for own, bits in zip(keys.T.copy(), packed, strict=True)]
 
     def unpack(self, signatures: list[bytes]) -> np.ndarray:
         numbers = np.frombuffer(b"".join(signatures), np.uint64)
@@ -104,9 +111,33 @@ class MinHash:
         return threshold - self.margin * error
 
 
+def _word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word with A to Z in lower case, and at which word each text begins."""
+    joined = b" ".join([b"", *texts, b" " * 8]).lower()
+    letters = np.frombuffer(joined, np.uint8)
+    is_space = (letters == ord(" ")) | (letters - ord("\t") <= ord("\r") - ord("\t"))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    eight_bytes_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+
+    def absorb(hashes: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        surplus_bits = (64 - 8 * np.minimum(left, 8)).astype(np.uint64)
+        own_bytes = eight_bytes_from[at] << surplus_bits >> surplus_bits
+        return _chain([hashes ^ (hashes >> 32), own_bytes])
+
+    lengths = ends - starts
+    hashes, longer = absorb(lengths.astype(np.uint64), starts, lengths), np.arange(len(starts))
+    for done in range(8, SHORT_WORD_BYTES, 8):
+        longer = longer[lengths[longer] > done]
+        hashes[longer] = absorb(hashes[longer], starts[longer] + done, lengths[longer] - done)
+    for word in longer[lengths[longer] > SHORT_WORD_BYTES]:
+        hashes[word] = xxhash.xxh3_64_intdigest(joined[starts[word] : ends[word]])
+    text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    return hashes ^ (hashes >> 32), np.searchsorted(starts, text_starts)
+
+
 def _chain(columns: list[np.ndarray]) -> np.ndarray:
-    """Hash equally long arrays into one, element by element and sensitive to their order."""
-    mixed = np.zeros(len(columns[0]), np.uint64)
+    """Hash arrays into one of the first's shape, element by element and in order."""
+    mixed = np.zeros(columns[0].shape, np.uint64)
     for column in columns:
         mixed += column
         mixed *= _MIXERS[0]
@@ -117,4 +148,5 @@ def _chain(columns: list[np.ndarray]) -> np.ndarray:
 
 def _distinct(values: np.ndarray) -> np.ndarray:
     values.sort()
-    return values[np.concatenate(([True], values[1:] != values[:-1]))]
+    repeats = np.flatnonzero(values[1:] == values[:-1])
+    return np.delete(values, repeats) if len(repeats) else values
