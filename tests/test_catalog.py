@@ -18,7 +18,7 @@ from wickline.plans import features, training
 from wickline.plans.model_history import replay_training
 from wickline.queries import learning_sql
 from wickline.session import configured
-from wickline.settings import MAX_FOREST_BYTES, MAX_UNPRUNED_SPLITS
+from wickline.settings import MAX_FOREST_BYTES, MAX_FOREST_SPLITS
 from wickline.sources import files
 from wickline.sources.published import Table
 from wickline.sources.tables import load
@@ -48,7 +48,8 @@ def announced(store: ModelStore) -> dict:
 @pytest.mark.parametrize("writes", [1, 2, 3])
 def test_a_stop_after_any_write_leaves_only_whole_versions(spark, tmp_path, monkeypatch, writes):
     store, done = ModelStore(spark, str(tmp_path)), count(1)
-    version = [formula_model("regressor_a", "1")], [Measure("regressor_a", "mae", TEST_ROWS, 0, 5, 2)]
+    model = formula_model("regressor_a", "1")
+    version = [model], [Measure(model.name, "mae", TEST_ROWS, fold=0, rows=5, value=2)]
     assert store.catalog().isEmpty()
     store.publish(*version)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -114,13 +115,13 @@ def test_tied_rows_of_a_cut_series_keep_their_order_across_files(spark, tmp_path
 def test_forests_are_unpruned_where_they_fit_and_report_a_limit_that_binds(spark, small_data):
     examples = TrainingSet.whole(examples_from_bars(load(spark, small_data, "price_bars")))
     # A hundredth of the trees gets a hundredth of the allowance.
-    few, allowance = [spec.tuned(numTrees=4) for spec in FORESTS], MAX_UNPRUNED_SPLITS.default // 100
-    with configured(spark, {MAX_UNPRUNED_SPLITS.key: allowance}):
+    few, allowance = [spec.tuned(numTrees=4) for spec in FORESTS], MAX_FOREST_SPLITS.default // 100
+    with configured(spark, {MAX_FOREST_SPLITS.key: allowance}):
         for model in fit_final(examples, few):
             assert model.parameters["maxDepth"] == 30
             assert model.parameters["deepestTree"] > 12
 
-    with configured(spark, {MAX_UNPRUNED_SPLITS.key: 0, MAX_FOREST_BYTES.key: 1}):
+    with configured(spark, {MAX_FOREST_SPLITS.key: 0, MAX_FOREST_BYTES.key: 1}):
         for model in fit_final(examples, few):
             assert (model.parameters["maxDepth"], model.parameters["treesAtLimit"]) == (6, 4)
 

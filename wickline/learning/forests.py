@@ -1,11 +1,12 @@
 """How deep a random forest may grow, judged by what a few of its trees really do.
 
 Trees grow until their leaves are pure wherever the whole forests can be held. Otherwise they stop
-at the deepest level whose measured splits keep a task's statistics within their limit.
+at the deepest level whose measured splits can be, and keep a task's statistics within their limit.
 """
 
 import logging
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
@@ -14,7 +15,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from wickline.learning.preparation import Preparation
-from wickline.settings import MAX_FOREST_BYTES, MAX_UNPRUNED_SPLITS
+from wickline.settings import MAX_FOREST_BYTES, MAX_FOREST_SPLITS
 
 logger = logging.getLogger(__name__)
 
@@ -45,8 +46,8 @@ def forest_depth(
     bins = 2 * len(preparation.symbols) + FOREST_BINS * len(preparation.inputs.used)
     split_bytes = 4 * 8 * bins * inputs_per_split / preparation.width
     splits = splits or [min(2**depth - 1, preparation.rows) for depth in range(UNPRUNED + 1)]
-    fitting = (d for d, count in enumerate(splits) if FOREST_TREES * count * split_bytes <= max_bytes)
-    return max(*fitting, FOREST_DEPTHS[0])
+    affordable = max_bytes / (FOREST_TREES * split_bytes)
+    return max(bisect_right(splits, affordable) - 1, FOREST_DEPTHS[0])
 
 
 def measured_depth(
@@ -65,10 +66,11 @@ def measured_depth(
     by_level = Counter(map(len, _SPLIT.findall(pilot.toDebugString)))
     splits = [0, *accumulate(by_level[level] / PILOT_TREES for level in sorted(by_level))]
     is_whole = len(by_level) < limit or limit == UNPRUNED
-    held = splits[-1] * forest.getNumTrees() * forests_held
-    if is_whole and held <= MAX_UNPRUNED_SPLITS.get(spark):
+    per_tree = MAX_FOREST_SPLITS.get(spark) / (forest.getNumTrees() * forests_held)
+    if is_whole and splits[-1] <= per_tree:
         return UNPRUNED
-    return forest_depth(preparation, inputs_per_split, max_bytes, splits)
+    held = splits[: bisect_right(splits, per_tree)]
+    return forest_depth(preparation, inputs_per_split, max_bytes, held)
 
 
 def growth_report(name: str, forest: Model) -> dict[str, int]:

@@ -25,8 +25,8 @@ MAX_BROADCAST_BYTES = Setting("spark.wickline.maxBroadcastBytes", 32 * 1024 * 10
 # The split statistics that a task may shuffle while a forest grows. It limits the depth.
 MAX_FOREST_BYTES = Setting("spark.wickline.maxForestBytes", 2 * 1024**3)
 
-# Trees are not pruned at all if a job's forests of one kind then have at most this many splits.
-MAX_UNPRUNED_SPLITS = Setting("spark.wickline.maxUnprunedSplits", 320_000)
+# The splits in all of a job's forests of one kind, which the application holds in memory.
+MAX_FOREST_SPLITS = Setting("spark.wickline.maxForestSplits", 320_000)
 
 # Model fits that run side by side. Each caches its own copy of its training rows.
 PARALLEL_FITS = Setting("spark.wickline.parallelFits", 8)
