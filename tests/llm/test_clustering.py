@@ -45,7 +45,8 @@ def embeddings(spark, rows):
 
 
 @pytest.mark.parametrize(
-    ("clusters", "dimensions", "reach"), [(1, 3, 9), (9, 1, 4), (40, 2, 5), (8, 64, 2), (6, 3, 2**62)]
+    ("clusters", "dimensions", "reach"),
+    [(1, 3, 9), (9, 1, 4), (40, 2, 5), (8, 64, 2), (6, 3, 2**62)],
 )
 def test_the_walk_finds_the_nearest_centroid_and_the_first_of_equals(clusters, dimensions, reach):
     draw = np.random.default_rng(clusters)

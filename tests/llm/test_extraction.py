@@ -75,10 +75,11 @@ def unlabelled_page(number: int, comment_words: int) -> str:
         ("<p> a\n\t<b>b</b><i>c</i> <p>d<br>e<br> <br>f</p>g", "a bc\n\nd e\n\nf\n\ng"),
         ('<p>a <img alt="x > y"> b < c <!-- <p>no --> d', "a b < c d"),
         ('<title>t</title><script>"</p>"</script><STYLE>p{}</Style ><p>a<script>b', "a"),
-        ("<div><ul><li>a<li>b<ol><li>c</ol></ul><dl><dt>d<dd>e</dl></div>", "a\n\nb\n\nc\n\nd\n\ne"),
+        ("<div><ul><li>a<li>b<ol><li>c</ol></ul><dl><dt>d<dd>e</dl>", "a\n\nb\n\nc\n\nd\n\ne"),
         ("<article><p>a<table><tr><td>b<td>c<tr><td>d</table></article>", "a\n\nb\n\nc\n\nd"),
         ("<div><b><p>a</b> b</p></span></div>", "a b"),
-        ('<p>a<span class="ad">x</span><button>y</button><p hidden>z<p style="display: none">w', "a"),
+        ('<p>a<span class="ad">x</span><button>y</button>', "a"),
+        ('<p>a<p hidden>x<p style="display: none">y', "a"),
         ('<pre>a <span class="comment"># b</span></pre>', "a # b"),
         ('<article><h2 id="social-media">a</h2><p><a href="/">b</a></article>', "a\n\nb"),
         ("<article><header><h1>a</h1><p>by x</header><p>b<footer>y</footer></article>", "a\n\nb"),
@@ -146,10 +147,8 @@ def test_a_host_may_have_two_layouts_and_a_page_may_fit_neither(spark):
 
 def test_what_every_page_of_a_host_repeats_is_no_article(spark):
     about = f'<div class="w">{paragraphs(prose(99, 400))}</div>'
-    rows = [
-        (n, "//a.example", f'{about}<div>{paragraphs(prose(n))}<p>Same.<div class="v">Join us</div>')
-        for n in range(4)
-    ]
+    ending = '<p>Same.<div class="v">Join us</div>'
+    rows = [(n, "//a.example", f"{about}<div>{paragraphs(prose(n))}{ending}") for n in range(4)]
     found = records(extract_main_text(pages(spark, rows)), "page_id")
     assert column(found, "text") == [f"{blocks(prose(n))}\n\nSame." for n in range(4)]
 

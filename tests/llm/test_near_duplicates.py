@@ -63,7 +63,7 @@ def templated(count: int) -> list[str]:
 def test_a_templated_family_is_regrouped_without_losing_a_link(spark):
     texts = templated(60)
     texts += [edited(texts[n], n, 1 + n % 5) for n in range(20)]
-    # Gaps so short that the template alone links these texts to each other, and to some of the rest.
+    # Gaps so short that the template alone links some of these texts.
     texts += [f"{prose(-1, 90)} {prose(500 + n, n)} {prose(-2, 90)}" for n in (15, 16, 17, 18, 19)]
     texts += [f"{prose(-1, 90)} {prose(10, 14)} {prose(600, 12)} {prose(-2, 90)}"]
     found = near_duplicate_classes(documents(spark, texts), MinHash(), BlockSize(members=9))

@@ -41,7 +41,7 @@ class KMeans:
 
 @dataclass(frozen=True)
 class Clustering:
-    """``vec_id, cluster, distance`` per vector; ``cluster, centroid, size, inertia`` per cluster."""
+    """Rows of ``vec_id, cluster, distance``, and rows of ``cluster, centroid, size, inertia``."""
 
     members: DataFrame
     centroids: DataFrame

@@ -74,7 +74,9 @@ class LearnedIndex:
         return cls._assigned(coarse.rows, RouterTree(top, below), settings) if below else coarse
 
     @classmethod
-    def _assigned(cls, rows: DataFrame, tree: RouterTree, settings: IndexSettings) -> "LearnedIndex":
+    def _assigned(
+        cls, rows: DataFrame, tree: RouterTree, settings: IndexSettings
+    ) -> "LearnedIndex":
         router = rows.sparkSession.sparkContext.broadcast(tree)
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,9 +98,9 @@ class LearnedIndex:
             points = np.unique(directions(_matrix(sample["embedding"])), axis=0)
             most = max(len(points) // _SAMPLE_ROWS_PER_PART, 1)
             blocks = np.array_split(np.arange(len(points)), len(points) // _ROWS_AT_ONCE + 1)
-            graph = np.vstack([nearest_points(points, b, settings.graph_neighbours) for b in blocks])
+            linked = [nearest_points(points, block, settings.graph_neighbours) for block in blocks]
             parts = min(sizes[part] // settings.block_rows, most)
-            router = Router.fit(points, graph, parts, settings.seed).balanced(points)
+            router = Router.fit(points, np.vstack(linked), parts, settings.seed).balanced(points)
             weights, biases = [router.weights.tolist()], [router.biases]
             return pa.table({"part": [part], "weights": weights, "biases": biases})
 
@@ -164,8 +166,8 @@ class LearnedIndex:
         return _top(tiles.applyInArrow(rerank, _MATCHES), k).drop("part")
 
     def _with_sizes(self, rows: DataFrame, **by_part: np.ndarray) -> DataFrame:
-        """Add a column for each array of numbers by partition, of which the settings allow few."""
-        numbered = zip(range(len(self.sizes)), *map(np.ndarray.tolist, by_part.values()), strict=True)
+        """Add numbers by partition. There are at most (``sample_rows`` / 32) ** 2 partitions."""
+        numbered = np.column_stack([np.arange(len(self.sizes)), *by_part.values()]).tolist()
         schema = ", ".join(["part int", *(f"{name} long" for name in by_part)])
         return rows.join(F.broadcast(small_table(rows.sparkSession, numbered, schema)), "part")
 

@@ -73,10 +73,10 @@ def fit_mcd(
 
     ``noise`` holds one standard deviation per dimension, whose square is added to the diagonal. It
     keeps the covariance regular where most points agree exactly. A group's steps end when its log
-    determinant falls by no more than ``tolerance``. Groups that ``max_steps`` cuts short are logged.
+    determinant falls by no more than ``tolerance``. Any that ``max_steps`` cuts short are logged.
 
-    Returns ``group``, its summed weight as ``points``, ``center``, ``log_determinant``, ``converged``
-    and ``whitening``, which has the rows of the inverse Cholesky factor of the covariance.
+    Returns ``group``, its weight as ``points``, ``center``, ``log_determinant``, ``converged`` and
+    ``whitening``, which has the rows of the inverse Cholesky factor of the covariance.
     """
     if "weight" not in points.columns:
         points = points.withColumn("weight", F.lit(1.0))
@@ -98,8 +98,8 @@ def fit_mcd(
 def shrunk(own: Column, wider: Column, half_points: float) -> Column:
     """An estimate drawn towards a wider one; halfway if it rests on ``half_points`` points.
 
-    The two ``whitening`` factors are blended and not the covariances, so a small group that outliers
-    have captured cannot widen its bounds by more than its share.
+    The two ``whitening`` factors are blended and not the covariances, so a small group that
+    outliers have captured cannot widen its bounds by more than its share.
     """
     share = 1 / (1 + F.pow(half_points / own["points"], SHRINKAGE_POWER))
 

@@ -8,8 +8,8 @@ down to its best path, and what branches off on the way is queued with scores tr
 A perturbed score g is kept as the time exp(-g). A truncated Gumbel draw is then just the parent's
 time plus an exponential wait, at the rate of the set's probability.
 
-A very long text is searched a stretch at a time. The best paths so far are each extended by a search
-of their own, and a path's best extension inherits its time, so the best of all can never be lost.
+A very long text is searched a stretch at a time. The best paths so far are each extended by their
+own search, and a path's best extension inherits its time, so the best of all can never be lost.
 """
 
 import math

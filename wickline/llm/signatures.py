@@ -41,7 +41,7 @@ class MinHash:
         return self.bands * self.band_rows
 
     def shingles(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        """Each text's sorted distinct 64-bit shingle hashes. Too few words make just one shingle."""
+        """Each text's sorted distinct 64-bit shingle hashes. Too few words make just one."""
         width = self.shingle_words
         hashes, firsts = _word_hashes(texts)
         # Zeros after each text keep its shingles from reaching into the next.
