@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.components import connected_components
@@ -27,6 +27,7 @@ from wickline.llm.signatures import MinHash
 from wickline.llm.templates import regroup_by_rare_shingles
 from wickline.llm.workers import by_text_bytes, ship_package
 from wickline.operators.joins import Lookup
+from wickline.operators.newest import top_rows
 from wickline.sources.scratch import materialize
 
 # Texts that are sketched together. Their shingles then fit a processor cache.
@@ -72,12 +73,20 @@ def drop_near_duplicates(
     """Exactly one row of each class, with all its columns, whatever their names.
 
     It has the smallest id, null coming last. Ties between rows of one id are settled by a hash.
+    Texts that are null or have no words all stay, but for repeats of one id, and an empty table
+    stays empty.
     """
-    survivors = _classify(documents, method, size).where("key = survivor").select("key")
+    by_key = _classify(documents, method, size).groupBy("key")
+    verdicts = by_key.agg(F.count("*").alias("rows"), F.expr("every(key = survivor) AS survives"))
+    exceptions = Lookup.of(verdicts.where("rows > 1 OR NOT survives").drop("rows"), "key")
     rows = documents.select(_row_key().alias("key"), whole_row(documents).alias("row"))
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.to_json("row"))))
-    single = rows.withColumn("repeat", repeat).where("repeat = 1")
-    return single.join(survivors, "key", "left_semi").select("row.*")
+    kept = exceptions.join(rows, "left_anti", "key").select("row")
+    # Only survivors that several rows claim to be must meet their rivals.
+    if not (contested := exceptions.table.where("survives")).isEmpty():
+        rivals = Lookup.of(contested, "key").join(rows, "left_semi", "key")
+        first = top_rows(rivals, ["key"], [F.xxhash64(F.to_json("row"))], 1, "repeat")
+        kept = kept.union(first.select("row"))
+    return kept.select("row.*")
 
 
 def select_with_cluster(
