@@ -70,7 +70,8 @@ def test_the_last_poll_plans_no_more_scans_than_the_second(spark, tmp_path, monk
         store.replace(report.withColumns(renamed), later)
     assert poll(ARRIVALS)[1] == early != []
     written = set(Path(output).rglob("*"))
-    poll(ARRIVALS)
+    same_input = (f"{tmp_path}/{name}-{ARRIVALS}" for name in ("lists", "answers"))
+    market.crawl_snapshots(spark, *same_input, output)
     assert set(Path(output).rglob("*")) == written
 
     assert column(records(store.snapshots(), "poll_id"), "poll_id") == [*range(1, ARRIVALS + 1)]

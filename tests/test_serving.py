@@ -182,7 +182,7 @@ def test_a_stopped_chain_resumes_at_the_unfinished_stage(spark, small_data, tmp_
         inputs = (table_path(small_data, name) for name in ("coin_listings", "history_payloads"))
         return forecast.forecast_coins(spark, *inputs, str(tmp_path), [LINEAR])
 
-    def stop(*_):
+    def stop(*_, **__):
         raise InterruptedError
 
     def generations():
