@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.times import SECONDS_PER_DAY
 from wickline.operators import responses as assembly
 from wickline.operators.listings import active_symbols, flatten_exchange_symbols
-from wickline.operators.snapshots import market_report
+from wickline.operators.snapshots import market_report, newest_quotes, quotes
 from wickline.sources import snapshot_store
 from wickline.sources.published import Table
 from wickline.sources.scratch import materialize
@@ -62,24 +62,38 @@ def store_snapshots(spark: SparkSession, snapshots: str, output: str) -> Table:
     return table
 
 
-def read_snapshots(spark: SparkSession, path: str, day: date | None = None) -> DataFrame:
-    """Snapshots of one UTC day or of all, reading no more than that day's files or row groups.
+def read_snapshots(
+    spark: SparkSession, path: str, day: date | None = None, pair: str | None = None
+) -> DataFrame:
+    """Snapshots of one UTC day and pair or of all, reading only their files or row groups.
 
     ``path`` is a ``.parquet`` table, the output of either job above or of a snapshot stream, or a
-    folder of one-document files. Any other layout is an error.
+    folder of one-document files. Any other layout is an error. A day or pair without snapshots
+    gives no rows.
     """
     if is_parquet(path):
-        return _of_day(read_table(spark, path, "ticker_snapshots"), day)
+        return _chosen(read_table(spark, path, "ticker_snapshots"), day, pair)
 
     polls = PollStore(spark, path)
     table = snapshot_store.snapshot_table(spark, path)
     if polls.ledger.head():
-        return polls.snapshots(None if day is None else [day])
+        return polls.snapshots(None if day is None else [day], pair)
     if table.head():
-        return snapshot_store.from_documents(table.read(), day)
+        return snapshot_store.table_snapshots(table, day, pair)
     if snapshot_store.attempt_log(spark, path).head():
-        return _of_day(snapshot_store.assembled_snapshots(spark, path), day)
-    return snapshot_store.read_snapshot_files(spark, path, day)
+        return _chosen(snapshot_store.assembled_snapshots(spark, path), day, pair)
+    return _chosen(snapshot_store.read_snapshot_files(spark, path, day, pair), None, pair)
+
+
+def recent_quotes(
+    spark: SparkSession,
+    snapshots: str,
+    day: date | None = None,
+    pair: str | None = None,
+    count: int = 10,
+) -> DataFrame:
+    """The price, volumes and trade count of each pair's newest snapshots of a day, as sent."""
+    return newest_quotes(quotes(read_snapshots(spark, snapshots, day, pair)), count)
 
 
 def report_market(
@@ -90,7 +104,9 @@ def report_market(
     return market_report(read_snapshots(spark, snapshots, day), watchlist)
 
 
-def _of_day(rows: DataFrame, day: date | None) -> DataFrame:
+def _chosen(rows: DataFrame, day: date | None, pair: str | None) -> DataFrame:
+    if pair is not None:
+        rows = rows.where(F.col("symbol") == pair)
     if day is None:
         return rows
     start = (day - date(1970, 1, 1)).days * SECONDS_PER_DAY

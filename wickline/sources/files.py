@@ -1,6 +1,7 @@
 """Folder listings, row files and small JSON records on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -35,6 +36,11 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in system.globStatus(glob) or [])
 
 
+def literal_pattern(name: str) -> str:
+    """The glob pattern that matches only this name."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name of the greatest path that matches a glob pattern, if any does."""
     system, glob = locate(spark, pattern)

@@ -1,18 +1,16 @@
 """A folder of files as a table of objects, keyed like an object store."""
 
-import re
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.session import configured
-from wickline.sources.files import locate, write_rows
+from wickline.sources.files import literal_pattern, locate, write_rows
 from wickline.sources.published import LISTING_TASKS
 from wickline.sources.scratch import scratch_folder
 
 PATHS_PER_SCAN = 50_000
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def read_objects(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +29,7 @@ def fetch_objects(keys: DataFrame, path: str, paths_per_scan: int = PATHS_PER_SC
     spark = keys.sparkSession
     folder = scratch_folder(spark, "objects")
     for batch in batched(keys.select("object_key").toLocalIterator(), paths_per_scan):
-        escaped = (_GLOB_CHARACTER.sub(r"\\\g<0>", key) for (key,) in batch)
+        escaped = (literal_pattern(key) for (key,) in batch)
         with configured(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism}):
             chosen = spark.read.load([f"{path}/{key}" for key in escaped], "binaryFile")
         write_rows(_as_objects(chosen, path), folder, mode="append")

@@ -115,6 +115,18 @@ class Output:
             rows = reader.load(paths, self.file_format.name, schema)
         return rows.select(*map(quoted, schema.names))
 
+    def _load_folders(
+        self, root: str, levels: list[str], schema: StructType, partitions: Mapping[str, Iterable]
+    ) -> DataFrame:
+        """Load the folders with the given names at some levels. No other folder is even listed."""
+        folders = [
+            f"{name}={{{','.join(map(str, partitions.get(name, '*')))}}}"
+            for name in levels[: max(map(levels.index, partitions), default=-1) + 1]
+        ]
+        pattern = "/".join([root, *folders])
+        paths = [pattern] if files.last_name(self.spark, pattern) else []
+        return self._load(paths, schema, basePath=root)
+
 
 class Table(Output):
     """Rows that each write replaces, in ``<path>/generation-<n>``.
@@ -127,9 +139,13 @@ class Table(Output):
         count = self._write_and_count(rows, self.folder(generation))
         return self._finish(generation, rows, facts=facts, rows_written=count)
 
-    def read(self, generation: int | None = None) -> DataFrame:
+    def read(self, generation: int | None = None, **partitions: Iterable) -> DataFrame:
+        """A generation's rows, by default the newest's. ``partitions`` are as for ``Log.scan``."""
         commit = self.commit(generation)
-        return self._load([self.folder(commit.generation)], StructType.fromJson(commit.schema))
+        folder, schema = self.folder(commit.generation), StructType.fromJson(commit.schema)
+        if partitions:
+            return self._load_folders(folder, commit.partition_by, schema, partitions)
+        return self._load([folder], schema)
 
     def folder(self, generation: int | None = None) -> str:
         """Where the files of a generation lie, by default those of the newest."""
@@ -165,17 +181,11 @@ class Log(Output):
     def scan(self, generation: int | None = None, **partitions: Iterable) -> DataFrame:
         """The rows that were committed up to a generation, by default all.
 
-        ``partitions`` gives dates or numbers by partition column. No other folder is even listed.
+        ``partitions`` gives values, as folders spell them, by column. No other folder is listed.
         """
         commit = self.commit(generation)
         levels = [*commit.partition_by, WRITE_ID]
-        folders = [
-            f"{name}={{{','.join(map(str, partitions.get(name, '*')))}}}"
-            for name in levels[: max(map(levels.index, partitions), default=-1) + 1]
-        ]
-        pattern = "/".join([self.path, *folders])
-        paths = [pattern] if files.last_name(self.spark, pattern) else []
-        rows = self._load(paths, StructType.fromJson(commit.schema), basePath=self.path)
+        rows = self._load_folders(self.path, levels, StructType.fromJson(commit.schema), partitions)
         write_id = F.col(WRITE_ID)
         in_span = write_id.between(commit.appended_since, commit.generation)
         return rows.where(in_span & ~write_id.isin(commit.abandoned))

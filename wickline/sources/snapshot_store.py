@@ -15,6 +15,7 @@ from wickline.sources.published import WRITE_ID, FileFormat, Log, Table, latest_
 from wickline.sources.schemas import SNAPSHOT_PARTS, column_types, exchange_field
 
 FOLDERS = ("snapshot_date", "pair")
+DATES = "snapshot_dates"
 JSON_LINES = FileFormat(
     "json", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 )
@@ -26,11 +27,17 @@ def snapshot_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, JSON_LINES, FOLDERS)
 
 
+def table_snapshots(table: Table, day: date | None = None, symbol: str | None = None) -> DataFrame:
+    """The snapshots of a ``snapshot_table``. Only the folders of the day and pair are listed."""
+    folders = _folders_of(table.spark, None if day is None else [day], symbol)
+    return from_documents(table.read(**folders), day, symbol)
+
+
 class PollStore:
     """Documents lie in ``snapshots/snapshot_date=<date>/pair=<pair>/write_id=<n>``.
 
-    A poll's newest row in the ledger names the write that holds its snapshots. That row is added
-    last, so what a poll had before stays current until all of its replacement is there.
+    A poll's newest row in the ledger names the write that holds its snapshots, and their dates.
+    That row is added last, so what a poll had before stays current until its replacement is whole.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -40,16 +47,25 @@ class PollStore:
     def replace(self, reports: DataFrame, snapshots: DataFrame) -> None:
         """Store the polls of ``reports``, in place of whatever was stored for them."""
         written = self.documents.append(to_documents(snapshots))
-        self.ledger.append(reports.withColumn("snapshots_write", F.lit(written.generation)))
+        dates = snapshots.groupBy("poll_id").agg(F.collect_set(utc_date(F.col("ts"))).alias(DATES))
+        dated = reports.drop(DATES).join(dates, "poll_id", "left")
+        self.ledger.append(dated.withColumn("snapshots_write", F.lit(written.generation)))
 
     def reports(self) -> DataFrame:
         """Each poll's listed, active, successful and failed pairs, and its ``digest``."""
         return latest_versions(self.ledger.scan(), ["poll_id"])
 
     def snapshots(self, days: Sequence[date] | None = None, symbol: str | None = None) -> DataFrame:
-        """The current snapshots in one scan, which opens only the folders of the days and pair."""
-        current = self.reports().select("poll_id", F.col("snapshots_write").alias(WRITE_ID))
-        stored = self.documents.scan(**({} if days is None else {"snapshot_date": days}))
+        """The current snapshots in one scan, which lists only the folders of the days and pair.
+
+        Only the polls of these days are looked up, so a day needs no shuffle as the store grows.
+        """
+        polls, spark = self.reports(), self.ledger.spark
+        if days is not None:
+            wanted = F.lit([day.isoformat() for day in days]).cast("array<date>")
+            polls = polls.where(F.arrays_overlap(DATES, wanted))
+        current = polls.select("poll_id", F.col("snapshots_write").alias(WRITE_ID))
+        stored = self.documents.scan(**_folders_of(spark, days, symbol))
         snapshots = from_documents(stored, symbol=symbol)
         return rows_among(snapshots, current, "snapshot_id").drop(WRITE_ID)
 
@@ -96,7 +112,9 @@ def from_documents(
     return named.withColumns(parts).drop("pair")
 
 
-def read_snapshot_files(spark: SparkSession, path: str, day: date | None = None) -> DataFrame:
+def read_snapshot_files(
+    spark: SparkSession, path: str, day: date | None = None, symbol: str | None = None
+) -> DataFrame:
     """Snapshots kept one per file, on any number of lines, as ``<path>/<date>/<symbol>/*.json``.
 
     Such documents carry no id, so the file's path stands in. Unreadable files are passed over.
@@ -104,8 +122,11 @@ def read_snapshot_files(spark: SparkSession, path: str, day: date | None = None)
     if not files.list_names(spark, path, "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"):
         raise FileNotFoundError(f"{path} holds no snapshot store and no folders by date")
     parts = (f"{exchange_field(part)} {_document_type(part)}" for part in SNAPSHOT_PARTS)
+    folder = path if day is None else f"{path}/{day}"
+    if symbol:
+        folder = f"{path}/{day or '*'}/{files.literal_pattern(symbol)}"
     documents = spark.read.json(
-        path if day is None else f"{path}/{day.isoformat()}",
+        [folder] if files.last_name(spark, folder) else [],
         schema=f"symbol string, timestamp timestamp, {', '.join(parts)}",
         multiLine=True,
         recursiveFileLookup=True,
@@ -115,6 +136,17 @@ def read_snapshot_files(spark: SparkSession, path: str, day: date | None = None)
     return from_documents(identified).dropna(subset="ts")
 
 
+def _folders_of(
+    spark: SparkSession, days: Sequence[date] | None, symbol: str | None
+) -> dict[str, Sequence]:
+    folders = {} if days is None else {"snapshot_date": days}
+    if symbol is not None:
+        (name,) = spark.range(1, numPartitions=1).select(pair_folder(F.lit(symbol))).first()
+        # Of the characters that percent-encoding leaves, Spark escapes these two in a path.
+        folders["pair"] = [name.replace("%", "%25").replace("*", "%2A")]
+    return folders
+
+
 def _document_names() -> dict[str, str]:
     return {name: exchange_field(name) for name in ("ts", *SNAPSHOT_PARTS)}
 
