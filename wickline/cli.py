@@ -32,6 +32,7 @@ JOBS: dict[str, Callable] = {
     "export-bars": ingest.export_bars,
     "compact-bars": ingest.compact_bars,
     "merge-bars": ingest.merge_fetched_bars,
+    "restated-bars": bar_streams.restatements,
     "feature-table": features.build_feature_table,
     "feature-files": features.build_feature_files,
     "train": training.train_models,
@@ -47,6 +48,7 @@ JOBS: dict[str, Callable] = {
     "forecast-documents": serving.write_forecast_documents,
     "crawl-snapshots": market.crawl_snapshots,
     "store-snapshots": market.store_snapshots,
+    "recent-quotes": market.recent_quotes,
     "market-report": market.report_market,
     "forecast": forecast.forecast_coins,
     "current-folders": current_folders,
@@ -62,6 +64,7 @@ JOBS: dict[str, Callable] = {
     "stream-forecast": forecast_stream,
 }
 NUMBER_OPTIONS = {
+    "count": "snapshots to take of each pair and day",
     "crawl": "read only this crawl of an ingest output",
     "forest_depth": "fit the forests, down to this level (30 at most)",
 }
@@ -82,7 +85,10 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter.default is parameter.empty and parameter.kind != parameter.VAR_KEYWORD:
                 command.add_argument(option, required=True, metavar="PATH")
             elif parameter.name in NUMBER_OPTIONS:
-                command.add_argument(option, type=int, help=NUMBER_OPTIONS[parameter.name])
+                meaning = NUMBER_OPTIONS[parameter.name]
+                command.add_argument(option, type=int, default=parameter.default, help=meaning)
+            elif parameter.name == "pair":
+                command.add_argument("--pair", help="one pair, spelled exactly")
             elif parameter.name == "day":
                 command.add_argument("--day", type=date.fromisoformat, help="one UTC date")
             elif parameter.name == "pace":

@@ -21,6 +21,30 @@ SELECT symbol, ts, {NUMBERS}, fetched_at, payload_id FROM ({_FETCHED}) WHERE ts
 QUALIFY 1 = row_number() OVER (
     PARTITION BY symbol, ts ORDER BY fetched_at DESC, payload_id DESC, bar_no DESC)"""
 
+_CHANGED_NUMBERS = ", ".join(
+    f"CASE WHEN count(DISTINCT {name}) + bool_or({name} IS NULL)::INT > 1 THEN '{name}' END"
+    for name in BAR_NUMBERS
+)
+
+RESTATED_BARS = f"""
+WITH deliveries AS (
+    SELECT *, row_number() OVER (bar ORDER BY fetched_at, payload_id, bar_no) AS delivery,
+           dense_rank() OVER (bar ORDER BY {NUMBERS}) AS version,
+           min(fetched_at) OVER (PARTITION BY symbol, ts, {NUMBERS}) AS version_since
+    FROM ({_FETCHED}) WHERE ts IS NOT NULL WINDOW bar AS (PARTITION BY symbol, ts)
+), bars AS (
+    SELECT symbol, ts, max(version) AS versions,
+           CASE WHEN count(DISTINCT version) FILTER (epoch(fetched_at) >= epoch_s + 86400) > 1
+                THEN 'restated' ELSE 'completed' END AS cause,
+           concat_ws(',', {_CHANGED_NUMBERS}) AS changed, min(fetched_at) AS first_fetched_at,
+           last(version_since ORDER BY delivery) AS known_since,
+           first(close ORDER BY delivery) AS first_close, last(close ORDER BY delivery) AS close
+    FROM deliveries GROUP BY symbol, ts
+)
+SELECT * EXCLUDE (moved), CASE WHEN isfinite(moved) THEN moved END AS close_change_pct
+FROM (SELECT *, (close - first_close) / nullif(first_close, 0) * 100 AS moved FROM bars)
+WHERE versions > 1"""
+
 _COINS = f"""
 SELECT run_id, place AS coin_rank, nullif(element ->> '$.CoinInfo.Name', '') AS short_name,
        nullif(element ->> '$.CoinInfo.FullName', '') AS full_name,

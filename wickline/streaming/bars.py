@@ -1,11 +1,17 @@
 """Streams that keep bars and their features current. No arrival is too late for them."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline.functions.times import utc_year
 from wickline.operators import history
 from wickline.operators.bars import BAR_KEY, REVISION_ORDER, compact_revisions, ohlcv_bars
 from wickline.operators.features import LOG_SERIES
+from wickline.operators.restatements import restated_bars
 from wickline.sources import files
 from wickline.sources.feature_store import FeatureStore
 from wickline.sources.published import Log, latest_versions
@@ -17,9 +23,33 @@ FETCHED_BARS = """
     quote_volume double, fetched_at timestamp, payload_id bigint, bar_no int"""
 
 
-def fetched_bars(spark: SparkSession, output: str) -> DataFrame:
-    """The current bars among all that ``ingest_stream`` has logged."""
-    return history.newest_bars(spark.read.schema(FETCHED_BARS).parquet(f"{output}/bars"))
+def fetch_log(spark: SparkSession, output: str) -> DataFrame:
+    """Every bar of every answer that ``ingest_stream`` has taken, in folders by its UTC year."""
+    return spark.read.schema(f"{FETCHED_BARS}, year int").parquet(f"{output}/bars")
+
+
+def fetched_bars(
+    spark: SparkSession,
+    output: str,
+    years: Sequence[int] | None = None,
+    known_at: datetime | None = None,
+) -> DataFrame:
+    """The current bars among all that ``ingest_stream`` has logged.
+
+    Naming ``years`` opens only their files. With ``known_at`` the bars are as they stood at that
+    instant, so that a backtest sees no later revision.
+    """
+    logged = fetch_log(spark, output)
+    if years is not None:
+        logged = logged.where(F.col("year").isin(list(years)))
+    if known_at is not None:
+        logged = logged.where(F.col("fetched_at") <= known_at)
+    return history.newest_bars(logged)
+
+
+def restatements(spark: SparkSession, ingested: str) -> DataFrame:
+    """List the bars in an ingest stream's output whose numbers changed between fetches."""
+    return restated_bars(fetch_log(spark, ingested))
 
 
 def current_features(spark: SparkSession, output: str) -> FeatureStore:
@@ -45,7 +75,8 @@ def ingest_stream(
         # One well-compressed file would be parsed by one task, however much text it holds.
         landed = landed.repartition(spark.sparkContext.defaultParallelism, "payload_id")
     bars = history.flatten_history(landed).dropna(subset="ts")
-    sink = bars.select(*column_types(FETCHED_BARS)).writeStream.trigger(**pace.trigger)
+    dated = bars.select(*column_types(FETCHED_BARS), utc_year(F.col("ts")).alias("year"))
+    sink = dated.writeStream.partitionBy("year").trigger(**pace.trigger)
     return sink.start(f"{output}/bars", "parquet", checkpointLocation=f"{output}/progress")
 
 
