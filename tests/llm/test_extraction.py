@@ -153,6 +153,46 @@ def test_what_every_page_of_a_host_repeats_is_no_article(spark):
     assert column(found, "text") == [f"{blocks(prose(n))}\n\nSame." for n in range(4)]
 
 
+def test_bare_index_and_placeholder_layouts_do_not_decide_for_other_pages(spark):
+    def margin(n):
+        return f'<div class="m">{paragraphs(prose(-n - 1000, 10))}</div>'
+
+    def story(n, name, headline=""):
+        return f'<div class="{name}">{headline}{paragraphs(prose(n, 60))}</div>'
+
+    def index(n):
+        return f'<div id="all">{paragraphs(prose(n, 60))}</div>'
+
+    def indexed(n):
+        return f'<div id="all">{story(n, "q", "<h1>Title</h1>")}{margin(n)}</div>'
+
+    majority_and_minority = {
+        "bare": (lambda n: paragraphs(prose(n, 60)), lambda n: story(n, "q") + margin(n)),
+        "index": (index, indexed),
+        "placeholder": (lambda n: story(n, "q"), lambda n: '<div class="q"></div>' + story(n, "r")),
+    }
+    rows = [
+        (n, f"//{host}.example", layouts[n >= 6](n))
+        for host, layouts in majority_and_minority.items()
+        for n in range(9)
+    ]
+    for row in records(extract_main_text(pages(spark, rows))):
+        headline = "Title\n\n" if "index" in row["url"] and row["page_id"] >= 6 else ""
+        assert row["text"] == headline + blocks(prose(row["page_id"], 60)), row["url"]
+
+
+def test_a_page_whose_article_is_empty_has_no_text_on_the_winning_path():
+    winner = Page(unlabelled_page(1, 10)).best().path
+    page = Page(f'<div id="item-1"><div class="q"></div><div class="z">{prose(2, 60)}</div></div>')
+    assert page.text_of(page.best([winner])) == ""
+
+
+def test_the_headline_is_found_beyond_a_byline_but_not_outside_the_story():
+    text = f'<p>By someone</p><div class="t">{paragraphs(prose(1, 60))}</div>'
+    assert alone(f'<div class="s"><h1>Title</h1>{text}</div>') == f"Title\n\n{blocks(prose(1, 60))}"
+    assert alone(f'<h1>Site</h1><div class="s">{text}</div>') == blocks(prose(1, 60))
+
+
 def test_stored_layouts_serve_later_pages(spark):
     earlier = pages(spark, [(n, "//a.example", unlabelled_page(n, 10)) for n in range(3)])
     later = pages(spark, [(7, "//a.example", unlabelled_page(7, 500))])

@@ -125,6 +125,7 @@ def _ballot(page: Page) -> Iterator[tuple[int, bool, bool, int | None]]:
     """The page's paths: whether each is loose, whether it gets the vote, and the text it holds.
 
     The text is withheld where it is plainly the article, which copies must not make a fixture.
+    The body gets no vote: every page has one, so bare error pages would decide for all others.
     """
     best, wordings = page.best(), {}
     if not best.prose:
@@ -133,9 +134,10 @@ def _ballot(page: Page) -> Iterator[tuple[int, bool, bool, int | None]]:
     for box in filled:
         is_article = box.titled or box.tag in ("article", "body") or box.path in wordings
         wordings[box.path] = None if is_article else box.digest
+    votes = best is not page.body
     for path, wording in wordings.items():
-        yield path, False, path == best.path, wording
-    if all(box.path == best.path for box in filled if box.loose_path == best.loose_path):
+        yield path, False, votes and path == best.path, wording
+    if votes and all(box.path == best.path for box in filled if box.loose_path == best.loose_path):
         yield best.loose_path, True, True, None
 
 
@@ -146,7 +148,6 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for source, winners, fixtures in zip(_sources(batch), *layouts, strict=True):
             page = Page(source, set(fixtures or ()))
             best = page.best(winners or ())
-            by_consensus = not {best.path, best.loose_path}.isdisjoint(winners or ())
-            rows.append((page.text_of(best), best.selector(), by_consensus))
+            rows.append((page.text_of(best), best.selector(), best.lies_on(winners or ())))
         columns = [batch["page_id"], batch["url"], *pa.array(rows, _EXTRACTS).flatten()]
         yield pa.record_batch(columns, ["page_id", "url", *_EXTRACTS.names])

@@ -78,12 +78,18 @@ class Box:
     digest: int = 0
     score: float = 0
 
+    def lineage(self) -> list["Box"]:
+        """This box and all around it, up to the body."""
+        boxes = [self]
+        while boxes[-1].parent:
+            boxes.append(boxes[-1].parent)
+        return boxes
+
     def selector(self) -> str:
-        steps, box = [], self
-        while box:
-            steps.append(box.step)
-            box = box.parent
-        return " > ".join(reversed(steps))
+        return " > ".join(box.step for box in reversed(self.lineage()))
+
+    def lies_on(self, paths: Collection[int]) -> bool:
+        return self.path in paths or self.loose_path in paths
 
     def merit(self) -> float:
         return self.prose * ARTICLE_BONUS if self.tag == "article" else self.score
@@ -115,22 +121,44 @@ class Page:
         self.containers = [box for box in self._boxes if box.tag in CONTAINERS]
 
     def best(self, winners: Sequence[int] = ()) -> Box:
-        """The best container on the first winning path that the page has, or else of all."""
-        found = ([c for c in self.containers if path in (c.path, c.loose_path)] for path in winners)
-        return max(reversed(next(filter(None, found), self.containers)), key=Box.merit)
+        """The best container on the first winning path that the page has, or else of all.
+
+        A winner without prose gives way to a later one with some. So does one that wraps another
+        which is the page's own choice and holds its headline: a host's index pages cannot make its
+        articles take in their margins.
+        """
+        own = max(reversed(self.containers), key=Box.merit)
+        found = ([box for box in self.containers if box.lies_on([path])] for path in winners)
+        standing = [max(reversed(boxes), key=Box.merit) for boxes in found if boxes]
+        elected = min(standing, key=lambda box: not box.prose, default=own)
+        if own.titled and own.lies_on(winners) and elected in own.lineage():
+            return own
+        return elected
 
     def text_of(self, container: Box) -> str:
-        """The blocks of all containers on one path, under the headline just before them."""
+        """The blocks of all containers on one path, under the headline that leads up to them."""
+        within = self._within(container)
+        places = [at for at, block in enumerate(self.blocks) if block.box in within]
+        if places and not container.titled:
+            places[:0] = self._headline(container, places[0])
+        return "\n\n".join(self.blocks[at].text for at in places)
+
+    def _within(self, container: Box) -> set[Box]:
         within = set()
         for box in self._boxes:
             if box.path == container.path or box.parent in within:
                 within.add(box)
-        places = [at for at, block in enumerate(self.blocks) if block.box in within]
-        if places and places[0] and not container.titled:
-            before = self.blocks[places[0] - 1]
-            if before.box.tag == "h1" and not before.links:
-                places.insert(0, places[0] - 1)
-        return "\n\n".join(self.blocks[at].text for at in places)
+        return within
+
+    def _headline(self, container: Box, first: int) -> list[int]:
+        """The place, if any, of an h1 just before block ``first`` or earlier in the same parent."""
+        around = () if container.parent in (None, self.body) else self._within(container.parent)
+        return [
+            at
+            for at, block in enumerate(self.blocks[:first])
+            if block.box.tag == "h1" and not block.links
+            if at == first - 1 or block.box in around
+        ][-1:]
 
     def _wraps(self, box: Box) -> bool:
         has_article = box.titled or (box.tag == "form" and box.prose >= FORM_PROSE)
