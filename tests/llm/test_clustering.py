@@ -1,6 +1,7 @@
 import hashlib
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -87,6 +88,21 @@ def test_odd_repeated_and_dominant_vectors(spark):
     assert column(records(found.centroids, "cluster"), "centroid") == centroids
 
 
+def test_a_run_resumed_in_small_blocks_equals_a_whole_one_and_deals_new_vectors(spark):
+    draw, method = random.Random(2), KMeans(clusters=5, iterations=1, dimensions=2, block_pairs=35)
+    rows = [(n, [draw.randint(-99, 99) / 8, draw.randint(-99, 99) / 8]) for n in range(90)]
+    halfway = cluster_vectors(embeddings(spark, rows), method).centroids
+    found = cluster_vectors(embeddings(spark, rows), method, halfway)
+    members, centroids = plain_kmeans(rows, replace(method, iterations=2))
+    assert sorted(map(tuple, found.members.collect())) == members
+
+    later = embeddings(spark, [(500, [1.0, -2.0])])
+    dealt = cluster_vectors(later, replace(method, iterations=0), found.centroids)
+    assert tuple(dealt.members.first()) == (500, *nearest([1024, -2048], centroids))
+    with pytest.raises(ValueError, match="numbered from 0"):
+        cluster_vectors(later, method, halfway.where("cluster > 0"))
+
+
 def test_a_cluster_without_vectors_stays_where_it_started(spark):
     found = cluster_vectors(embeddings(spark, [(1, [0.5]), (2, [0.5])]), KMeans(dimensions=1))
     assert list(map(tuple, found.centroids.collect())) == [(0, [512], 2, 0), (1, [512], 0, 0)]

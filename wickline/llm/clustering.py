@@ -30,6 +30,7 @@ class KMeans:
     """A component x counts as floor(``scale`` * x).
 
     Centroids start as the vectors with the smallest SHA-256 of ``<seed>:<vec_id>``, in that order.
+    A task holds ``block_pairs`` pairs of vector and centroid at once, which changes no result.
     """
 
     clusters: int = 8
@@ -37,6 +38,7 @@ class KMeans:
     dimensions: int = 64
     scale: int = 1024
     seed: int = 3
+    block_pairs: int = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,9 @@ class Clustering:
     centroids: DataFrame
 
 
-def cluster_vectors(embeddings: DataFrame, method: KMeans = KMeans()) -> Clustering:
+def cluster_vectors(
+    embeddings: DataFrame, method: KMeans = KMeans(), start: DataFrame | None = None
+) -> Clustering:
     """Cluster the column ``embedding`` by squared Euclidean distance.
 
     A centroid is the componentwise floor of its vectors' mean, and stays where it is while it has
@@ -58,13 +62,16 @@ def cluster_vectors(embeddings: DataFrame, method: KMeans = KMeans()) -> Cluster
 
     Scaled components stop at ``LARGEST_COMPONENT``. A distance or inertia beyond 64 bits is
     compared exactly and reported as null.
+
+    ``start`` takes the centroids of an earlier result to go on from. With no iterations, new
+    vectors are thus dealt to the clusters of an earlier corpus.
     """
     spark = embeddings.sparkSession
     ship_package(spark)
     usable = embeddings.select(F.col("vec_id").cast("long"), "embedding").where(_is_usable(method))
     vectors = materialize(usable, "vectors")
 
-    centroids = _first_centroids(vectors, method)
+    centroids = _first_centroids(vectors, method) if start is None else _resumed(start, method)
     for _ in range(method.iterations):
         centroids, before = _moved_centroids(vectors, centroids, method), centroids
         if np.array_equal(centroids, before):
@@ -144,10 +151,27 @@ def _first_centroids(vectors: DataFrame, method: KMeans) -> np.ndarray:
     return _integers(pa.array([row.embedding for row in first], pa.list_(pa.float64())), method)
 
 
+def _resumed(start: DataFrame, method: KMeans) -> np.ndarray:
+    given = start.select("cluster", "centroid").orderBy("cluster").take(method.clusters + 1)
+    shapes = [(number, len(centroid or ())) for number, centroid in given]
+    expected = [(number, method.dimensions) for number in range(method.clusters)]
+    if not given or shapes != expected[: len(given)]:
+        raise ValueError(
+            f"start needs 1 to {method.clusters} centroids of {method.dimensions} components, "
+            "numbered from 0"
+        )
+    return np.array([centroid for _, centroid in given], np.int64)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], method: KMeans) -> Iterator[pa.RecordBatch]:
+    rows = max(method.block_pairs // method.clusters, 1)
+    return (batch.slice(at, rows) for batch in batches for at in range(0, len(batch), rows))
+
+
 def _moved_centroids(vectors: DataFrame, centroids: np.ndarray, method: KMeans) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, sizes = np.zeros(centroids.shape, object), np.zeros(len(centroids), np.int64)
-        for batch in batches:
+        for batch in _blocks(batches, method):
             own = _integers(batch["embedding"], method)
             nearest, _, _ = nearest_centroids(own, centroids)
             if len(own) * int(np.abs(own).max(initial=0)) >= _LONG_LIMIT:
@@ -171,7 +195,7 @@ def _moved_centroids(vectors: DataFrame, centroids: np.ndarray, method: KMeans)
 
 def _assign(vectors: DataFrame, centroids: np.ndarray, method: KMeans) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _blocks(batches, method):
             nearest, best, _ = nearest_centroids(_integers(batch["embedding"], method), centroids)
             too_far = best >= _LONG_LIMIT
             distance = pa.array(np.where(too_far, 0, best).astype(np.int64), mask=too_far)
