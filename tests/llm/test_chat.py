@@ -2,7 +2,9 @@
 
 import hashlib
 import random
+import re
 from dataclasses import replace
+from itertools import product
 
 import pytest
 
@@ -70,6 +72,15 @@ def test_machine_judges_the_order_across_parts(spark):
     assert column(found, "valid_order") == list(orders.values())
 
 
+def test_machine_agrees_with_a_pattern_on_every_order_of_up_to_five_turns(spark):
+    names = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "o": "other"}
+    orders = ["".join(order) for length in range(1, 6) for order in product(names, repeat=length)]
+    rows = [(n, at, names[r], "x") for n, order in enumerate(orders) for at, r in enumerate(order)]
+    found = records(format_conversations(turns(spark, rows)), "conv_id")
+    expected = [bool(re.fullmatch("s?(u(a[ut])*a?)?", order)) for order in orders]
+    assert column(found, "valid_order") == expected
+
+
 def test_ties_repeats_null_turns_and_empty_tables(spark):
     rows = [(1, None, "user", "z"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
     found = records(digest_conversations(format_conversations(turns(spark, rows))))
