@@ -94,6 +94,34 @@ def test_text_of_a_single_page(source, text):
     assert alone(source) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<site-header>x</site-header><app-story><h1>T</h1>{0}</app-story><app-footer>x</app-footer>",
+        "<cookie-banner><p>x</cookie-banner><article><h1>T</h1><amp-ad>x</amp-ad>{0}</article>",
+        "<sidebar-layout><div><h1>T</h1>{0}</div><site-sidebar>x</site-sidebar></sidebar-layout>",
+        '<article class="section-comment"><h1>T</h1>{0}</article><article class="comment">x',
+        '<div class="s"><h2>T</h2>{0}</div><article class="comment">{1}</article>',
+        "<article><h1>T</h1>{0}<label>x</label><input></article><form>{1}</form>",
+        '<div class="layout-sidebar"><article><h2>T</h2>{0}</article><aside>x</aside></div>',
+        '<article><h2>T</h2>{0}</article><div class="related"><article>{1}</article></div>',
+        '<div aria-hidden="true"><main><h1>T</h1>{0}<p aria-hidden="true">x</main></div>',
+        '<header><nav><a href="/">x</a><main><h1>T</h1>{0}</main>',
+    ],
+)
+def test_the_story_is_found_in_custom_misnamed_and_unclosed_elements(layout):
+    source = layout.format(paragraphs(prose(1, 60)), paragraphs(prose(2, 600)))
+    assert alone(source) == f"T\n\n{blocks(prose(1, 60))}"
+
+
+def test_bare_divs_are_paragraphs_only_under_a_headline():
+    first = prose(1, 60).replace("\n", " ")
+    story = f"<div>{first}</div><div>b <share-button>x</share-button></div><div>c</div>"
+    assert alone(f'<div class="s"><h1>T</h1>{story}</div>') == f"T\n\n{first}\n\nb\n\nc"
+    assert alone(story) == first
+    assert alone("<p>a <local-time>b</local-time> <share-link>x</share-link> c") == "a b c"
+
+
 def test_furniture_is_left_out_however_long_it_is():
     long = paragraphs(prose(1, 900))
     source = (
@@ -108,7 +136,7 @@ def test_furniture_is_left_out_however_long_it_is():
 def test_broken_markup_never_fails():
     draw = random.Random(0)
     parts = [*"<>/=\"' &#;!-x\x00", "<!--", "-->", "&#", "<![", "class=ad", "href="]
-    tags = "p div li td tr table a b br h1 h2 script form header article svg".split()
+    tags = "p div li td tr table a b br h1 h2 script form header article svg main nav x-ad".split()
     parts += [form % tag for tag in tags for form in ("<%s>", "</%s>", "<%s ", "<%s/>")]
     for _ in range(5000):
         text = alone("".join(draw.choices(parts, k=draw.randint(0, 40))))

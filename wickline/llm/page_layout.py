@@ -12,10 +12,10 @@ import xxhash
 
 from wickline.llm import markup
 
-# Tags, ARIA roles, and words of class names and ids that mark what surrounds an article.
+# Tags, ARIA roles, and words of classes, ids and custom tags that mark what surrounds an article.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer menu nav object search select svg template "
-    "video".split()
+    "aside audio button canvas datalist dialog footer label menu nav object search select svg "
+    "template video".split()
 )
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner button comment complementary contentinfo dialog form menu menubar "
@@ -49,6 +49,7 @@ _ENDED_BY = {
     **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl",))),
     **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
     "tr": (("tr",), ("table",)),
+    "main": (("header", "nav"), ()),
 }
 
 # A suspect is furniture by its name alone, which a wrapper of the whole article may share.
@@ -70,8 +71,10 @@ class Box:
     loose_path: int = 1
     mark: Mark = Mark.PLAIN
     headings_only: bool = False
+    is_leaf: bool = True
     shown: bool = True
     titled: bool = False
+    articles: int = 0
     prose: int = 0
     link_chars: int = 0
     links: int = 0
@@ -161,13 +164,16 @@ class Page:
         ][-1:]
 
     def _wraps(self, box: Box) -> bool:
-        has_article = box.titled or (box.tag == "form" and box.prose >= FORM_PROSE)
-        return has_article and 2 * box.prose > self.body.prose
+        """Whether a suspect has most of the prose, and the headline or else the only article."""
+        is_long_form = box.tag == "form" and box.prose >= FORM_PROSE
+        has_story = is_long_form or box.articles > (box.tag == "article")
+        has_rival = self.body.titled or self.body.articles > box.articles
+        return (box.titled or (has_story and not has_rival)) and 2 * box.prose > self.body.prose
 
     def _measure(self) -> None:
         for box in self._boxes:
             box.shown = not box.parent or (box.shown and box.parent.shown)
-            box.titled = box.tag in ("h1", "main")
+            box.titled, box.articles = box.tag in ("h1", "main"), int(box.tag == "article")
             box.prose = box.link_chars = box.links = box.digest = box.score = 0
         self._boxes = [box for box in self._boxes if box.shown]
         self.blocks = [block for block in self.blocks if block.box.shown]
@@ -179,12 +185,13 @@ class Page:
         for box in reversed(self._boxes[1:]):
             parent = box.parent
             parent.titled |= box.titled
+            parent.articles += box.articles
             parent.prose += box.prose
             parent.link_chars += box.link_chars
             parent.links += box.links
             parent.digest = (parent.digest + box.digest) % 2**63
-            is_part = box.tag not in CONTAINERS or box.step.startswith("section:")
-            parent.score += box.score if is_part else box.score / 2
+        for box in reversed(self._boxes[1:]):
+            box.parent.score += box.score if _is_part(box) else box.score / 2
 
 
 class _Open(NamedTuple):
@@ -249,7 +256,9 @@ class _Outline:
             return
         _, box, muted, linked = self._stack[-1]
         names, mark = _describe(tag, content if tag != "a" or "class" in content else "")
-        if tag in markup.BLOCKS:
+        is_custom_block = "-" in tag and mark is not Mark.PLAIN and box.tag in CONTAINERS
+        if tag in markup.BLOCKS or is_custom_block:
+            self._end_block()
             self.boxes.append(box := self._new_box(tag, box, names, mark))
         elif mark in (Mark.SUSPECT, Mark.FURNITURE):
             # Highlighted source code has classes such as "comment" too.
@@ -260,6 +269,7 @@ class _Outline:
     def _new_box(self, tag: str, parent: Box, names: str, mark: Mark) -> Box:
         if mark is Mark.HEADER:
             mark = Mark.ARTICLE_HEADER if self._deepest(("article", "main")) else Mark.FURNITURE
+        parent.is_leaf = False
         step = loose_step = tag + names
         if names:
             loose_step = tag + _DIGITS.sub("0", names)
@@ -274,9 +284,9 @@ class _Outline:
         if self._stack[-1].box.tag == "p":
             self._close(self._depths["p"][-1])
         if tag in _ENDED_BY:
-            sibling, scope = map(self._deepest, _ENDED_BY[tag])
-            if sibling > scope:
-                self._close(sibling)
+            ended, scope = _ENDED_BY[tag]
+            while (depth := self._deepest(ended)) > self._deepest(scope):
+                self._close(depth)
 
     def _end(self, tag: str) -> None:
         if tag in markup.BLOCKS:
@@ -284,7 +294,7 @@ class _Outline:
         if not (depth := self._deepest(markup.HEADINGS if tag in markup.HEADINGS else (tag,))):
             return
         opened, around = self._stack[depth], self._stack[depth - 1]
-        if opened.box is not self._stack[-1].box:
+        if around.box is not self._stack[-1].box:
             # A misplaced end of mere formatting leaves the blocks inside it open.
             if opened[1:] == around[1:]:
                 return
@@ -309,22 +319,31 @@ def _describe(tag: str, content: str) -> tuple[str, Mark]:
     lasting = {name: words for name, words in split.items() if words.isdisjoint(STATE_WORDS)}
     # A heading's id repeats its wording, which says nothing about its place on the page.
     telling = (w for name, w in lasting.items() if name[0] == "." or tag not in markup.HEADINGS)
-    words = set(given.get("itemprop", "").split()).union(*telling)
+    custom = tag.split("-") if "-" in tag else ()
+    words = set(given.get("itemprop", "").split()).union(custom, *telling)
 
-    is_unseen = "hidden" in given or given.get("aria-hidden") == "true"
-    is_unseen |= bool(_UNSEEN_STYLE.search(given.get("style", "")))
+    is_unseen = "hidden" in given or _UNSEEN_STYLE.search(given.get("style", ""))
     is_declared = tag in FURNITURE_TAGS or given.get("role", "").lower() in FURNITURE_ROLES
-    if is_unseen or is_declared or words & COMMENT_WORDS:
+    # An opinion piece is a "comment" too, and an open dialog hides all else from screen readers.
+    is_comment, is_unspoken = words & COMMENT_WORDS, given.get("aria-hidden") == "true"
+    if is_unseen or is_declared or (is_comment and tag not in ("article", "main")):
         mark = Mark.FURNITURE
-    elif tag == "form" or words & FURNITURE_WORDS:
+    elif tag == "form" or is_comment or is_unspoken or words & FURNITURE_WORDS:
         mark = Mark.SUSPECT
-    elif tag == "header" or (words & HEADER_WORDS and tag in CONTAINERS):
+    elif tag == "header" or (words & HEADER_WORDS and (custom or tag in CONTAINERS)):
         mark = Mark.ARTICLE_HEADER if words & ARTICLE_WORDS else Mark.HEADER
     else:
         mark = Mark.PLAIN
     return "".join(lasting), mark
 
 
+def _is_part(box: Box) -> bool:
+    """Whether a box is a piece of its parent's text, as a bare ``div`` under a headline is."""
+    in_story = box.parent.titled and box.parent.tag != "body"
+    is_paragraph = in_story and box.is_leaf and box.step.startswith("div:")
+    return is_paragraph or box.tag not in CONTAINERS or box.step.startswith("section:")
+
+
 def _is_menu(box: Box) -> bool:
     is_group = box.tag in ("ul", "ol", "div", "section", "td") and not box.titled
     share = box.link_chars / max(box.link_chars + box.prose, 1)
