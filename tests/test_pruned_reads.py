@@ -19,7 +19,7 @@ from tests.support import (
 )
 from wickline import cli
 from wickline.operators.joins import Lookup
-from wickline.plans import market
+from wickline.plans import market, serving
 from wickline.queries import features_sql
 from wickline.session import configured
 from wickline.streaming import bars as bar_streams
@@ -97,6 +97,24 @@ def test_recent_quotes_of_one_document_files(spark, tmp_path, monkeypatch, capsy
     assert capsys.readouterr().out.count(".75") == 1
 
 
+def test_bodies_are_read_only_from_table_files_that_hold_a_newest_one(spark, tmp_path):
+    folder = tmp_path / "100% é+.parquet"
+
+    def store(when, symbols):
+        keys = (f"data/{symbol}/bars_{when}.csv" for symbol in symbols)
+        land(folder, "scoring_files", [{"object_key": key, "body": when} for key in keys])
+
+    store("undated", "AD")
+    assert serving.read_newest_files(spark, str(folder))[0].isEmpty()
+    for when, symbols in {"2024-01-01": "ABC", "2024-01-02": "ABC", "2024-01-03": "AB"}.items():
+        store(when, symbols)
+    newest, keys = serving.read_newest_files(spark, str(folder))
+    with make_unreadable(folder.glob("arrival-00[01].parquet")):
+        found = columns(records(newest, "symbol"), "symbol", "body")
+    assert found == [("A", "2024-01-03"), ("B", "2024-01-03"), ("C", "2024-01-02")]
+    assert keys.count() == 10
+
+
 def test_fetched_bars_by_year_as_of_a_time_and_their_restatements(spark, tmp_path):
     fetches = [
         payload(1, "A", {-1: 5, 0: 6}, 0.5),

@@ -1,10 +1,12 @@
-"""A folder of files as a table of objects, keyed like an object store."""
+"""Objects keyed like those of an object store: files in a folder, or rows of a Parquet table."""
 
 from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.operators.joins import Lookup
 from wickline.session import configured
 from wickline.sources.files import literal_pattern, locate, write_rows
 from wickline.sources.published import LISTING_TASKS
@@ -37,6 +39,20 @@ def fetch_objects(keys: DataFrame, path: str, paths_per_scan: int = PATHS_PER_SC
     return spark.read.schema(schema).parquet(folder)
 
 
+def fetch_rows(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A Parquet scan joined to distinct ``keys``. Of a file that holds none, only keys are read.
+
+    The files to scan are named one by one, which Spark's own listing of the table does as well.
+    """
+    spark, wanted = table.sparkSession, Lookup.of(keys, "object_key")
+    located = table.select("object_key", "_metadata.file_path")
+    holding = wanted.join(located, "left_semi", "object_key").select("file_path").distinct()
+    paths = [literal_pattern(unquote(path)) for (path,) in holding.collect()]
+    with configured(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        narrowed = spark.read.load(paths, "parquet", table.schema)
+    return wanted.join(narrowed, "inner", "object_key")
+
+
 def _as_objects(binary_files: DataFrame, path: str) -> DataFrame:
     system, folder = locate(binary_files.sparkSession, path)
     root = system.makeQualified(folder).toString().rstrip("/") + "/"
