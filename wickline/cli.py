@@ -20,6 +20,7 @@ from wickline.streaming import bars as bar_streams
 from wickline.streaming import market as market_streams
 from wickline.streaming import models as model_streams
 from wickline.streaming.chain import forecast_stream
+from wickline.streaming.documents import gathering_stream, unreadable_documents
 from wickline.streaming.runner import Pace
 from wickline.streaming.triggers import triggered_training
 
@@ -33,6 +34,7 @@ JOBS: dict[str, Callable] = {
     "compact-bars": ingest.compact_bars,
     "merge-bars": ingest.merge_fetched_bars,
     "restated-bars": bar_streams.restatements,
+    "plan-backfill": ingest.plan_backfill,
     "feature-table": features.build_feature_table,
     "feature-files": features.build_feature_files,
     "train": training.train_models,
@@ -40,6 +42,7 @@ JOBS: dict[str, Callable] = {
     "study": training.study_models,
     "model-history": replay_training,
     "model-catalog": training.model_catalog,
+    "input-drift": training.drift_since_training,
     "load-catalog": serving.load_catalog,
     "model-status": serving.model_status,
     "scoring-inputs": serving.prepare_scoring_inputs,
@@ -48,6 +51,7 @@ JOBS: dict[str, Callable] = {
     "forecast-documents": serving.write_forecast_documents,
     "crawl-snapshots": market.crawl_snapshots,
     "store-snapshots": market.store_snapshots,
+    "unreadable-documents": unreadable_documents,
     "recent-quotes": market.recent_quotes,
     "market-report": market.report_market,
     "forecast": forecast.forecast_coins,
@@ -56,6 +60,7 @@ JOBS: dict[str, Callable] = {
     "stream-features": bar_streams.feature_stream,
     "stream-trades": bar_streams.trade_stream,
     "stream-snapshots": market_streams.snapshot_stream,
+    "stream-documents": gathering_stream,
     "stream-movers": market_streams.mover_stream,
     "stream-market": market_streams.market_stream,
     "stream-bar-files": triggered_training,
@@ -67,6 +72,7 @@ NUMBER_OPTIONS = {
     "count": "snapshots to take of each pair and day",
     "crawl": "read only this crawl of an ingest output",
     "forest_depth": "fit the forests, down to this level (30 at most)",
+    "request_days": "the most days that one history request may ask for",
 }
 
 

@@ -6,8 +6,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.operators import history
-from wickline.operators.bars import BAR_KEY, compact_revisions, merge_actions
+from wickline.operators import backfill, history
+from wickline.operators.bars import BAR_KEY, REVISION_ORDER, compact_revisions, merge_actions
 from wickline.operators.joins import Lookup
 from wickline.operators.newest import newest_rows
 from wickline.settings import SHUFFLE_PARTITIONS
@@ -61,6 +61,20 @@ def export_bars(spark: SparkSession, bars: str, output: str) -> Table:
     return export
 
 
+def plan_backfill(
+    spark: SparkSession, bars: str, output: str, request_days: int = backfill.MAX_REQUEST_DAYS
+) -> Table:
+    """Replace the list of history requests that would fill the holes in the bar log.
+
+    Only the newest version of a bar counts, so a day whose price a revision blanked is asked again.
+    """
+    log = read_table(spark, bars, "price_bars").select(*BAR_KEY, "close", *REVISION_ORDER)
+    gaps, table = backfill.history_gaps(compact_revisions(log)), Table(spark, output)
+    commit = table.replace(backfill.backfill_requests(gaps, request_days))
+    logger.info("%d requests would fill the history", commit.rows_written)
+    return table
+
+
 def current_bars(spark: SparkSession, table: str) -> DataFrame:
     """One bar per symbol and time from what ``compact_bars`` and later merges have stored."""
     return latest_versions(Log(spark, table).scan(), BAR_KEY).drop("action")

@@ -9,7 +9,7 @@ from wickline.functions.times import SECONDS_PER_DAY
 from wickline.operators import responses as assembly
 from wickline.operators.listings import active_symbols, flatten_exchange_symbols
 from wickline.operators.snapshots import market_report, newest_quotes, quotes
-from wickline.sources import snapshot_store
+from wickline.sources import files, snapshot_store
 from wickline.sources.published import Table
 from wickline.sources.scratch import materialize
 from wickline.sources.snapshot_store import PollStore
@@ -67,9 +67,9 @@ def read_snapshots(
 ) -> DataFrame:
     """Snapshots of one UTC day and pair or of all, reading only their files or row groups.
 
-    ``path`` is a ``.parquet`` table, the output of either job above or of a snapshot stream, or a
-    folder of one-document files. Any other layout is an error. A day or pair without snapshots
-    gives no rows.
+    ``path`` is a ``.parquet`` table, the output of either job above or of a stream that assembles
+    or gathers snapshots, or a folder of one-document files. Any other layout is an error. A day or
+    pair without snapshots gives no rows.
     """
     if is_parquet(path):
         return _chosen(read_table(spark, path, "ticker_snapshots"), day, pair)
@@ -82,6 +82,11 @@ def read_snapshots(
         return snapshot_store.table_snapshots(table, day, pair)
     if snapshot_store.attempt_log(spark, path).head():
         return _chosen(snapshot_store.assembled_snapshots(spark, path), day, pair)
+    if files.exists(spark, f"{path}/{snapshot_store.GATHERED}"):
+        dated = F.col("snapshot_date")
+        wanted = dated.isNotNull() if day is None else dated == F.lit(day.isoformat()).cast("date")
+        gathered = snapshot_store.gathered_documents(spark, path).where(wanted)
+        return _chosen(gathered.drop("file", "snapshot_date"), None, pair)
     return _chosen(snapshot_store.read_snapshot_files(spark, path, day, pair), None, pair)
 
 

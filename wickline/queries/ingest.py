@@ -103,6 +103,12 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.quality_report(load(spark, data_dir, "price_bars"))
 
 
+def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history requests that would fill every symbol's missing days, and return them."""
+    log = table_path(data_dir, "price_bars")
+    return jobs.plan_backfill(spark, log, scratch_folder(spark, "backfill")).read()
+
+
 def compact_bar_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current version of each logged bar and return that table."""
     log = table_path(data_dir, "price_bars")

@@ -169,6 +169,23 @@ SELECT symbol, ts, bar_id, {FINITE_NUMBERS}, fetched_at,
 FROM price_bars WHERE symbol IS NOT NULL AND ts IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY fetched_at DESC, bar_id DESC) = 1"""
 
+BACKFILL_REQUESTS = f"""
+WITH priced AS (
+    SELECT DISTINCT symbol, {utc("ts")}::DATE AS d FROM ({COMPACT_BAR_REVISIONS}) WHERE close > 0
+), calendar AS (
+    SELECT symbol, newest - age::INT AS d, age, (age // 1826)::INT AS page
+    FROM (SELECT symbol, max(d) AS newest, unnest(range(max(d) - min(d))) AS age
+          FROM priced GROUP BY symbol)
+), gaps AS (
+    SELECT symbol, page, min(d) AS first_day, max(d) AS last_day, count(*) AS n
+    FROM (SELECT *, age - row_number() OVER (PARTITION BY symbol ORDER BY age) AS gap
+          FROM calendar ANTI JOIN priced USING (symbol, d))
+    GROUP BY symbol, page, gap
+)
+SELECT symbol, page, min(first_day) AS first_day, max(last_day) AS last_day, count(*) AS gaps,
+       sum(n)::BIGINT AS missing_days, max(n) AS longest_gap
+FROM gaps GROUP BY symbol, page"""
+
 _MERGED_VALUES = ", ".join(
     f"if(f.ts IS NULL OR f.fetched_at < s.fetched_at, s.{name}, f.{name}) AS {name}"
     for name in (*BAR_NUMBERS, "fetched_at")

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.learning import backtest, baselines, folds, metrics, models, preparation, weights
+from wickline.learning.drift import input_drift
 from wickline.learning.folds import TrainingSet
 from wickline.learning.labels import LABELS, MODEL_INPUTS, examples_from_bars, label
 from wickline.operators.features import clean_bars, feature_table
 from wickline.plans import training as jobs
 from wickline.plans.features import build_feature_table
-from wickline.queries.features import CHANNEL_COLUMNS, channel_recipes
 from wickline.plans.model_history import replay_training
+from wickline.queries.features import CHANNEL_COLUMNS, channel_recipes
 from wickline.sources.published import Table
 from wickline.sources.scratch import scratch_folder
 from wickline.sources.tables import load, table_path
@@ -81,6 +82,11 @@ def fold_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return medians.select("fold", "feature", "value_count", "fill_value")
 
 
+def fold_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input moves between each fold's training rows and its test rows."""
+    return input_drift(TrainingSet.folded(_examples(spark, data_dir)))
+
+
 def preprocess_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled and standardised model inputs, using only what the last fold's training rows show."""
     training = TrainingSet.folded(_examples(spark, data_dir))

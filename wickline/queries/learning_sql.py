@@ -59,6 +59,36 @@ SELECT fold, feature, count(*) - count(x) AS missing, fill_value,
 FROM (SELECT *, median(x) OVER (PARTITION BY fold, feature) AS fill_value FROM ({TRAINING_VALUES}))
 GROUP BY fold, feature, fill_value"""
 
+FOLD_INPUT_DRIFT = f"""{_WITH_FOLDS}, cells AS MATERIALIZED (
+    SELECT fold, is_test, feature, x
+    FROM (SELECT false AS is_test, * FROM trained UNION ALL SELECT true, * FROM tested)
+    UNPIVOT INCLUDE NULLS (x FOR feature IN ({_INPUTS}))
+), fitted AS (
+    SELECT fold, feature, xs[1] AS lowest, xs[-1] AS highest,
+           [xs[floor(p)::INT] + (xs[ceil(p)::INT] - xs[floor(p)::INT]) * (p - floor(p))
+            FOR p IN [1 + (len(xs) - 1) * k / 8 FOR k IN range(1, 8)]] AS edges
+    FROM (SELECT fold, feature, list(x ORDER BY x) AS xs
+          FROM cells WHERE NOT is_test AND x IS NOT NULL GROUP BY ALL)
+), bins AS (
+    SELECT fold, feature,
+           CASE WHEN x IS NOT NULL THEN
+               coalesce(len([e FOR e IN edges IF x - e > 1e-9 * abs(e) + 1e-13]), 0) END AS bin,
+           count(*) FILTER (NOT is_test) AS a, count(*) FILTER (is_test) AS b,
+           count(*) FILTER (lowest - x > 1e-9 * abs(x) + 1e-13
+                            OR x - highest > 1e-9 * abs(highest) + 1e-13) AS beyond
+    FROM cells LEFT JOIN fitted USING (fold, feature) GROUP BY ALL
+), shares AS (
+    SELECT *, greatest(a / sum(a) OVER whole, 1e-4) AS p, greatest(b / sum(b) OVER whole, 1e-4) AS q
+    FROM bins WINDOW whole AS (PARTITION BY fold, feature)
+)
+SELECT fold, feature, sum(a)::BIGINT AS train_rows, sum(b)::BIGINT AS test_rows,
+       sum(if(bin IS NULL, a, 0))::BIGINT AS train_missing,
+       sum(if(bin IS NULL, b, 0))::BIGINT AS test_missing,
+       sum(beyond)::BIGINT AS beyond_range, sum((q - p) * ln(q / p)) AS psi,
+       CASE WHEN psi < 0.1 THEN 'stable' WHEN psi < 0.25 THEN 'shifted'
+            ELSE 'drifted' END AS verdict
+FROM shares GROUP BY fold, feature"""
+
 _SCALED = ", ".join(f"max(scaled) FILTER (feature = '{name}') AS {name}" for name in MODEL_INPUTS)
 
 PREPROCESS_INPUTS = f"""{_WITH_FOLDS}, cells AS (

@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wickline.functions.times import utc_date
 from wickline.operators.joins import rows_among
@@ -16,6 +17,7 @@ from wickline.sources.schemas import SNAPSHOT_PARTS, column_types, exchange_fiel
 
 FOLDERS = ("snapshot_date", "pair")
 DATES = "snapshot_dates"
+GATHERED = "gathered"
 JSON_LINES = FileFormat(
     "json", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 )
@@ -80,6 +82,13 @@ def assembled_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return complete_snapshots(latest_versions(attempt_log(spark, path).scan(), POLL_PAIR))
 
 
+def gathered_documents(spark: SparkSession, path: str) -> DataFrame:
+    """A row for each ``file`` that a gathering stream took; an unreadable one has no date."""
+    parts = ", ".join(f"{part} struct<{ddl}>" for part, ddl in SNAPSHOT_PARTS.items())
+    schema = f"snapshot_id bigint, symbol string, ts timestamp, {parts}, file string"
+    return spark.read.schema(f"{schema}, snapshot_date date").parquet(f"{path}/{GATHERED}")
+
+
 def pair_folder(symbol: Column) -> Column:
     """A folder name for any symbol: percent-encoded, or its digest if that would be too long."""
     encoded = F.url_encode(symbol)
@@ -121,19 +130,25 @@ def read_snapshot_files(
     """
     if not files.list_names(spark, path, "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"):
         raise FileNotFoundError(f"{path} holds no snapshot store and no folders by date")
-    parts = (f"{exchange_field(part)} {_document_type(part)}" for part in SNAPSHOT_PARTS)
     folder = path if day is None else f"{path}/{day}"
     if symbol:
         folder = f"{path}/{day or '*'}/{files.literal_pattern(symbol)}"
-    documents = spark.read.json(
-        [folder] if files.last_name(spark, folder) else [],
+    documents = load_documents(spark.read, [folder] if files.last_name(spark, folder) else [])
+    return documents.dropna(subset="ts").drop("file")
+
+
+def load_documents(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """The snapshot in each ``.json`` ``file`` below the paths. An unreadable one has no ``ts``."""
+    parts = (f"{exchange_field(part)} {_document_type(part)}" for part in SNAPSHOT_PARTS)
+    documents = reader.json(
+        paths,
         schema=f"symbol string, timestamp timestamp, {', '.join(parts)}",
         multiLine=True,
         recursiveFileLookup=True,
         pathGlobFilter="*.json",
     )
-    identified = documents.select(F.xxhash64("_metadata.file_path").alias("snapshot_id"), "*")
-    return from_documents(identified).dropna(subset="ts")
+    file = F.col("_metadata.file_path").alias("file")
+    return from_documents(documents.select(F.xxhash64(file).alias("snapshot_id"), "*", file))
 
 
 def _folders_of(
