@@ -97,7 +97,7 @@ def test_text_of_a_single_page(source, text):
 @pytest.mark.parametrize(
     "layout",
     [
-        "<site-header>x</site-header><app-story><h1>T</h1>{0}</app-story><app-footer>x</app-footer>",
+        "<site-header>x</site-header><x-story><h1>T</h1>{0}</x-story><app-footer>x</app-footer>",
         "<cookie-banner><p>x</cookie-banner><article><h1>T</h1><amp-ad>x</amp-ad>{0}</article>",
         "<sidebar-layout><div><h1>T</h1>{0}</div><site-sidebar>x</site-sidebar></sidebar-layout>",
         '<article class="section-comment"><h1>T</h1>{0}</article><article class="comment">x',
