@@ -18,6 +18,7 @@ from tests.support import (
     run_sql,
 )
 from wickline import cli
+from wickline.operators import joins
 from wickline.operators.joins import Lookup
 from wickline.plans import market, serving
 from wickline.queries import features_sql
@@ -79,6 +80,22 @@ def test_a_day_of_polls_looks_up_only_the_polls_of_that_day(spark, tmp_path, mon
     assert {folder.parent.name for folder in listed_folders(of_pair)} == {"pair=B"}
 
 
+def test_polls_whose_ids_lie_between_those_wanted_are_not_read(spark, tmp_path, monkeypatch):
+    for poll in (1, 5, 9, 12):
+        landed = land(tmp_path / "in", "market_responses", answers(10 * poll, "A", "1", 0, poll))
+    log = spark.read.parquet(landed)
+
+    def rows_scanned(wanted: str) -> int:
+        found = log.where(joins.key_filter(log.where(wanted), "poll_id"))
+        found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert (rows_scanned("poll_id IN (1, 9)"), rows_scanned("false")) == (6, 0)
+    monkeypatch.setattr(joins, "MAX_NAMED_KEYS", 1)
+    assert rows_scanned("poll_id IN (1, 9)") == 9
+
+
 def test_recent_quotes_of_one_document_files(spark, tmp_path, monkeypatch, capsys):
     for pair in ("A*", "AB"):
         (folder := tmp_path / "2024-01-02" / pair).mkdir(parents=True)

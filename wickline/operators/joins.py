@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.segments import segment_rows
@@ -11,6 +11,7 @@ from wickline.sources.scratch import materialize
 
 # What a row costs in a broadcast hash table on top of its values.
 ROW_OVERHEAD_BYTES = 64
+MAX_NAMED_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,18 @@ def rows_among(rows: DataFrame, keys: DataFrame, row_id: str) -> DataFrame:
     return kept.drop("_among")
 
 
+def key_filter(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for the rows' keys, by which a scan skips the row groups of others.
+
+    Few keys are named, since ids need not follow time and their range may span a whole log. Many
+    give only their range, so an exact join has to follow.
+    """
+    named = [value for (value,) in rows.select(key).distinct().take(MAX_NAMED_KEYS + 1)]
+    if len(named) <= MAX_NAMED_KEYS:
+        return F.col(key).isin(named)
+    return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that fill more than a segment, of which there are ``MAX_SEGMENTS`` at most."""
     salts = F.ceil(F.count("*") / segment_rows(rows.sparkSession, rows.count()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.times import SECONDS_PER_DAY
 from wickline.operators import responses as assembly
+from wickline.operators.joins import key_filter
 from wickline.operators.listings import active_symbols, flatten_exchange_symbols
 from wickline.operators.snapshots import market_report, newest_quotes, quotes
 from wickline.sources import files, snapshot_store
@@ -40,9 +41,7 @@ def store_polls(store: PollStore, listings: DataFrame, responses: DataFrame) ->
     reports = assembly.poll_summary(listings, pairs, snapshots)
     reports = reports.join(snapshots.groupBy("poll_id").agg(digest), "poll_id", "left")
     if store.ledger.head():
-        # The range lets the scan of the ledger skip the rows of all other polls.
-        in_range = F.col("poll_id").between(*poll_range(listings))
-        stored = store.reports().where(in_range).select(reports.columns)
+        stored = store.reports().where(key_filter(listings, "poll_id")).select(reports.columns)
         reports = materialize(reports.subtract(stored), "polls")
         if reports.isEmpty():
             return
@@ -50,10 +49,6 @@ def store_polls(store: PollStore, listings: DataFrame, responses: DataFrame) ->
     store.replace(reports, snapshots)
 
 
-def poll_range(rows: DataFrame) -> tuple[int | None, int | None]:
-    return rows.agg(F.min("poll_id"), F.max("poll_id")).first()
-
-
 def store_snapshots(spark: SparkSession, snapshots: str, output: str) -> Table:
     """Replace a JSON store, in folders by date and pair, with a table's distinct snapshots."""
     rows = read_table(spark, snapshots, "ticker_snapshots").where(F.col("symbol") != "")

@@ -11,6 +11,7 @@ from wickline.learning.store import ModelStore
 from wickline.operators.bars import BAR_KEY
 from wickline.operators.features import TIME_SERIES
 from wickline.operators.history import FETCH_ORDER, listed_payloads, newest_fetched_bars
+from wickline.operators.joins import key_filter
 from wickline.sources.published import Log, Table, latest_versions
 from wickline.sources.tables import spread
 from wickline.streaming.bars import current_features
@@ -54,10 +55,10 @@ def forecast_stream(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         crawls.append(arrivals(batch, "coin_listings"))
-        lists = latest_versions(crawls.scan(), ["run_id"])
         answers = spread(arrivals(batch, "history_payloads"), "payload_id")
         if waiting.head():
             answers = answers.unionByName(waiting.read())
+        lists = latest_versions(crawls.scan().where(key_filter(answers, "run_id")), ["run_id"])
         arrived = bars.added_by(bars.append(newest_fetched_bars(listed_payloads(lists, answers))))
         if not arrived.isEmpty():
             features.refresh(arrived, TIME_SERIES, FETCH_ORDER)

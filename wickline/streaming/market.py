@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wickline.functions.times import utc_date
 from wickline.operators import responses as assembly
 from wickline.operators import snapshots as figures
+from wickline.operators.joins import key_filter
 from wickline.operators.listings import active_symbols, flatten_exchange_symbols
-from wickline.plans.market import poll_range, store_polls
+from wickline.plans.market import store_polls
 from wickline.sources.published import WRITE_ID, Log, latest_versions
 from wickline.sources.scratch import materialize
 from wickline.sources.snapshot_store import PollStore, attempt_log
@@ -48,11 +49,10 @@ def market_stream(
         answers.append(arrivals(batch, "market_responses"))
 
         polls = materialize(batch.select("poll_id").distinct(), "polls")
-        # The range lets a scan skip the rows of all earlier polls.
-        in_range = F.col("poll_id").between(*poll_range(polls))
+        of_polls = key_filter(polls, "poll_id")
 
         def touched(log: Log) -> DataFrame:
-            return log.scan().where(in_range).join(polls, "poll_id", "left_semi")
+            return log.scan().where(of_polls).join(polls, "poll_id", "left_semi")
 
         tries = touched(answers)
         store_polls(store, latest_versions(touched(lists), ["poll_id"]), tries)
@@ -81,7 +81,8 @@ def snapshot_stream(
     def handle(changed: DataFrame, _: int) -> None:
         answers = materialize(changed, "answers")
         lists = read_table(changed.sparkSession, listings, "exchange_listings")
-        polled = lists.join(answers.select("poll_id").distinct(), "poll_id")
+        polls = answers.select("poll_id").distinct()
+        polled = lists.where(key_filter(polls, "poll_id")).join(polls, "poll_id")
         active = active_symbols(flatten_exchange_symbols(polled))
         attempts.append(assembly.attempted_snapshots(answers, active))
 
