@@ -54,7 +54,11 @@ def read_features(
         rows = table.read(generation)
     else:
         rows = read_feature_files(spark, table.folder(generation), quoted_line_breaks=True)
-    return rows, LOG_SERIES if "bar_id" in rows.columns else TIME_SERIES
+    return rows, series_of(rows)
+
+
+def series_of(features: DataFrame) -> SeriesOrder:
+    return LOG_SERIES if "bar_id" in features.columns else TIME_SERIES
 
 
 def features_of_files(spark: SparkSession, path: str, crawl: int | None = None) -> DataFrame:
