@@ -3,6 +3,7 @@
 import numpy
 import pytest
 
+from wickline.learning import boosting
 from wickline.learning.folds import TrainingSet
 from wickline.learning.models import BOOSTED, Examples, fit_final
 from wickline.learning.preparation import fit_preparations
@@ -44,3 +45,16 @@ def test_a_binned_row_is_as_small_among_thousands_of_symbols_as_among_few(spark)
         return size / 6000
 
     assert bytes_per_row(3) == bytes_per_row(3000) == 30
+
+
+def test_all_rows_are_tallied_only_once_per_cache_of_residuals(spark, monkeypatch):
+    tally, tallied_rows = boosting._tally, []
+
+    def counted(*arguments):
+        cells = tally(*arguments)
+        tallied_rows.append(cells[:, -1].real.sum())
+        return cells
+
+    monkeypatch.setattr(boosting, "_tally", counted)
+    fit_final(made_up_examples(spark, 900, 5), [BOOSTED.tuned(maxIter=10)])
+    assert [rows for rows in tallied_rows if rows > 450] == [900, 900]
