@@ -2,11 +2,14 @@
 
 from dataclasses import replace
 
+import numpy
 import pytest
 
 from tests.test_boosting import made_up_examples, predicted
 from wickline.learning import bagging
 from wickline.learning.models import FOREST, FOREST_DIRECTION, fit_final
+from wickline.learning.row_sets import Route, RowSets
+from wickline.learning.splits import SPLIT, branch, leaves, sapling
 
 
 def test_a_forest_is_the_same_however_rows_and_nodes_are_divided(spark, monkeypatch):
@@ -27,3 +30,32 @@ def test_a_balanced_forest_finds_a_symbol_and_a_number_among_its_drawn_inputs(sp
     chances = predicted(model, training, "probability")
     assert ((chances > 0.5) == rose).all()
     assert chances[rose].mean() + chances[~rose].mean() == pytest.approx(1, abs=0.02)
+
+
+@pytest.mark.parametrize("forest", [FOREST, FOREST_DIRECTION], ids=lambda spec: spec.name)
+def test_a_forest_is_the_same_whether_tallies_are_derived_or_added_up(spark, monkeypatch, forest):
+    training, spec = made_up_examples(spark, 4000, 5), forest.tuned(numTrees=3, maxDepth=5)
+    answer = "prediction" if forest is FOREST else "probability"
+    monkeypatch.setattr(bagging, "MAX_HELD_CELLS", 400)
+    monkeypatch.setattr(bagging, "MIN_DERIVED_WEIGHT", 10**9)
+    (added,) = fit_final(training, [spec])
+    monkeypatch.setattr(bagging, "MIN_DERIVED_WEIGHT", 200)
+    (derived,) = fit_final(training, [spec])
+    assert predicted(derived, training, answer) == pytest.approx(predicted(added, training, answer))
+
+
+@pytest.mark.parametrize("symbols", [4, 3000])
+def test_sets_of_rows_reach_the_nodes_that_single_rows_do(symbols):
+    random, tree = numpy.random.default_rng(1), sapling()
+    bins = random.integers(8, size=(3, 2001), dtype=numpy.uint8)
+    block = {"bins": bins, "symbol": random.integers(1, symbols, 2001)}
+    for depth in range(10):
+        nodes = numpy.flatnonzero(tree["depth"] == depth)
+        splits = numpy.zeros(len(nodes), SPLIT)
+        splits["node"], splits["input"] = nodes, random.integers(-(depth > 2), 7, len(nodes))
+        splits["cut"] = random.integers(7, size=len(nodes)) * (splits["input"] < 3)
+        tree = branch(tree, splits)
+    last, reached = numpy.flatnonzero(tree["depth"] == 10), leaves(tree, block, numpy.arange(2001))
+    marks = RowSets(block, (3, 8, symbols)).marks(Route(tree, last, last))
+    assert marks.any()
+    assert (marks == numpy.where(reached >= last[0], reached, 0)).all()
