@@ -11,6 +11,7 @@ from tests.test_numeric_rows import noisy_examples
 from wickline.learning import backtest
 from wickline.learning.folds import TrainingSet
 from wickline.learning.models import fit_models
+from wickline.plans.training import training_measures
 
 
 @pytest.fixture(scope="module")
@@ -36,3 +37,13 @@ def test_one_scan_gives_the_answers_of_every_folds_pipelines(training, fitted):
     found, expected = (rows.toArrow().sort_by(order).to_pandas() for rows in (found, expected))
     assert len(found) == 5 * 400
     pandas.testing.assert_frame_equal(found, expected, rtol=1e-10, atol=1e-12)
+
+
+def test_training_rows_are_measured_without_building_their_vectors(training, fitted):
+    def measured(**without) -> dict:
+        found = training_measures(training, [replace(model, **without) for model in fitted[1]])
+        return {(each.model, each.metric, each.rows): each.value for each in found}
+
+    found = measured(pipeline=None)
+    assert len(found) == 15
+    assert found == pytest.approx(measured(formula=None), rel=1e-9)
