@@ -14,13 +14,13 @@ from wickline.settings import SHUFFLE_PARTITIONS
 from wickline.sources import files
 from wickline.sources.published import WRITE_ID, FileFormat, Log, Table, latest_versions
 from wickline.sources.schemas import SNAPSHOT_PARTS, column_types, exchange_field
+from wickline.sources.tables import packed
 
 FOLDERS = ("snapshot_date", "pair")
 DATES = "snapshot_dates"
 GATHERED = "gathered"
-JSON_LINES = FileFormat(
-    "json", {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-)
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+JSON_LINES = FileFormat("json", EXACT_TIMES | files.NO_CHECKSUM_FILES)
 # Keeps a folder name under the usual limit of 255 bytes even after Spark has escaped it.
 MAX_FOLDER_NAME = 80
 
@@ -32,7 +32,7 @@ def snapshot_table(spark: SparkSession, path: str) -> Table:
 def table_snapshots(table: Table, day: date | None = None, symbol: str | None = None) -> DataFrame:
     """The snapshots of a ``snapshot_table``. Only the folders of the day and pair are listed."""
     folders = _folders_of(table.spark, None if day is None else [day], symbol)
-    return from_documents(table.read(**folders), day, symbol)
+    return from_documents(packed(table.read(**folders)), day, symbol)
 
 
 class PollStore:
@@ -68,7 +68,7 @@ class PollStore:
             polls = polls.where(F.arrays_overlap(DATES, wanted))
         current = polls.select("poll_id", F.col("snapshots_write").alias(WRITE_ID))
         stored = self.documents.scan(**_folders_of(spark, days, symbol))
-        snapshots = from_documents(stored, symbol=symbol)
+        snapshots = from_documents(packed(stored), symbol=symbol)
         return rows_among(snapshots, current, "snapshot_id").drop(WRITE_ID)
 
 
