@@ -25,19 +25,32 @@ def parse_object(body: Column, fields: str) -> Column:
     ``from_json`` ignores whatever follows the first value. So the body is put in an array before a
     seal, and counts only if the parser finds that seal as the very next element.
     """
-    opening, closing = f'{{"{_SEAL}":[', f',{{"{_SEAL}":true}}]}}'
-    sealed = F.concat(F.lit(opening), _mark_strings(body), F.lit(closing))
-    schema = f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>"
-    parsed = F.from_json(sealed, schema, STANDARD_JSON)[_SEAL]
+    parsed = F.from_json(*_sealed(body, fields), STANDARD_JSON)[_SEAL]
     # As the argument of a lambda the body is parsed once, however often it is referred to.
     return F.transform(F.array(parsed), _before_seal)[0]
 
 
+def parse_strictly(body: Column, fields: str) -> Column:
+    """As ``parse_object``, but NULL as well if any value is not of its field's type."""
+    (sealed, schema), misfit = _sealed(body, fields), f"{_SEAL}_misfit"
+    options = STANDARD_JSON | {"columnNameOfCorruptRecord": misfit}
+    parsed = F.from_json(sealed, f"{schema}, {misfit} string", options)
+    return F.transform(
+        F.array(parsed), lambda whole: F.when(whole[misfit].isNull(), _before_seal(whole[_SEAL]))
+    )[0]
+
+
 def parse_element(element: Column | str, fields: str) -> Column:
     """An array element from ``parse_object`` as a struct; only an object has any fields."""
     return F.from_json(element, fields, STANDARD_JSON)
 
 
+def _sealed(body: Column, fields: str) -> tuple[Column, str]:
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{_SEAL}":true}}]}}'
+    sealed = F.concat(F.lit(opening), _mark_strings(body), F.lit(closing))
+    return sealed, f"{_SEAL} array<struct<{fields}, {_SEAL} boolean>>"
+
+
 def _before_seal(elements: Column) -> Column:
     return F.when(F.get(elements, 1)[_SEAL], elements[0].dropFields(_SEAL))
 

@@ -1,9 +1,11 @@
 """Landed price-history answers: their bars, and how each crawl fared."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.documents import parse_element, parse_object
+from wickline.functions.documents import parse_element, parse_object, parse_strictly
 from wickline.functions.numbers import finite, parse_number, parse_whole_number
 from wickline.functions.times import from_epoch_seconds, utc_date
 from wickline.operators.joins import rows_among
@@ -21,6 +23,7 @@ PROVIDER_FIELDS = {
     "quote_volume": "volumeto",
 }
 PROVIDER_BAR = ", ".join(["time bigint", *(f"{name} double" for name in PROVIDER_FIELDS.values())])
+PLAIN_HISTORY = f"Data struct<Data array<struct<{PROVIDER_BAR}>>>"
 
 FETCH_ORDER = ("fetched_at", "payload_id")
 
@@ -29,12 +32,33 @@ def _bar_elements() -> Column:
     return parse_object(F.col("body"), HISTORY)["Data"]["Data"]
 
 
+def _plain_bars() -> Column:
+    """The body's bars if every field of each is a finite JSON number, and otherwise NULL."""
+
+    def is_plain(bar: Column) -> Column:
+        total = sum(bar[name] for name in (*PROVIDER_FIELDS.values(), "time"))
+        return F.abs(total) < math.inf
+
+    bars = parse_strictly(F.col("body"), PLAIN_HISTORY)["Data"]["Data"]
+    return F.get(F.filter(F.array(bars), lambda own: F.forall(own, is_plain)), 0)
+
+
 def flatten_history(payloads: DataFrame) -> DataFrame:
     """One row per bar of each ``body``, beside the payload's other columns.
 
-    A bad body gives no rows. A bad field is NULL and its bar stays.
+    A bad body gives no rows. A bad field is NULL and its bar stays. A body of plain numbers is
+    read in one go, and only the others are split into elements that are parsed one by one.
     """
-    return flatten_elements(payloads.withColumn("elements", _bar_elements()).drop("body"))
+    carried = [name for name in payloads.columns if name != "body"]
+    # As a generator's output the bars are parsed once, however often they are referred to.
+    answers = payloads.select("*", F.explode_outer(F.array(_plain_bars())).alias("_plain"))
+    either = F.arrays_zip(
+        F.coalesce("_plain", F.array()).alias("bar"),
+        F.coalesce(F.when(F.isnull("_plain"), _bar_elements()), F.array()).alias("element"),
+    )
+    elements = answers.select(*carried, F.posexplode_outer(either)).dropna(subset="pos")
+    elements = elements.withColumns({"_bar": F.col("col.bar"), "col": F.col("col.element")})
+    return _typed_bars(elements, F.coalesce("_bar", parse_element("col", PROVIDER_BAR)), carried)
 
 
 def flatten_elements(answers: DataFrame) -> DataFrame:
@@ -42,7 +66,12 @@ def flatten_elements(answers: DataFrame) -> DataFrame:
     carried = [name for name in answers.columns if name != "elements"]
     # An outer explode keeps the optimiser from parsing each body again in a filter of its own.
     elements = answers.select(*carried, F.posexplode_outer("elements")).dropna(subset="pos")
-    typed = elements.select("*", F.inline_outer(F.array(parse_element("col", PROVIDER_BAR))))
+    return _typed_bars(elements, parse_element("col", PROVIDER_BAR), carried)
+
+
+def _typed_bars(elements: DataFrame, bar: Column, carried: list[str]) -> DataFrame:
+    """The columns of the ``bar`` at each ``pos``. What it lacks is sought in its text, ``col``."""
+    typed = elements.select("*", F.inline_outer(F.array(bar)))
 
     # Nearly every field is a plain JSON number. Only the others are looked at again, as text.
     def text(path: Column) -> Column:
@@ -50,11 +79,13 @@ def flatten_elements(answers: DataFrame) -> DataFrame:
         return F.call_function("get_json_object", F.translate("col", "'", "?"), path)
 
     epoch = F.coalesce("time", parse_whole_number(text(F.lit("$.time"))))
-    numbers = F.zip_with(
-        F.array(*PROVIDER_FIELDS.values()),
+    parsed = F.array(*PROVIDER_FIELDS.values())
+    completed = F.zip_with(
+        parsed,
         F.lit([f"$.{field}" for field in PROVIDER_FIELDS.values()]),
         lambda number, path: F.coalesce(finite(number), parse_number(text(path))),
     )
+    numbers = F.when(F.isnull("col"), parsed).otherwise(completed)
     return typed.withColumns({"epoch_s": epoch, "numbers": numbers}).select(
         *carried,
         (F.col("pos") + 1).alias("bar_no"),
